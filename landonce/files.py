@@ -1,0 +1,88 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They use the session's Hadoop configuration, so they reach every location that Spark reaches.
+"""
+
+import re
+import threading
+import uuid
+
+from pyspark.sql import SparkSession
+
+# Makes `create_once` safe between threads on file systems whose rename overwrites.
+_CREATE_LOCK = threading.Lock()
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as its object."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def literal_glob(path: str) -> str:
+    """The path with its pattern characters escaped, since Spark's readers take patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, spelled as Spark spells it."""
+    fs, location = hadoop_path(spark, path)
+    return fs.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, location = hadoop_path(spark, path)
+    return fs.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, location = hadoop_path(spark, path)
+    return fs.isFile(location)
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern; 0 if there is no such folder."""
+    fs, location = hadoop_path(spark, f"{literal_glob(folder)}/{pattern}")
+    return len(fs.globStatus(location) or ())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if there is no such folder."""
+    fs, location = hadoop_path(spark, folder)
+    if not fs.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text, or None if it does not exist. Any other failure is raised."""
+    fs, location = hadoop_path(spark, path)
+    if not fs.exists(location):
+        return None
+    stream = fs.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Makes a small file appear whole or not at all. Returns False if the name is taken."""
+    fs, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    with _CREATE_LOCK:
+        if not fs.exists(location) and fs.rename(draft, location):
+            return True
+    fs.delete(draft, False)
+    if not fs.exists(location):
+        raise OSError(f"could not create {path}")
+    return False

@@ -1,0 +1,63 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate results are written there as Parquet. Unlike cached blocks they outlive any executor,
+and the optimizer plans the next step from their true size.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landonce import files
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under `spark.checkpoint.dir` that nothing else uses. It is kept."""
+    return f"{_shared_root(spark)}/landonce/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        fs, location = files.hadoop_path(spark, folder)
+        fs.delete(location, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes `df` once and cuts its lineage. The files last until the application ends."""
+    folder = new_folder(df.sparkSession, "step")
+    stored = write_and_read(df, folder)
+    fs, location = files.hadoop_path(df.sparkSession, folder)
+    fs.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files last only until the block ends."""
+    with temporary_folder(df.sparkSession, "step") as folder:
+        yield write_and_read(df, folder)
+
+
+def write_and_read(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Writes `df` to a folder that must not exist yet and returns the stored rows."""
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(files.literal_glob(folder))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="landonce-"))
+    return context.getCheckpointDir()
