@@ -9,7 +9,7 @@ never the result.
 import json
 import math
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,11 +54,13 @@ def with_preceding(
     if not cuts:
         return _with_windowed(df, totals, _rows_before(keys, order))
 
-    cut_array = _array_literal(cuts, _type_of(df, position))
-    blocked = df.withColumn("_block", _count_below(cut_array, len(cuts), position))
-    split_groups = df.sparkSession.range(1).select(F.explode(cut_array["group"]).alias("_group"))
+    blocked = _with_cuts_below(df, position, cuts, "_block")
+    split_groups = _array_literal(
+        [group for group, _ in groupby(cut["group"] for cut in cuts)], _type_of(df, F.struct(*keys))
+    )
+    split = df.sparkSession.sql("VALUES (0)").select(F.explode(split_groups).alias("_group"))
     block_totals = (
-        blocked.join(F.broadcast(split_groups), F.struct(*keys) == F.col("_group"), "left_semi")
+        blocked.join(F.broadcast(split), F.struct(*keys) == F.col("_group"), "left_semi")
         .groupBy(*keys, "_block")
         .agg(*(total.alias(f"_carry_{name}") for name, total in totals.items()))
     )
@@ -90,9 +92,8 @@ def sort_with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     position = F.struct(*order)
     cuts = _cut_points(df, position)
-    cut_array = _array_literal(cuts, _type_of(df, position))
-    on_cut = F.get(cut_array, "_below").eqNullSafe(position)
-    blocked = df.withColumn("_below", _count_below(cut_array, len(cuts), position)).withColumn(
+    on_cut = F.get(_array_literal(cuts, _type_of(df, position)), "_below").eqNullSafe(position)
+    blocked = _with_cuts_below(df, position, cuts, "_below").withColumn(
         "_block", F.col("_below") * 2 + on_cut.cast("int")
     )
     sizes = dict(blocked.groupBy("_block").count().collect())
@@ -133,20 +134,22 @@ def _type_of(df: DataFrame, column: Column) -> DataType:
 
 
 def _array_literal(values: list, element_type: DataType) -> Column:
-    """A sorted constant array, built from one string rather than element by element."""
-    return F.sort_array(F.from_json(F.lit(json.dumps(values)), ArrayType(element_type)))
-
-
-def _count_below(cut_array: Column, cut_count: int, position: Column) -> Column:
-    """How many cut points lie strictly before the position, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: F.when(
-            F.get(cut_array, below + step - 1) < position, below + step
-        ).otherwise(below),
-    )
+    """A constant array, built from one string rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+
+
+def _with_cuts_below(df: DataFrame, position: Column, cuts: list[dict], name: str) -> DataFrame:
+    """Adds the number of cut points that lie strictly before each row's position.
+
+    It is a binary search with one projection per step, which keeps it in generated code.
+    """
+    position_type = _type_of(df, position)
+    searching = df.withColumns({"_position": position, name: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = _array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], position_type)
+        goes_right = F.when(F.get(midpoints, name) < F.col("_position"), 1).otherwise(0)
+        searching = searching.withColumn(name, F.col(name) * 2 + goes_right)
+    return searching.drop("_position")
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
