@@ -6,6 +6,8 @@ They use the session's Hadoop configuration, so they reach every location that S
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,46 +15,36 @@ from pyspark.sql import SparkSession
 _CREATE_LOCK = threading.Lock()
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that serves a path, and the path as its object."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def literal_glob(path: str) -> str:
     """The path with its pattern characters escaped, since Spark's readers take patterns."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark spells it."""
-    fs, location = hadoop_path(spark, path)
+    fs, location = _hadoop_path(spark, path)
     return fs.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, location = hadoop_path(spark, path)
-    return fs.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, location = hadoop_path(spark, path)
+    fs, location = _hadoop_path(spark, path)
     return fs.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, location = _hadoop_path(spark, path)
+    fs.mkdirs(location)
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many names in a folder match a glob pattern; 0 if there is no such folder."""
-    fs, location = hadoop_path(spark, f"{literal_glob(folder)}/{pattern}")
+    fs, location = _hadoop_path(spark, f"{literal_glob(folder)}/{pattern}")
     return len(fs.globStatus(location) or ())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
-    fs, location = hadoop_path(spark, folder)
+    fs, location = _hadoop_path(spark, folder)
     if not fs.exists(location):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
@@ -60,7 +52,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text, or None if it does not exist. Any other failure is raised."""
-    fs, location = hadoop_path(spark, path)
+    fs, location = _hadoop_path(spark, path)
     if not fs.exists(location):
         return None
     stream = fs.open(location)
@@ -72,8 +64,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Makes a small file appear whole or not at all. Returns False if the name is taken."""
-    fs, location = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    fs, location = _hadoop_path(spark, path)
+    _, draft = _hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -86,3 +78,43 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     if not fs.exists(location):
         raise OSError(f"could not create {path}")
     return False
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Gives a folder a new, unused name on the same file system."""
+    fs, old = _hadoop_path(spark, source)
+    _, new = _hadoop_path(spark, destination)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+def unused_path(parent: str, purpose: str) -> str:
+    """A path under `parent` that nothing else uses."""
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder under `parent` that is removed when the block ends."""
+    folder = unused_path(parent, purpose)
+    try:
+        yield folder
+    finally:
+        fs, location = _hadoop_path(spark, folder)
+        fs.delete(location, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
+    """A new, empty folder under `parent` that is removed when the application ends."""
+    folder = unused_path(parent, purpose)
+    fs, location = _hadoop_path(spark, folder)
+    fs.mkdirs(location)
+    fs.deleteOnExit(location)
+    return folder
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as its object."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

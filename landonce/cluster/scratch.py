@@ -5,43 +5,33 @@ and the optimizer plans the next step from their true size.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landonce import files
+from landonce.cluster import files
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under `spark.checkpoint.dir` that nothing else uses. It is kept."""
-    return f"{_shared_root(spark)}/landonce/{purpose}-{uuid.uuid4().hex}"
+    return files.unused_path(_scratch_root(spark), purpose)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed when the block ends."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        fs, location = files.hadoop_path(spark, folder)
-        fs.delete(location, True)
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like `new_folder`, but removed when the block ends."""
+    return files.temporary_folder(spark, _scratch_root(spark), purpose)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes `df` once and cuts its lineage. The files last until the application ends."""
-    folder = new_folder(df.sparkSession, "step")
-    stored = write_and_read(df, folder)
-    fs, location = files.hadoop_path(df.sparkSession, folder)
-    fs.deleteOnExit(location)
-    return stored
+    folder = files.folder_until_exit(df.sparkSession, _scratch_root(df.sparkSession), "step")
+    return write_and_read(df, f"{folder}/rows")
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the files last only until the block ends."""
+    """Like `materialize`, but the files last only until the block ends. Streams use this one."""
     with temporary_folder(df.sparkSession, "step") as folder:
         yield write_and_read(df, folder)
 
@@ -52,12 +42,13 @@ def write_and_read(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.literal_glob(folder))
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
+    """Only a session on a single machine may fall back to that machine's temporary folder."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="landonce-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="landonce-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/landonce"

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
+from landonce.cluster.tasks import ship_with_tasks
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
-from landonce.sources.blobs import ship_with_tasks
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.functions.hashing import row_hash
 from landonce.functions.numbers import finite_or_zero, greatest_common_divisor
 from landonce.operators.components import connected_components
 from landonce.operators.skew import join_lookup, repeat_rows
-from landonce.scratch import materialize
 
 # 2^16 registers: a standard error of 0.4% from 64 KB per sketch.
 _SKETCH_BITS = 16

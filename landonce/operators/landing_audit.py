@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.functions.paths import base_name, is_archive, source_name
 from landonce.operators.deliveries import (
     MEMBER,
@@ -17,7 +18,6 @@ from landonce.operators.deliveries import (
 )
 from landonce.operators.multisets import compare_multisets
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
 from landonce.sources.archives import GOOD_MEMBER, member_records
 
 # The rank of a reported size is off by at most one part in this many.

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
 
 _UNSETTLED = "ahead IS NOT NULL OR pointed_at"
 

@@ -7,14 +7,9 @@ they are read.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.tasks import spread
 from landonce.operators.running import with_preceding, with_row_number
-from landonce.operators.skew import spread
-from landonce.sources.commit_log import (
-    broken_line_count,
-    commit_files,
-    commit_version,
-    log_actions,
-)
+from landonce.sources.commit_log import broken_line_count, commit_files, commit_version, log_actions
 
 COMMIT = ["table_name", "table_version"]
 _HAS_IDENTITY = "txn.app_id IS NOT NULL AND txn.version IS NOT NULL"

@@ -11,11 +11,11 @@ request_id and the offered columns. `resolved` is the output of `resolve_request
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.functions.hashing import multiset_digest, row_digest
 from landonce.functions.identity import joined_identity
 from landonce.operators.running import with_preceding
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
 
 IDENTITY = ["table_name", "txn_app_id"]
 LANDS = "outcome IN ('unguarded', 'append')"

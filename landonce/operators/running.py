@@ -1,79 +1,64 @@
 """Running aggregates and ranks that never put a large group into one task.
 
 A window sends each group to a single task. Here large groups are first cut into blocks along their
-sort order, at cut points taken from a sample. The window runs within blocks, and each block
-receives the total of the blocks before it as a carry. The sample decides only where the cuts fall,
-never the result.
+sort order. The window runs within blocks, and each block receives the total of the blocks before
+it as a carry.
 """
 
-import json
-import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import IntegerType, LongType
 
-from landonce.operators.skew import estimated_bytes, join_lookup
-from landonce.scratch import materialize
+from landonce.cluster.scratch import materialize
+from landonce.cluster.tasks import input_bytes
+from landonce.operators.blocks import array_literal, block_rows, cut_points, type_of, with_block
+from landonce.operators.skew import join_lookup
 
-BLOCK_ROWS_SETTING = "spark.landonce.blockRows"
-_DEFAULT_BLOCK_ROWS = 50_000
-
-# These bound the sample, the cut points and the broadcast carries, whatever the input's size.
-_MAX_BLOCKS = 20_000
-_SAMPLES_PER_BLOCK = 20
+# A stored row takes at least about this much, so a smaller input is one block at most.
+_LEAST_BYTES_PER_ROW = 16
 
 _AGGREGATE = {"sum": F.sum, "max": F.max}
 _MERGE = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest}
 
+Aggregate = tuple[str, Column]
+
 
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     costly: bool = False,
-    **aggregates: tuple[str, Column],
+    **aggregates: Aggregate,
 ) -> DataFrame:
     """Adds `name=("sum" or "max", value)` over the rows before each row in its group.
 
     The result is null for a group's first row. `order` should be unique within a group. A large
     `df` is read more than once; say that it is `costly` to have it materialized first.
     """
-    totals = {name: _AGGREGATE[how](value) for name, (how, value) in aggregates.items()}
     position = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
-
     cuts = []
-    # An input of a few bytes per allowed row is about one block at most and need not be sampled.
-    if estimated_bytes(df) > 16 * _block_rows(df):
+    if input_bytes(df) > _LEAST_BYTES_PER_ROW * block_rows(df):
         df = materialize(df) if costly else df
         # A group that holds a single cut is smaller than two blocks and may stay whole.
-        neighbours = pairwise(_cut_points(df, position))
+        neighbours = pairwise(cut_points(df, position))
         cuts = [cut for cut, following in neighbours if cut["group"] == following["group"]]
     if not cuts:
-        return _with_windowed(df, totals, _rows_before(keys, order))
+        return _with_windowed(df, aggregates, _rows_before(keys, order))
 
-    blocked = _with_cuts_below(df, position, cuts, "_block")
-    split_groups = _array_literal(
-        [group for group, _ in groupby(cut["group"] for cut in cuts)], _type_of(df, F.struct(*keys))
-    )
-    split = df.sparkSession.sql("VALUES (0)").select(F.explode(split_groups).alias("_group"))
-    block_totals = (
-        blocked.join(F.broadcast(split), F.struct(*keys) == F.col("_group"), "left_semi")
-        .groupBy(*keys, "_block")
-        .agg(*(total.alias(f"_carry_{name}") for name, total in totals.items()))
-    )
-    carried, merged = {}, {}
-    for name, (how, _) in aggregates.items():
-        carry = f"_carry_{name}"
-        carried[carry] = _AGGREGATE[how](carry)
-        merged[name] = _MERGE[how](F.col(carry), F.col(name))
-    carries = _with_windowed(block_totals, carried, _rows_before(keys, ["_block"]))
-    within_blocks = _with_windowed(blocked, totals, _rows_before([*keys, "_block"], order))
-    # Two carries per cut at most, so the broadcast is bounded.
-    joined = join_lookup(within_blocks, F.broadcast(carries), [*keys, "_block"])
-    return joined.withColumns(merged).select(*df.columns, *aggregates)
+    blocked = with_block(df, position, cuts, "_block")
+    split_groups = [group for group, _ in groupby(cut["group"] for cut in cuts)]
+    carries = _carries(blocked, keys, split_groups, aggregates)
+    within_blocks = _with_windowed(blocked, aggregates, _rows_before([*keys, "_block"], order))
+    # Two carries per cut at most, and cuts are bounded, so the broadcast is too.
+    carried = join_lookup(within_blocks, F.broadcast(carries), [*keys, "_block"])
+    merged = {
+        name: _MERGE[how](F.col(f"_carry_{name}"), F.col(name))
+        for name, (how, _) in aggregates.items()
+    }
+    return carried.withColumns(merged).select(*df.columns, *aggregates)
 
 
 def with_row_number(
@@ -87,74 +72,60 @@ def with_row_number(
 def sort_with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sorts all rows, nulls first, and ranks them: 1 plus the number of rows strictly before.
 
-    Rows equal to a cut point form a block of their own. They share one rank, so that block can be
-    dealt out to many tasks; a value frequent enough to matter is all but sure to be a cut point.
+    As after `orderBy`, each partition is sorted and follows the one before it. Unlike there, equal
+    rows need not share a partition: a value that is several cut points in a row has empty blocks
+    between them, and its rows, which all have one rank, are dealt out to those.
     """
     position = F.struct(*order)
-    cuts = _cut_points(df, position)
-    on_cut = F.get(_array_literal(cuts, _type_of(df, position)), "_below").eqNullSafe(position)
-    blocked = _with_cuts_below(df, position, cuts, "_below").withColumn(
-        "_block", F.col("_below") * 2 + on_cut.cast("int")
+    cuts = cut_points(df, position)
+    empty_after = [n for _, equal in groupby(cuts) for n in reversed(range(len(list(equal))))]
+    spare = F.get(array_literal(empty_after, IntegerType()), "_block")
+    on_cut = F.get(array_literal(cuts, type_of(df, position)), "_block") == position
+    blocked = (
+        with_block(df, position, cuts, "_block")
+        .withColumn("_spare", F.when((spare > 0) & on_cut, spare))
+        .withColumn("_block", F.expr("_block + int(_spare IS NOT NULL)"))
     )
-    sizes = dict(blocked.groupBy("_block").count().collect())
-    offsets = list(accumulate((sizes.get(block, 0) for block in range(2 * len(cuts))), initial=0))
 
-    share = F.when(F.col("_block") % 2 == 1, F.spark_partition_id()).otherwise(0)
-    rank = F.rank().over(Window.partitionBy("_block", "_share").orderBy(*order))
+    sizes = dict(blocked.groupBy("_block").count().collect()) if cuts else {}
+    offsets = list(accumulate((sizes.get(block, 0) for block in range(len(cuts))), initial=0))
+    rank_in_task = F.rank().over(Window.partitionBy("_task").orderBy(*order))
     return (
-        blocked.withColumn("_share", share)
-        .repartitionByRange("_block", "_share")
-        .withColumn(name, F.get(_array_literal(offsets, LongType()), "_block") + rank)
-        .orderBy("_block", "_share", *order)
+        blocked.withColumn("_task", F.expr("_block + zeroifnull(spark_partition_id() % _spare)"))
+        .repartitionById(len(offsets), "_task")
+        .withColumn(name, F.get(array_literal(offsets, LongType()), "_block") + rank_in_task)
+        .sortWithinPartitions("_task", *order)
         .select(name, *df.columns)
     )
 
 
-def _block_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-
-
-def _cut_points(df: DataFrame, position: Column) -> list[dict]:
-    """Sorted positions, as JSON values, that cut `df` into blocks of about equal size."""
-    rows = df.count()
-    blocks = min(math.ceil(rows / _block_rows(df)), _MAX_BLOCKS)
-    if blocks <= 1:
-        return []
-    samples = min(blocks * _SAMPLES_PER_BLOCK, rows)
-    stride = samples // blocks
-    sample = df.select(position.alias("position")).sample(samples / rows, seed=0)
-    picked = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1
-    )
-    return json.loads(sample.agg(F.to_json(F.slice(picked, 1, _MAX_BLOCKS))).first()[0])
-
-
-def _type_of(df: DataFrame, column: Column) -> DataType:
-    return df.select(column).schema[0].dataType
-
-
-def _array_literal(values: list, element_type: DataType) -> Column:
-    """A constant array, built from one string rather than element by element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
-
-
-def _with_cuts_below(df: DataFrame, position: Column, cuts: list[dict], name: str) -> DataFrame:
-    """Adds the number of cut points that lie strictly before each row's position.
-
-    It is a binary search with one projection per step, which keeps it in generated code.
-    """
-    position_type = _type_of(df, position)
-    searching = df.withColumns({"_position": position, name: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        midpoints = _array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], position_type)
-        goes_right = F.when(F.get(midpoints, name) < F.col("_position"), 1).otherwise(0)
-        searching = searching.withColumn(name, F.col(name) * 2 + goes_right)
-    return searching.drop("_position")
+def _carries(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    split_groups: list[dict],
+    aggregates: dict[str, Aggregate],
+) -> DataFrame:
+    """For each block of the groups that were split, the aggregates over the blocks before it."""
+    group = F.struct(*keys)
+    listed = F.explode(array_literal(split_groups, type_of(blocked, group))).alias("_group")
+    split = F.broadcast(blocked.sparkSession.range(1).select(listed))
+    totals, carried = [], {}
+    for name, (how, value) in aggregates.items():
+        carry = f"_carry_{name}"
+        totals.append(_AGGREGATE[how](value).alias(carry))
+        carried[carry] = how, F.col(carry)
+    in_split_groups = blocked.join(split, group == F.col("_group"), "left_semi")
+    block_totals = in_split_groups.groupBy(*keys, "_block").agg(*totals)
+    return _with_windowed(block_totals, carried, _rows_before(keys, ["_block"]))
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_windowed(df: DataFrame, totals: dict[str, Column], window: WindowSpec) -> DataFrame:
-    return df.withColumns({name: total.over(window) for name, total in totals.items()})
+def _with_windowed(
+    df: DataFrame, aggregates: dict[str, Aggregate], window: WindowSpec
+) -> DataFrame:
+    return df.withColumns(
+        {name: _AGGREGATE[how](value).over(window) for name, (how, value) in aggregates.items()}
+    )

@@ -7,34 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _COPIES_PER_PIECE = 100_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, the one it checks before a broadcast. No job runs."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deals a small input out to all cores before costly per-row work.
-
-    An input large enough to fill the cluster by itself is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * _SCAN_SPLIT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Adds the columns of `lookup`, which has at most one row per key. Null keys match.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    lookup that was just grouped by the keys normally skips its shuffle. Null-safe keys are hashed
-    differently, so here both sides are shuffled and a hot key is split over many tasks.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. A plain join often misses that: a
+    lookup that was just grouped by the keys skips its shuffle, and so does a grouping that follows.
+    Null-safe keys are hashed differently, so this join can always be split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
@@ -43,13 +27,15 @@ def join_lookup(
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its positive column `copies` says; many copies are made in pieces."""
+    """Each row as often as its positive column `copies` says.
+
+    A row with very many copies is first cut into pieces, which are dealt out to different tasks.
+    """
     columns = [name for name in df.columns if name != copies]
-    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_PIECE))
-    size = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_PIECE))
-    return (
-        df.withColumn("_start", F.explode(starts))
+    count, piece = F.col(copies), F.lit(_COPIES_PER_PIECE)
+    pieces = (
+        df.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, piece)))
         .repartition(*columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .select(*columns)
+        .withColumn("_size", F.least(count - F.col("_start"), piece))
     )
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_size"))).select(*columns)

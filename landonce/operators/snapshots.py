@@ -8,9 +8,9 @@ adds or removes it adds it; within one commit, add wins.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.operators.log_audit import COMMIT
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
 from landonce.sources.commit_log import commit_files, log_actions
 
 FILE = ["table_name", "file_name"]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import new_folder
 from landonce.operators import requests as history
 from landonce.reporting import log
-from landonce.scratch import new_folder
 from landonce.sources.inputs import read_input
 from landonce.tables import native
 from landonce.tables.faults import Crash, PlannedCrashError

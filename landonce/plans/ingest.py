@@ -7,9 +7,9 @@ result back, so that the result shows what a restart leaves behind.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialized, new_folder
 from landonce.operators.deliveries import first_delivery_ids, last_delivery_ids, only
 from landonce.operators.multisets import copies_on_each_side
-from landonce.scratch import materialized, new_folder
 from landonce.sources.archives import unpack_archives
 from landonce.sources.inputs import input_path, read_input, stream_input
 from landonce.streaming import archive_ingest as ingest

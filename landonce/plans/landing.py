@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize, new_folder, write_and_read
 from landonce.functions.paths import is_archive, source_name
 from landonce.operators import deliveries, landing_audit
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER_COLUMNS
-from landonce.scratch import materialize, new_folder, write_and_read
 from landonce.sources.archives import unpack_archives
 from landonce.sources.documents import document_fields, parse_documents
 from landonce.sources.inputs import read_input

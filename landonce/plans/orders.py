@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landonce.cluster.scratch import new_folder
 from landonce.operators import duplicates
 from landonce.operators.running import sort_with_rank
-from landonce.scratch import new_folder
 from landonce.sources.inputs import read_input
 from landonce.tables.table import Table
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.scratch import new_folder
 from landonce.schemas import INPUT_TABLES, ORDER, ORDER_COLUMNS
-from landonce.scratch import new_folder
 from landonce.sources.inputs import read_input, stream_input
 from landonce.streaming.copies import copy_distinct, copy_logged_rows, copy_stream
 from landonce.streaming.multi_write import (

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
+from landonce.cluster.tasks import ship_with_tasks
 from landonce.functions.paths import source_name
 from landonce.schemas import ORDER
-from landonce.sources.blobs import expand_blobs, ship_with_tasks
+from landonce.sources.blobs import expand_blobs
 from landonce.sources.documents import InvalidDocument, read_records, record_fields
 
 GOOD_MEMBER = "member_no > 0 AND problem IS NULL"

@@ -1,15 +1,13 @@
 """Turns a binary column into rows on the executors, through Arrow batches."""
 
-import inspect
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from landonce.operators.skew import spread
+from landonce.cluster.tasks import ship_with_tasks, spread
 
 # A decoder yields each output row as a dict, with the number of bytes that it stands for.
 Decoder = Callable[[bytes | None], Iterable[tuple[dict, int]]]
@@ -18,11 +16,6 @@ _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
 
-def ship_with_tasks(function: Callable) -> None:
-    """Sends a function's module along with the tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(inspect.getmodule(function))
-
-
 def expand_blobs(df: DataFrame, blob: str, decode: Decoder, schema: StructType) -> DataFrame:
     """Replaces the column `blob` by the rows that `decode` makes of it; other columns are repeated.
 

@@ -9,9 +9,9 @@ that is neither blank nor exactly one object is broken and holds nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landonce import files
+from landonce.cluster import files
+from landonce.cluster.tasks import spread
 from landonce.functions.json_text import is_json_object, json_string, parse_json_object
-from landonce.operators.skew import spread
 
 # The log folder's name and the action fields, as the open Delta Lake protocol defines them.
 LOG_FOLDER = "_delta_log"
@@ -32,7 +32,7 @@ def read_log_folders(spark: SparkSession, lake_path: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.json")
-        .load(f"{files.literal_glob(str(lake_path))}/*/{LOG_FOLDER}")
+        .load(f"{files.literal_glob(lake_path)}/*/{LOG_FOLDER}")
         .selectExpr(
             "split_part(path, '/', -3) AS table_name",
             "split_part(path, '/', -1) AS file_name",

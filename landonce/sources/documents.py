@@ -23,8 +23,9 @@ from types import NoneType
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from landonce.cluster.tasks import ship_with_tasks
 from landonce.schemas import ORDER
-from landonce.sources.blobs import expand_blobs, ship_with_tasks
+from landonce.sources.blobs import expand_blobs
 
 # Integers are decoded as Decimal, which unlike int has no limit on its digits.
 _JSON_TYPE_NAMES = {

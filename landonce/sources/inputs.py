@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landonce import files
+from landonce.cluster import files
 from landonce.schemas import INPUT_TABLES
 
 

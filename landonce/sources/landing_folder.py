@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landonce import files
+from landonce.cluster import files
 from landonce.functions.paths import ARCHIVE_SUFFIX
 from landonce.schemas import BINARY_FILE
 
@@ -38,7 +38,7 @@ class LandingFolder:
         )
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        archives = reader.load(files.literal_glob(str(self.root)))
+        archives = reader.load(files.literal_glob(self.root))
         return archives.withColumn("path", self._relative(spark, F.col("path")))
 
     def planned_paths(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
@@ -46,7 +46,7 @@ class LandingFolder:
 
         The batch itself has no row for a file that is empty or has been deleted since.
         """
-        listing = f"{files.literal_glob(str(checkpoint))}/sources/0/{batch_id}{{,.compact}}"
+        listing = f"{files.literal_glob(checkpoint)}/sources/0/{batch_id}{{,.compact}}"
         planned = spark.read.schema("path STRING, batchId BIGINT").json(listing)
         decoded = F.expr("url_decode(replace(path, '+', '%2B'))")
         return planned.where(f"batchId = {batch_id}").select(

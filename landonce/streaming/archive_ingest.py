@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.scratch import materialized
 from landonce.functions.paths import is_archive, source_name
 from landonce.operators.deliveries import (
     DELIVERY,
@@ -31,7 +32,6 @@ from landonce.operators.deliveries import (
 )
 from landonce.reporting import warn_about
 from landonce.schemas import INPUT_TABLES, ORDER, with_source
-from landonce.scratch import materialized
 from landonce.sources.archives import member_records, unpack_archives
 from landonce.sources.inputs import stream_parquet
 from landonce.streaming.runner import RunResult, query_id_of, run_available

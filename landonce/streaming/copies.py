@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landonce import files
+from landonce.cluster import files
+from landonce.cluster.scratch import materialized
 from landonce.operators.skew import join_lookup
 from landonce.operators.snapshots import appended_rows
-from landonce.scratch import materialized
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import RETRACTED, ROWS, Table
 

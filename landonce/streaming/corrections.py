@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.functions.paths import source_name
 from landonce.operators.deliveries import MEMBER
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.scratch import materialized
 from landonce.sources.archives import GOOD_MEMBER, member_records
 from landonce.streaming.archive_ingest import DEFAULT_APP_ID, QUARANTINE
 from landonce.tables.table import RETRACTED, Table

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.scratch import materialized
 from landonce.operators.deliveries import DELIVERY
 from landonce.operators.skew import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
-from landonce.scratch import materialized
 from landonce.sources.archives import unpack_archives
 from landonce.sources.landing_folder import LandingFolder
 from landonce.streaming.archive_ingest import (

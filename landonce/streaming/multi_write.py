@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landonce import files
+from landonce.cluster import files
+from landonce.cluster.scratch import temporary_folder, write_and_read
 from landonce.functions.numbers import finite_or_zero
 from landonce.functions.paths import storage_key
 from landonce.reporting import warn_about
-from landonce.scratch import temporary_folder, write_and_read
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import ROWS, Table
 from landonce.tables.table_group import OUTCOMES, TableGroup

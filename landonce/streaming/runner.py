@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landonce import files
+from landonce.cluster import files
 from landonce.functions.errors import failure_reason
 from landonce.reporting import log
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landonce.cluster.scratch import materialized
 from landonce.functions.paths import folder_name, source_name
 from landonce.operators.deliveries import MEMBER
 from landonce.operators.skew import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.scratch import materialized
 from landonce.sources.archives import GOOD_MEMBER, member_records
 from landonce.tables.table import Table, WriteResult
 from landonce.tables.writer import IdempotentWriter

@@ -1,8 +1,7 @@
 """Rewrites a table of many small commits as one."""
 
-from pyspark.sql import functions as F
-
-from landonce.tables.table import LEDGER, LEDGER_MEASURES, RETRACTED, ROWS, Table
+from landonce.tables.inspection import latest_versions
+from landonce.tables.table import LEDGER, RETRACTED, ROWS, Table
 
 
 def compact(table: Table, destination: str) -> Table:
@@ -20,16 +19,12 @@ def compact(table: Table, destination: str) -> Table:
         raise FileExistsError(f"{destination} holds a table already")
 
     datasets = {name for commit in commits for name in commit.schemas}
-    for report in sorted(datasets - {ROWS, LEDGER, RETRACTED}):
-        write.stage(report, table.read_dataset(report, commits=commits).hint("rebalance"))
-
-    ledger = table.ledger(commits)
-    entries = ledger.groupBy(*(name for name in ledger.columns if name not in LEDGER_MEASURES)).agg(
-        F.max("txn_version").alias("txn_version"),
-        F.sum("write_count").alias("write_count"),
-        F.sum("row_count").alias("row_count"),
-    )
+    reports = {
+        name: table.read_dataset(name, commits=commits).hint("rebalance")
+        for name in datasets - {ROWS, LEDGER, RETRACTED}
+    }
     rows = table.read(commits).hint("rebalance", *partition_by) if ROWS in datasets else None
-    write.stage_writes(entries, rows)
+    if commits:
+        write.stage_writes(latest_versions(table.ledger(commits)), rows, **reports)
     write.commit()
     return compacted

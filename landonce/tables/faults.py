@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from landonce.tables.table import Commit, Table
+from landonce.tables.markers import Commit
+from landonce.tables.table import Table
 
 
 class PlannedCrashError(RuntimeError):

@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize, materialized, temporary_folder
 from landonce.functions.paths import storage_key
 from landonce.operators.requests import LANDS, resolve_requests, with_row_count
-from landonce.scratch import materialize, materialized, temporary_folder
 
 DEFAULT_FORMAT = "delta"
 

@@ -15,17 +15,22 @@ class SchemaMismatchError(ValueError):
     """The offered rows do not fit the table."""
 
 
-def conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
-    """The rows under the table's schema, if it has one yet. Raises if they do not fit."""
+def require_fit(offered: StructType, schema: StructType | None) -> None:
+    """Raises unless the offered columns fit the table's schema. Without one, anything fits."""
     if schema is None:
-        return rows
+        return
     unclaimed = {field.name.lower(): field.dataType.simpleString() for field in schema}
-    for name, data_type in rows.dtypes:
-        if unclaimed.pop(name.lower(), None) != data_type:
+    for field in offered:
+        if unclaimed.pop(field.name.lower(), None) != field.dataType.simpleString():
             raise SchemaMismatchError(
-                f"column {name} {data_type} does not fit the table {schema.simpleString()}"
+                f"column {field.simpleString()} does not fit the table {schema.simpleString()}"
             )
-    return rows.to(schema.toNullable())
+
+
+def conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
+    """The rows under the table's schema, if it has one yet. Raises if they do not fit."""
+    require_fit(rows.schema, schema)
+    return rows if schema is None else rows.to(schema.toNullable())
 
 
 def declaration_fits(declared_columns: Column, schema: StructType) -> Column:

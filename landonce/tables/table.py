@@ -5,35 +5,41 @@
     <table>/<report>/_write_id=<id>/  reports that must agree with the rows
     <table>/commits/<number>.json     a small marker that makes one write visible
 
-Spark writes everything under a fresh write id; the marker is created last. Readers open only the
-folders that a marker names, so a crash at any point shows all of a write or nothing of it.
+Spark writes these datasets under a fresh write id; the marker is created last. Readers open only
+the folders that a marker names, so a crash at any point shows all of a write or nothing of it.
 """
 
 from __future__ import annotations
 
-import json
-import threading
 import time
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from landonce import files
-from landonce.tables.schema_check import conform
+from landonce.cluster import files
+from landonce.cluster.concurrency import run_together
+from landonce.tables.markers import Commit, CommitMarkers
+from landonce.tables.schema_check import conform, require_fit
 
 ROWS = "rows"
 LEDGER = "ledger"
 RETRACTED = "retracted"
-
-# Every ledger entry has these measures. All of its other columns make up its identity.
-LEDGER_MEASURES = ("txn_version", "write_count", "row_count")
-_LEDGER_SCHEMA = "txn_app_id STRING, txn_version BIGINT, write_count BIGINT, row_count BIGINT"
-MARKER_SCHEMA = (
-    f"commit_no BIGINT, committed_at_ms BIGINT, {_LEDGER_SCHEMA}, schemas MAP<STRING, STRING>"
+WRITE_ID = "_write_id"
+
+_OWN_ENTRY = pa.schema(
+    {
+        "txn_app_id": pa.string(),
+        "txn_version": pa.int64(),
+        "write_count": pa.int64(),
+        "row_count": pa.int64(),
+        WRITE_ID: pa.string(),
+    }
 )
 
 
@@ -41,25 +47,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed the same identity meanwhile. Trying again is safe."""
 
 
-class DamagedTableError(RuntimeError):
-    """A commit marker is gone, so the table no longer knows what it has received."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The contents of one marker. One that only files reports has a `write_count` of 0."""
-
-    commit_no: int
-    committed_at_ms: int
-    write_id: str
-    txn_app_id: str | None
-    txn_version: int | None
-    write_count: int
-    row_count: int
-    schemas: dict[str, dict]
-    partition_by: list[str]
-
-
 @dataclass(frozen=True)
 class WriteResult:
     """What an append added, and the table's version after it."""
@@ -78,6 +65,9 @@ class Table:
 
     `schema` and `partition_by` describe a table that has no rows yet. Once it has, what its first
     write recorded holds. A `Table` object reads each marker once, so keep it for repeated use.
+
+    Several applications may write at once if the file system refuses to rename onto an existing
+    file, as HDFS does. Elsewhere all concurrent writers of a table must share one application.
     """
 
     def __init__(
@@ -89,11 +79,8 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.marker_folder = f"{self.path}/commits"
-        self._declared_schema = schema
-        self._declared_partitioning = list(partition_by)
-        self._commits: list[Commit] | None = None
-        self._lock = threading.Lock()
+        self.markers = CommitMarkers(spark, f"{self.path}/commits")
+        self._declared_layout = schema, list(partition_by)
 
     def append(
         self, rows: DataFrame, app_id: str | None = None, version: int | None = None
@@ -106,9 +93,8 @@ class Table:
         if (app_id is None) != (version is None):
             raise ValueError("give both app_id and version, or neither")
         write = self.begin()
-        if app_id is not None and self.has_reached(app_id, version):
-            return WriteResult(0, 0, self.version())
-        write.stage_rows(rows)
+        if app_id is None or not self.has_reached(app_id, version):
+            write.stage_rows(rows)
         return write.commit(app_id, version)
 
     def begin(self) -> PendingWrite:
@@ -116,43 +102,50 @@ class Table:
         return PendingWrite(self)
 
     def publish(self, commit: Commit) -> bool:
-        """Creates a commit's marker. Returns False if another writer took its number."""
-        text = json.dumps(asdict(commit))
-        return files.create_once(self.spark, self._marker(commit.commit_no), text)
+        """The last step of every write. Returns False if another writer got there first."""
+        return self.markers.create(commit)
 
     def commits(self) -> list[Commit]:
-        """All markers, oldest first, including those that other writers have added."""
-        with self._lock:
-            if self._commits is None:
-                expected = files.count_matches(self.spark, self.marker_folder, "[0-9]*.json")
-                found = self._read_markers(0)
-                if len(found) < expected:
-                    raise DamagedTableError(f"{self._marker(len(found))} is missing")
-                self._commits = found
-            else:
-                self._commits += self._read_markers(len(self._commits))
-            return list(self._commits)
+        return self.markers.read()
 
     def version(self) -> int:
         """The number of logical writes received, minus one: -1 before the first."""
-        return sum(commit.write_count for commit in self.commits()) - 1
+        return _version_after(self.commits())
 
     def layout(self) -> tuple[StructType | None, list[str]]:
         """The schema and partition columns that appended rows must have."""
         for commit in self.commits():
             if ROWS in commit.schemas:
                 return StructType.fromJson(commit.schemas[ROWS]), commit.partition_by
-        return self._declared_schema, self._declared_partitioning
+        return self._declared_layout
 
     def holds(self, dataset: str) -> bool:
         """Whether any commit has written to the dataset."""
-        return any(dataset in commit.schemas for commit in self.commits())
+        return _any_holds(self.commits(), dataset)
+
+    def has_reached(self, app_id: str, version: int) -> bool:
+        """Whether the table has recorded `version`, or a higher one, for `app_id`.
+
+        A writer that finds its own marker among the latest commits needs no Spark job for this.
+        """
+        bundles = []
+        for commit in reversed(self.commits()):
+            if commit.txn_app_id == app_id:
+                if commit.txn_version >= version:
+                    return True
+                break
+            if LEDGER in commit.schemas:
+                bundles.append(commit)
+        if not bundles:
+            return False
+        reached = (F.col("txn_app_id") == app_id) & (F.col("txn_version") >= version)
+        return not self._scan_committed(LEDGER, bundles).where(reached).isEmpty()
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table's rows as of now, or only those of the given commits."""
         commits = self.commits() if commits is None else commits
         rows = self.read_dataset(ROWS, self.layout()[0], commits)
-        if any(RETRACTED in commit.schemas for commit in commits):
+        if _any_holds(commits, RETRACTED):
             retracted = self.read_dataset(RETRACTED, commits=commits)
             rows = rows.join(retracted, retracted.columns, "left_anti").to(rows.schema)
         return rows
@@ -161,128 +154,101 @@ class Table:
         self,
         dataset: str,
         if_unwritten: StructType | str | None = None,
-        commits: Iterable[Commit] | None = None,
+        commits: Sequence[Commit] | None = None,
     ) -> DataFrame:
         """The committed part of a dataset; with none, no rows under the schema `if_unwritten`."""
         commits = self.commits() if commits is None else commits
-        writes = {c.write_id: c.schemas[dataset] for c in commits if dataset in c.schemas}
-        if not writes:
-            if if_unwritten is None:
-                raise LookupError(f"{self.path} has no committed {dataset}")
-            return self.spark.createDataFrame([], if_unwritten).limit(0)
-        fields = {field["name"]: field for schema in writes.values() for field in schema["fields"]}
-        schema = StructType.fromJson({"fields": list(fields.values())})
-        return self.scan(dataset, writes, schema)
-
-    def scan(self, dataset: str, write_ids: Iterable[str], schema: StructType) -> DataFrame:
-        """What the given writes have stored in a dataset, committed or not."""
-        folders = [files.literal_glob(self.folder(dataset, write_id)) for write_id in write_ids]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{dataset}")
-        return reader.parquet(*folders).to(schema.toNullable())
-
-    def folder(self, dataset: str, write_id: str) -> str:
-        return f"{self.path}/{dataset}/_write_id={write_id}"
+        if _any_holds(commits, dataset):
+            return self._scan_committed(dataset, commits).drop(WRITE_ID)
+        if if_unwritten is None:
+            raise LookupError(f"{self.path} has no committed {dataset}")
+        return self.spark.createDataFrame([], if_unwritten).limit(0)
 
     def ledger(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """One entry per logical write: txn_app_id, txn_version, write_count and row_count.
+        """One entry per logical write: txn_app_id, txn_version, write_count, row_count, _write_id.
 
         Writes without an identity have a null txn_app_id. Writers may add columns that narrow the
         identity. The identity of a commit that bundles many writes counts no write of its own.
         """
         commits = self.commits() if commits is None else commits
-        bundles = f"map_contains_key(schemas, '{LEDGER}')"
-        own = self._markers(commits).selectExpr(
-            "txn_app_id",
-            "txn_version",
-            f"if({bundles}, 0, write_count) AS write_count",
-            f"if({bundles}, 0, row_count) AS row_count",
-        )
-        return own.where("txn_app_id IS NOT NULL OR write_count > 0").unionByName(
-            self.read_dataset(LEDGER, _LEDGER_SCHEMA, commits), allowMissingColumns=True
-        )
+        entries = [entry for commit in commits if (entry := _own_entry(commit))]
+        own = self.spark.createDataFrame(pa.Table.from_pylist(entries, _OWN_ENTRY))
+        if not _any_holds(commits, LEDGER):
+            return own
+        return own.unionByName(self._scan_committed(LEDGER, commits), allowMissingColumns=True)
 
-    def has_reached(self, app_id: str, version: int) -> bool:
-        """Whether the table has recorded `version`, or a higher one, for `app_id`.
-
-        A writer that finds its own marker among the latest commits needs no Spark job for this.
-        """
-        bundles = []
-        for commit in reversed(self.commits()):
-            if commit.txn_app_id == app_id:
-                if commit.txn_version >= version:
-                    return True
-                break
-            if LEDGER in commit.schemas:
-                bundles.append(commit)
-        if not bundles:
-            return False
-        reached = (F.col("txn_app_id") == app_id) & (F.col("txn_version") >= version)
-        return not self.read_dataset(LEDGER, commits=bundles).where(reached).isEmpty()
-
-    def markers(self) -> DataFrame:
-        """The markers as a DataFrame, one row per commit."""
-        return self._markers(self.commits())
-
-    def _markers(self, commits: Sequence[Commit]) -> DataFrame:
-        paths = [files.literal_glob(self._marker(commit.commit_no)) for commit in commits]
-        if not paths:
-            return self.spark.createDataFrame([], MARKER_SCHEMA).limit(0)
-        return self.spark.read.schema(MARKER_SCHEMA).json(paths, mode="FAILFAST")
+    def folder(self, dataset: str, write_id: str) -> str:
+        return f"{self.path}/{dataset}/{WRITE_ID}={write_id}"
 
-    def _marker(self, commit_no: int) -> str:
-        return f"{self.marker_folder}/{commit_no:020d}.json"
+    def scan(self, dataset: str, write_ids: Iterable[str], schema: StructType) -> DataFrame:
+        """What the given writes have stored in a dataset, committed or not, with `_write_id`."""
+        schema = StructType([*schema.toNullable(), StructField(WRITE_ID, StringType())])
+        folders = [files.literal_glob(self.folder(dataset, write_id)) for write_id in write_ids]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{dataset}")
+        return reader.parquet(*folders).to(schema)
 
-    def _read_markers(self, first: int) -> list[Commit]:
-        found = []
-        while (text := files.read_text(self.spark, self._marker(first + len(found)))) is not None:
-            found.append(Commit(**json.loads(text)))
-        return found
+    def _scan_committed(self, dataset: str, commits: Sequence[Commit]) -> DataFrame:
+        schemas = {c.write_id: c.schemas[dataset] for c in commits if dataset in c.schemas}
+        fields = {field["name"]: field for schema in schemas.values() for field in schema["fields"]}
+        return self.scan(dataset, schemas, StructType.fromJson({"fields": list(fields.values())}))
 
 
 class PendingWrite:
-    """Datasets staged under one write id. `commit` makes them visible together."""
+    """Datasets staged under one write id. `commit` makes them visible together.
+
+    Different datasets may be staged from different threads.
+    """
 
     def __init__(self, table: Table):
         self.table = table
         self.write_id = f"w{uuid.uuid4().hex}"
         self._commits_seen = len(table.commits())
-        self._schema, self._partition_by = table.layout()
-        self._schemas: dict[str, dict] = {}
+        self._row_schema, self._partition_by = table.layout()
+        self._staged: dict[str, StructType] = {}
         self._write_count = self._row_count = 0
 
     def stage(self, dataset: str, df: DataFrame) -> DataFrame:
         """Stores a report, or any other dataset, and returns it as read back."""
-        partition_by = self._partition_by if dataset == ROWS else []
-        df.write.partitionBy(*partition_by).parquet(self.table.folder(dataset, self.write_id))
-        self._schemas[dataset] = df.schema.toNullable().jsonValue()
-        return self.table.scan(dataset, [self.write_id], df.schema)
+        self._store(dataset, df)
+        return self._read_back(dataset)
 
     def stage_rows(self, rows: DataFrame) -> None:
         """Stores the rows of a single logical write."""
-        self._row_count = self.stage(ROWS, conform(rows, self._schema)).count()
-        self._write_count = 1
-
-    def stage_writes(self, entries: DataFrame, rows: DataFrame | None) -> bool:
-        """Stores many logical writes: their ledger entries and, in one job, all their rows.
-
-        An entry without a write_count stands for one write. Returns False, having stored nothing,
-        if there are no entries.
+        row_count = self.stage(ROWS, conform(rows, self._row_schema)).count()
+        self._write_count, self._row_count = 1, row_count
+
+    def take_rows(self, folder: str, schema: StructType, row_count: int) -> None:
+        """Like `stage_rows`, for rows that the caller has just written to a Parquet folder."""
+        if self._partition_by:
+            raise ValueError(f"{self.table.path} is partitioned and cannot take a plain folder")
+        require_fit(schema, self._row_schema)
+        files.move(self.table.spark, folder, self.table.folder(ROWS, self.write_id))
+        self._staged[ROWS] = (self._row_schema or schema).toNullable()
+        self._write_count, self._row_count = 1, row_count
+
+    def stage_writes(
+        self, entries: DataFrame, rows: DataFrame | None, **reports: DataFrame
+    ) -> None:
+        """Stores many logical writes: their ledger entries, all their rows, and any reports.
+
+        An entry has txn_app_id, txn_version and row_count, and stands for one write unless it has
+        a write_count.
         """
-        rows = None if rows is None else conform(rows, self._schema)
+        datasets = reports if rows is None else {**reports, ROWS: conform(rows, self._row_schema)}
         if "write_count" not in entries.columns:
             entries = entries.selectExpr("*", "1L AS write_count")
-        write_count, row_count = entries.selectExpr("sum(write_count)", "sum(row_count)").first()
-        if write_count is None:
-            return False
-        self._write_count, self._row_count = write_count, row_count
-        self.stage(LEDGER, entries)
-        if rows is not None:
-            self.stage(ROWS, rows)
-        return True
+
+        def store_ledger() -> None:
+            totals = "zeroifnull(sum(write_count))", "zeroifnull(sum(row_count))"
+            stored = self.stage(LEDGER, entries)
+            self._write_count, self._row_count = stored.selectExpr(*totals).first()
+
+        stores = (partial(self._store, dataset, df) for dataset, df in datasets.items())
+        run_together(self.table.spark, store_ledger, *stores)
 
     def commit(self, app_id: str | None = None, version: int | None = None) -> WriteResult:
         """Publishes what was staged, if anything, under an optional identity for the whole."""
-        while self._schemas:
+        while self._staged:
             commits = self.table.commits()
             self._refuse_conflicts(commits[self._commits_seen :], app_id)
             self._commits_seen = len(commits)
@@ -294,29 +260,52 @@ class PendingWrite:
                 txn_version=version,
                 write_count=self._write_count,
                 row_count=self._row_count,
-                schemas=self._schemas,
+                schemas={dataset: schema.jsonValue() for dataset, schema in self._staged.items()},
                 partition_by=self._partition_by,
             )
             if self.table.publish(commit):
-                self._schemas = {}
-                table_version = sum(each.write_count for each in [*commits, commit]) - 1
+                self._staged = {}
+                table_version = _version_after([*commits, commit])
                 return WriteResult(commit.write_count, commit.row_count, table_version)
         return WriteResult(0, 0, self.table.version())
 
+    def _store(self, dataset: str, df: DataFrame) -> None:
+        partition_by = self._partition_by if dataset == ROWS else []
+        df.write.partitionBy(*partition_by).parquet(self.table.folder(dataset, self.write_id))
+        self._staged[dataset] = df.schema.toNullable()
+
+    def _read_back(self, dataset: str) -> DataFrame:
+        return self.table.scan(dataset, [self.write_id], self._staged[dataset]).drop(WRITE_ID)
+
     def _refuse_conflicts(self, newer: list[Commit], app_id: str | None) -> None:
         """Commits made since this write began may share neither an identity nor another layout."""
+        if ROWS in self._staged and _any_holds(newer, ROWS):
+            if self.table.layout() != (self._staged[ROWS], self._partition_by):
+                raise ConcurrentWriteError(f"{self.table.path} was created with another schema")
         if not newer:
             return
-        if ROWS in self._schemas and self.table.holds(ROWS):
-            staged = StructType.fromJson(self._schemas[ROWS]), self._partition_by
-            if self.table.layout() != staged:
-                raise ConcurrentWriteError(f"{self.table.path} was created with another schema")
         theirs = self.table.ledger(newer).select("txn_app_id")
         shared = theirs.where(F.col("txn_app_id") == app_id)
-        if LEDGER in self._schemas:
-            ours = self.table.scan(LEDGER, [self.write_id], theirs.schema)
-            shared = shared.union(theirs.join(ours, "txn_app_id", "left_semi"))
+        if LEDGER in self._staged:
+            shared = shared.union(theirs.join(self._read_back(LEDGER), "txn_app_id", "left_semi"))
         if clash := shared.first():
             raise ConcurrentWriteError(
                 f"{clash.txn_app_id!r} was committed to {self.table.path} by another writer"
             )
+
+
+def _any_holds(commits: Sequence[Commit], dataset: str) -> bool:
+    return any(dataset in commit.schemas for commit in commits)
+
+
+def _version_after(commits: Sequence[Commit]) -> int:
+    return sum(commit.write_count for commit in commits) - 1
+
+
+def _own_entry(commit: Commit) -> dict | None:
+    """What the marker itself adds to the ledger, if anything."""
+    counts = (0, 0) if LEDGER in commit.schemas else (commit.write_count, commit.row_count)
+    if commit.txn_app_id is None and counts[0] == 0:
+        return None
+    values = commit.txn_app_id, commit.txn_version, *counts, commit.write_id
+    return dict(zip(_OWN_ENTRY.names, values))

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.scratch import materialize
 from landonce.functions.paths import storage_key
 from landonce.operators.log_audit import latest_identity_versions
 from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
 from landonce.operators.running import with_preceding
 from landonce.operators.skew import join_lookup
 from landonce.schemas import ORDER
-from landonce.scratch import materialize
 from landonce.sources.commit_log import commit_files
 from landonce.tables.compaction import compact
 from landonce.tables.schema_check import declaration_fits, undeclared_columns

@@ -5,36 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.operators.skew import join_lookup
-from landonce.scratch import materialize
+from landonce.tables.native import NativeTable
 from landonce.tables.table import PendingWrite, Table, WriteResult
 
-
-def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """Adds the highest version that the table has recorded for each offer's `txn_app_id`.
-
-    `scope` names further identity columns; an entry recorded without them matches any value. The
-    ledger is narrowed to the offered identities first, so a small batch does not shuffle it.
-    """
-    if not table.commits():
-        return offers.selectExpr("*", "CAST(NULL AS BIGINT) AS recorded_version")
-    ledger = table.ledger()
-    matches = ["offered.txn_app_id = entry.txn_app_id"] + [
-        f"(entry.`{name}` IS NULL OR entry.`{name}` = offered.`{name}`)"
-        for name in scope
-        if name in ledger.columns
-    ]
-    identity = ["txn_app_id", *scope]
-    recorded = (
-        offers.select(*identity)
-        .distinct()
-        .alias("offered")
-        .join(ledger.alias("entry"), F.expr(" AND ".join(matches)))
-        .groupBy(*(f"offered.`{name}`" for name in identity))
-        .agg(F.max("entry.txn_version").alias("recorded_version"))
-    )
-    return join_lookup(offers, recorded, identity)
+# The report that says of each offered write whether it was 'appended' or 'skipped'.
+OUTCOMES = "outcomes"
 
 
 class IdempotentWriter:
@@ -46,40 +24,51 @@ class IdempotentWriter:
 
     With `once`, a task that has ever landed is skipped under any batch id. Use it when tasks are
     files: batch ids start again at 0 after a checkpoint is lost, and files get regrouped.
+
+    A table may be given as a path. It is opened as a `Table` or, with `table_format`, as a
+    `NativeTable` in that format.
     """
 
-    def __init__(self, app_id: str, once: bool = False):
+    def __init__(self, app_id: str, once: bool = False, table_format: str | None = None):
         if app_id is None:
             raise ValueError("a writer needs an application id")
         self.app_id = app_id
         self.once = once
-        self._tables: dict[str, Table] = {}
+        self.table_format = table_format
+        self._opened: dict[str, Table | NativeTable] = {}
 
-    def append(self, rows: DataFrame, table: Table | str, batch_id: int, task: str) -> WriteResult:
-        """Appends the rows of one task, unless the table has received them before."""
+    def identity(self, task: str) -> str:
+        return f"{self.app_id}/{task}"
+
+    def append(
+        self, rows: DataFrame, table: Table | NativeTable | str, batch_id: int, task: str
+    ) -> WriteResult | None:
+        """Appends the rows of one task, unless the table has received them before.
+
+        A native table does not tell what it did, so nothing is returned for one.
+        """
         if batch_id is None or task is None:
             raise ValueError("a write needs a batch id and a task")
-        table, identity = self._open(rows, table), f"{self.app_id}/{task}"
-        write = table.begin()
-        if not table.has_reached(identity, 0 if self.once else batch_id):
-            write.stage_rows(rows)
-        return write.commit(identity, batch_id)
+        version = 0 if self.once else batch_id
+        return self._open(rows, table).append(rows, self.identity(task), version)
 
     def append_tasks(
         self, rows: DataFrame, table: Table | str, batch_id: int, task: str
-    ) -> DataFrame:
+    ) -> WriteResult:
         """Appends any number of tasks, named by the column `task`, in one write and one commit.
 
-        Returns one row per task with its `row_count` and `outcome`. `rows` is read twice and must
-        give the same rows both times, as a micro-batch does.
+        Unless all are skipped, each task's outcome is filed in the table's `outcomes` report.
+        `rows` is read twice and must give the same rows both times, as a micro-batch does.
         """
-        write = self._open(rows, table).begin()
-        named = F.coalesce(task, F.raise_error(f"a row has no task in column {task}"))
+        table = self._open(rows, table)
+        if isinstance(table, NativeTable):
+            raise ValueError("a native table takes one identity per commit; use append")
+        write = table.begin()
+        named = F.coalesce(task, F.raise_error(F.lit(f"a row has no task in column {task}")))
         offers = rows.groupBy(named.alias(task)).agg(F.count("*").alias("row_count"))
-        outcomes = materialize(self.resolve(offers, write.table, batch_id, [task]))
-        self.stage(write, outcomes, rows, [task])
-        write.commit()
-        return outcomes
+        with materialized(self.resolve(offers, table, batch_id, [task])) as outcomes:
+            self.stage(write, outcomes, rows, [task], reports={OUTCOMES: outcomes})
+        return write.commit()
 
     def resolve(
         self,
@@ -119,23 +108,63 @@ class IdempotentWriter:
         rows: DataFrame,
         task: Sequence[str],
         attempt: str | None = None,
-        columns: Sequence[str] | None = None,
+        unstored: Sequence[str] = (),
+        reports: dict[str, DataFrame] | None = None,
     ) -> None:
-        """Stages the identities of the offers that `resolve` lets land, and their rows.
+        """Stages the identities and rows of the offers that `resolve` lets land, if there are any.
 
-        `rows` carries the task and attempt columns; `columns` says which of its columns to store.
+        `outcomes` should be stored, so that the optimizer knows its size: if it is small, the rows
+        are not shuffled. `rows` carries the task and attempt columns; those named in `unstored` are
+        left out of the table.
         """
         landing = outcomes.where("outcome = 'appended'")
+        if landing.isEmpty():
+            return
         offer = [*task] if attempt is None else [*task, attempt]
+        stored_columns = [name for name in rows.columns if name not in unstored]
         write.stage_writes(
             landing.select("txn_app_id", *_scope(task), "txn_version", "row_count"),
-            rows.join(landing, offer, "left_semi").select(*(columns or rows.columns)),
+            rows.join(landing, offer, "left_semi").select(*stored_columns),
+            **(reports or {}),
         )
 
-    def _open(self, rows: DataFrame, table: Table | str) -> Table:
-        if isinstance(table, Table):
+    def _open(self, rows: DataFrame, table: Table | NativeTable | str) -> Table | NativeTable:
+        if isinstance(table, Table | NativeTable):
             return table
-        return self._tables.setdefault(str(table), Table(rows.sparkSession, table))
+        path, spark = str(table), rows.sparkSession
+        if path not in self._opened:
+            self._opened[path] = (
+                NativeTable(spark, path, self.table_format)
+                if self.table_format
+                else Table(spark, path)
+            )
+        return self._opened[path]
+
+
+def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
+    """Adds the highest version that the table has recorded for each offer's `txn_app_id`.
+
+    `scope` names further identity columns; an entry recorded without them matches any value. The
+    ledger is narrowed to the offered identities first, so a small batch does not shuffle it.
+    """
+    if not table.commits():
+        return offers.selectExpr("*", "CAST(NULL AS BIGINT) AS recorded_version")
+    ledger = table.ledger()
+    matches = ["offered.txn_app_id = entry.txn_app_id"] + [
+        f"(entry.`{name}` IS NULL OR entry.`{name}` = offered.`{name}`)"
+        for name in scope
+        if name in ledger.columns
+    ]
+    identity = ["txn_app_id", *scope]
+    recorded = (
+        offers.select(*identity)
+        .distinct()
+        .alias("offered")
+        .join(ledger.alias("entry"), F.expr(" AND ".join(matches)))
+        .groupBy(*(f"offered.`{name}`" for name in identity))
+        .agg(F.max("entry.txn_version").alias("recorded_version"))
+    )
+    return join_lookup(offers, recorded, identity)
 
 
 def _scope(task: Sequence[str]) -> Sequence[str]:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from landonce.operators.running import BLOCK_ROWS_SETTING
+from landonce.operators.blocks import BLOCK_ROWS_SETTING
 from tests import awkward_data
 
 
