@@ -7,9 +7,10 @@ from landonce.streaming.copies import copy_stream, copy_table, follow_table
 from landonce.streaming.folder_ingest import BadArchiveError, ingest_folder
 from landonce.streaming.runner import RunResult, run_available
 from landonce.tables.compaction import compact
+from landonce.tables.markers import DamagedTableError
 from landonce.tables.native import NativeTable
 from landonce.tables.schema_check import SchemaMismatchError
-from landonce.tables.table import ConcurrentWriteError, DamagedTableError, Table, WriteResult
+from landonce.tables.table import ConcurrentWriteError, Table, WriteResult
 from landonce.tables.table_group import TableGroup
 from landonce.tables.writer import IdempotentWriter
 

@@ -190,7 +190,7 @@ class ArchiveSink:
         outcomes = write.stage(OUTCOMES, outcomes)
         offer = ["delivery_id", *task]
         rows = member_records(entries, *offer)
-        writer.stage(write, outcomes, rows, task, "delivery_id", rows.columns[len(offer) :])
+        writer.stage(write, outcomes, rows, task, "delivery_id", unstored=offer)
         return tries
 
     def warn_about_failures(self, tries: DataFrame) -> list[str]:

@@ -53,7 +53,7 @@ def follow_table(
     markers = (
         source.spark.readStream.schema("commit_no BIGINT")
         .options(maxFilesPerTrigger=max_commits_per_batch, mode="FAILFAST")
-        .json(f"{files.literal_glob(source.marker_folder)}/[0-9]*.json")
+        .json(f"{files.literal_glob(source.markers.folder)}/[0-9]*.json")
     )
     return run_available(markers, process, checkpoint)
 

@@ -47,7 +47,7 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
     writer = IdempotentWriter(app_id, once=True)
     rows = member_records(entries, *MEMBER, "folder")
     with materialized(writer.resolve(offers, table, 0, MEMBER)) as outcomes:
-        writer.stage(write, outcomes, rows, MEMBER, columns=rows.columns[len(MEMBER) :])
+        writer.stage(write, outcomes, rows, MEMBER, unstored=MEMBER)
     result = write.commit()
     warn_about(failed, "batches failed", f"{table.path}/{FAILED_BATCHES}")
     return result

@@ -93,6 +93,8 @@ class TableGroup:
     def stage(self, write: PendingWrite, outcomes: DataFrame, rows: DataFrame) -> bool:
         """Stages the identities and rows of the appended requests. Says whether there were any."""
         landing = outcomes.where("outcome = 'appended'")
+        if landing.isEmpty():
+            return False
         values = (
             F.when(F.array_contains("undeclared", name.lower()), None)
             .otherwise(F.col(name))
@@ -105,12 +107,13 @@ class TableGroup:
             "undeclared",
             storage_key(F.col("table_name")).alias("table_key"),
         )
-        return write.stage_writes(
+        write.stage_writes(
             landing.selectExpr(*IDENTITY, "txn_version", "rows_appended AS row_count"),
             rows.join(targets, "request_id").select(
                 "table_name", "request_id", *values, "table_key"
             ),
         )
+        return True
 
     def adopt(self, log_files: DataFrame) -> None:
         """Takes over the identities and table versions that existing commit logs have recorded.
