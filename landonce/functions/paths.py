@@ -27,9 +27,10 @@ def source_name(path: str = "path", member_name: str = "member_name") -> Column:
 
 
 def storage_key(name: Column) -> Column:
-    """A short folder name for any text: a readable hint, then a digest of the whole text.
+    """A folder name for any text: itself if it is plain, else a readable hint and a digest.
 
     Names that are empty, very long, hold slashes or differ only in case all get their own folder.
     """
     hint = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_]", ""), 1, 40)
-    return F.concat_ws("-", F.lit("t"), hint, F.substring(F.sha2(name, 256), 1, 32))
+    digested = F.concat_ws("-", F.lit("t"), hint, F.substring(F.sha2(name, 256), 1, 32))
+    return F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), name).otherwise(digested)

@@ -2,8 +2,8 @@
 
 A path can be delivered many times. Its deliveries are tried in `delivery_id` order until one
 completes, and later ones are ignored. A try takes the members in name order and fails at the first
-bad one. That reads like a loop, but each step is a minimum per group, so it is computed with
-partial aggregates and joins however many deliveries one path has.
+bad one. That reads like a loop, but it only takes one minimum per path, so it is computed with a
+partial aggregate and a join however many deliveries a path has.
 
 `entries` is always the output of `unpack_archives`.
 """
@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from landonce.functions.paths import is_archive
 from landonce.operators.running import with_row_number
 from landonce.operators.skew import join_lookup
-from landonce.sources.archives import GOOD_MEMBER
-
-DELIVERY = ["delivery_id", "path"]
-MEMBER = ["path", "member_name"]
+from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, archive_summaries
 
 
 def first_delivery_ids(landing_files: DataFrame) -> DataFrame:
@@ -32,82 +29,88 @@ def last_delivery_ids(landing_files: DataFrame) -> DataFrame:
     return archives.groupBy("path").agg(F.max("delivery_id").alias("delivery_id")).drop("path")
 
 
-def only(deliveries: DataFrame, delivery_ids: DataFrame) -> DataFrame:
+def select_deliveries(deliveries: DataFrame, delivery_ids: DataFrame) -> DataFrame:
     """The deliveries, batch or stream, with the given ids."""
     return deliveries.join(delivery_ids, "delivery_id", "left_semi")
 
 
-def summarize_archives(entries: DataFrame) -> DataFrame:
-    """One row per delivery: its counts, its first problem and whether it `passes`.
-
-    `leading_members` are the good members before the first bad one.
-    """
-    totals = entries.groupBy(*DELIVERY).agg(
-        F.expr("max(folder_entries) AS folder_entries"),
-        F.expr("max(shadowed_entries) AS shadowed_entries"),
-        F.expr(f"count_if({GOOD_MEMBER}) AS good_members"),
-        F.expr("count_if(member_no > 0 AND problem IS NOT NULL) AS bad_members"),
-        F.expr("zeroifnull(sum(record_count)) AS record_count"),
-        F.expr(
-            """min(struct(member_no, member_name, problem, detail))
-               FILTER (WHERE problem IS NOT NULL) AS first_problem"""
-        ),
-    )
-    return totals.selectExpr(
-        "* EXCEPT (first_problem)",
-        "NOT first_problem.member_no <=> 0 AS readable",
-        "first_problem IS NULL AS passes",
-        "first_problem.member_name AS first_bad_member",
-        "concat(first_problem.problem, ': ', first_problem.detail) AS reason",
-        "greatest(coalesce(first_problem.member_no - 1, good_members), 0) AS leading_members",
-    )
-
-
-def try_every_delivery(archives: DataFrame) -> DataFrame:
-    """Adds `status`, 'completed' or 'failed', to summarized archives."""
-    return archives.selectExpr("*", "if(passes, 'completed', 'failed') AS status")
+def redelivered_archives(landing_files: DataFrame) -> DataFrame:
+    """All deliveries of the archive paths that were delivered more than once."""
+    archives = landing_files.where(is_archive())
+    repeated = archives.groupBy("path").count().where("count > 1")
+    return join_lookup(archives, repeated, ["path"], "left_semi")
 
 
-def try_until_completed(archives: DataFrame, completed_paths: DataFrame | None = None) -> DataFrame:
-    """Like `try_every_delivery`, but deliveries after their path has completed are 'ignored'.
+def mark_ignored(entries: DataFrame, completed_paths: DataFrame | None = None) -> DataFrame:
+    """Adds `ignored`: whether the entry was delivered after its path had completed.
 
-    `completed_paths` lists the paths that completed before any of these deliveries.
+    `completed_paths` lists the paths that completed before any of these deliveries. `entries` is
+    read twice.
     """
-    completions = archives.where("passes").selectExpr("path", "delivery_id", "false AS earlier")
+    completions = entries.where(SOUND_ARCHIVE).selectExpr(*DELIVERY, "false AS earlier")
     if completed_paths is not None:
         earlier = completed_paths.selectExpr("path", "true AS earlier")
         completions = completions.unionByName(earlier, allowMissingColumns=True)
-    first_completion = completions.groupBy("path").agg(
+    first_completions = completions.groupBy("path").agg(
         F.expr("min(delivery_id) AS completed_by"), F.expr("max(earlier) AS completed_earlier")
     )
-    return join_lookup(try_every_delivery(archives), first_completion, ["path"]).selectExpr(
-        *archives.columns,
-        "if(completed_earlier OR delivery_id > completed_by, 'ignored', status) AS status",
+    return join_lookup(entries, first_completions, ["path"]).selectExpr(
+        *entries.columns,
+        "coalesce(completed_earlier OR delivery_id > completed_by, false) AS ignored",
     )
 
 
-def reached_members(entries: DataFrame, tries: DataFrame, stop_at_bad: bool = True) -> DataFrame:
-    """The good members that the tries get to."""
-    tried = tries.where("status != 'ignored'").select(*DELIVERY, "leading_members")
-    members = entries.where(GOOD_MEMBER).join(tried, DELIVERY)
-    if stop_at_bad:
-        members = members.where("member_no <= leading_members")
-    return members.drop("leading_members")
+def delivery_outcomes(marked: DataFrame) -> DataFrame:
+    """The summaries of entries that have `ignored`, as 'ignored', 'completed' or 'failed'."""
+    return archive_summaries(marked, "ignored").selectExpr(
+        "* EXCEPT (ignored)",
+        "CASE WHEN ignored THEN 'ignored' WHEN passes THEN 'completed' ELSE 'failed' END AS status",
+    )
 
 
-def delivery_status(landing_files: DataFrame, tries: DataFrame) -> DataFrame:
-    """What became of every delivered file, with the number of each try and where it failed."""
-    tried = tries.where("status != 'ignored'").selectExpr(
+def delivery_status(landing_files: DataFrame, entries: DataFrame) -> DataFrame:
+    """What becomes of every delivered file, with the number of each try and where it fails.
+
+    Files that are no archives are 'filtered'. Only the summaries among `entries` are read.
+    """
+    outcomes = delivery_outcomes(mark_ignored(entries)).select(
+        *DELIVERY, "status", "first_bad_member", "leading_members"
+    )
+    # Ignored deliveries come after all tries of their path, so they shift no number.
+    numbered = with_row_number(outcomes, ["path"], ["delivery_id"], "delivery_no", costly=True)
+    archives = numbered.selectExpr(
         *DELIVERY,
         "status",
-        "first_bad_member AS failed_member",
-        "leading_members AS members_passed",
+        "if(status = 'ignored', NULL, delivery_no) AS try_no",
+        "if(status = 'ignored', NULL, first_bad_member) AS failed_member",
+        "if(status = 'ignored', 0, leading_members) AS members_passed",
+    )
+    filtered = landing_files.where(~is_archive()).selectExpr(
+        *DELIVERY, "'filtered' AS status", "0L AS members_passed"
     )
-    ignored = tries.where("status = 'ignored'").select(*DELIVERY, "status")
-    filtered = landing_files.where(~is_archive()).selectExpr(*DELIVERY, "'filtered' AS status")
+    return archives.unionByName(filtered, allowMissingColumns=True)
+
+
+def stuck_archives(entries: DataFrame) -> DataFrame:
+    """The paths of which every delivery fails, with what the last one fails on.
+
+    `members_waiting` counts the good members behind its first bad one. That count and
+    `bad_members` are null if it is unreadable.
+    """
+    last_failure = """max_by(struct(
+        first_bad_member AS failed_member,
+        split_part(reason, ':', 1) AS problem,
+        bad_members,
+        good_members - leading_members AS members_waiting), delivery_id) AS last_failure"""
     return (
-        with_row_number(tried, ["path"], ["delivery_id"], "try_no")
-        .unionByName(ignored.union(filtered), allowMissingColumns=True)
-        .select(*DELIVERY, "status", "try_no", "failed_member", "members_passed")
-        .fillna({"members_passed": 0})
+        archive_summaries(entries)
+        .groupBy("path")
+        .agg(
+            F.expr("max(passes) AS completes"),
+            F.expr("count(*) AS failed_tries"),
+            F.expr("max(delivery_id) AS last_delivery_id"),
+            F.expr(last_failure),
+        )
+        .where("NOT completes")
+        .select("path", "failed_tries", "last_delivery_id", "last_failure.*")
     )

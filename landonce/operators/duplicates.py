@@ -35,13 +35,18 @@ def duplicate_keys(table: DataFrame, key: str, values: Sequence[str]) -> DataFra
     A 'conflict' has different values, a 'resent' key has equal values from several sources, and a
     'repeated' one has identical rows.
     """
-    distinct = count_copies(table.where(F.isnotnull(key)), [key, *values, "source"])
+    # One shuffle reduces each key to its sources and, beside them, to its variants.
+    facets = (
+        table.where(F.isnotnull(key))
+        .groupingSets([[key, "source"], [key, *values]], key, "source", *values)
+        .agg(F.expr("count(*) AS row_count"), F.expr("grouping(source) = 0 AS is_source"))
+    )
     return (
-        distinct.groupBy(key)
+        facets.groupBy(key)
         .agg(
-            F.sum("copies").alias("copies"),
-            F.count_distinct(F.struct("source")).alias("source_count"),
-            F.count_distinct(F.struct(*values)).alias("variant_count"),
+            F.expr("sum(row_count) FILTER (WHERE is_source) AS copies"),
+            F.expr("count_if(is_source) AS source_count"),
+            F.expr("count_if(NOT is_source) AS variant_count"),
         )
         .where("copies > 1")
         .selectExpr(
@@ -95,14 +100,14 @@ def replayed_sources(table: DataFrame) -> DataFrame:
     A replay appends a whole file, so it multiplies the copies of all its rows alike: the
     `replay_factor` is their greatest common divisor. What remains the file itself repeats.
     """
-    # n rows allow fewer than sqrt(2n) different counts, so the collected set stays small.
+    frequencies = count_copies(table.where("source IS NOT NULL")).groupBy("source", "copies").count()
+    # n rows allow fewer than sqrt(2n) different numbers of copies, so the list stays small.
     sources = (
-        count_copies(table.where("source IS NOT NULL"))
-        .groupBy("source")
+        frequencies.groupBy("source")
         .agg(
-            F.expr("sum(copies) AS stored_rows"),
-            F.expr("count(*) AS distinct_rows"),
-            F.expr("collect_set(copies) AS counts"),
+            F.expr("sum(copies * count) AS stored_rows"),
+            F.expr("sum(count) AS distinct_rows"),
+            F.expr("collect_list(copies) AS counts"),
         )
         .where("stored_rows > distinct_rows")
     )

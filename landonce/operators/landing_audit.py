@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
 from landonce.functions.paths import base_name, is_archive, source_name
-from landonce.operators.deliveries import (
-    MEMBER,
-    reached_members,
-    summarize_archives,
-    try_until_completed,
-)
+from landonce.operators.deliveries import mark_ignored
 from landonce.operators.multisets import compare_multisets
 from landonce.operators.skew import join_lookup
-from landonce.sources.archives import GOOD_MEMBER, member_records
+from landonce.sources.archives import (
+    GOOD_MEMBER,
+    LEADING_MEMBER,
+    MEMBER,
+    archive_summaries,
+    member_records,
+)
 
 # The rank of a reported size is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -67,17 +68,7 @@ def name_collisions(landing_files: DataFrame) -> DataFrame:
 
 def preflight(entries: DataFrame) -> DataFrame:
     """Whether each delivery would get through an ingest, with the counts that explain why."""
-    return summarize_archives(entries).selectExpr(
-        "delivery_id",
-        "readable",
-        "folder_entries",
-        "shadowed_entries",
-        "if(readable, good_members, NULL) AS good_members",
-        "if(readable, bad_members, NULL) AS bad_members",
-        "first_bad_member",
-        "if(readable, record_count, NULL) AS record_count",
-        "passes",
-    )
+    return archive_summaries(entries).drop("path", "reason", "leading_members")
 
 
 def resent_members(entries: DataFrame) -> DataFrame:
@@ -123,12 +114,17 @@ def lost_corrections(entries: DataFrame) -> DataFrame:
 
     Record order and formatting do not count. `entries` is read several times.
     """
-    reached = reached_members(entries, try_until_completed(summarize_archives(entries)))
-    kept = reached.groupBy(*MEMBER).agg(F.min("delivery_id").alias("kept_delivery_id"))
     good = entries.where(GOOD_MEMBER)
-    latest = good.groupBy(*MEMBER).agg(F.max("delivery_id").alias("latest_delivery_id"))
+    written = f"FILTER (WHERE {LEADING_MEMBER} AND NOT ignored)"
     redelivered = materialize(
-        kept.join(latest, MEMBER).where("kept_delivery_id != latest_delivery_id")
+        mark_ignored(entries)
+        .where(GOOD_MEMBER)
+        .groupBy(*MEMBER)
+        .agg(
+            F.expr(f"min(delivery_id) {written} AS kept_delivery_id"),
+            F.expr("max(delivery_id) AS latest_delivery_id"),
+        )
+        .where("kept_delivery_id != latest_delivery_id")
     )
 
     def records_in(delivery_id: str) -> DataFrame:

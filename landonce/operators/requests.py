@@ -60,14 +60,14 @@ def with_row_count(requests: DataFrame, rows: DataFrame) -> DataFrame:
 def lost_rows(resolved: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of skipped requests that their table never received in any other way."""
     columns = [name for name in rows.columns if name != "request_id"]
-    stored = rows.join(resolved.where(LANDS), "request_id").select("table_name", *columns)
-    dropped = rows.join(resolved.where(f"NOT {LANDS}"), "request_id").select(
+    same_row = ["table_name", *columns]
+    offered = rows.join(resolved.select("request_id", "table_name", "outcome"), "request_id")
+    lost = offered.groupBy(*same_row).agg(F.expr(f"max({LANDS}) AS kept")).where("NOT kept")
+    return join_lookup(offered.where(f"NOT {LANDS}"), lost, same_row, "left_semi").select(
         "request_id",
-        "table_name",
-        *columns,
+        *same_row,
         F.expr("if(outcome = 'replay', 'same_version', 'lower_version') AS cause"),
     )
-    return join_lookup(dropped, stored.distinct(), stored.columns, "left_anti")
 
 
 def unstable_identities(resolved: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialized, new_folder
-from landonce.operators.deliveries import first_delivery_ids, last_delivery_ids, only
+from landonce.operators.deliveries import first_delivery_ids, last_delivery_ids, select_deliveries
 from landonce.operators.multisets import copies_on_each_side
+from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import unpack_archives
 from landonce.sources.inputs import input_path, read_input, stream_input
 from landonce.streaming import archive_ingest as ingest
+from landonce.streaming import ingest_reports as reports
 from landonce.streaming.corrections import CorrectionSink, corrected_table
 from landonce.tables.archive_loads import (
     backfill_missing_sources,
@@ -39,17 +41,17 @@ def zip_ingest_atomic_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_ingest_write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file write of the exactly-once ingest, as appended or skipped."""
-    return ingest.write_outcomes(_ingest(spark, data_dir, ingest.EXACTLY_ONCE))
+    return reports.write_outcomes(_ingest(spark, data_dir, ingest.EXACTLY_ONCE))
 
 
 def zip_ingest_writer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write identities that the exactly-once ingest leaves in the table's ledger."""
-    return ingest.recorded_identities(_ingest(spark, data_dir, ingest.EXACTLY_ONCE))
+    return reports.recorded_identities(_ingest(spark, data_dir, ingest.EXACTLY_ONCE))
 
 
 def zip_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every member when bad files are set aside and stop nothing."""
-    return ingest.member_dispositions(_ingest(spark, data_dir, ingest.WITH_QUARANTINE))
+    return reports.member_dispositions(_ingest(spark, data_dir, ingest.WITH_QUARANTINE))
 
 
 def zip_ingest_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def zip_ingest_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_files = read_input(spark, data_dir, "landing_files")
 
     def rows_of_run(run_no: int, delivery_ids: DataFrame) -> DataFrame:
-        deliveries = only(stream_input(spark, data_dir, "landing_files"), delivery_ids)
+        deliveries = select_deliveries(stream_input(spark, data_dir, "landing_files"), delivery_ids)
         run = ingest.stream_archives(deliveries, f"{folder}/checkpoint-{run_no}", sink).check()
         commits = [commit for commit in table.commits() if commit.txn_app_id == run.query_id]
         return table.read(commits).withColumn("run_no", F.lit(run_no))
@@ -101,18 +103,21 @@ def zip_ingest_failed_batch_state(spark: SparkSession, data_dir: str) -> DataFra
     """The partial table left when each folder's first deliveries stop at their first bad file."""
     landing_files = read_input(spark, data_dir, "landing_files")
     table = folder_batch_table(spark, f"{new_folder(spark, 'strict-order')}/orders")
-    archives = only(landing_files, first_delivery_ids(landing_files))
+    archives = select_deliveries(landing_files, first_delivery_ids(landing_files))
     with materialized(unpack_archives(archives)) as entries:
         load_in_strict_order(entries, table, ingest.DEFAULT_APP_ID)
     return table.read()
 
 
 def zip_backfill_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a backfill and its rerun add to a working copy of the stored orders."""
+    """The rows that a backfill and its rerun add to a working copy of the stored orders.
+
+    The working copy links to the old rows, so they are neither rewritten nor touched.
+    """
     table = Table(spark, f"{new_folder(spark, 'backfill')}/orders")
-    table.append(read_input(spark, data_dir, "stored_orders"))
+    table.link(input_path(data_dir, "stored_orders"), with_source(ORDER))
     landing_files = read_input(spark, data_dir, "landing_files")
-    archives = only(landing_files, last_delivery_ids(landing_files))
+    archives = select_deliveries(landing_files, last_delivery_ids(landing_files))
     with materialized(unpack_archives(archives)) as entries:
         for _ in ("run", "rerun"):
             backfill_missing_sources(entries, table)

@@ -8,7 +8,7 @@ from landonce.functions.paths import is_archive, source_name
 from landonce.operators import deliveries, landing_audit
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER_COLUMNS
-from landonce.sources.archives import unpack_archives
+from landonce.sources.archives import SUMMARY, unpack_archives
 from landonce.sources.documents import document_fields, parse_documents
 from landonce.sources.inputs import read_input
 
@@ -27,7 +27,7 @@ def zip_member_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpacks every delivered archive into a table of members, and lists them."""
     entries = unpack_archives(_archives(spark, data_dir), record_schema=None, with_payload=True)
     kinds = entries.where("member_no > 0 OR problem IS NOT NULL").selectExpr(
-        "* EXCEPT (record_count, folder_entries, shadowed_entries)",
+        "* EXCEPT (record_count, is_leading, summary)",
         "sha2(payload, 256) AS sha256",
         "if(member_no > 0, 'member', problem) AS kind",
     )
@@ -48,8 +48,14 @@ def archive_preflight_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_ingest_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ingest does with every delivered file, and which member fails a delivery."""
     entries = unpack_archives(_archives(spark, data_dir), with_records=False)
-    tries = deliveries.try_until_completed(materialize(deliveries.summarize_archives(entries)))
-    return deliveries.delivery_status(read_input(spark, data_dir, "landing_files"), tries)
+    summaries = materialize(entries.where(SUMMARY))
+    return deliveries.delivery_status(read_input(spark, data_dir, "landing_files"), summaries)
+
+
+def stuck_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that their senders have never repaired, and the files that wait in them."""
+    entries = unpack_archives(_archives(spark, data_dir), with_records=False)
+    return deliveries.stuck_archives(entries)
 
 
 def resent_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +72,14 @@ def member_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose corrected contents a first-write-wins ingest never loads."""
-    return landing_audit.lost_corrections(materialize(unpack_archives(_archives(spark, data_dir))))
+    redelivered = deliveries.redelivered_archives(read_input(spark, data_dir, "landing_files"))
+    return landing_audit.lost_corrections(materialize(unpack_archives(redelivered)))
 
 
 def landing_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file now in the landing folder, the stored orders that are missing or surplus."""
     archives = _archives(spark, data_dir)
-    current = deliveries.only(archives, deliveries.last_delivery_ids(archives))
+    current = deliveries.select_deliveries(archives, deliveries.last_delivery_ids(archives))
     stored = read_input(spark, data_dir, "stored_orders")
     return landing_audit.reconcile(materialize(unpack_archives(current)), stored)
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import new_folder
 from landonce.schemas import INPUT_TABLES, ORDER, ORDER_COLUMNS
 from landonce.sources.inputs import read_input, stream_input
 from landonce.streaming.copies import copy_distinct, copy_logged_rows, copy_stream
+from landonce.streaming.fan_out import FanOut
 from landonce.streaming.multi_write import (
-    FanOut,
     append_stream,
     append_with_totals,
     current_totals,
@@ -28,7 +29,7 @@ from landonce.tables.table_group import TableGroup
 
 
 def table_copy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stream copy of the stored orders whose batch was written, not acknowledged, and replayed."""
+    """A stream copy of the stored orders whose batch was written, unacknowledged and replayed."""
     folder = new_folder(spark, "table-copy")
     orders = stream_input(spark, data_dir, "stored_orders")
     copy = Crash(after_commit=True).open_table(spark, f"{folder}/copy", orders.schema)
@@ -69,24 +70,30 @@ def multi_table_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_table_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table fed by two applications with equal task names and batch ids, each replayed."""
+    """One table fed at the same time by two applications with equal tasks and batch ids."""
     folder = new_folder(spark, "shared-table")
-    for app_id, name in (("history", "stored_orders"), ("direct", "write_rows")):
-        orders = stream_input(spark, data_dir, name)
+    schema = StructType([*StructType.fromDDL("app_id STRING"), *ORDER])
+
+    def feed(app_id: str, input_name: str) -> None:
+        orders = stream_input(spark, data_dir, input_name)
         orders = orders.select(F.lit(app_id).alias("app_id"), *ORDER_COLUMNS)
-        table = Crash(after_commit=True).open_table(spark, f"{folder}/orders", orders.schema)
+        table = Crash(after_commit=True).open_table(spark, f"{folder}/orders", schema)
         checkpoint = f"{folder}/checkpoint-{app_id}"
-        _run_and_restart(partial(append_stream, orders, table, checkpoint, app_id, "orders"))
-    return table.read()
+        _run_and_restart(lambda: append_stream(orders, table, checkpoint, app_id, "orders"))
+
+    run_together(
+        spark, partial(feed, "history", "stored_orders"), partial(feed, "direct", "write_rows")
+    )
+    return Table(spark, f"{folder}/orders", schema).read()
 
 
 def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per customer from a stream that crashed between its detail and its totals write."""
     folder = new_folder(spark, "customer-totals")
     orders = stream_input(spark, data_dir, "stored_orders")
-    detail = Table(spark, f"{folder}/detail")
+    detail = Crash(after_commit=True).open_table(spark, f"{folder}/detail")
     schema = StructType.fromDDL("customer STRING, row_count BIGINT, total_amount DOUBLE")
-    totals = Crash(after_commit=False).open_table(spark, f"{folder}/totals", schema)
+    totals = Table(spark, f"{folder}/totals", schema)
     _run_and_restart(
         lambda: append_with_totals(
             orders, detail, totals, f"{folder}/checkpoint", "totals", "customer", "amount"

@@ -1,7 +1,10 @@
 """Unpacks zip archives on the executors; Spark has no reader for them.
 
-An archive's members are its entries except folders; of entries with one name the last counts. A
-member is good if it unpacks, passes its checksum and is a valid document, and bad otherwise.
+An archive's members are its files; of several with one name the last counts. A member is good if
+it unpacks, passes its checksum and is a valid document, and bad otherwise.
+
+`unpack_archives` returns *entries*, which the rest of the library works on: one row per member,
+and one summary row per archive. The predicates below pick among them.
 """
 
 import io
@@ -10,6 +13,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +23,23 @@ from landonce.cluster.tasks import ship_with_tasks
 from landonce.functions.paths import source_name
 from landonce.schemas import ORDER
 from landonce.sources.blobs import expand_blobs
-from landonce.sources.documents import InvalidDocument, read_records, record_fields
+from landonce.sources.documents import Fields, InvalidDocument, read_records, record_fields
+
+DELIVERY = ["delivery_id", "path"]
+MEMBER = ["path", "member_name"]
 
+SUMMARY = "member_no = 0"
+SOUND_ARCHIVE = "summary.bad_members = 0"
 GOOD_MEMBER = "member_no > 0 AND problem IS NULL"
+LEADING_MEMBER = "is_leading"
 
 _ENTRY_SCHEMA = """
     member_no BIGINT, member_name STRING, problem STRING, detail STRING, byte_count BIGINT,
-    record_count BIGINT, folder_entries BIGINT, shadowed_entries BIGINT"""
+    record_count BIGINT, is_leading BOOLEAN,
+    summary STRUCT<
+        folder_entries: BIGINT, shadowed_entries: BIGINT, good_members: BIGINT,
+        bad_members: BIGINT, record_count: BIGINT, leading_members: BIGINT,
+        first_bad_member: STRING, reason: STRING>"""
 
 # What the zip module raises for broken bytes. Running out of memory is no property of the data.
 _ZIP_ERRORS = (
@@ -47,31 +61,90 @@ def unpack_archives(
     with_records: bool = True,
     with_payload: bool = False,
 ) -> DataFrame:
-    """The entries of each archive in (delivery_id, path, content): a header, then its members.
-
-    The header has `member_no` 0 and counts `folder_entries` and `shadowed_entries`; it exists even
-    for an empty or unreadable archive. Members are numbered from 1 in name order. `problem` is
-    null, 'unreadable_archive', 'damaged' or 'invalid_document', and `detail` says more. Good
-    members have `record_count` and, if asked for, `records`; undamaged ones have `byte_count` and,
-    if asked for, their bytes as `payload`. Without a `record_schema` documents are not judged.
+    """The entries of each archive in (delivery_id, path, content). Bad input raises nothing.
+
+        member_no     from 1 in name order; 0 for the summary, which every archive has
+        member_name   the full name inside the archive
+        problem       null, 'damaged' or 'invalid_document'; in a summary, 'unreadable_archive'
+        detail        more on the problem
+        byte_count    an undamaged member's unpacked size; its bytes are `payload`, if asked for
+        record_count  a good member's number of records; these are `records`, if asked for
+        is_leading    whether this member and all before it are good
+        summary       the counts of a readable archive; see `archive_summaries`
+
+    Without a `record_schema` documents are not judged, and every undamaged member is good.
     """
     fields = None if record_schema is None else record_fields(record_schema)
     schema = StructType.fromDDL(_ENTRY_SCHEMA)
     if fields and with_records:
-        schema.add("records", ArrayType(record_schema))
+        schema.add("records", ArrayType(record_schema.toNullable()))
     if with_payload:
         schema.add("payload", BinaryType())
-    archives = deliveries.select("delivery_id", "path", "content")
+    archives = deliveries.select(*DELIVERY, "content")
     return expand_blobs(archives, "content", lambda content: _entries(content, fields), schema)
 
 
+def archive_summaries(entries: DataFrame, *keep: str) -> DataFrame:
+    """One row per delivery: its counts, whether it `passes` and, if it does not, the `reason`.
+
+    The good members before the first bad one are its `leading_members`. An archive that is not
+    `readable` has none, and its other counts are null.
+    """
+    return entries.where(SUMMARY).selectExpr(
+        *DELIVERY,
+        *keep,
+        "problem IS NULL AS readable",
+        "summary.folder_entries",
+        "summary.shadowed_entries",
+        "summary.good_members",
+        "summary.bad_members",
+        "summary.first_bad_member",
+        "summary.record_count",
+        f"coalesce({SOUND_ARCHIVE}, false) AS passes",
+        "coalesce(summary.reason, problem || ': ' || detail) AS reason",
+        "zeroifnull(summary.leading_members) AS leading_members",
+    )
+
+
+def bad_files(entries: DataFrame) -> DataFrame:
+    """The bad members and, with a null member_name, the unreadable archives."""
+    bad = entries.where("problem IS NOT NULL")
+    return bad.selectExpr(*DELIVERY, "member_name", "problem AS reason", "detail")
+
+
 def member_records(entries: DataFrame, *keep: str) -> DataFrame:
     """One row per record of the good members: the columns `keep`, its fields and its `source`."""
     named = entries.select(*keep, "records", source_name().alias("source"))
     return named.select(*keep, F.inline("records"), "source")
 
 
-def _entries(content: bytes | None, fields: list | None) -> Iterator[tuple[dict, int]]:
+@dataclass
+class _Summary:
+    """Tallied while an archive is read, which saves grouping its members again afterwards."""
+
+    folder_entries: int
+    shadowed_entries: int
+    good_members: int = 0
+    bad_members: int = 0
+    record_count: int = 0
+    leading_members: int = 0
+    first_bad_member: str | None = None
+    reason: str | None = None
+
+    def count(self, member: dict) -> None:
+        if "problem" in member:
+            if self.bad_members == 0:
+                self.first_bad_member = member["member_name"]
+                self.reason = f"{member['problem']}: {member['detail']}"
+            self.bad_members += 1
+            return
+        self.good_members += 1
+        self.record_count += member.get("record_count", 0)
+        if self.bad_members == 0:
+            self.leading_members += 1
+
+
+def _entries(content: bytes | None, fields: Fields | None) -> Iterator[tuple[dict, int]]:
     try:
         archive = _open(content or b"")
     except _ZIP_ERRORS as error:
@@ -80,11 +153,14 @@ def _entries(content: bytes | None, fields: list | None) -> Iterator[tuple[dict,
     listed = archive.infolist()
     regular = [info for info in listed if not info.filename.endswith("/")]
     members = {info.filename: info for info in regular}
-    folders, shadowed = len(listed) - len(regular), len(regular) - len(members)
-    yield {"member_no": 0, "folder_entries": folders, "shadowed_entries": shadowed}, 0
+    summary = _Summary(len(listed) - len(regular), len(regular) - len(members))
     for member_no, name in enumerate(sorted(members), start=1):
-        entry = _read_member(archive, members[name], fields)
-        yield {"member_no": member_no, "member_name": name, **entry}, entry.get("byte_count", 0)
+        member = {"member_no": member_no, "member_name": name}
+        member.update(_read_member(archive, members[name], fields))
+        summary.count(member)
+        member["is_leading"] = summary.bad_members == 0
+        yield member, member.get("byte_count", 0)
+    yield {"member_no": 0, "summary": vars(summary)}, 0
 
 
 def _open(content: bytes) -> zipfile.ZipFile:
@@ -95,19 +171,19 @@ def _open(content: bytes) -> zipfile.ZipFile:
         return zipfile.ZipFile(io.BytesIO(content))
 
 
-def _read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, fields: list | None) -> dict:
+def _read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, fields: Fields | None) -> dict:
     try:
         payload = archive.read(info)
     except _ZIP_ERRORS as error:
         return {"problem": "damaged", "detail": repr(error)}
-    entry = {"byte_count": len(payload), "payload": payload}
+    unpacked = {"byte_count": len(payload), "payload": payload}
     if fields is None:
-        return entry
+        return unpacked
     try:
         records = read_records(payload, fields)
     except InvalidDocument as invalid:
-        return {**entry, "problem": "invalid_document", "detail": str(invalid)}
-    return {**entry, "record_count": len(records), "records": records}
+        return {**unpacked, "problem": "invalid_document", "detail": str(invalid)}
+    return {**unpacked, "record_count": len(records), "records": records}
 
 
 ship_with_tasks(_entries)

@@ -27,6 +27,9 @@ from landonce.cluster.tasks import ship_with_tasks
 from landonce.schemas import ORDER
 from landonce.sources.blobs import expand_blobs
 
+# A record schema as (name, type) pairs, which travel to the executors more lightly.
+Fields = list[tuple[str, str]]
+
 # Integers are decoded as Decimal, which unlike int has no limit on its digits.
 _JSON_TYPE_NAMES = {
     NoneType: "null",
@@ -102,15 +105,15 @@ def document_fields(documents: DataFrame) -> DataFrame:
     return expand_blobs(documents, "payload", tally, schema)
 
 
-def record_fields(record_schema: StructType) -> list[tuple[str, str]]:
-    """The (name, type) pairs that `read_records` takes."""
+def record_fields(record_schema: StructType) -> Fields:
+    """The schema as `read_records` takes it. Raises unless it is flat and of supported types."""
     fields = [(field.name, field.dataType.simpleString()) for field in record_schema]
     if not fields or any(data_type not in _COLUMN_TYPES for _, data_type in fields):
         raise ValueError(f"a record needs fields, all of the types {', '.join(_COLUMN_TYPES)}")
     return fields
 
 
-def read_records(payload: bytes | None, fields: list[tuple[str, str]]) -> list[tuple]:
+def read_records(payload: bytes | None, fields: Fields) -> list[tuple]:
     """One document's records as tuples. Raises `InvalidDocument`."""
     objects = _read_objects(payload)
     columns = []

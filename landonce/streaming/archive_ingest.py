@@ -1,11 +1,7 @@
 """Streams zip archives of JSON files into a table, each member exactly once.
 
 A micro-batch is unpacked once on the executors and decided with joins. Its rows, their identities
-and its reports then go into the table in a single commit:
-
-    deliveries  one row per delivery: status, first bad member, reason and counts
-    outcomes    one row per write offered: 'appended' or 'skipped'
-    quarantine  one row per bad member or unreadable archive, unless a try stops at the first
+and its reports (see `ingest_reports`) then go into the table in a single commit.
 
 The table is the only state, so a lost checkpoint costs time but duplicates nothing.
 """
@@ -14,49 +10,39 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
-from landonce.functions.paths import is_archive, source_name
-from landonce.operators.deliveries import (
+from landonce.functions.paths import is_archive
+from landonce.operators.deliveries import delivery_outcomes, mark_ignored
+from landonce.operators.skew import join_lookup
+from landonce.reporting import warn_about
+from landonce.schemas import INPUT_TABLES, ORDER, with_source
+from landonce.sources.archives import (
     DELIVERY,
+    GOOD_MEMBER,
+    LEADING_MEMBER,
     MEMBER,
-    reached_members,
-    summarize_archives,
-    try_every_delivery,
-    try_until_completed,
+    SOUND_ARCHIVE,
+    SUMMARY,
+    bad_files,
+    member_records,
+    unpack_archives,
 )
-from landonce.reporting import warn_about
-from landonce.schemas import INPUT_TABLES, ORDER, with_source
-from landonce.sources.archives import member_records, unpack_archives
 from landonce.sources.inputs import stream_parquet
+from landonce.streaming.ingest_reports import DELIVERIES, QUARANTINE, read_report, report_columns
 from landonce.streaming.runner import RunResult, query_id_of, run_available
-from landonce.tables.table import LEDGER, PendingWrite, Table
-from landonce.tables.writer import IdempotentWriter
+from landonce.tables.table import PendingWrite, Table
+from landonce.tables.writer import APPENDED, OUTCOMES, IdempotentWriter, ledger_entries
 
 DEFAULT_APP_ID = "zip-ingest"
 
-DELIVERIES = "deliveries"
-OUTCOMES = "outcomes"
-QUARANTINE = "quarantine"
-
-_REPORT_SCHEMAS = {
-    DELIVERIES: """
-        delivery_id BIGINT, path STRING, batch_id BIGINT, status STRING, readable BOOLEAN,
-        first_bad_member STRING, reason STRING, leading_members BIGINT, good_members BIGINT,
-        bad_members BIGINT, record_count BIGINT""",
-    OUTCOMES: """
-        delivery_id BIGINT, path STRING, member_name STRING, row_count BIGINT, txn_app_id STRING,
-        txn_version BIGINT, outcome STRING""",
-    QUARANTINE: "delivery_id BIGINT, path STRING, member_name STRING, reason STRING, detail STRING",
-    LEDGER: """
-        txn_app_id STRING, path STRING, member_name STRING, txn_version BIGINT, row_count BIGINT""",
-}
-
 
 class OnBadMember(StrEnum):
     """What a bad member does to the rest of its archive."""
@@ -66,6 +52,14 @@ class OnBadMember(StrEnum):
     QUARANTINE = "quarantine"  # every good member lands
 
 
+# For each of these: the entries that are one write each, and the columns that identify a write.
+_WRITES = {
+    OnBadMember.STOP: (LEADING_MEMBER, MEMBER),
+    OnBadMember.REFUSE: (SOUND_ARCHIVE, ["path"]),
+    OnBadMember.QUARANTINE: (GOOD_MEMBER, MEMBER),
+}
+
+
 @dataclass(frozen=True)
 class IngestPolicy:
     """How deliveries become writes.
@@ -73,6 +67,8 @@ class IngestPolicy:
     With `reopen_completed`, deliveries to a path that has completed are still tried and may add
     members. Without `use_identities` the ingest is at least once: a retried archive appends its
     earlier members again.
+
+    REFUSE identifies archives and the others members, so a table cannot change between the two.
     """
 
     on_bad_member: OnBadMember = OnBadMember.STOP
@@ -90,9 +86,11 @@ EVERY_DELIVERY = IngestPolicy(reopen_completed=True)
 class EntrySink(Protocol):
     """Receives each micro-batch as the entries that `unpack_archives` made of it."""
 
-    def has_batch(self, query_id: str, batch_id: int) -> bool: ...
+    def has_batch(self, query_id: str, batch_id: int) -> bool:
+        """Whether the batch was written before, so that its replay need not even be unpacked."""
 
-    def write(self, entries: DataFrame, query_id: str, batch_id: int) -> None: ...
+    def write(self, entries: DataFrame, query_id: str, batch_id: int) -> None:
+        """Commits the batch."""
 
 
 def ingest_archives(
@@ -107,6 +105,8 @@ def ingest_archives(
 ) -> RunResult:
     """Ingests the new deliveries of a Parquet table shaped like `landing_files`, then stops.
 
+    A failed delivery does not fail the run. It is reported, and its path waits for the next one.
+
     Within a micro-batch `delivery_id` gives the order; between micro-batches arrival does. Set
     `max_files_per_batch` only if the input files were written in delivery order.
     """
@@ -126,8 +126,8 @@ def stream_archives(
         query_id = query_id_of(batch.sparkSession, checkpoint)
         if waiting := [sink for sink in sinks if not sink.has_batch(query_id, batch_id)]:
             with materialized(unpack_archives(batch, record_schema)) as entries:
-                for sink in waiting:
-                    sink.write(entries, query_id, batch_id)
+                writes = (partial(sink.write, entries, query_id, batch_id) for sink in waiting)
+                run_together(batch.sparkSession, *writes)
 
     archives = deliveries.where(is_archive()).select(*DELIVERY, "content")
     return run_available(archives, process, checkpoint)
@@ -138,11 +138,6 @@ def ingest_table(spark: SparkSession, path: str, record_schema: StructType = ORD
     return Table(spark, path, with_source(record_schema))
 
 
-def read_report(table: Table, report: str) -> DataFrame:
-    """One of an ingest table's reports: DELIVERIES, OUTCOMES or QUARANTINE."""
-    return table.read_dataset(report, _REPORT_SCHEMAS[report])
-
-
 @dataclass(frozen=True)
 class ArchiveSink:
     """Appends unpacked archives to a table under a policy."""
@@ -156,98 +151,70 @@ class ArchiveSink:
 
     def write(self, entries: DataFrame, query_id: str, batch_id: int) -> None:
         write = self.table.begin()
-        tries = self.stage(write, entries, batch_id)
+        self.stage(write, entries, batch_id)
+        self.commit(write, query_id, batch_id)
+
+    def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> list[str]:
+        """Stages a batch's rows, identities and reports. Logs and returns its first few failures."""
+        if not self.table.holds(DELIVERIES):
+            return self._stage_new(write, entries, None, batch_id)
+        paths = entries.where(SUMMARY).select("path").distinct()
+        history = read_report(self.table, DELIVERIES).select(*DELIVERY, "status")
+        with materialized(join_lookup(history, paths, ["path"], "left_semi")) as earlier:
+            # A new checkpoint brings deliveries that the table has already handled.
+            new = entries.join(earlier, DELIVERY, "left_anti")
+            return self._stage_new(write, new, earlier.where("status = 'completed'"), batch_id)
+
+    def commit(self, write: PendingWrite, query_id: str, batch_id: int) -> None:
+        """Publishes a staged batch as finished."""
         if self.policy.use_identities:
             write.commit(query_id, batch_id)
         else:
             write.commit()
-        self.warn_about_failures(tries)
-
-    def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Stages a batch's rows, identities and reports. Returns its deliveries report."""
-        report_columns = StructType.fromDDL(_REPORT_SCHEMAS[DELIVERIES]).names
-        tries = self._try(entries).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tries = write.stage(DELIVERIES, tries.select(*report_columns))
-
-        if self.policy.on_bad_member != OnBadMember.STOP:
-            tried = tries.where("status != 'ignored'")
-            bad = entries.where("problem IS NOT NULL").join(tried, DELIVERY, "left_semi")
-            write.stage(
-                QUARANTINE, bad.selectExpr(*DELIVERY, "member_name", "problem AS reason", "detail")
-            )
-
-        offers, task = self._offers(entries, tries)
-        writer = IdempotentWriter(self.app_id, once=True)
-        if self.policy.use_identities:
-            outcomes = writer.resolve(offers, self.table, batch_id, task, attempt="delivery_id")
-        else:
-            outcomes = offers.selectExpr(
-                "*",
-                "CAST(NULL AS STRING) AS txn_app_id",
-                "CAST(NULL AS BIGINT) AS txn_version",
-                "'appended' AS outcome",
-            )
-        outcomes = write.stage(OUTCOMES, outcomes)
-        offer = ["delivery_id", *task]
-        rows = member_records(entries, *offer)
-        writer.stage(write, outcomes, rows, task, "delivery_id", unstored=offer)
-        return tries
-
-    def warn_about_failures(self, tries: DataFrame) -> list[str]:
-        failed = tries.where("status = 'failed'").select("path", "first_bad_member", "reason")
-        return warn_about(failed, "deliveries failed", f"{self.table.path}/{DELIVERIES}")
-
-    def _try(self, entries: DataFrame) -> DataFrame:
-        archives, completed = summarize_archives(entries), None
-        if self.table.holds(DELIVERIES):
-            paths = entries.where("member_no = 0").select("path").distinct()
-            earlier = read_report(self.table, DELIVERIES).join(paths, "path", "left_semi")
-            # A new checkpoint brings deliveries that the table has already handled.
-            archives = archives.join(earlier, DELIVERY, "left_anti")
-            completed = earlier.where("status = 'completed'")
+
+    def _stage_new(
+        self,
+        write: PendingWrite,
+        entries: DataFrame,
+        completed_paths: DataFrame | None,
+        batch_id: int,
+    ) -> list[str]:
+        """Decides from names and counts alone, and only then reads the records, once."""
         if self.policy.reopen_completed:
-            return try_every_delivery(archives)
-        return try_until_completed(archives, completed)
-
-    def _offers(self, entries: DataFrame, tries: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The writes that the tries make, and the columns that identify one."""
-        if self.policy.on_bad_member == OnBadMember.REFUSE:
-            whole = tries.where("status = 'completed'")
-            units, task = whole.selectExpr("*", "CAST(NULL AS STRING) AS member_name"), ["path"]
+            marked = entries.withColumn("ignored", F.lit(False))
         else:
-            stop_at_bad = self.policy.on_bad_member == OnBadMember.STOP
-            units, task = reached_members(entries, tries, stop_at_bad), MEMBER
-        return units.selectExpr(*DELIVERY, "member_name", "record_count AS row_count"), task
-
-
-def write_outcomes(table: Table) -> DataFrame:
-    """Every member write that an ingest has offered to the table, and what became of it."""
-    return read_report(table, OUTCOMES).select(
-        "delivery_id",
-        "member_name",
-        source_name().alias("source"),
-        F.col("row_count").alias("record_count"),
-        "outcome",
-    )
-
-
-def recorded_identities(table: Table) -> DataFrame:
-    """The identity that the table holds for each member, and the micro-batch that wrote it."""
-    return read_report(table, LEDGER).selectExpr(
-        *MEMBER, "txn_app_id", "row_count AS record_count", "txn_version"
-    )
-
-
-def member_dispositions(table: Table) -> DataFrame:
-    """Every member that a quarantining ingest has handled: appended, skipped or quarantined."""
-    offered = read_report(table, OUTCOMES).selectExpr(
-        "delivery_id",
-        "member_name",
-        "outcome",
-        "CAST(NULL AS STRING) AS reason",
-        "if(outcome = 'appended', row_count, 0) AS rows_appended",
-    )
-    set_aside = read_report(table, QUARANTINE).selectExpr(
-        "delivery_id", "member_name", "'quarantined' AS outcome", "reason", "0L AS rows_appended"
-    )
-    return offered.unionByName(set_aside)
+            marked = mark_ignored(entries, completed_paths)
+        tried = marked.where("NOT ignored")
+
+        def stage_writes() -> None:
+            is_write, task = _WRITES[self.policy.on_bad_member]
+            write.stage({OUTCOMES: self._outcomes(tried.where(is_write), task, batch_id)})
+            landing = write.staged(OUTCOMES).where(APPENDED)
+            members = entries.where(GOOD_MEMBER).join(landing, ["delivery_id", *task], "left_semi")
+            write.stage_writes(ledger_entries(landing, task), member_records(members))
+
+        def stage_reports() -> list[str]:
+            deliveries = delivery_outcomes(marked).selectExpr("*", f"{batch_id}L AS batch_id")
+            write.stage({DELIVERIES: deliveries.selectExpr(*report_columns(DELIVERIES))})
+            if self.policy.on_bad_member != OnBadMember.STOP:
+                write.stage({QUARANTINE: bad_files(tried)})
+            failed = write.staged(DELIVERIES).where("status = 'failed'")
+            reasons = failed.select("path", "first_bad_member", "reason")
+            return warn_about(reasons, "deliveries failed", write.folder(DELIVERIES))
+
+        _, failures = run_together(self.table.spark, stage_writes, stage_reports)
+        return failures
+
+    def _outcomes(self, writes: DataFrame, task: list[str], batch_id: int) -> DataFrame:
+        offers = writes.selectExpr(
+            *DELIVERY, "member_name", "coalesce(record_count, summary.record_count) AS row_count"
+        )
+        if self.policy.use_identities:
+            writer = IdempotentWriter(self.app_id, once=True)
+            return writer.resolve(offers, self.table, batch_id, task, attempt="delivery_id")
+        return offers.selectExpr(
+            "*",
+            "CAST(NULL AS STRING) AS txn_app_id",
+            "CAST(NULL AS BIGINT) AS txn_version",
+            "'appended' AS outcome",
+        )

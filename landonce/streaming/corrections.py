@@ -1,21 +1,23 @@
 """An ingest in which a re-delivered member replaces the rows that it loaded earlier."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.functions.paths import source_name
-from landonce.operators.deliveries import MEMBER
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.sources.archives import GOOD_MEMBER, member_records
-from landonce.streaming.archive_ingest import DEFAULT_APP_ID, QUARANTINE
-from landonce.tables.table import RETRACTED, Table
-from landonce.tables.writer import with_recorded_version
+from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
+from landonce.streaming.archive_ingest import DEFAULT_APP_ID
+from landonce.streaming.ingest_reports import QUARANTINE
+from landonce.tables.table import RETRACTED, PendingWrite, Table
+from landonce.tables.writer import ledger_entries, with_recorded_version
 
 
 def corrected_table(spark: SparkSession, path: str, record_schema: StructType = ORDER) -> Table:
@@ -40,6 +42,15 @@ class CorrectionSink:
 
     def write(self, entries: DataFrame, query_id: str, batch_id: int) -> None:
         write = self.table.begin()
+        run_together(
+            self.table.spark,
+            partial(self._stage_corrections, write, entries),
+            partial(write.stage, {QUARANTINE: bad_files(entries)}),
+        )
+        warn_about(write.staged(QUARANTINE), "files were passed over", write.folder(QUARANTINE))
+        write.commit(query_id, batch_id)
+
+    def _stage_corrections(self, write: PendingWrite, entries: DataFrame) -> None:
         latest = (
             entries.where(GOOD_MEMBER)
             .groupBy(*MEMBER)
@@ -54,20 +65,11 @@ class CorrectionSink:
         )
         with materialized(newer) as landing:
             members = entries.join(landing, ["delivery_id", *MEMBER], "left_semi")
-            write.stage_writes(
-                landing.selectExpr(
-                    "txn_app_id", *MEMBER, "delivery_id AS txn_version", "row_count"
-                ),
-                member_records(members, "delivery_id"),
-            )
             replaced = landing.where("recorded_version IS NOT NULL").select(
                 F.col("recorded_version").alias("delivery_id"), source_name().alias("source")
             )
-            if not replaced.isEmpty():
-                write.stage(RETRACTED, replaced)
-        bad = entries.where("problem IS NOT NULL")
-        bad = write.stage(
-            QUARANTINE, bad.selectExpr("delivery_id", *MEMBER, "problem AS reason", "detail")
-        )
-        write.commit(query_id, batch_id)
-        warn_about(bad, "files were passed over", f"{self.table.path}/{QUARANTINE}")
+            write.stage_writes(
+                ledger_entries(landing.withColumnRenamed("delivery_id", "txn_version"), MEMBER),
+                member_records(members, "delivery_id"),
+                None if replaced.isEmpty() else {RETRACTED: replaced},
+            )

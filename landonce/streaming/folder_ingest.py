@@ -10,28 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.cluster.scratch import materialized
-from landonce.operators.deliveries import DELIVERY
-from landonce.operators.skew import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
-from landonce.sources.archives import unpack_archives
+from landonce.sources.archives import DELIVERY, SUMMARY, unpack_archives
 from landonce.sources.landing_folder import LandingFolder
 from landonce.streaming.archive_ingest import (
     DEFAULT_APP_ID,
-    DELIVERIES,
     EVERY_DELIVERY,
-    OUTCOMES,
     ArchiveSink,
     IngestPolicy,
     OnBadMember,
     ingest_table,
-    read_report,
 )
+from landonce.streaming.ingest_reports import ABSENT, DELIVERIES, read_report
 from landonce.streaming.runner import RunResult, query_id_of, run_available
-from landonce.tables.table import Table
-
-ABSENT = "absent"
-_ABSENT_SCHEMA = "delivery_id BIGINT, path STRING, withdrawn_delivery_id BIGINT"
+from landonce.tables.table import PendingWrite, Table
 
 
 class BadArchiveError(ValueError):
@@ -61,26 +54,16 @@ def ingest_folder(
         write = table.begin()
         if sink.has_batch(query_id, batch_id):
             return
-        attempt = F.lit(_attempts_so_far(table) + 1).cast("long")
-        archives = batch.withColumn("delivery_id", attempt)
-        with materialized(unpack_archives(archives, record_schema)) as entries:
-            planned = landing.planned_paths(spark, checkpoint, batch_id)
-            absent = _absent_files(planned.withColumn("delivery_id", attempt), entries, table)
-            absent = write.stage(ABSENT, absent)
-            never_read = absent.where("NOT read_before").selectExpr(
-                *DELIVERY,
-                "0L AS member_no",
-                "'unreadable_archive' AS problem",
-                "'the file is empty or gone' AS detail",
-            )
-            entries = entries.unionByName(never_read, allowMissingColumns=True)
-            failures = sink.warn_about_failures(sink.stage(write, entries, batch_id))
-        withdrawn = absent.where("withdrawn_delivery_id IS NOT NULL").select("path")
-        warn_about(withdrawn, "failed archives are gone, unrepaired", f"{table.path}/{ABSENT}")
+        attempt = f"{_attempts_so_far(table) + 1}L AS delivery_id"
+        planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "path")
+        unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema)
+        with materialized(unpacked) as found:
+            entries = _account_for_absent_files(write, planned, found)
+            failures = sink.stage(write, entries, batch_id)
         if failures and policy.on_bad_member != OnBadMember.QUARANTINE:
             write.commit()
             raise BadArchiveError(f"micro-batch {batch_id} has bad archives, such as {failures[0]}")
-        write.commit(query_id, batch_id)
+        sink.commit(write, query_id, batch_id)
 
     return run_available(landing.stream(spark).select("path", "content"), process, checkpoint)
 
@@ -88,81 +71,45 @@ def ingest_folder(
 def _attempts_so_far(table: Table) -> int:
     if not table.holds(DELIVERIES):
         return 0
-    attempts = read_report(table, DELIVERIES).select("delivery_id")
-    return attempts.agg(F.max("delivery_id")).first()[0] or 0
+    return read_report(table, DELIVERIES).agg(F.max("delivery_id")).first()[0] or 0
+
 
+def _account_for_absent_files(
+    write: PendingWrite, planned: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """Reports the planned files that gave no bytes, which Spark passes over without a word.
 
-def _absent_files(planned: DataFrame, entries: DataFrame, table: Table) -> DataFrame:
-    """The planned files that gave no bytes, with the failed attempt that each leaves behind."""
-    absent = planned.join(entries.where("member_no = 0"), "path", "left_anti")
+    One that failed before has been withdrawn, and is warned about. One that has never been read
+    joins the returned entries as an unreadable archive.
+    """
+    unread = planned.join(entries.where(SUMMARY), "path", "left_anti")
+    if unread.isEmpty():
+        return entries
     last_attempts = (
-        read_report(table, DELIVERIES)
+        read_report(write.table, DELIVERIES)
         .join(planned, "path", "left_semi")
         .groupBy("path")
         .agg(
             F.expr("max(delivery_id) AS last_id"),
-            F.expr("max(delivery_id) FILTER (WHERE status = 'failed') AS last_failed_id"),
+            F.expr("max_by(status = 'failed', delivery_id) AS last_failed"),
         )
     )
-    return absent.join(last_attempts, "path", "left").selectExpr(
+    report = unread.join(last_attempts, "path", "left").selectExpr(
         *DELIVERY,
         "last_id IS NOT NULL AS read_before",
-        "if(last_id = last_failed_id, last_id, NULL) AS withdrawn_delivery_id",
-    )
-
-
-def attempt_report(table: Table) -> DataFrame:
-    """What each attempt at a micro-batch did with each of its archives, and how it ended."""
-    deliveries = read_report(table, DELIVERIES)
-    attempts = deliveries.groupBy("delivery_id").agg(
-        F.expr("if(max(status = 'failed'), 'failed', 'completed') AS run_status")
+        "if(last_failed, last_id, NULL) AS withdrawn_delivery_id",
     )
-    return (
-        join_lookup(deliveries, attempts, ["delivery_id"])
-        .join(_write_totals(table), DELIVERY, "left")
-        .selectExpr(
-            "CAST(delivery_id AS INT) AS run_no",
-            "path",
-            "batch_id",
-            "run_status",
-            "zeroifnull(members_appended) AS members_appended",
-            "zeroifnull(members_skipped) AS members_skipped",
-            "zeroifnull(rows_appended) AS rows_appended",
-        )
+    write.stage({ABSENT: report})
+    absent = write.staged(ABSENT)
+    warn_about(
+        absent.where("withdrawn_delivery_id IS NOT NULL").select("path"),
+        "failed archives are gone, unrepaired",
+        write.folder(ABSENT),
     )
-
-
-def withdrawn_archives(table: Table) -> DataFrame:
-    """The failed archives that were taken away unrepaired: what landed and what was lost.
-
-    Of an unreadable archive nothing is known but that nothing landed.
-    """
-    withdrawn = table.read_dataset(ABSENT, _ABSENT_SCHEMA).selectExpr(
-        "withdrawn_delivery_id AS delivery_id", "path"
-    )
-    return (
-        read_report(table, DELIVERIES)
-        .join(withdrawn, DELIVERY, "left_semi")
-        .join(_write_totals(table), DELIVERY, "left")
-        .selectExpr(
-            "path",
-            "leading_members AS members_landed",
-            "zeroifnull(rows_offered) AS rows_landed",
-            "if(readable, bad_members, NULL) AS bad_members",
-            "if(readable, good_members - leading_members, NULL) AS members_lost",
-            "if(readable, record_count - zeroifnull(rows_offered), NULL) AS rows_lost",
-        )
-    )
-
-
-def _write_totals(table: Table) -> DataFrame:
-    return (
-        read_report(table, OUTCOMES)
-        .groupBy(*DELIVERY)
-        .agg(
-            F.expr("count_if(outcome = 'appended') AS members_appended"),
-            F.expr("count_if(outcome = 'skipped') AS members_skipped"),
-            F.expr("sum(row_count) FILTER (WHERE outcome = 'appended') AS rows_appended"),
-            F.expr("sum(row_count) AS rows_offered"),
-        )
+    never_read = absent.where("NOT read_before").selectExpr(
+        *DELIVERY,
+        "0L AS member_no",
+        "'unreadable_archive' AS problem",
+        "'the file is empty or gone' AS detail",
     )
+    return entries.unionByName(never_read, allowMissingColumns=True)

@@ -5,25 +5,20 @@ A batch can fail between two of them. Its replay skips those that committed and
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from landonce.cluster import files
-from landonce.cluster.scratch import temporary_folder, write_and_read
 from landonce.functions.numbers import finite_or_zero
-from landonce.functions.paths import storage_key
-from landonce.reporting import warn_about
 from landonce.streaming.runner import RunResult, query_id_of, run_available
-from landonce.tables.table import ROWS, Table
-from landonce.tables.table_group import OUTCOMES, TableGroup
+from landonce.tables.table import Table
+from landonce.tables.table_group import TableGroup
 from landonce.tables.writer import IdempotentWriter
 
 
 def append_stream(
     stream: DataFrame, table: Table, checkpoint: str, app_id: str, task: str
 ) -> RunResult:
-    """Appends a stream under a chosen identity. Streams with different app ids can share a table."""
+    """Appends a stream under a chosen identity. Streams with their own app ids can share a table."""
     writer = IdempotentWriter(app_id)
     return run_available(
         stream, lambda batch, batch_id: writer.append(batch, table, batch_id, task), checkpoint
@@ -39,7 +34,7 @@ def append_with_totals(
     key: str,
     amount: str,
 ) -> RunResult:
-    """Appends each micro-batch to `detail`, then its rows and finite `amount` per `key` to `totals`.
+    """Appends each batch to `detail`, then its rows and finite `amount` per `key` to `totals`.
 
     Totals are stored as one contribution per batch, so no batch rewrites what earlier ones wrote.
     """
@@ -69,73 +64,13 @@ def serve_requests(
 ) -> RunResult:
     """Applies a stream of write requests from any number of applications and tasks.
 
-    A request without an app_id, a task or a version could not be retried safely and is rejected.
-    `rows` is called for each micro-batch and gives the rows on offer.
+    Requests without a full identity are rejected. `rows` is called for each micro-batch and gives
+    the rows on offer, because a listing made before a request arrived may lack its rows.
     """
-    identified = F.expr("app_id IS NOT NULL AND task IS NOT NULL AND txn_version IS NOT NULL")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        identity = query_id_of(batch.sparkSession, checkpoint), batch_id
-        write = tables.store.begin()
-        if tables.store.has_reached(*identity):
-            return
-        offered = rows()
-        outcomes = write.stage(OUTCOMES, tables.decide(batch, offered, identified))
-        tables.stage(write, outcomes, offered)
-        write.commit(*identity)
-        rejected = outcomes.where("outcome = 'rejected'").select("request_id", "table_name")
-        warn_about(rejected, "requests lack a full identity", f"{tables.store.path}/{OUTCOMES}")
+        query_id = query_id_of(batch.sparkSession, checkpoint)
+        tables.apply_micro_batch(batch, rows(), query_id, batch_id)
 
     columns = ["request_id", "table_name", "app_id", "task", "txn_version"]
     return run_available(requests.select(*columns), apply, checkpoint)
-
-
-class FanOut:
-    """One table per target under `root`, fed from a single stream."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        app_id: str,
-        open_table: Callable[[SparkSession, str], Table] = Table,
-    ):
-        self.spark = spark
-        self.root = str(root)
-        self._writer = IdempotentWriter(app_id)
-        self._open_table = open_table
-        self._tables: dict[str, Table] = {}
-
-    def run(self, stream: DataFrame, target: Column, checkpoint: str) -> RunResult:
-        """Appends each row, with its `target_table`, to the table that `target` names.
-
-        A micro-batch is split by target in one pass, so each target's write reads only its own rows.
-        """
-
-        def route(batch: DataFrame, batch_id: int) -> None:
-            keyed = batch.withColumn("_key", storage_key(F.col("target_table")))
-            with temporary_folder(self.spark, "fan-out") as folder:
-                split = write_and_read(keyed, folder, "_key")
-                for name, key in split.select("target_table", "_key").distinct().toLocalIterator():
-                    rows = split.where(F.col("_key") == key).drop("_key")
-                    self._writer.append(rows, self._table(key), batch_id, task=name)
-
-        named = F.coalesce(target, F.raise_error("a row has no target table"))
-        return run_available(stream.select(named.alias("target_table"), "*"), route, checkpoint)
-
-    def tables(self) -> list[Table]:
-        return [self._table(key) for key in files.list_names(self.spark, self.root)]
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The committed rows of all targets, in one scan."""
-        folders = [
-            files.literal_glob(table.folder(ROWS, commit.write_id))
-            for table in self.tables()
-            for commit in table.commits()
-        ]
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _table(self, key: str) -> Table:
-        if key not in self._tables:
-            self._tables[key] = self._open_table(self.spark, f"{self.root}/{key}")
-        return self._tables[key]

@@ -6,13 +6,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import folder_name, source_name
-from landonce.operators.deliveries import MEMBER
 from landonce.operators.skew import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.sources.archives import GOOD_MEMBER, member_records
+from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
 from landonce.tables.table import Table, WriteResult
-from landonce.tables.writer import IdempotentWriter
+from landonce.tables.writer import APPENDED, IdempotentWriter, ledger_entries
 
 FAILED_BATCHES = "failed_batches"
 PASSED_OVER = "passed_over"
@@ -37,7 +36,9 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
         .groupBy("folder")
         .agg(F.expr("min(struct(path, member_no, member_name, problem AS reason)) AS stop"))
     )
-    failed = write.stage(FAILED_BATCHES, stops.select("folder", "stop.*"))
+    write.stage({FAILED_BATCHES: stops.select("folder", "stop.*")})
+    failed = write.staged(FAILED_BATCHES)
+    warn_about(failed, "batches failed", write.folder(FAILED_BATCHES))
     stop_places = failed.selectExpr("folder", "struct(path, member_no) AS stop")
     offers = (
         join_lookup(entries.where(GOOD_MEMBER), stop_places, ["folder"])
@@ -45,12 +46,10 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
         .selectExpr(*MEMBER, "record_count AS row_count")
     )
     writer = IdempotentWriter(app_id, once=True)
-    rows = member_records(entries, *MEMBER, "folder")
-    with materialized(writer.resolve(offers, table, 0, MEMBER)) as outcomes:
-        writer.stage(write, outcomes, rows, MEMBER, unstored=MEMBER)
-    result = write.commit()
-    warn_about(failed, "batches failed", f"{table.path}/{FAILED_BATCHES}")
-    return result
+    with materialized(writer.resolve(offers, table, 0, MEMBER).where(APPENDED)) as landing:
+        members = entries.join(landing, MEMBER, "left_semi")
+        write.stage_writes(ledger_entries(landing, MEMBER), member_records(members, "folder"))
+    return write.commit()
 
 
 def backfill_missing_sources(entries: DataFrame, table: Table) -> WriteResult:
@@ -61,14 +60,11 @@ def backfill_missing_sources(entries: DataFrame, table: Table) -> WriteResult:
     """
     write = table.begin()
     members = entries.where("record_count > 0").withColumn("source", source_name())
-    # The table is by far the larger side, so it is cut down to the landed sources first.
     landed = members.select("source").distinct()
-    present = table.read().select("source").join(landed, "source", "left_semi").distinct()
-    with materialized(landed.join(present, "source", "left_anti")) as missing:
+    stored = table.read().select("source").distinct()
+    with materialized(landed.join(stored, "source", "left_anti")) as missing:
         if not missing.isEmpty():
             write.stage_rows(member_records(members.join(missing, "source", "left_semi")))
-    bad = entries.where("problem IS NOT NULL").selectExpr(*MEMBER, "problem AS reason", "detail")
-    bad = write.stage(PASSED_OVER, bad)
-    result = write.commit()
-    warn_about(bad, "files were passed over", f"{table.path}/{PASSED_OVER}")
-    return result
+    write.stage({PASSED_OVER: bad_files(entries)})
+    warn_about(write.staged(PASSED_OVER), "files were passed over", write.folder(PASSED_OVER))
+    return write.commit()

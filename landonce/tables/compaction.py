@@ -1,5 +1,8 @@
 """Rewrites a table of many small commits as one."""
 
+from functools import partial
+
+from landonce.cluster.concurrency import run_together
 from landonce.tables.inspection import latest_versions
 from landonce.tables.table import LEDGER, RETRACTED, ROWS, Table
 
@@ -24,7 +27,9 @@ def compact(table: Table, destination: str) -> Table:
         for name in datasets - {ROWS, LEDGER, RETRACTED}
     }
     rows = table.read(commits).hint("rebalance", *partition_by) if ROWS in datasets else None
-    if commits:
-        write.stage_writes(latest_versions(table.ledger(commits)), rows, **reports)
+    ledger = latest_versions(table.ledger(commits))
+    run_together(
+        table.spark, partial(write.stage, reports), partial(write.stage_writes, ledger, rows)
+    )
     write.commit()
     return compacted

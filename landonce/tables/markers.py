@@ -25,7 +25,8 @@ class Commit:
     """The contents of one marker.
 
     `write_count` is the number of logical writes that it makes visible: 0 if it only files
-    reports. `schemas` names the datasets that were stored under `write_id`.
+    reports. `schemas` names the datasets that were stored under `write_id`. The rows lie at
+    `linked_path` instead, if that is set.
     """
 
     commit_no: int
@@ -37,6 +38,7 @@ class Commit:
     row_count: int
     schemas: dict[str, dict]
     partition_by: list[str]
+    linked_path: str | None = None
 
 
 class CommitMarkers:

@@ -1,9 +1,9 @@
 """A Parquet table whose appends are atomic and carry an identity.
 
-    <table>/rows/_write_id=<id>/      the rows of one write
-    <table>/ledger/_write_id=<id>/    its identities, when it bundles many logical writes
-    <table>/<report>/_write_id=<id>/  reports that must agree with the rows
-    <table>/commits/<number>.json     a small marker that makes one write visible
+    <table>/_dataset=rows/_write_id=<id>/      the rows of one write
+    <table>/_dataset=ledger/_write_id=<id>/    its identities, when it bundles many logical writes
+    <table>/_dataset=<report>/_write_id=<id>/  reports that must agree with the rows
+    <table>/commits/<number>.json              a small marker that makes one write visible
 
 Spark writes these datasets under a fresh write id; the marker is created last. Readers open only
 the folders that a marker names, so a crash at any point shows all of a write or nothing of it.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,12 +27,16 @@ from landonce.cluster.concurrency import run_together
 from landonce.tables.markers import Commit, CommitMarkers
 from landonce.tables.schema_check import conform, require_fit
 
+# The datasets that the table itself gives a meaning to. All others are reports.
 ROWS = "rows"
 LEDGER = "ledger"
 RETRACTED = "retracted"
+
+# The partition columns that the folder names stand for.
+DATASET = "_dataset"
 WRITE_ID = "_write_id"
 
-_OWN_ENTRY = pa.schema(
+_MARKER_ENTRY = pa.schema(
     {
         "txn_app_id": pa.string(),
         "txn_version": pa.int64(),
@@ -60,6 +64,11 @@ class WriteResult:
         return "appended" if self.write_count else "skipped"
 
 
+def new_write_id() -> str:
+    """It starts with a letter, so that Spark never takes the folder name for a number."""
+    return f"w{uuid.uuid4().hex}"
+
+
 class Table:
     """A table folder; it comes into being with its first commit.
 
@@ -88,7 +97,8 @@ class Table:
         """Appends the rows, unless the table has reached `version` for `app_id` already.
 
         Contents are never compared. Without an identity every call appends. With one, an equal
-        or lower version is skipped before `rows` is computed, even if the rows are new.
+        or lower version is skipped before `rows` is computed, even if the rows are new. Raises
+        `SchemaMismatchError` if the rows do not fit the table.
         """
         if (app_id is None) != (version is None):
             raise ValueError("give both app_id and version, or neither")
@@ -97,15 +107,30 @@ class Table:
             write.stage_rows(rows)
         return write.commit(app_id, version)
 
-    def begin(self) -> PendingWrite:
+    def link(self, parquet_path: str, schema: StructType) -> WriteResult:
+        """Makes existing Parquet data part of the table without copying it, once per path.
+
+        This puts a table that was loaded by other means under protection, or gives a working copy
+        of it. The linked files are only ever read, and must stay as they are.
+        """
+        location = files.qualified(self.spark, parquet_path)
+        identity = f"link/{location}", 0
+        write = self.begin()
+        if not self.has_reached(*identity):
+            rows = self.spark.read.schema(schema).parquet(files.literal_glob(location))
+            write.claim_rows(schema, rows.count(), linked_path=location)
+        return write.commit(*identity)
+
+    def begin(self, write_id: str | None = None) -> PendingWrite:
         """Starts a write. Read the state that it depends on after this call, not before."""
-        return PendingWrite(self)
+        return PendingWrite(self, write_id or new_write_id())
 
     def publish(self, commit: Commit) -> bool:
         """The last step of every write. Returns False if another writer got there first."""
         return self.markers.create(commit)
 
     def commits(self) -> list[Commit]:
+        """All commits as of now, oldest first."""
         return self.markers.read()
 
     def version(self) -> int:
@@ -144,7 +169,12 @@ class Table:
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table's rows as of now, or only those of the given commits."""
         commits = self.commits() if commits is None else commits
-        rows = self.read_dataset(ROWS, self.layout()[0], commits)
+        own = [commit for commit in commits if commit.linked_path is None]
+        rows = self.read_dataset(ROWS, self.layout()[0], own)
+        for commit in commits:
+            if commit.linked_path is not None:
+                linked = files.literal_glob(commit.linked_path)
+                rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(linked))
         if _any_holds(commits, RETRACTED):
             retracted = self.read_dataset(RETRACTED, commits=commits)
             rows = rows.join(retracted, retracted.columns, "left_anti").to(rows.schema)
@@ -162,6 +192,7 @@ class Table:
             return self._scan_committed(dataset, commits).drop(WRITE_ID)
         if if_unwritten is None:
             raise LookupError(f"{self.path} has no committed {dataset}")
+        # The limit tells the optimizer that there are no rows, so it drops the joins above.
         return self.spark.createDataFrame([], if_unwritten).limit(0)
 
     def ledger(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -171,22 +202,27 @@ class Table:
         identity. The identity of a commit that bundles many writes counts no write of its own.
         """
         commits = self.commits() if commits is None else commits
-        entries = [entry for commit in commits if (entry := _own_entry(commit))]
-        own = self.spark.createDataFrame(pa.Table.from_pylist(entries, _OWN_ENTRY))
+        entries = [entry for commit in commits if (entry := _marker_entry(commit))]
+        of_markers = self.spark.createDataFrame(pa.Table.from_pylist(entries, _MARKER_ENTRY))
         if not _any_holds(commits, LEDGER):
-            return own
-        return own.unionByName(self._scan_committed(LEDGER, commits), allowMissingColumns=True)
+            return of_markers
+        bundled = self._scan_committed(LEDGER, commits)
+        return of_markers.unionByName(bundled, allowMissingColumns=True)
 
     def folder(self, dataset: str, write_id: str) -> str:
-        return f"{self.path}/{dataset}/{WRITE_ID}={write_id}"
+        """Where one write stores its part of a dataset."""
+        return f"{self._dataset_folder(dataset)}/{WRITE_ID}={write_id}"
 
     def scan(self, dataset: str, write_ids: Iterable[str], schema: StructType) -> DataFrame:
         """What the given writes have stored in a dataset, committed or not, with `_write_id`."""
         schema = StructType([*schema.toNullable(), StructField(WRITE_ID, StringType())])
         folders = [files.literal_glob(self.folder(dataset, write_id)) for write_id in write_ids]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{dataset}")
+        reader = self.spark.read.schema(schema).option("basePath", self._dataset_folder(dataset))
         return reader.parquet(*folders).to(schema)
 
+    def _dataset_folder(self, dataset: str) -> str:
+        return f"{self.path}/{DATASET}={dataset}"
+
     def _scan_committed(self, dataset: str, commits: Sequence[Commit]) -> DataFrame:
         schemas = {c.write_id: c.schemas[dataset] for c in commits if dataset in c.schemas}
         fields = {field["name"]: field for schema in schemas.values() for field in schema["fields"]}
@@ -194,57 +230,70 @@ class Table:
 
 
 class PendingWrite:
-    """Datasets staged under one write id. `commit` makes them visible together.
-
-    Different datasets may be staged from different threads.
-    """
+    """Datasets staged under one write id. `commit` makes them visible together."""
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, write_id: str):
         self.table = table
-        self.write_id = f"w{uuid.uuid4().hex}"
+        self.write_id = write_id
         self._commits_seen = len(table.commits())
         self._row_schema, self._partition_by = table.layout()
         self._staged: dict[str, StructType] = {}
+        self._linked_path: str | None = None
         self._write_count = self._row_count = 0
 
-    def stage(self, dataset: str, df: DataFrame) -> DataFrame:
-        """Stores a report, or any other dataset, and returns it as read back."""
-        self._store(dataset, df)
-        return self._read_back(dataset)
+    def stage(self, datasets: Mapping[str, DataFrame]) -> None:
+        """Stores reports, or any other datasets, side by side."""
+        stores = (partial(self._store, name, df) for name, df in datasets.items())
+        run_together(self.table.spark, *stores)
+
+    def folder(self, dataset: str) -> str:
+        """Where this write stores its part of a dataset."""
+        return self.table.folder(dataset, self.write_id)
+
+    def staged(self, dataset: str) -> DataFrame:
+        """Reads back a dataset that this write has stored."""
+        return self.table.scan(dataset, [self.write_id], self._staged[dataset]).drop(WRITE_ID)
 
     def stage_rows(self, rows: DataFrame) -> None:
         """Stores the rows of a single logical write."""
-        row_count = self.stage(ROWS, conform(rows, self._row_schema)).count()
-        self._write_count, self._row_count = 1, row_count
+        self._store(ROWS, conform(rows, self._row_schema))
+        self._write_count, self._row_count = 1, self.staged(ROWS).count()
 
-    def take_rows(self, folder: str, schema: StructType, row_count: int) -> None:
-        """Like `stage_rows`, for rows that the caller has just written to a Parquet folder."""
+    def claim_rows(
+        self, schema: StructType, row_count: int, linked_path: str | None = None
+    ) -> None:
+        """Like `stage_rows`, for rows that lie in this write's folder, or at `linked_path`."""
         if self._partition_by:
-            raise ValueError(f"{self.table.path} is partitioned and cannot take a plain folder")
+            raise ValueError(f"{self.table.path} is partitioned and must write its rows itself")
         require_fit(schema, self._row_schema)
-        files.move(self.table.spark, folder, self.table.folder(ROWS, self.write_id))
         self._staged[ROWS] = (self._row_schema or schema).toNullable()
-        self._write_count, self._row_count = 1, row_count
+        self._write_count, self._row_count, self._linked_path = 1, row_count, linked_path
 
     def stage_writes(
-        self, entries: DataFrame, rows: DataFrame | None, **reports: DataFrame
+        self,
+        entries: DataFrame,
+        rows: DataFrame | None,
+        reports: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Stores many logical writes: their ledger entries, all their rows, and any reports.
 
         An entry has txn_app_id, txn_version and row_count, and stands for one write unless it has
-        a write_count.
+        a write_count. If there are no entries, nothing is stored.
         """
-        datasets = reports if rows is None else {**reports, ROWS: conform(rows, self._row_schema)}
+        datasets = dict(reports or {})
+        if rows is not None:
+            datasets[ROWS] = conform(rows, self._row_schema)
+        if entries.isEmpty():
+            return
         if "write_count" not in entries.columns:
             entries = entries.selectExpr("*", "1L AS write_count")
 
         def store_ledger() -> None:
+            self._store(LEDGER, entries)
             totals = "zeroifnull(sum(write_count))", "zeroifnull(sum(row_count))"
-            stored = self.stage(LEDGER, entries)
-            self._write_count, self._row_count = stored.selectExpr(*totals).first()
+            self._write_count, self._row_count = self.staged(LEDGER).selectExpr(*totals).first()
 
-        stores = (partial(self._store, dataset, df) for dataset, df in datasets.items())
-        run_together(self.table.spark, store_ledger, *stores)
+        run_together(self.table.spark, store_ledger, partial(self.stage, datasets))
 
     def commit(self, app_id: str | None = None, version: int | None = None) -> WriteResult:
         """Publishes what was staged, if anything, under an optional identity for the whole."""
@@ -262,6 +311,7 @@ class PendingWrite:
                 row_count=self._row_count,
                 schemas={dataset: schema.jsonValue() for dataset, schema in self._staged.items()},
                 partition_by=self._partition_by,
+                linked_path=self._linked_path,
             )
             if self.table.publish(commit):
                 self._staged = {}
@@ -271,27 +321,28 @@ class PendingWrite:
 
     def _store(self, dataset: str, df: DataFrame) -> None:
         partition_by = self._partition_by if dataset == ROWS else []
-        df.write.partitionBy(*partition_by).parquet(self.table.folder(dataset, self.write_id))
+        df.write.partitionBy(*partition_by).parquet(self.folder(dataset))
         self._staged[dataset] = df.schema.toNullable()
 
-    def _read_back(self, dataset: str) -> DataFrame:
-        return self.table.scan(dataset, [self.write_id], self._staged[dataset]).drop(WRITE_ID)
-
     def _refuse_conflicts(self, newer: list[Commit], app_id: str | None) -> None:
         """Commits made since this write began may share neither an identity nor another layout."""
-        if ROWS in self._staged and _any_holds(newer, ROWS):
-            if self.table.layout() != (self._staged[ROWS], self._partition_by):
-                raise ConcurrentWriteError(f"{self.table.path} was created with another schema")
-        if not newer:
-            return
+        both_have_rows = ROWS in self._staged and _any_holds(newer, ROWS)
+        if both_have_rows and self.table.layout() != (self._staged[ROWS], self._partition_by):
+            raise ConcurrentWriteError(f"{self.table.path} was created with another schema")
+        if newer and (shared := self._shared_identity(newer, app_id)) is not None:
+            raise ConcurrentWriteError(
+                f"{shared!r} was committed to {self.table.path} by another writer"
+            )
+
+    def _shared_identity(self, newer: list[Commit], app_id: str | None) -> str | None:
+        if LEDGER not in self._staged and not _any_holds(newer, LEDGER):
+            return app_id if any(commit.txn_app_id == app_id for commit in newer) else None
         theirs = self.table.ledger(newer).select("txn_app_id")
         shared = theirs.where(F.col("txn_app_id") == app_id)
         if LEDGER in self._staged:
-            shared = shared.union(theirs.join(self._read_back(LEDGER), "txn_app_id", "left_semi"))
-        if clash := shared.first():
-            raise ConcurrentWriteError(
-                f"{clash.txn_app_id!r} was committed to {self.table.path} by another writer"
-            )
+            shared = shared.union(theirs.join(self.staged(LEDGER), "txn_app_id", "left_semi"))
+        clash = shared.first()
+        return None if clash is None else clash.txn_app_id
 
 
 def _any_holds(commits: Sequence[Commit], dataset: str) -> bool:
@@ -302,10 +353,10 @@ def _version_after(commits: Sequence[Commit]) -> int:
     return sum(commit.write_count for commit in commits) - 1
 
 
-def _own_entry(commit: Commit) -> dict | None:
+def _marker_entry(commit: Commit) -> dict | None:
     """What the marker itself adds to the ledger, if anything."""
     counts = (0, 0) if LEDGER in commit.schemas else (commit.write_count, commit.row_count)
     if commit.txn_app_id is None and counts[0] == 0:
         return None
     values = commit.txn_app_id, commit.txn_version, *counts, commit.write_id
-    return dict(zip(_OWN_ENTRY.names, values))
+    return dict(zip(_MARKER_ENTRY.names, values))

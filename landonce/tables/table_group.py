@@ -12,14 +12,14 @@ from landonce.operators.log_audit import latest_identity_versions
 from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
 from landonce.operators.running import with_preceding
 from landonce.operators.skew import join_lookup
+from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.commit_log import commit_files
 from landonce.tables.compaction import compact
 from landonce.tables.schema_check import declaration_fits, undeclared_columns
-from landonce.tables.table import LEDGER, PendingWrite, Table
-from landonce.tables.writer import with_recorded_version
+from landonce.tables.table import LEDGER, Table
+from landonce.tables.writer import APPENDED, OUTCOMES, with_recorded_version
 
-OUTCOMES = "outcomes"
 _ADOPTED = "adopted"
 
 _OUTCOMES_SCHEMA = """
@@ -58,62 +58,29 @@ class TableGroup:
             declared = F.col("declared_columns")
             requests = requests.withColumn("undeclared", undeclared_columns(declared, self.schema))
             admitted = declaration_fits(declared, self.schema)
-        outcomes = materialize(self.decide(requests, rows, admitted))
-        if self.stage(write, outcomes, rows):
-            write.stage(OUTCOMES, outcomes)
-            write.commit()
+        outcomes = materialize(self._decide(requests, rows, admitted))
+        write.stage_writes(*self._entries_and_rows(outcomes, rows), {OUTCOMES: outcomes})
+        write.commit()
         return outcomes
 
-    def decide(
-        self, requests: DataFrame, rows: DataFrame, admitted: Column | None = None
-    ) -> DataFrame:
-        """Each request as 'appended', 'skipped' or, unless `admitted` holds for it, 'rejected'."""
-        if "undeclared" not in requests.columns:
-            requests = requests.selectExpr("*", "CAST(NULL AS ARRAY<STRING>) AS undeclared")
-        always = ["request_id", "table_name", "txn_version"]
-        candidates = requests if admitted is None else requests.where(admitted)
-        resolved = resolve_requests(candidates.select(*always, "app_id", "task", "undeclared"))
-        known = with_recorded_version(resolved, self.store, ["table_name"])
-        lands = f"{LANDS} AND (recorded_version IS NULL OR recorded_version < txn_version)"
-        outcomes = with_row_count(known, rows).selectExpr(
-            *always,
-            "txn_app_id",
-            "recorded_version",
-            f"if({lands}, 'appended', 'skipped') AS outcome",
-            f"if({lands}, row_count, 0) AS rows_appended",
-            "undeclared",
-        )
-        if admitted is not None:
-            rejected = requests.where(~admitted).selectExpr(
-                *always, "'rejected' AS outcome", "0L AS rows_appended"
-            )
-            outcomes = outcomes.unionByName(rejected, allowMissingColumns=True)
-        return outcomes.selectExpr("*", f"{self.store.version() + 1}L AS writes_before")
+    def apply_micro_batch(
+        self, requests: DataFrame, rows: DataFrame, query_id: str, batch_id: int
+    ) -> None:
+        """Like `apply`, for a batch that a stream may replay; its outcomes are filed exactly once.
 
-    def stage(self, write: PendingWrite, outcomes: DataFrame, rows: DataFrame) -> bool:
-        """Stages the identities and rows of the appended requests. Says whether there were any."""
-        landing = outcomes.where("outcome = 'appended'")
-        if landing.isEmpty():
-            return False
-        values = (
-            F.when(F.array_contains("undeclared", name.lower()), None)
-            .otherwise(F.col(name))
-            .alias(name)
-            for name in self.schema.names
-        )
-        targets = landing.select(
-            "request_id",
-            "table_name",
-            "undeclared",
-            storage_key(F.col("table_name")).alias("table_key"),
-        )
-        write.stage_writes(
-            landing.selectExpr(*IDENTITY, "txn_version", "rows_appended AS row_count"),
-            rows.join(targets, "request_id").select(
-                "table_name", "request_id", *values, "table_key"
-            ),
-        )
-        return True
+        A request without an app_id, a task or a version could not be retried safely. It is
+        'rejected' and warned about.
+        """
+        write = self.store.begin()
+        if self.store.has_reached(query_id, batch_id):
+            return
+        identified = F.expr("app_id IS NOT NULL AND task IS NOT NULL AND txn_version IS NOT NULL")
+        write.stage({OUTCOMES: self._decide(requests, rows, identified)})
+        outcomes = write.staged(OUTCOMES)
+        write.stage_writes(*self._entries_and_rows(outcomes, rows))
+        write.commit(query_id, batch_id)
+        rejected = outcomes.where("outcome = 'rejected'").select("request_id", "table_name")
+        warn_about(rejected, "requests lack a full identity", write.folder(OUTCOMES))
 
     def adopt(self, log_files: DataFrame) -> None:
         """Takes over the identities and table versions that existing commit logs have recorded.
@@ -126,9 +93,9 @@ class TableGroup:
         marks = latest_identity_versions(log_files).selectExpr(
             *IDENTITY, "txn_version", "0L AS write_count", "0L AS row_count"
         )
-        write.stage(LEDGER, marks)
-        versions = commit_files(log_files).groupBy("table_name")
-        write.stage(_ADOPTED, versions.agg(F.max("table_version").alias("adopted_version")))
+        commits = commit_files(log_files).groupBy("table_name")
+        versions = commits.agg(F.max("table_version").alias("adopted_version"))
+        write.stage({LEDGER: marks, _ADOPTED: versions})
         write.commit()
 
     def read(self, table_name: str | None = None) -> DataFrame:
@@ -194,3 +161,51 @@ class TableGroup:
         """A compacted copy of all tables in a new folder."""
         compact(self.store, destination)
         return TableGroup(self.store.spark, destination, self.schema)
+
+    def _decide(self, requests: DataFrame, rows: DataFrame, admitted: Column | None) -> DataFrame:
+        """Each request as 'appended', 'skipped' or, unless `admitted` holds for it, 'rejected'."""
+        if "undeclared" not in requests.columns:
+            requests = requests.selectExpr("*", "CAST(NULL AS ARRAY<STRING>) AS undeclared")
+        always = ["request_id", "table_name", "txn_version"]
+        candidates = requests if admitted is None else requests.where(admitted)
+        resolved = resolve_requests(candidates.select(*always, "app_id", "task", "undeclared"))
+        known = with_recorded_version(resolved, self.store, ["table_name"])
+        lands = f"{LANDS} AND (recorded_version IS NULL OR recorded_version < txn_version)"
+        outcomes = with_row_count(known, rows).selectExpr(
+            *always,
+            "txn_app_id",
+            "recorded_version",
+            f"if({lands}, 'appended', 'skipped') AS outcome",
+            f"if({lands}, row_count, 0) AS rows_appended",
+            "undeclared",
+        )
+        if admitted is not None:
+            rejected = requests.where(~admitted).selectExpr(
+                *always, "'rejected' AS outcome", "0L AS rows_appended"
+            )
+            outcomes = outcomes.unionByName(rejected, allowMissingColumns=True)
+        return outcomes.selectExpr("*", f"{self.store.version() + 1}L AS writes_before")
+
+    def _entries_and_rows(
+        self, outcomes: DataFrame, rows: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ledger entries and the rows of the appended requests, as they are stored."""
+        landing = outcomes.where(APPENDED)
+        targets = landing.select(
+            "request_id",
+            "table_name",
+            "undeclared",
+            storage_key(F.col("table_name")).alias("table_key"),
+        )
+        values = (
+            F.when(F.array_contains("undeclared", name.lower()), None)
+            .otherwise(F.col(name))
+            .alias(name)
+            for name in self.schema.names
+        )
+        return (
+            landing.selectExpr(*IDENTITY, "txn_version", "rows_appended AS row_count"),
+            rows.join(targets, "request_id").select(
+                "table_name", "request_id", *values, "table_key"
+            ),
+        )

@@ -9,10 +9,11 @@ from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.operators.skew import join_lookup
 from landonce.tables.native import NativeTable
-from landonce.tables.table import PendingWrite, Table, WriteResult
+from landonce.tables.table import Table, WriteResult
 
 # The report that says of each offered write whether it was 'appended' or 'skipped'.
 OUTCOMES = "outcomes"
+APPENDED = "outcome = 'appended'"
 
 
 class IdempotentWriter:
@@ -38,6 +39,7 @@ class IdempotentWriter:
         self._opened: dict[str, Table | NativeTable] = {}
 
     def identity(self, task: str) -> str:
+        """The name under which a table records this writer's task."""
         return f"{self.app_id}/{task}"
 
     def append(
@@ -67,7 +69,13 @@ class IdempotentWriter:
         named = F.coalesce(task, F.raise_error(F.lit(f"a row has no task in column {task}")))
         offers = rows.groupBy(named.alias(task)).agg(F.count("*").alias("row_count"))
         with materialized(self.resolve(offers, table, batch_id, [task])) as outcomes:
-            self.stage(write, outcomes, rows, [task], reports={OUTCOMES: outcomes})
+            # Few tasks are skipped as a rule, and a small side spares the rows a shuffle.
+            with materialized(outcomes.where(f"NOT {APPENDED}").select(task)) as skipped:
+                write.stage_writes(
+                    ledger_entries(outcomes.where(APPENDED), [task]),
+                    rows.join(skipped, task, "left_anti").to(rows.schema),
+                    {OUTCOMES: outcomes},
+                )
         return write.commit()
 
     def resolve(
@@ -101,33 +109,6 @@ class IdempotentWriter:
             *identified.columns, F.expr(f"if({lands}, 'appended', 'skipped') AS outcome")
         )
 
-    def stage(
-        self,
-        write: PendingWrite,
-        outcomes: DataFrame,
-        rows: DataFrame,
-        task: Sequence[str],
-        attempt: str | None = None,
-        unstored: Sequence[str] = (),
-        reports: dict[str, DataFrame] | None = None,
-    ) -> None:
-        """Stages the identities and rows of the offers that `resolve` lets land, if there are any.
-
-        `outcomes` should be stored, so that the optimizer knows its size: if it is small, the rows
-        are not shuffled. `rows` carries the task and attempt columns; those named in `unstored` are
-        left out of the table.
-        """
-        landing = outcomes.where("outcome = 'appended'")
-        if landing.isEmpty():
-            return
-        offer = [*task] if attempt is None else [*task, attempt]
-        stored_columns = [name for name in rows.columns if name not in unstored]
-        write.stage_writes(
-            landing.select("txn_app_id", *_scope(task), "txn_version", "row_count"),
-            rows.join(landing, offer, "left_semi").select(*stored_columns),
-            **(reports or {}),
-        )
-
     def _open(self, rows: DataFrame, table: Table | NativeTable | str) -> Table | NativeTable:
         if isinstance(table, Table | NativeTable):
             return table
@@ -141,6 +122,11 @@ class IdempotentWriter:
         return self._opened[path]
 
 
+def ledger_entries(appended: DataFrame, task: Sequence[str]) -> DataFrame:
+    """What a table must record of the offers that `IdempotentWriter.resolve` lets land."""
+    return appended.select("txn_app_id", *_scope(task), "txn_version", "row_count")
+
+
 def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
     """Adds the highest version that the table has recorded for each offer's `txn_app_id`.
 
