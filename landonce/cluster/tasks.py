@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-_SCAN_SPLIT_BYTES = 128 * 1024 * 1024
+_ENOUGH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def ship_with_tasks(function: Callable) -> None:
@@ -26,6 +26,6 @@ def spread(df: DataFrame) -> DataFrame:
     An input large enough to fill the cluster by itself is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _SCAN_SPLIT_BYTES:
+    if df.isStreaming or input_bytes(df) >= cores * _ENOUGH_BYTES_PER_CORE:
         return df
     return df.repartition(cores)

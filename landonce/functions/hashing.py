@@ -22,9 +22,10 @@ def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def multiset_digest(digest: str) -> Column:
-    """Aggregates row digests into 240 bits that ignore row order but not repeats.
+    """Aggregates row digests into 128 bits that ignore row order but not repeats.
 
-    The digests are added up in four lanes, so a group of any size is summed in parts.
+    Each half of the digests is folded to 64 bits and added up, so a group of any size is summed in
+    parts.
     """
-    lanes = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16, 31, 46))
-    return F.concat_ws(":", *(F.sum(lane.cast("long").cast("decimal(28,0)")) for lane in lanes))
+    halves = (F.xxhash64(F.substring(digest, start, 32)) for start in (1, 33))
+    return F.concat_ws(":", *(F.sum(half.cast("decimal(28,0)")) for half in halves))

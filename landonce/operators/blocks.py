@@ -12,25 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-BLOCK_ROWS_SETTING = "spark.landonce.blockRows"
-_DEFAULT_BLOCK_ROWS = 50_000
+from landonce.settings import MAX_BLOCKS, block_rows
 
-# Blocks grow rather than multiply beyond this, which bounds the sample and the cut points.
-MAX_BLOCKS = 20_000
 _SAMPLES_PER_BLOCK = 20
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def block_rows(df: DataFrame) -> int:
-    """How many rows a block should hold."""
-    return int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-
-
 def cut_points(df: DataFrame, position: Column) -> list[dict]:
     """Sorted values of the struct `position`, as JSON values. A frequent one occurs repeatedly."""
     rows = df.count()
-    blocks = min(math.ceil(rows / block_rows(df)), MAX_BLOCKS)
+    blocks = min(math.ceil(rows / block_rows(df.sparkSession)), MAX_BLOCKS)
     if blocks <= 1:
         return []
     samples = min(blocks * _SAMPLES_PER_BLOCK, rows)

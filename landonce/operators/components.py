@@ -1,9 +1,10 @@
-"""Connected components, by alternating large-star and small-star steps.
+"""Connected components, by contracting the graph level by level.
 
-The steps are from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They need
-about log n passes however long the chains are, and never add edges. Between passes each task also
-merges the edges that it happens to hold, a bounded number at a time, which settles most components
-long before the star steps alone would.
+On each level every task merges the edges that it happens to hold into stars. Most nodes are then
+leaves, which simply follow their root, and only the edges of the other nodes go on to the next
+level. On the way they take a large-star and a small-star step, from Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). These need about log n levels however long the chains
+are and however the edges fall to the tasks, and they never add edges.
 
 Edges are kept as (node, root) with root < node.
 """
@@ -20,34 +21,46 @@ from pyspark.sql import functions as F
 from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import ship_with_tasks
 from landonce.operators.skew import join_lookup
+from landonce.settings import MAX_BLOCKS, block_rows
 
+_EDGES_IN_MEMORY = 1_000_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`: the least node it can reach.
 
     `edges` has two columns of one orderable type.
     """
     pairs = edges.toDF("a", "b").where("a != b")
-    links = materialize(
-        pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    links = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    linked = _link_to_least(materialize(links))
+    roots = linked.selectExpr("root AS node", "root").distinct()
+    return linked.union(roots).toDF("node", "component")
+
+
+def _link_to_least(links: DataFrame) -> DataFrame:
+    """One stored edge from every node to the least node of its component, which itself has none."""
+    tasks = min(math.ceil(links.count() / block_rows(links.sparkSession)), MAX_BLOCKS) or 1
+    # Sorted ranges keep a root's edges together, yet split a root that has very many.
+    stars = materialize(_merge_within_tasks(links.repartitionByRange(tasks, "root", "node")))
+    junctions = materialize(_junctions(stars))
+    if junctions.isEmpty():
+        return stars
+
+    inner = join_lookup(stars, junctions, ["node"], "left_semi")
+    settled = _link_to_least(materialize(_small_star(_large_star(materialize(inner)))))
+    leaves = join_lookup(stars, junctions, ["node"], "left_anti")
+    following = join_lookup(leaves, settled.toDF("root", "least"), ["root"])
+    return materialize(settled.union(following.selectExpr("node", "coalesce(least, root)")))
+
+
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes that have a root and also a second edge, and so connect two stars."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    degrees = ends.groupBy("node").agg(
+        F.expr("max(has_root) AS has_root"), F.expr("count(*) AS degree")
     )
-    tasks = max(math.ceil(links.count() / edges_per_task), 1)
-    while True:
-        # Sorted ranges keep a root's edges together, yet split a root that has very many.
-        nearby = links.repartitionByRange(tasks, "root", "node")
-        links = materialize(_merge_within_tasks(nearby, 2 * edges_per_task))
-        if _all_point_at_roots(links):
-            break
-        links = _small_star(_large_star(links))
-    roots = links.selectExpr("root AS node", "root").distinct()
-    return links.union(roots).toDF("node", "component")
-
-
-def _all_point_at_roots(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, outgoing)")
-    degrees = ends.groupBy("node").agg(F.expr("sum(outgoing) AS roots"), F.expr("count(*) AS all"))
-    return degrees.where("roots > 0 AND `all` > 1").isEmpty()
+    return degrees.where("has_root AND degree > 1").select("node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -66,13 +79,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_within_tasks(links: DataFrame, edges_at_once: int) -> DataFrame:
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             held.append(batch)
             count += len(batch)
-            if count >= edges_at_once:
+            if count >= _EDGES_IN_MEMORY:
                 yield _as_stars(pa.Table.from_batches(held))
                 held, count = [], 0
         if count:

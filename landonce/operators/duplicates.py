@@ -13,7 +13,7 @@ from landonce.cluster.scratch import materialize
 from landonce.functions.hashing import row_hash
 from landonce.functions.numbers import finite_or_zero, greatest_common_divisor
 from landonce.operators.components import connected_components
-from landonce.operators.skew import join_lookup, repeat_rows
+from landonce.operators.skew import join_lookup, join_salted, repeat_rows
 
 # 2^16 registers: a standard error of 0.4% from 64 KB per sketch.
 _SKETCH_BITS = 16
@@ -100,7 +100,8 @@ def replayed_sources(table: DataFrame) -> DataFrame:
     A replay appends a whole file, so it multiplies the copies of all its rows alike: the
     `replay_factor` is their greatest common divisor. What remains the file itself repeats.
     """
-    frequencies = count_copies(table.where("source IS NOT NULL")).groupBy("source", "copies").count()
+    distinct = count_copies(table.where("source IS NOT NULL"))
+    frequencies = distinct.groupBy("source", "copies").count()
     # n rows allow fewer than sqrt(2n) different numbers of copies, so the list stays small.
     sources = (
         frequencies.groupBy("source")
@@ -120,13 +121,12 @@ def replayed_sources(table: DataFrame) -> DataFrame:
 
 def without_replays(table: DataFrame) -> DataFrame:
     """The table with each source divided by its replay factor. Rows without a source all stay."""
-    factors = materialize(
-        replayed_sources(table).where("replay_factor > 1").select("source", "replay_factor")
-    )
-    replayed = count_copies(table.join(factors, "source"))
-    once = replayed.withColumn("copies", F.expr("copies DIV replay_factor")).drop("replay_factor")
-    untouched = table.join(factors, "source", "left_anti")
-    return untouched.unionByName(repeat_rows(once, "copies")).select(*table.columns)
+    replays = replayed_sources(table).where("replay_factor > 1")
+    factors = materialize(replays.select("source", "stored_rows", "replay_factor"))
+    replayed = count_copies(join_salted(table, factors, ["source"], "stored_rows"))
+    once = replayed.select(*table.columns, F.expr("copies DIV replay_factor AS copies"))
+    untouched = join_salted(table, factors, ["source"], "stored_rows", "left_anti")
+    return untouched.unionByName(repeat_rows(once, "copies"))
 
 
 def overlapping_sources(table: DataFrame, key: str) -> DataFrame:
@@ -136,12 +136,16 @@ def overlapping_sources(table: DataFrame, key: str) -> DataFrame:
     as linking all pairs, with one link per row at most.
     """
     held = table.where(F.col(key) != "").where("source IS NOT NULL").select(key, "source")
-    shared = (
+    shared = materialize(
         held.groupBy(key)
-        .agg(F.expr("min(source) AS least"), F.expr("max(source) AS greatest"))
-        .where("least < greatest")
+        .agg(
+            F.expr("min(source) AS least"),
+            F.expr("min(source) < max(source) AS is_shared"),
+            F.expr("count(*) AS key_rows"),
+        )
+        .where("is_shared")
     )
-    links = join_lookup(held, shared, [key], "inner").where("least < source")
+    links = join_salted(held, shared, [key], "key_rows").where("least < source")
     groups = connected_components(links.select("source", "least")).toDF("source", "group_source")
     sizes = groups.groupBy("group_source").agg(F.count("*").alias("group_size"))
     return join_lookup(groups, sizes, ["group_source"])

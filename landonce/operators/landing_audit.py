@@ -12,7 +12,7 @@ from landonce.cluster.scratch import materialize
 from landonce.functions.paths import base_name, is_archive, source_name
 from landonce.operators.deliveries import mark_ignored
 from landonce.operators.multisets import compare_multisets
-from landonce.operators.skew import join_lookup
+from landonce.operators.skew import join_lookup, prefilter
 from landonce.sources.archives import (
     GOOD_MEMBER,
     LEADING_MEMBER,
@@ -145,10 +145,9 @@ def reconcile(entries: DataFrame, stored: DataFrame) -> DataFrame:
 
     Members that share a source are pooled. `entries` is read several times.
     """
-    sources = entries.where(GOOD_MEMBER).select(source_name().alias("source")).distinct()
-    differences = compare_multisets(
-        member_records(entries), stored.join(sources, "source", "left_semi"), ["source"]
-    )
+    members = entries.where(GOOD_MEMBER)
+    sources = materialize(members.select(source_name().alias("source")).distinct())
+    differences = compare_multisets(member_records(members), prefilter(stored, sources), ["source"])
     return sources.join(differences, "source", "left").selectExpr(
         "source",
         "zeroifnull(left_rows) AS expected_rows",

@@ -14,8 +14,9 @@ from pyspark.sql.types import IntegerType, LongType
 
 from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import input_bytes
-from landonce.operators.blocks import array_literal, block_rows, cut_points, type_of, with_block
+from landonce.operators.blocks import array_literal, cut_points, type_of, with_block
 from landonce.operators.skew import join_lookup
+from landonce.settings import block_rows
 
 # A stored row takes at least about this much, so a smaller input is one block at most.
 _LEAST_BYTES_PER_ROW = 16
@@ -40,7 +41,7 @@ def with_preceding(
     """
     position = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
     cuts = []
-    if input_bytes(df) > _LEAST_BYTES_PER_ROW * block_rows(df):
+    if input_bytes(df) > _LEAST_BYTES_PER_ROW * block_rows(df.sparkSession):
         df = materialize(df) if costly else df
         # A group that holds a single cut is smaller than two blocks and may stay whole.
         neighbours = pairwise(cut_points(df, position))

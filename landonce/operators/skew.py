@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_PIECE = 100_000
+from landonce.cluster.tasks import input_bytes
+from landonce.settings import MAX_BLOCKS, block_rows, broadcast_bytes
 
 
 def join_lookup(
@@ -26,16 +27,55 @@ def join_lookup(
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_rows: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, for a stored lookup whose column `key_rows` counts the rows of each key.
+
+    A small lookup is broadcast, and the rows stay where they are. Otherwise the rows of the largest
+    keys are dealt out over several salts, and only their lookup rows are repeated. Every other key
+    is joined as it is; none of them can hold more than a block or one part in `MAX_BLOCKS`.
+    """
+    if _fits_broadcast(lookup):
+        return join_lookup(rows, F.broadcast(lookup), keys, how)
+    salts = F.least(F.ceil(F.col(key_rows) / block_rows(rows.sparkSession)), F.lit(MAX_BLOCKS))
+    largest = lookup.where(salts > 1).orderBy(F.desc(key_rows), *keys).limit(MAX_BLOCKS)
+    hot_keys = F.broadcast(largest.select(*keys, salts.alias("_salts")))
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        return join_lookup(df, hot_keys, keys).selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    repeated = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return join_lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drops the rows whose key is not in the stored table `wanted`, if that needs no shuffle.
+
+    If `wanted` is too large to broadcast all rows stay, so this only saves work for a later join.
+    """
+    if _fits_broadcast(wanted):
+        return join_lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive column `copies` says.
 
-    A row with very many copies is first cut into pieces, which are dealt out to different tasks.
+    A row with very many copies is first cut into blocks, which are dealt out to different tasks.
     """
     columns = [name for name in df.columns if name != copies]
-    count, piece = F.col(copies), F.lit(_COPIES_PER_PIECE)
-    pieces = (
-        df.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, piece)))
-        .repartition(*columns, "_start")
-        .withColumn("_size", F.least(count - F.col("_start"), piece))
+    count, block = F.col(copies), F.lit(block_rows(df.sparkSession))
+    # With a task count, adaptive execution cannot merge these few rows back into one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        df.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, block)))
+        .repartition(tasks, *columns, "_start")
+        .withColumn("_size", F.least(count - F.col("_start"), block))
     )
-    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_size"))).select(*columns)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_size"))).select(*columns)
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    return input_bytes(stored) <= broadcast_bytes(stored.sparkSession)

@@ -78,7 +78,8 @@ def repeating_commits(log_files: DataFrame, data_files: DataFrame) -> DataFrame:
         )
         .where("repeated_rows > 0")
     )
-    return commits.join(actions.groupBy(*COMMIT).agg(F.max("has_txn").alias("has_txn")), COMMIT)
+    protection = actions.groupBy(*COMMIT).agg(F.max("has_txn").alias("has_txn"))
+    return commits.join(protection, COMMIT, "left")
 
 
 def verify_copies(tables: DataFrame, rows: DataFrame) -> DataFrame:

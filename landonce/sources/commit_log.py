@@ -21,8 +21,6 @@ _ACTION_FIELDS = {
     "remove": "path: VARIANT",
 }
 
-_LINE_END = r"\r?\n"
-
 
 def read_log_folders(spark: SparkSession, lake_path: str) -> DataFrame:
     """The JSON log files of every table folder directly under `lake_path`, one row per file.
@@ -55,10 +53,8 @@ def commit_files(log_files: DataFrame) -> DataFrame:
 
 def broken_line_count() -> Column:
     """How many lines of `content` are broken."""
-    broken = F.filter(
-        F.split("content", _LINE_END), lambda line: line.rlike(r"[^ \t]") & ~is_json_object(line)
-    )
-    return F.array_size(broken)
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_size(F.filter(lines, lambda line: line.rlike(r"[^ \t]") & ~is_json_object(line)))
 
 
 def log_actions(log_files: DataFrame, *kinds: str) -> DataFrame:
@@ -80,7 +76,8 @@ def log_actions(log_files: DataFrame, *kinds: str) -> DataFrame:
     parsed = F.when(may_hold_one, parse_json_object(line, schema))
     return (
         spread(log_files)
-        .select(*kept, F.posexplode(F.split("content", _LINE_END)).alias("position", "line"))
+        # A carriage return that stays at the end of a line is white space to JSON.
+        .select(*kept, F.posexplode(F.split("content", "\n")).alias("position", "line"))
         # As a generator's input the line is parsed once, however many filters read the result.
         .select(*kept, "position", F.inline_outer(F.array(parsed)))
         .select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster import files
 from landonce.cluster.scratch import materialized
-from landonce.operators.skew import join_lookup
+from landonce.operators.skew import join_lookup, prefilter
 from landonce.operators.snapshots import appended_rows
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import RETRACTED, ROWS, Table
@@ -98,8 +98,8 @@ def copy_distinct(stream: DataFrame, target: Table, checkpoint: str) -> RunResul
             target.append(batch.distinct(), *identity)
         elif not target.has_reached(*identity):
             with materialized(batch.distinct()) as offered:
-                # The copy is the larger side, so it is cut down to the offered rows first.
-                seen = join_lookup(target.read(), offered, offered.columns, "left_semi")
+                # The copy is the larger side. A small batch scans it but does not shuffle it.
+                seen = prefilter(target.read(), offered)
                 target.append(join_lookup(offered, seen, offered.columns, "left_anti"), *identity)
 
     return run_available(stream, append, checkpoint)

@@ -11,7 +11,7 @@ from landonce.functions.paths import storage_key
 from landonce.operators.log_audit import latest_identity_versions
 from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
 from landonce.operators.running import with_preceding
-from landonce.operators.skew import join_lookup
+from landonce.operators.skew import join_lookup, join_salted
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.commit_log import commit_files
@@ -195,6 +195,7 @@ class TableGroup:
             "request_id",
             "table_name",
             "undeclared",
+            "rows_appended",
             storage_key(F.col("table_name")).alias("table_key"),
         )
         values = (
@@ -203,9 +204,8 @@ class TableGroup:
             .alias(name)
             for name in self.schema.names
         )
+        routed = join_salted(rows, targets, ["request_id"], "rows_appended")
         return (
             landing.selectExpr(*IDENTITY, "txn_version", "rows_appended AS row_count"),
-            rows.join(targets, "request_id").select(
-                "table_name", "request_id", *values, "table_key"
-            ),
+            routed.select("table_name", "request_id", *values, "table_key"),
         )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from landonce.operators.blocks import BLOCK_ROWS_SETTING
+from landonce.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests import awkward_data
 
 
@@ -58,9 +58,17 @@ def empty_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def as_if_large(settings):
+    """Makes a few rows take the routes of a very large input: blocks, salts and no broadcasts."""
+    settings(BLOCK_ROWS, "7")
+    settings(BROADCAST_BYTES, "0")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, settings):
-    """Each data folder in turn. The awkward one runs with tiny blocks, so that groups get split."""
+def data_dir(request):
+    """Each data folder in turn. The awkward one runs as if it were large."""
     if request.param == "awkward":
-        settings(BLOCK_ROWS_SETTING, "7")
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -271,6 +271,20 @@ def zip_ingest_delivery_status(data_dir):
         yield delivery_id, path, *tried.get(delivery_id, untried)
 
 
+def stuck_archive_report(data_dir):
+    by_path = defaultdict(list)
+    for archive in tries(data_dir):
+        by_path[archive.path].append(archive)
+    for path, (*earlier, last) in by_path.items():
+        attempts = path, len(earlier) + 1, last.delivery_id
+        if not last.readable:
+            yield *attempts, None, "unreadable_archive", None, None
+        elif last.bad:
+            problem = "damaged" if last.bad[0].payload is None else "invalid_document"
+            waiting = len(last.good) - len(last.leading)
+            yield *attempts, last.bad[0].name, problem, len(last.bad), waiting
+
+
 def resent_member_report(data_dir):
     sightings = defaultdict(list)
     for archive in archives(data_dir):

@@ -23,6 +23,7 @@ MODELLED = [
     landing.zip_member_unpack,
     landing.archive_preflight_check,
     landing.zip_ingest_delivery_status,
+    landing.stuck_archive_report,
     landing.resent_member_report,
     landing.lost_correction_report,
     landing.landing_table_reconciliation,
