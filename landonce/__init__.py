@@ -4,6 +4,7 @@ from landonce.operators.duplicates import duplicate_rows
 from landonce.sources.landing_folder import LandingFolder
 from landonce.streaming.archive_ingest import IngestPolicy, OnBadMember, ingest_archives
 from landonce.streaming.copies import copy_stream, copy_table, follow_table
+from landonce.streaming.fan_out import FanOut
 from landonce.streaming.folder_ingest import BadArchiveError, ingest_folder
 from landonce.streaming.runner import RunResult, run_available
 from landonce.tables.compaction import compact
@@ -18,6 +19,7 @@ __all__ = [
     "BadArchiveError",
     "ConcurrentWriteError",
     "DamagedTableError",
+    "FanOut",
     "IdempotentWriter",
     "IngestPolicy",
     "LandingFolder",

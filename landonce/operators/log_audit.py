@@ -15,16 +15,17 @@ COMMIT = ["table_name", "table_version"]
 _HAS_IDENTITY = "txn.app_id IS NOT NULL AND txn.version IS NOT NULL"
 
 
-def latest_versions(tables: DataFrame, log_files: DataFrame) -> DataFrame:
-    """The highest version of every listed or logged table, -1 without commits. Reads no content."""
+def table_versions(log_files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """The highest version of every logged table, -1 without commits. No content is read.
+
+    Tables that only the `catalog` names are listed too.
+    """
     versions = log_files.select("table_name", commit_version().alias("table_version"))
-    return (
-        versions.unionByName(tables.select("table_name"), allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(max(table_version), -1) AS latest_version"),
-            F.expr("count(table_version) AS commit_count"),
-        )
+    if catalog is not None:
+        versions = versions.unionByName(catalog.select("table_name"), allowMissingColumns=True)
+    return versions.groupBy("table_name").agg(
+        F.expr("coalesce(max(table_version), -1) AS latest_version"),
+        F.expr("count(table_version) AS commit_count"),
     )
 
 

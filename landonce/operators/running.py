@@ -18,8 +18,8 @@ from landonce.operators.blocks import array_literal, cut_points, type_of, with_b
 from landonce.operators.skew import join_lookup
 from landonce.settings import block_rows
 
-# A stored row takes at least about this much, so a smaller input is one block at most.
-_LEAST_BYTES_PER_ROW = 16
+# An input stored in less than one block of such rows is too small to search for large groups.
+_USUAL_BYTES_PER_ROW = 64
 
 _AGGREGATE = {"sum": F.sum, "max": F.max}
 _MERGE = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest}
@@ -41,7 +41,7 @@ def with_preceding(
     """
     position = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
     cuts = []
-    if input_bytes(df) > _LEAST_BYTES_PER_ROW * block_rows(df.sparkSession):
+    if input_bytes(df) > _USUAL_BYTES_PER_ROW * block_rows(df.sparkSession):
         df = materialize(df) if costly else df
         # A group that holds a single cut is smaller than two blocks and may stay whole.
         neighbours = pairwise(cut_points(df, position))

@@ -9,8 +9,10 @@ from landonce.reporting import log
 from landonce.sources.inputs import read_input
 from landonce.tables import native
 from landonce.tables.faults import Crash, PlannedCrashError
+from landonce.tables.inspection import identity_history
 from landonce.tables.table import Table
 from landonce.tables.table_group import TableGroup
+from landonce.tables.writer import IdempotentWriter
 
 
 def versioned_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +102,19 @@ def append_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_task_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identities of a table loaded with one task per source file, then offered it all again.
+
+    However many files there are, the load is one write and one commit, and its replay is none.
+    """
+    table = Table(spark, new_folder(spark, "by-source"))
+    orders = read_input(spark, data_dir, "stored_orders")
+    task = F.expr("coalesce('file/' || source, 'manual')")
+    for _ in ("load", "replay"):
+        IdempotentWriter("reload").append_tasks(orders, table, batch_id=0, task=task)
+    return identity_history(table)
+
+
 def native_format_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's outcome, and the `table_format` that keeps its identity.
 

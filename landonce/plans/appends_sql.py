@@ -78,6 +78,12 @@ SELECT 1 AS attempt_no, 'uncommitted' AS outcome, -1::BIGINT AS table_version,
 UNION ALL SELECT 2, 'appended', 0, count(*), count(DISTINCT source) FROM stored_orders
 UNION ALL SELECT 3, 'skipped', 0, count(*), count(DISTINCT source) FROM stored_orders"""
 
+IDENTITY_PER_SOURCE = """
+SELECT 0::BIGINT AS commit_no,
+    if(source IS NULL, 'reload/manual', 'reload/file/' || source) AS txn_app_id,
+    0::BIGINT AS txn_version, count(*) AS row_count
+FROM stored_orders GROUP BY source"""
+
 OUTCOMES_WITHOUT_NATIVE_FORMAT = f"""{_RESOLVED}
 SELECT request_id, table_name, txn_app_id, txn_version,
     if(lands, 'appended', 'skipped') AS outcome, if(lands, row_count, 0) AS rows_written,

@@ -1,7 +1,6 @@
 """Jobs that inspect delivered archives and documents without loading an order table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize, new_folder, write_and_read
 from landonce.functions.paths import is_archive, source_name

@@ -14,8 +14,8 @@ def txn_action_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's highest committed version, or -1."""
-    tables = read_input(spark, data_dir, "lake_tables")
-    return log_audit.latest_versions(tables, read_input(spark, data_dir, "log_files"))
+    catalog = read_input(spark, data_dir, "lake_tables")
+    return log_audit.table_versions(read_input(spark, data_dir, "log_files"), catalog)
 
 
 def latest_txn_per_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,16 @@ _ACTION_FIELDS = {
 }
 
 
-def read_log_folders(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The JSON log files of every table folder directly under `lake_path`, one row per file.
+def read_log_folders(spark: SparkSession, lake_path: str, tables: str = "*") -> DataFrame:
+    """The JSON log files of the table folders directly under `lake_path`, one row per file.
 
-    Spark lists and reads them in parallel. It passes over files of zero bytes.
+    `tables` is a glob pattern for the folders' names. Spark lists and reads the files in parallel.
+    It passes over those of zero bytes.
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.json")
-        .load(f"{files.literal_glob(lake_path)}/*/{LOG_FOLDER}")
+        .load(f"{files.literal_glob(lake_path)}/{tables}/{LOG_FOLDER}")
         .selectExpr(
             "split_part(path, '/', -3) AS table_name",
             "split_part(path, '/', -1) AS file_name",

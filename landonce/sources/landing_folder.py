@@ -42,7 +42,7 @@ class LandingFolder:
         return archives.withColumn("path", self._relative(spark, F.col("path")))
 
     def planned_paths(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-        """The paths that the checkpoint has assigned to a micro-batch.
+        """The files that the checkpoint has assigned to a micro-batch: `path` and `location`.
 
         The batch itself has no row for a file that is empty or has been deleted since.
         """
@@ -50,7 +50,7 @@ class LandingFolder:
         planned = spark.read.schema("path STRING, batchId BIGINT").json(listing)
         decoded = F.expr("url_decode(replace(path, '+', '%2B'))")
         return planned.where(f"batchId = {batch_id}").select(
-            self._relative(spark, decoded).alias("path")
+            self._relative(spark, decoded).alias("path"), decoded.alias("location")
         )
 
     def _relative(self, spark: SparkSession, absolute: Column) -> Column:

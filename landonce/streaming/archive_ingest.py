@@ -38,7 +38,7 @@ from landonce.sources.archives import (
 from landonce.sources.inputs import stream_parquet
 from landonce.streaming.ingest_reports import DELIVERIES, QUARANTINE, read_report, report_columns
 from landonce.streaming.runner import RunResult, query_id_of, run_available
-from landonce.tables.table import PendingWrite, Table
+from landonce.tables.table import LEDGER, PendingWrite, Table
 from landonce.tables.writer import APPENDED, OUTCOMES, IdempotentWriter, ledger_entries
 
 DEFAULT_APP_ID = "zip-ingest"
@@ -121,13 +121,14 @@ def stream_archives(
     deliveries: DataFrame, checkpoint: str, *sinks: EntrySink, record_schema: StructType = ORDER
 ) -> RunResult:
     """Unpacks a stream of (delivery_id, path, content) once and feeds it to every sink."""
+    spark = deliveries.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        query_id = query_id_of(batch.sparkSession, checkpoint)
+        query_id = query_id_of(spark, checkpoint)
         if waiting := [sink for sink in sinks if not sink.has_batch(query_id, batch_id)]:
             with materialized(unpack_archives(batch, record_schema)) as entries:
                 writes = (partial(sink.write, entries, query_id, batch_id) for sink in waiting)
-                run_together(batch.sparkSession, *writes)
+                run_together(spark, *writes)
 
     archives = deliveries.where(is_archive()).select(*DELIVERY, "content")
     return run_available(archives, process, checkpoint)
@@ -155,7 +156,8 @@ class ArchiveSink:
         self.commit(write, query_id, batch_id)
 
     def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> list[str]:
-        """Stages a batch's rows, identities and reports. Logs and returns its first few failures."""
+        """Stages a batch's rows, identities and reports. Logs and returns its first failures."""
+        self._require_same_identities()
         if not self.table.holds(DELIVERIES):
             return self._stage_new(write, entries, None, batch_id)
         paths = entries.where(SUMMARY).select("path").distinct()
@@ -172,6 +174,15 @@ class ArchiveSink:
         else:
             write.commit()
 
+    def _require_same_identities(self) -> None:
+        """Members would land again under their archive's identity, and the other way round."""
+        batches = [c for c in self.table.commits() if {DELIVERIES, LEDGER} <= c.schemas.keys()]
+        if batches:
+            by_member = "member_name" in StructType.fromJson(batches[-1].schemas[LEDGER]).names
+            if by_member == (self.policy.on_bad_member == OnBadMember.REFUSE):
+                unit = "members" if by_member else "whole archives"
+                raise ValueError(f"{self.table.path} identifies {unit}, and this policy does not")
+
     def _stage_new(
         self,
         write: PendingWrite,

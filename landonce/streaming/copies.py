@@ -14,12 +14,13 @@ from landonce.cluster.scratch import materialized
 from landonce.operators.skew import join_lookup, prefilter
 from landonce.operators.snapshots import appended_rows
 from landonce.streaming.runner import RunResult, query_id_of, run_available
+from landonce.tables.native import NativeTable
 from landonce.tables.table import RETRACTED, ROWS, Table
 
 
 def copy_stream(
     stream: DataFrame,
-    target: Table,
+    target: Table | NativeTable,
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> RunResult:
@@ -58,7 +59,7 @@ def follow_table(
     return run_available(markers, process, checkpoint)
 
 
-def copy_table(source: Table, target: Table, checkpoint: str) -> RunResult:
+def copy_table(source: Table, target: Table | NativeTable, checkpoint: str) -> RunResult:
     """Brings `target` up to date with `source`, exactly once, then stops."""
 
     def append(rows: DataFrame, batch_id: int) -> None:

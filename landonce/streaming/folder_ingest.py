@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster import files
 from landonce.cluster.scratch import materialized
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
@@ -26,6 +27,8 @@ from landonce.streaming.ingest_reports import ABSENT, DELIVERIES, read_report
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import PendingWrite, Table
 
+_NO_BYTES = "the file is empty or gone"
+
 
 class BadArchiveError(ValueError):
     """A micro-batch holds archives that must be repaired or withdrawn."""
@@ -55,7 +58,7 @@ def ingest_folder(
         if sink.has_batch(query_id, batch_id):
             return
         attempt = f"{_attempts_so_far(table) + 1}L AS delivery_id"
-        planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "path")
+        planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "*")
         unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema)
         with materialized(unpacked) as found:
             entries = _account_for_absent_files(write, planned, found)
@@ -79,37 +82,43 @@ def _account_for_absent_files(
 ) -> DataFrame:
     """Reports the planned files that gave no bytes, which Spark passes over without a word.
 
-    One that failed before has been withdrawn, and is warned about. One that has never been read
-    joins the returned entries as an unreadable archive.
+    One that failed before has been withdrawn, and is warned about. One whose upload may only have
+    begun is awaited: it joins the returned entries as an unreadable archive.
     """
     unread = planned.join(entries.where(SUMMARY), "path", "left_anti")
     if unread.isEmpty():
         return entries
-    last_attempts = (
-        read_report(write.table, DELIVERIES)
+    with materialized(unread.join(_last_attempts(write.table, planned), "path", "left")) as known:
+        awaited = "last_id IS NULL OR was_empty" if _any_still_empty(known) else "last_id IS NULL"
+        report = known.selectExpr(
+            *DELIVERY,
+            f"{awaited} AS awaited",
+            "if(last_failed AND NOT awaited, last_id, NULL) AS withdrawn_delivery_id",
+        )
+        write.stage({ABSENT: report})
+    absent = write.staged(ABSENT)
+    withdrawn = absent.where("withdrawn_delivery_id IS NOT NULL").select("path")
+    warn_about(withdrawn, "failed archives are gone, unrepaired", write.folder(ABSENT))
+    unreadable = absent.where("awaited").selectExpr(
+        *DELIVERY, "0L AS member_no", "'unreadable_archive' AS problem", f"'{_NO_BYTES}' AS detail"
+    )
+    return entries.unionByName(unreadable, allowMissingColumns=True)
+
+
+def _last_attempts(table: Table, planned: DataFrame) -> DataFrame:
+    return (
+        read_report(table, DELIVERIES)
         .join(planned, "path", "left_semi")
         .groupBy("path")
         .agg(
             F.expr("max(delivery_id) AS last_id"),
             F.expr("max_by(status = 'failed', delivery_id) AS last_failed"),
+            F.expr(f"max_by(endswith(reason, '{_NO_BYTES}'), delivery_id) AS was_empty"),
         )
     )
-    report = unread.join(last_attempts, "path", "left").selectExpr(
-        *DELIVERY,
-        "last_id IS NOT NULL AS read_before",
-        "if(last_failed, last_id, NULL) AS withdrawn_delivery_id",
-    )
-    write.stage({ABSENT: report})
-    absent = write.staged(ABSENT)
-    warn_about(
-        absent.where("withdrawn_delivery_id IS NOT NULL").select("path"),
-        "failed archives are gone, unrepaired",
-        write.folder(ABSENT),
-    )
-    never_read = absent.where("NOT read_before").selectExpr(
-        *DELIVERY,
-        "0L AS member_no",
-        "'unreadable_archive' AS problem",
-        "'the file is empty or gone' AS detail",
-    )
-    return entries.unionByName(never_read, allowMissingColumns=True)
+
+
+def _any_still_empty(unread: DataFrame) -> bool:
+    """Only the file system can tell an empty file from a deleted one; the first hit settles it."""
+    twice_unread = unread.where("was_empty").select("location").toLocalIterator()
+    return any(files.is_file(unread.sparkSession, row.location) for row in twice_unread)

@@ -3,7 +3,7 @@
     deliveries  one row per delivery: status, first bad member, reason and counts
     outcomes    one row per write offered: 'appended' or 'skipped'
     quarantine  one row per bad member or unreadable archive, unless a try stops at the first
-    absent      one row per file that a landing folder no longer held when its batch was read
+    absent      one row per file of a landing folder that was empty or gone when its batch was read
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ _SCHEMAS = {
         delivery_id BIGINT, path STRING, member_name STRING, row_count BIGINT, txn_app_id STRING,
         txn_version BIGINT, outcome STRING""",
     QUARANTINE: "delivery_id BIGINT, path STRING, member_name STRING, reason STRING, detail STRING",
-    ABSENT: "delivery_id BIGINT, path STRING, read_before BOOLEAN, withdrawn_delivery_id BIGINT",
+    ABSENT: "delivery_id BIGINT, path STRING, awaited BOOLEAN, withdrawn_delivery_id BIGINT",
     LEDGER: """
         txn_app_id STRING, path STRING, member_name STRING, txn_version BIGINT, row_count BIGINT""",
 }
@@ -78,7 +78,7 @@ def member_dispositions(table: Table) -> DataFrame:
 
 
 def folder_attempts(table: Table) -> DataFrame:
-    """What each attempt of a folder ingest did with each archive, and whether any of them failed."""
+    """What each attempt of a folder ingest did with each archive, and whether any failed."""
     deliveries = read_report(table, DELIVERIES)
     attempts = deliveries.groupBy("delivery_id").agg(
         F.expr("if(max(status = 'failed'), 'failed', 'completed') AS run_status")

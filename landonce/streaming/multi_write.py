@@ -18,7 +18,7 @@ from landonce.tables.writer import IdempotentWriter
 def append_stream(
     stream: DataFrame, table: Table, checkpoint: str, app_id: str, task: str
 ) -> RunResult:
-    """Appends a stream under a chosen identity. Streams with their own app ids can share a table."""
+    """Appends a stream under a chosen identity. Streams of different apps can share a table."""
     writer = IdempotentWriter(app_id)
     return run_available(
         stream, lambda batch, batch_id: writer.append(batch, table, batch_id, task), checkpoint

@@ -51,6 +51,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed the same identity meanwhile. Trying again is safe."""
 
 
+class NoSuchDatasetError(LookupError):
+    """Nothing has been committed to what is being read, so not even its schema is known."""
+
+
 @dataclass(frozen=True)
 class WriteResult:
     """What an append added, and the table's version after it."""
@@ -191,7 +195,7 @@ class Table:
         if _any_holds(commits, dataset):
             return self._scan_committed(dataset, commits).drop(WRITE_ID)
         if if_unwritten is None:
-            raise LookupError(f"{self.path} has no committed {dataset}")
+            raise NoSuchDatasetError(f"{self.path} has no committed {dataset}")
         # The limit tells the optimizer that there are no rows, so it drops the joins above.
         return self.spark.createDataFrame([], if_unwritten).limit(0)
 

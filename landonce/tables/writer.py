@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
-from landonce.operators.skew import join_lookup
+from landonce.operators.skew import join_lookup, join_salted
 from landonce.tables.native import NativeTable
 from landonce.tables.table import Table, WriteResult
 
@@ -55,9 +55,9 @@ class IdempotentWriter:
         return self._open(rows, table).append(rows, self.identity(task), version)
 
     def append_tasks(
-        self, rows: DataFrame, table: Table | str, batch_id: int, task: str
+        self, rows: DataFrame, table: Table | str, batch_id: int, task: Column | str
     ) -> WriteResult:
-        """Appends any number of tasks, named by the column `task`, in one write and one commit.
+        """Appends any number of tasks in one write and one commit; `task` gives each row's own.
 
         Unless all are skipped, each task's outcome is filed in the table's `outcomes` report.
         `rows` is read twice and must give the same rows both times, as a micro-batch does.
@@ -66,16 +66,18 @@ class IdempotentWriter:
         if isinstance(table, NativeTable):
             raise ValueError("a native table takes one identity per commit; use append")
         write = table.begin()
-        named = F.coalesce(task, F.raise_error(F.lit(f"a row has no task in column {task}")))
-        offers = rows.groupBy(named.alias(task)).agg(F.count("*").alias("row_count"))
-        with materialized(self.resolve(offers, table, batch_id, [task])) as outcomes:
-            # Few tasks are skipped as a rule, and a small side spares the rows a shuffle.
-            with materialized(outcomes.where(f"NOT {APPENDED}").select(task)) as skipped:
-                write.stage_writes(
-                    ledger_entries(outcomes.where(APPENDED), [task]),
-                    rows.join(skipped, task, "left_anti").to(rows.schema),
-                    {OUTCOMES: outcomes},
-                )
+        tasked = rows.withColumn("_task", F.coalesce(task, F.raise_error("a row has no task")))
+        offers = tasked.groupBy("_task").agg(F.count("*").alias("row_count"))
+        with (
+            materialized(self.resolve(offers, table, batch_id, ["_task"])) as outcomes,
+            # As a rule few tasks are skipped, and a small side spares the rows a shuffle.
+            materialized(outcomes.where(f"NOT {APPENDED}").select(*offers.columns)) as skipped,
+        ):
+            write.stage_writes(
+                ledger_entries(outcomes.where(APPENDED), ["_task"]),
+                join_salted(tasked, skipped, ["_task"], "row_count", "left_anti").drop("_task"),
+                {OUTCOMES: outcomes.drop("_task")},
+            )
         return write.commit()
 
     def resolve(

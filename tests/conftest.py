@@ -4,15 +4,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from landonce.schemas import ORDER
 from landonce.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests import awkward_data
+from tests.support import order
+
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        # The inputs are tiny, so the JVM's optimizing compiler would cost more than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.driver.memory", "3g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -43,6 +53,12 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def orders(spark):
+    """Builds an order DataFrame with one row per given id."""
+    return lambda *ids: spark.createDataFrame([order(each) for each in ids], ORDER).coalesce(1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

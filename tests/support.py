@@ -13,6 +13,20 @@ import pytest
 from landonce.schemas import INPUT_TABLES
 
 
+def order(order_id):
+    """A made-up order that is known by its id."""
+    return order_id, "someone", 1.5
+
+
+def order_ids(df):
+    return sorted(row.order_id for row in df.select("order_id").collect())
+
+
+def document(*ids):
+    """A valid document with one order per given id."""
+    return orders_json(*map(order, ids))
+
+
 def orders_json(*orders):
     """A valid document from (order_id, customer, amount) tuples."""
     return json.dumps([dict(zip(("order_id", "customer", "amount"), each)) for each in orders])
@@ -68,8 +82,10 @@ def _tolerant(value):
 
 
 def _sort_key(row):
-    return [
-        (0,) if value is None else (2,) if isinstance(value, float) and math.isnan(value)
-        else (1, value)
-        for value in row
-    ]
+    return [_rank(value) for value in row]
+
+
+def _rank(value):
+    if value is None:
+        return (0,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)

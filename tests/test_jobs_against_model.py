@@ -53,7 +53,8 @@ def test_member_sizes_are_near_their_exact_ranks(spark, data_dir):
     assert [row.percentile for row in rows] == ([50, 90, 99] if sizes else [])
     for row in rows:
         assert (row.member_count, row.largest_bytes) == (len(sizes), sizes[-1])
-        first, last = bisect_left(sizes, row.member_bytes) + 1, bisect_right(sizes, row.member_bytes)
+        first = bisect_left(sizes, row.member_bytes) + 1
+        last = bisect_right(sizes, row.member_bytes)
         slack = 0.005 * len(sizes) + 1
         assert first <= last
         assert first - slack <= len(sizes) * row.percentile / 100 <= last + slack

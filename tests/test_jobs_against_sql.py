@@ -27,6 +27,7 @@ EXPECTED = {
     appends.append_resume_from_log: appends_sql.OUTCOMES_AFTER_TAKEOVER,
     appends.table_compaction: appends_sql.COMPACTED_TABLES,
     appends.append_crash_recovery: appends_sql.STATES_AFTER_CRASHES,
+    appends.source_task_append: appends_sql.IDENTITY_PER_SOURCE,
     appends.native_format_append: appends_sql.OUTCOMES_WITHOUT_NATIVE_FORMAT,
     appends.write_outcome_forecast: appends_sql.FORECAST_OUTCOMES,
     appends.skipped_write_lost_rows: appends_sql.LOST_ROWS,
