@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,7 +31,6 @@ from landonce.streaming.folder_ingest import ingest_folder
 from landonce.streaming.runner import RunResult
 from landonce.tables import inspection
 from landonce.tables.compaction import compact
-from landonce.tables.schema_check import SchemaMismatchError
 from landonce.tables.table import NoSuchDatasetError, Table
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("landonce").getOrCreate()
     try:
         return options.run(spark, options)
-    except (NoSuchDatasetError, SchemaMismatchError, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, NoSuchDatasetError, ValueError) as error:
         parser.exit(1, f"landonce: {error}\n")
 
 
@@ -125,8 +125,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _ingest_settings(options: argparse.Namespace, reopen_completed: bool) -> dict:
+    on_bad_member = OnBadMember(options.on_bad_member)
     return {
-        "policy": IngestPolicy(options.on_bad_member, reopen_completed, options.use_identities),
+        "policy": IngestPolicy(on_bad_member, reopen_completed, options.use_identities),
         "app_id": options.app_id,
         "record_schema": StructType.fromDDL(options.schema) if options.schema else ORDER,
     }
@@ -202,9 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--on-bad-member", type=OnBadMember, choices=list(OnBadMember), default=OnBadMember.STOP
-    )
+    parser.add_argument("--on-bad-member", choices=list(map(str, OnBadMember)), default="stop")
     parser.add_argument(
         "--without-identities",
         dest="use_identities",

@@ -26,12 +26,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    fs, location = _hadoop_path(spark, path)
+    return fs.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
     fs, location = _hadoop_path(spark, path)
     return fs.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder with its parents, unless it exists."""
     fs, location = _hadoop_path(spark, path)
     fs.mkdirs(location)
 

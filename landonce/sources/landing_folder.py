@@ -46,8 +46,10 @@ class LandingFolder:
 
         The batch itself has no row for a file that is empty or has been deleted since.
         """
-        listing = f"{files.literal_glob(checkpoint)}/sources/0/{batch_id}{{,.compact}}"
-        planned = spark.read.schema("path STRING, batchId BIGINT").json(listing)
+        listing = f"{checkpoint}/sources/0/{batch_id}"
+        if not files.exists(spark, listing):
+            listing += ".compact"
+        planned = spark.read.schema("path STRING, batchId BIGINT").json(files.literal_glob(listing))
         decoded = F.expr("url_decode(replace(path, '+', '%2B'))")
         return planned.where(f"batchId = {batch_id}").select(
             self._relative(spark, decoded).alias("path"), decoded.alias("location")

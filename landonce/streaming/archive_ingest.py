@@ -35,6 +35,7 @@ from landonce.sources.archives import (
     member_records,
     unpack_archives,
 )
+from landonce.sources.documents import record_fields
 from landonce.sources.inputs import stream_parquet
 from landonce.streaming.ingest_reports import DELIVERIES, QUARANTINE, read_report, report_columns
 from landonce.streaming.runner import RunResult, query_id_of, run_available
@@ -135,7 +136,11 @@ def stream_archives(
 
 
 def ingest_table(spark: SparkSession, path: str, record_schema: StructType = ORDER) -> Table:
-    """The table that an ingest writes: the record's fields and `source`."""
+    """The table that an ingest writes: the record's fields and `source`.
+
+    Raises if documents cannot be read under `record_schema`.
+    """
+    record_fields(record_schema)
     return Table(spark, path, with_source(record_schema))
 
 

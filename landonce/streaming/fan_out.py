@@ -3,7 +3,7 @@
 A batch can fail between two targets. Its replay skips those that committed and serves the rest.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +78,17 @@ class FanOut:
         due.write.partitionBy(*place).parquet(self.root, mode="append")
 
         tables = self.tables()
-        for key, row_count in self._staged_row_counts(write_id):
+        for key, row_count in self._staged_row_counts(tables.values(), write_id):
             write = tables[key].begin(write_id)
             write.claim_rows(batch.schema, row_count)
             write.commit(self._writer.identity(key), batch_id)
 
-    def _staged_row_counts(self, write_id: str) -> Iterator[tuple[str, int]]:
+    def _staged_row_counts(
+        self, tables: Iterable[Table], write_id: str
+    ) -> Iterable[tuple[str, int]]:
         """One pair per target that has received rows, counted from file footers."""
-        pattern = f"{_KEY}=*/{DATASET}={ROWS}/{WRITE_ID}={write_id}"
-        if files.count_matches(self.spark, self.root, pattern) == 0:
-            return iter(())
-        staged = (
-            self.spark.read.schema(f"target_table STRING, {_KEY} STRING")
-            .option("basePath", self.root)
-            .parquet(f"{files.literal_glob(self.root)}/{pattern}")
-        )
+        folders = (table.folder(ROWS, write_id) for table in tables)
+        written = [files.literal_glob(each) for each in folders if files.exists(self.spark, each)]
+        reader = self.spark.read.schema(f"target_table STRING, {_KEY} STRING")
+        staged = reader.option("basePath", self.root).parquet(*written)
         return staged.groupBy(_KEY).count().toLocalIterator()
