@@ -130,6 +130,7 @@ def _ingest_settings(options: argparse.Namespace, reopen_completed: bool) -> dic
         "policy": IngestPolicy(on_bad_member, reopen_completed, options.use_identities),
         "app_id": options.app_id,
         "record_schema": StructType.fromDDL(options.schema) if options.schema else ORDER,
+        "member_glob": options.members,
     }
 
 
@@ -212,6 +213,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--app-id", default=DEFAULT_APP_ID)
     parser.add_argument("--schema", help="the records' fields as DDL; orders by default")
+    parser.add_argument("--members", default="*", help="a glob pattern for the files to load")
 
 
 def _add_output_options(parser: argparse.ArgumentParser) -> None:

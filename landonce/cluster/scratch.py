@@ -36,9 +36,9 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield write_and_read(df, folder)
 
 
-def write_and_read(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def write_and_read(df: DataFrame, folder: str) -> DataFrame:
     """Writes `df` to a folder that must not exist yet and returns the stored rows."""
-    df.write.partitionBy(*partition_by).parquet(folder)
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal_glob(folder))
 
 

@@ -91,7 +91,8 @@ def zip_ingest_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rows_of_run(run_no: int, delivery_ids: DataFrame) -> DataFrame:
         deliveries = select_deliveries(stream_input(spark, data_dir, "landing_files"), delivery_ids)
-        run = ingest.stream_archives(deliveries, f"{folder}/checkpoint-{run_no}", sink).check()
+        checkpoint = f"{folder}/checkpoint-{run_no}"
+        run = ingest.stream_archives(sink.unhandled(deliveries), checkpoint, sink).check()
         commits = [commit for commit in table.commits() if commit.txn_app_id == run.query_id]
         return table.read(commits).withColumn("run_no", F.lit(run_no))
 

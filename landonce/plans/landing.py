@@ -25,16 +25,14 @@ def archive_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_member_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpacks every delivered archive into a table of members, and lists them."""
     entries = unpack_archives(_archives(spark, data_dir), record_schema=None, with_payload=True)
-    kinds = entries.where("member_no > 0 OR problem IS NOT NULL").selectExpr(
-        "* EXCEPT (record_count, is_leading, summary)",
-        "sha2(payload, 256) AS sha256",
-        "if(member_no > 0, 'member', problem) AS kind",
+    members = entries.where("member_no > 0 OR problem IS NOT NULL").selectExpr(
+        "* EXCEPT (record_count, is_leading, summary)", "sha2(payload, 256) AS sha256"
     )
     folder = new_folder(spark, "members")
-    stored = write_and_read(kinds.withColumn("source", source_name()), folder, "kind")
-    unreadable = stored.where("kind != 'member'").select("delivery_id", "path", "detail")
+    stored = write_and_read(members.withColumn("source", source_name()), folder)
+    unreadable = stored.where(SUMMARY).select("delivery_id", "path", "detail")
     warn_about(unreadable, "archives are unreadable", folder)
-    return stored.where("kind = 'member'").select(
+    return stored.where("member_no > 0").select(
         "delivery_id", "member_name", "member_no", "source", "byte_count", "sha256"
     )
 

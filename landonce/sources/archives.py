@@ -7,6 +7,7 @@ it unpacks, passes its checksum and is a valid document, and bad otherwise.
 and one summary row per archive. The predicates below pick among them.
 """
 
+import fnmatch
 import io
 import lzma
 import struct
@@ -14,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +60,7 @@ _ZIP_ERRORS = (
 def unpack_archives(
     deliveries: DataFrame,
     record_schema: StructType | None = ORDER,
+    member_glob: str = "*",
     with_records: bool = True,
     with_payload: bool = False,
 ) -> DataFrame:
@@ -72,7 +75,8 @@ def unpack_archives(
         is_leading    whether this member and all before it are good
         summary       the counts of a readable archive; see `archive_summaries`
 
-    Without a `record_schema` documents are not judged, and every undamaged member is good.
+    Without a `record_schema` documents are not judged, and every undamaged member is good. Files
+    whose full name does not match `member_glob` are passed over, as if they were not there.
     """
     fields = None if record_schema is None else record_fields(record_schema)
     schema = StructType.fromDDL(_ENTRY_SCHEMA)
@@ -80,8 +84,8 @@ def unpack_archives(
         schema.add("records", ArrayType(record_schema.toNullable()))
     if with_payload:
         schema.add("payload", BinaryType())
-    archives = deliveries.select(*DELIVERY, "content")
-    return expand_blobs(archives, "content", lambda content: _entries(content, fields), schema)
+    decode = partial(_entries, fields=fields, member_glob=member_glob)
+    return expand_blobs(deliveries.select(*DELIVERY, "content"), "content", decode, schema)
 
 
 def archive_summaries(entries: DataFrame, *keep: str) -> DataFrame:
@@ -144,7 +148,9 @@ class _Summary:
             self.leading_members += 1
 
 
-def _entries(content: bytes | None, fields: Fields | None) -> Iterator[tuple[dict, int]]:
+def _entries(
+    content: bytes | None, fields: Fields | None, member_glob: str
+) -> Iterator[tuple[dict, int]]:
     try:
         archive = _open(content or b"")
     except _ZIP_ERRORS as error:
@@ -154,7 +160,7 @@ def _entries(content: bytes | None, fields: Fields | None) -> Iterator[tuple[dic
     regular = [info for info in listed if not info.filename.endswith("/")]
     members = {info.filename: info for info in regular}
     summary = _Summary(len(listed) - len(regular), len(regular) - len(members))
-    for member_no, name in enumerate(sorted(members), start=1):
+    for member_no, name in enumerate(sorted(fnmatch.filter(members, member_glob)), start=1):
         member = {"member_no": member_no, "member_name": name}
         member.update(_read_member(archive, members[name], fields))
         summary.count(member)

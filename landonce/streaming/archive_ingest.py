@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import is_archive
@@ -102,6 +103,7 @@ def ingest_archives(
     policy: IngestPolicy = EXACTLY_ONCE,
     app_id: str = DEFAULT_APP_ID,
     record_schema: StructType = ORDER,
+    member_glob: str = "*",
     max_files_per_batch: int | None = None,
 ) -> RunResult:
     """Ingests the new deliveries of a Parquet table shaped like `landing_files`, then stops.
@@ -115,11 +117,19 @@ def ingest_archives(
         spark, input_path, INPUT_TABLES["landing_files"], max_files_per_batch
     )
     sink = ArchiveSink(ingest_table(spark, table_path, record_schema), policy, app_id)
-    return stream_archives(deliveries, checkpoint, sink, record_schema=record_schema)
+    if not files.exists(spark, checkpoint):
+        deliveries = sink.unhandled(deliveries)
+    return stream_archives(
+        deliveries, checkpoint, sink, record_schema=record_schema, member_glob=member_glob
+    )
 
 
 def stream_archives(
-    deliveries: DataFrame, checkpoint: str, *sinks: EntrySink, record_schema: StructType = ORDER
+    deliveries: DataFrame,
+    checkpoint: str,
+    *sinks: EntrySink,
+    record_schema: StructType = ORDER,
+    member_glob: str = "*",
 ) -> RunResult:
     """Unpacks a stream of (delivery_id, path, content) once and feeds it to every sink."""
     spark = deliveries.sparkSession
@@ -127,7 +137,7 @@ def stream_archives(
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = query_id_of(spark, checkpoint)
         if waiting := [sink for sink in sinks if not sink.has_batch(query_id, batch_id)]:
-            with materialized(unpack_archives(batch, record_schema)) as entries:
+            with materialized(unpack_archives(batch, record_schema, member_glob)) as entries:
                 writes = (partial(sink.write, entries, query_id, batch_id) for sink in waiting)
                 run_together(spark, *writes)
 
@@ -160,6 +170,15 @@ class ArchiveSink:
         self.stage(write, entries, batch_id)
         self.commit(write, query_id, batch_id)
 
+    def unhandled(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries that the table has no report of.
+
+        A stream that starts afresh brings the whole input again. This spares it the unpacking.
+        """
+        if not self.table.holds(DELIVERIES):
+            return deliveries
+        return deliveries.join(read_report(self.table, DELIVERIES), DELIVERY, "left_anti")
+
     def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> list[str]:
         """Stages a batch's rows, identities and reports. Logs and returns its first failures."""
         self._require_same_identities()

@@ -42,6 +42,7 @@ def ingest_folder(
     policy: IngestPolicy = EVERY_DELIVERY,
     app_id: str = DEFAULT_APP_ID,
     record_schema: StructType = ORDER,
+    member_glob: str = "*",
 ) -> RunResult:
     """Ingests the new archives of a landing folder, then stops.
 
@@ -59,7 +60,7 @@ def ingest_folder(
             return
         attempt = f"{_attempts_so_far(table) + 1}L AS delivery_id"
         planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "*")
-        unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema)
+        unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema, member_glob)
         with materialized(unpacked) as found:
             entries = _account_for_absent_files(write, planned, found)
             failures = sink.stage(write, entries, batch_id)

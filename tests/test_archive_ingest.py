@@ -69,7 +69,9 @@ def test_a_compacted_table_under_a_new_checkpoint_repeats_nothing(spark, awkward
     table = compact(Table(spark, tmp_path / "orders"), tmp_path / "compacted")
     version, row_count = table.version(), table.read().count()
 
-    ingest_archives(spark, deliveries, table.path, tmp_path / "new", policy).check()
+    (tmp_path / "emptied").mkdir()
+    for checkpoint in ("new", "emptied"):
+        ingest_archives(spark, deliveries, table.path, tmp_path / checkpoint, policy).check()
     assert (table.version(), table.read().count()) == (version, row_count)
     assert_rows(reports.member_dispositions(table), model.zip_ingest_quarantine(awkward_dir))
 

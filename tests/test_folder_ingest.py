@@ -180,6 +180,12 @@ def test_records_of_another_schema(site):
     assert_rows(site.table.read().drop("source"), [(7, True, None), (None, None, 2.0)])
 
 
+def test_files_outside_the_member_pattern_are_passed_over(site):
+    site.drop("monday.zip", {**MONDAY, "README.txt": "no JSON"})
+    site.run(member_glob="*.json").check()
+    assert site.ids() == "abc"
+
+
 def test_an_empty_folder_makes_no_commit(site):
     assert site.run().check().batch_ids == ()
     assert site.table.commits() == []
