@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landonce.cluster import files
 
+# A row may hold a whole unpacked file. Small row groups, whose size is checked often, keep such
+# rows from piling up in the memory of a writer or a reader.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 32 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under `spark.checkpoint.dir` that nothing else uses. It is kept."""
@@ -38,7 +46,7 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 def write_and_read(df: DataFrame, folder: str) -> DataFrame:
     """Writes `df` to a folder that must not exist yet and returns the stored rows."""
-    df.write.parquet(folder)
+    df.write.options(**_SMALL_ROW_GROUPS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal_glob(folder))
 
 

@@ -71,7 +71,7 @@ def parse_documents(
     """
     fields = record_fields(record_schema)
 
-    def judge(payload: bytes | None) -> Iterator[tuple[dict, int]]:
+    def decode(payload: bytes | None) -> Iterator[tuple[dict, int]]:
         try:
             records = read_records(payload, fields)
             yield {"verdict": "ok", "record_count": len(records), "records": records}, len(payload)
@@ -81,7 +81,7 @@ def parse_documents(
     schema = StructType().add("verdict", StringType()).add("record_count", LongType())
     if with_records:
         schema.add("records", ArrayType(record_schema))
-    return expand_blobs(documents, "payload", judge, schema)
+    return expand_blobs(documents, "payload", decode, schema)
 
 
 def document_fields(documents: DataFrame) -> DataFrame:

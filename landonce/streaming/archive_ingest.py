@@ -199,7 +199,7 @@ class ArchiveSink:
             write.commit()
 
     def _require_same_identities(self) -> None:
-        """Members would land again under their archive's identity, and the other way round."""
+        """Members would land again under their archive's identity, and vice versa."""
         batches = [c for c in self.table.commits() if {DELIVERIES, LEDGER} <= c.schemas.keys()]
         if batches:
             by_member = "member_name" in StructType.fromJson(batches[-1].schemas[LEDGER]).names

@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparison of results as multisets."""
 
+import contextlib
 import io
 import json
 import math
@@ -55,6 +56,12 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(df):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(df, sql, data_dir):
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
