@@ -1,3 +1,5 @@
+"""Lets `python -m landonce` run the command line."""
+
 import sys
 
 from landonce.cli import main

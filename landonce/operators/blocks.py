@@ -50,6 +50,7 @@ def with_block(df: DataFrame, position: Column, cuts: list[dict], name: str) ->
 
 
 def type_of(df: DataFrame, column: Column) -> DataType:
+    """The type that an expression has over `df`."""
     return df.select(column).schema[0].dataType
 
 

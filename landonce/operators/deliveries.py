@@ -41,28 +41,41 @@ def redelivered_archives(landing_files: DataFrame) -> DataFrame:
     return join_lookup(archives, repeated, ["path"], "left_semi")
 
 
-def mark_ignored(entries: DataFrame, completed_paths: DataFrame | None = None) -> DataFrame:
-    """Adds `ignored`: whether the entry was delivered after its path had completed.
+def path_completions(entries: DataFrame, completed_paths: DataFrame | None = None) -> DataFrame:
+    """For each path that completes: the delivery it is `completed_by`, or `completed_earlier`.
 
-    `completed_paths` lists the paths that completed before any of these deliveries. `entries` is
-    read twice.
+    `completed_paths` lists the paths that completed before any of these deliveries.
     """
     completions = entries.where(SOUND_ARCHIVE).selectExpr(*DELIVERY, "false AS earlier")
     if completed_paths is not None:
         earlier = completed_paths.selectExpr("path", "true AS earlier")
         completions = completions.unionByName(earlier, allowMissingColumns=True)
-    first_completions = completions.groupBy("path").agg(
+    return completions.groupBy("path").agg(
         F.expr("min(delivery_id) AS completed_by"), F.expr("max(earlier) AS completed_earlier")
     )
-    return join_lookup(entries, first_completions, ["path"]).selectExpr(
-        *entries.columns,
+
+
+def mark_ignored(df: DataFrame, completions: DataFrame | None) -> DataFrame:
+    """Adds `ignored`: whether the row's delivery came after its path had completed.
+
+    Without `completions` every delivery is tried.
+    """
+    if completions is None:
+        return df.selectExpr("*", "false AS ignored")
+    return join_lookup(df, completions, ["path"]).selectExpr(
+        "* EXCEPT (completed_by, completed_earlier)",
         "coalesce(completed_earlier OR delivery_id > completed_by, false) AS ignored",
     )
 
 
-def delivery_outcomes(marked: DataFrame) -> DataFrame:
-    """The summaries of entries that have `ignored`, as 'ignored', 'completed' or 'failed'."""
-    return archive_summaries(marked, "ignored").selectExpr(
+def drop_ignored(df: DataFrame, completions: DataFrame | None) -> DataFrame:
+    """Only the rows of the deliveries that are tried."""
+    return mark_ignored(df, completions).where("NOT ignored").drop("ignored")
+
+
+def delivery_outcomes(entries: DataFrame, completions: DataFrame | None) -> DataFrame:
+    """Each archive's summary, with its `status`: 'ignored', 'completed' or 'failed'."""
+    return mark_ignored(archive_summaries(entries), completions).selectExpr(
         "* EXCEPT (ignored)",
         "CASE WHEN ignored THEN 'ignored' WHEN passes THEN 'completed' ELSE 'failed' END AS status",
     )
@@ -73,7 +86,7 @@ def delivery_status(landing_files: DataFrame, entries: DataFrame) -> DataFrame:
 
     Files that are no archives are 'filtered'. Only the summaries among `entries` are read.
     """
-    outcomes = delivery_outcomes(mark_ignored(entries)).select(
+    outcomes = delivery_outcomes(entries, path_completions(entries)).select(
         *DELIVERY, "status", "first_bad_member", "leading_members"
     )
     # Ignored deliveries come after all tries of their path, so they shift no number.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
 from landonce.functions.paths import base_name, is_archive, source_name
-from landonce.operators.deliveries import mark_ignored
+from landonce.operators.deliveries import mark_ignored, path_completions
 from landonce.operators.multisets import compare_multisets
 from landonce.operators.skew import join_lookup, prefilter
 from landonce.sources.archives import (
@@ -117,8 +117,7 @@ def lost_corrections(entries: DataFrame) -> DataFrame:
     good = entries.where(GOOD_MEMBER)
     written = f"FILTER (WHERE {LEADING_MEMBER} AND NOT ignored)"
     redelivered = materialize(
-        mark_ignored(entries)
-        .where(GOOD_MEMBER)
+        mark_ignored(good, path_completions(entries))
         .groupBy(*MEMBER)
         .agg(
             F.expr(f"min(delivery_id) {written} AS kept_delivery_id"),

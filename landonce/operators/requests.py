@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
+from landonce.cluster.tasks import spread
 from landonce.functions.hashing import multiset_digest, row_digest
 from landonce.functions.identity import joined_identity
 from landonce.operators.running import with_preceding
@@ -78,7 +79,8 @@ def unstable_identities(resolved: DataFrame, rows: DataFrame) -> DataFrame:
     """
     columns = [name for name in rows.columns if name != "request_id"]
     contents = (
-        rows.select("request_id", row_digest(rows, columns).alias("digest"))
+        spread(rows)
+        .select("request_id", row_digest(rows, columns).alias("digest"))
         .groupBy("request_id")
         .agg(F.count("*").alias("row_count"), multiset_digest("digest").alias("digest"))
     )

@@ -118,13 +118,18 @@ def source_task_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def native_format_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's outcome, and the `table_format` that keeps its identity.
 
-    That is the cluster's transactional format if it has one, and else this library's own tables.
+    That is the cluster's transactional format, if it has one and the writes are few enough to be
+    committed one by one. Otherwise all of them go to this library's own tables, in one commit.
     """
     requests, rows = _requests_and_rows(spark, data_dir)
+    obstacle = f"there is no {native.DEFAULT_FORMAT} format here"
     if native.format_available(spark):
-        outcomes = native.hand_over_requests(requests, rows, new_folder(spark, "native-tables"))
-        return outcomes.withColumn("table_format", F.lit(native.DEFAULT_FORMAT))
-    log.warning("no %s format here; identities go to a Parquet ledger", native.DEFAULT_FORMAT)
+        try:
+            outcomes = native.hand_over_requests(requests, rows, new_folder(spark, "native-tables"))
+            return outcomes.withColumn("table_format", F.lit(native.DEFAULT_FORMAT))
+        except native.TooManyCommitsError as error:
+            obstacle = str(error)
+    log.warning("%s; identities go to a Parquet ledger", obstacle)
     outcomes = _new_tables(spark).apply(requests, rows)
     return outcomes.selectExpr(
         "request_id",

@@ -88,7 +88,7 @@ def unpack_archives(
     return expand_blobs(deliveries.select(*DELIVERY, "content"), "content", decode, schema)
 
 
-def archive_summaries(entries: DataFrame, *keep: str) -> DataFrame:
+def archive_summaries(entries: DataFrame) -> DataFrame:
     """One row per delivery: its counts, whether it `passes` and, if it does not, the `reason`.
 
     The good members before the first bad one are its `leading_members`. An archive that is not
@@ -96,7 +96,6 @@ def archive_summaries(entries: DataFrame, *keep: str) -> DataFrame:
     """
     return entries.where(SUMMARY).selectExpr(
         *DELIVERY,
-        *keep,
         "problem IS NULL AS readable",
         "summary.folder_entries",
         "summary.shadowed_entries",

@@ -6,17 +6,23 @@ from pyspark.sql.types import StructType
 from landonce.cluster import files
 from landonce.schemas import INPUT_TABLES
 
+# By default a stream silently leaves out files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema."""
     path = files.literal_glob(input_path(data_dir, name))
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, under its declared schema."""
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
@@ -32,7 +38,7 @@ def stream_parquet(
     are taken oldest first.
     """
     path = str(path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if files.is_file(spark, path):

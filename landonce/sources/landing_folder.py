@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landonce.cluster import files
 from landonce.functions.paths import ARCHIVE_SUFFIX
 from landonce.schemas import BINARY_FILE
+from landonce.sources.inputs import FILES_OF_ANY_AGE
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,9 @@ class LandingFolder:
 
     An archive is known by its path relative to the root, so equal base names from different
     senders stay apart. If uploads escape file names, `unescape` gives back the sender's own.
+
+    Spark hides files and folders whose name starts with a dot or an underscore. Senders should
+    upload under such a name, or one without `.zip`, and rename the file when it is whole.
     """
 
     root: str
@@ -33,8 +37,7 @@ class LandingFolder:
             .readStream.format("binaryFile")
             .schema(BINARY_FILE)
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
-            # Senders' clocks lag, and by default files older than a week are silently left out.
-            .option("maxFileAge", "36500d")
+            .options(**FILES_OF_ANY_AGE)
         )
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)

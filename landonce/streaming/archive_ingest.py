@@ -21,7 +21,7 @@ from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import is_archive
-from landonce.operators.deliveries import delivery_outcomes, mark_ignored
+from landonce.operators.deliveries import delivery_outcomes, drop_ignored, path_completions
 from landonce.operators.skew import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import INPUT_TABLES, ORDER, with_source
@@ -41,7 +41,7 @@ from landonce.sources.inputs import stream_parquet
 from landonce.streaming.ingest_reports import DELIVERIES, QUARANTINE, read_report, report_columns
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import LEDGER, PendingWrite, Table
-from landonce.tables.writer import APPENDED, OUTCOMES, IdempotentWriter, ledger_entries
+from landonce.tables.writer import IdempotentWriter, stage_without_identities
 
 DEFAULT_APP_ID = "zip-ingest"
 
@@ -156,7 +156,10 @@ def ingest_table(spark: SparkSession, path: str, record_schema: StructType = ORD
 
 @dataclass(frozen=True)
 class ArchiveSink:
-    """Appends unpacked archives to a table under a policy."""
+    """An `EntrySink` that appends to a table under a policy.
+
+    Sinks with different app ids can share a table, even if their paths and delivery ids coincide.
+    """
 
     table: Table
     policy: IngestPolicy = EXACTLY_ONCE
@@ -170,6 +173,10 @@ class ArchiveSink:
         self.stage(write, entries, batch_id)
         self.commit(write, query_id, batch_id)
 
+    def history(self) -> DataFrame:
+        """The table's deliveries report, as far as this application has filed it."""
+        return read_report(self.table, DELIVERIES).where(F.col("app_id") == self.app_id)
+
     def unhandled(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that the table has no report of.
 
@@ -177,7 +184,7 @@ class ArchiveSink:
         """
         if not self.table.holds(DELIVERIES):
             return deliveries
-        return deliveries.join(read_report(self.table, DELIVERIES), DELIVERY, "left_anti")
+        return deliveries.join(self.history(), DELIVERY, "left_anti")
 
     def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> list[str]:
         """Stages a batch's rows, identities and reports. Logs and returns its first failures."""
@@ -185,7 +192,7 @@ class ArchiveSink:
         if not self.table.holds(DELIVERIES):
             return self._stage_new(write, entries, None, batch_id)
         paths = entries.where(SUMMARY).select("path").distinct()
-        history = read_report(self.table, DELIVERIES).select(*DELIVERY, "status")
+        history = self.history().select(*DELIVERY, "status")
         with materialized(join_lookup(history, paths, ["path"], "left_semi")) as earlier:
             # A new checkpoint brings deliveries that the table has already handled.
             new = entries.join(earlier, DELIVERY, "left_anti")
@@ -214,42 +221,47 @@ class ArchiveSink:
         completed_paths: DataFrame | None,
         batch_id: int,
     ) -> list[str]:
-        """Decides from names and counts alone, and only then reads the records, once."""
-        if self.policy.reopen_completed:
-            marked = entries.withColumn("ignored", F.lit(False))
-        else:
-            marked = mark_ignored(entries, completed_paths)
-        tried = marked.where("NOT ignored")
-
-        def stage_writes() -> None:
-            is_write, task = _WRITES[self.policy.on_bad_member]
-            write.stage({OUTCOMES: self._outcomes(tried.where(is_write), task, batch_id)})
-            landing = write.staged(OUTCOMES).where(APPENDED)
-            members = entries.where(GOOD_MEMBER).join(landing, ["delivery_id", *task], "left_semi")
-            write.stage_writes(ledger_entries(landing, task), member_records(members))
-
-        def stage_reports() -> list[str]:
-            deliveries = delivery_outcomes(marked).selectExpr("*", f"{batch_id}L AS batch_id")
-            write.stage({DELIVERIES: deliveries.selectExpr(*report_columns(DELIVERIES))})
-            if self.policy.on_bad_member != OnBadMember.STOP:
-                write.stage({QUARANTINE: bad_files(tried)})
-            failed = write.staged(DELIVERIES).where("status = 'failed'")
-            reasons = failed.select("path", "first_bad_member", "reason")
-            return warn_about(reasons, "deliveries failed", write.folder(DELIVERIES))
-
-        _, failures = run_together(self.table.spark, stage_writes, stage_reports)
+        reopens = self.policy.reopen_completed
+        completions = None if reopens else path_completions(entries, completed_paths)
+        _, failures = run_together(
+            self.table.spark,
+            partial(self._stage_writes, write, entries, completions, batch_id),
+            partial(self._stage_reports, write, entries, completions, batch_id),
+        )
         return failures
 
-    def _outcomes(self, writes: DataFrame, task: list[str], batch_id: int) -> DataFrame:
-        offers = writes.selectExpr(
+    def _stage_writes(
+        self, write: PendingWrite, entries: DataFrame, completions: DataFrame | None, batch_id: int
+    ) -> None:
+        """Decides from names and counts alone, and only then reads the records, once."""
+        is_write, task = _WRITES[self.policy.on_bad_member]
+        offers = entries.where(is_write).selectExpr(
             *DELIVERY, "member_name", "coalesce(record_count, summary.record_count) AS row_count"
         )
+        tried = partial(drop_ignored, completions=completions)
+
+        def rows_of(landing: DataFrame) -> DataFrame:
+            members = entries.where(GOOD_MEMBER)
+            return member_records(members.join(landing, ["delivery_id", *task], "left_semi"))
+
         if self.policy.use_identities:
-            writer = IdempotentWriter(self.app_id, once=True)
-            return writer.resolve(offers, self.table, batch_id, task, attempt="delivery_id")
-        return offers.selectExpr(
-            "*",
-            "CAST(NULL AS STRING) AS txn_app_id",
-            "CAST(NULL AS BIGINT) AS txn_version",
-            "'appended' AS outcome",
+            # Ignored deliveries come after all tries of their path and displace no write, so they
+            # can be screened out last. The two lookups then run side by side.
+            IdempotentWriter(self.app_id, once=True).stage_tasks(
+                offers, rows_of, write, batch_id, task, attempt="delivery_id", screen=tried
+            )
+        else:
+            stage_without_identities(tried(offers), rows_of, write, task)
+
+    def _stage_reports(
+        self, write: PendingWrite, entries: DataFrame, completions: DataFrame | None, batch_id: int
+    ) -> list[str]:
+        deliveries = delivery_outcomes(entries, completions).withColumns(
+            {"app_id": F.lit(self.app_id), "batch_id": F.lit(batch_id).cast("long")}
         )
+        write.stage({DELIVERIES: deliveries.selectExpr(*report_columns(DELIVERIES))})
+        if self.policy.on_bad_member != OnBadMember.STOP:
+            write.stage({QUARANTINE: drop_ignored(bad_files(entries), completions)})
+        failed = write.staged(DELIVERIES).where("status = 'failed'")
+        reasons = failed.select("path", "first_bad_member", "reason")
+        return warn_about(reasons, "deliveries failed", write.folder(DELIVERIES))

@@ -62,7 +62,7 @@ def ingest_folder(
         planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "*")
         unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema, member_glob)
         with materialized(unpacked) as found:
-            entries = _account_for_absent_files(write, planned, found)
+            entries = _account_for_absent_files(write, planned, found, sink.history())
             failures = sink.stage(write, entries, batch_id)
         if failures and policy.on_bad_member != OnBadMember.QUARANTINE:
             write.commit()
@@ -79,7 +79,7 @@ def _attempts_so_far(table: Table) -> int:
 
 
 def _account_for_absent_files(
-    write: PendingWrite, planned: DataFrame, entries: DataFrame
+    write: PendingWrite, planned: DataFrame, entries: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Reports the planned files that gave no bytes, which Spark passes over without a word.
 
@@ -89,7 +89,7 @@ def _account_for_absent_files(
     unread = planned.join(entries.where(SUMMARY), "path", "left_anti")
     if unread.isEmpty():
         return entries
-    with materialized(unread.join(_last_attempts(write.table, planned), "path", "left")) as known:
+    with materialized(unread.join(_last_attempts(history, planned), "path", "left")) as known:
         awaited = "last_id IS NULL OR was_empty" if _any_still_empty(known) else "last_id IS NULL"
         report = known.selectExpr(
             *DELIVERY,
@@ -106,10 +106,9 @@ def _account_for_absent_files(
     return entries.unionByName(unreadable, allowMissingColumns=True)
 
 
-def _last_attempts(table: Table, planned: DataFrame) -> DataFrame:
+def _last_attempts(history: DataFrame, planned: DataFrame) -> DataFrame:
     return (
-        read_report(table, DELIVERIES)
-        .join(planned, "path", "left_semi")
+        history.join(planned, "path", "left_semi")
         .groupBy("path")
         .agg(
             F.expr("max(delivery_id) AS last_id"),

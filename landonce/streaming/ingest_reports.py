@@ -22,8 +22,9 @@ ABSENT = "absent"
 
 _SCHEMAS = {
     DELIVERIES: """
-        delivery_id BIGINT, path STRING, batch_id BIGINT, status STRING, first_bad_member STRING,
-        reason STRING, good_members BIGINT, bad_members BIGINT, record_count BIGINT""",
+        delivery_id BIGINT, path STRING, app_id STRING, batch_id BIGINT, status STRING,
+        first_bad_member STRING, reason STRING, good_members BIGINT, bad_members BIGINT,
+        record_count BIGINT""",
     OUTCOMES: """
         delivery_id BIGINT, path STRING, member_name STRING, row_count BIGINT, txn_app_id STRING,
         txn_version BIGINT, outcome STRING""",

@@ -25,6 +25,7 @@ class RunResult:
 
     @property
     def status(self) -> str:
+        """Either 'completed' or 'failed'."""
         return "completed" if self.error is None else "failed"
 
     def check(self) -> "RunResult":

@@ -11,7 +11,7 @@ from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
 from landonce.tables.table import Table, WriteResult
-from landonce.tables.writer import APPENDED, IdempotentWriter, ledger_entries
+from landonce.tables.writer import IdempotentWriter
 
 FAILED_BATCHES = "failed_batches"
 PASSED_OVER = "passed_over"
@@ -43,12 +43,13 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
     offers = (
         join_lookup(entries.where(GOOD_MEMBER), stop_places, ["folder"])
         .where("stop IS NULL OR struct(path, member_no) < stop")
-        .selectExpr(*MEMBER, "record_count AS row_count")
+        .selectExpr("delivery_id", *MEMBER, "record_count AS row_count")
     )
-    writer = IdempotentWriter(app_id, once=True)
-    with materialized(writer.resolve(offers, table, 0, MEMBER).where(APPENDED)) as landing:
-        members = entries.join(landing, MEMBER, "left_semi")
-        write.stage_writes(ledger_entries(landing, MEMBER), member_records(members, "folder"))
+
+    def rows_of(landing: DataFrame) -> DataFrame:
+        return member_records(entries.join(landing, MEMBER, "left_semi"), "folder")
+
+    IdempotentWriter(app_id, once=True).stage_tasks(offers, rows_of, write, batch_id=0, task=MEMBER)
     return write.commit()
 
 

@@ -25,6 +25,7 @@ class Crash:
     struck: bool = False
 
     def open_table(self, spark: SparkSession, path: str, schema: StructType | None = None) -> Table:
+        """Opens a table as `Table` does, with this crash lying in wait."""
         return _CrashingTable(self, spark, path, schema)
 
 

@@ -21,6 +21,10 @@ APP_ID_OPTION = "txnAppId"
 VERSION_OPTION = "txnVersion"
 
 
+class TooManyCommitsError(ValueError):
+    """A batch holds more writes than can be committed one by one. None of them was made."""
+
+
 def format_available(spark: SparkSession, table_format: str = DEFAULT_FORMAT) -> bool:
     """Whether this cluster can write the format, found out with an empty trial write."""
     with temporary_folder(spark, "format-trial") as folder:
@@ -51,27 +55,36 @@ class NativeTable:
         rows.write.save(self.path, self.table_format, "append", **identity)
 
     def read(self) -> DataFrame:
+        """The table's current rows."""
         return self.spark.read.load(self.path, self.table_format)
 
     def read_stream(self) -> DataFrame:
+        """The table's appends as a stream, such as `copy_stream` takes."""
         return self.spark.readStream.load(self.path, self.table_format)
 
 
 def hand_over_requests(
-    requests: DataFrame, rows: DataFrame, root: str, table_format: str = DEFAULT_FORMAT
+    requests: DataFrame,
+    rows: DataFrame,
+    root: str,
+    table_format: str = DEFAULT_FORMAT,
+    max_commits: int = 10_000,
 ) -> DataFrame:
     """Offers requests, in order, to native tables under `root`. Returns each one's `outcome`.
 
     Requests that an earlier one of the same call rules out are 'skipped' without a write; the
     others are 'offered', and the format has the last word. Rows are sorted by request once, so
-    each write reads only its own.
+    each write reads only its own. More than `max_commits` offers raise `TooManyCommitsError`.
     """
     resolved = materialize(with_row_count(resolve_requests(requests), rows))
-    offers = resolved.where(LANDS).select(
+    landing = resolved.where(LANDS).select(
         "request_id", "txn_app_id", "txn_version", storage_key(F.col("table_name")).alias("key")
     )
+    offers = landing.orderBy("request_id").take(max_commits + 1)
+    if len(offers) > max_commits:
+        raise TooManyCommitsError(f"the requests need more than {max_commits} commits")
     with materialized(rows.orderBy("request_id")) as by_request:
-        for offer in offers.orderBy("request_id").toLocalIterator():
+        for offer in offers:
             NativeTable(rows.sparkSession, f"{root}/{offer.key}", table_format).append(
                 by_request.where(F.col("request_id") == offer.request_id).drop("request_id"),
                 offer.txn_app_id,

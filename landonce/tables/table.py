@@ -65,6 +65,7 @@ class WriteResult:
 
     @property
     def outcome(self) -> str:
+        """Either 'appended' or, if no write landed, 'skipped'."""
         return "appended" if self.write_count else "skipped"
 
 

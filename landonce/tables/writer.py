@@ -1,6 +1,6 @@
 """Retry-safe appends for micro-batches that make several writes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.operators.skew import join_lookup, join_salted
 from landonce.tables.native import NativeTable
-from landonce.tables.table import Table, WriteResult
+from landonce.tables.table import PendingWrite, Table, WriteResult
 
 # The report that says of each offered write whether it was 'appended' or 'skipped'.
 OUTCOMES = "outcomes"
 APPENDED = "outcome = 'appended'"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class IdempotentWriter:
     """Appends under the identity `<app_id>/<task>`, with the micro-batch id as its version.
@@ -69,7 +71,7 @@ class IdempotentWriter:
         tasked = rows.withColumn("_task", F.coalesce(task, F.raise_error("a row has no task")))
         offers = tasked.groupBy("_task").agg(F.count("*").alias("row_count"))
         with (
-            materialized(self.resolve(offers, table, batch_id, ["_task"])) as outcomes,
+            materialized(self._resolve(offers, table, batch_id, ["_task"])) as outcomes,
             # As a rule few tasks are skipped, and a small side spares the rows a shuffle.
             materialized(outcomes.where(f"NOT {APPENDED}").select(*offers.columns)) as skipped,
         ):
@@ -80,7 +82,27 @@ class IdempotentWriter:
             )
         return write.commit()
 
-    def resolve(
+    def stage_tasks(
+        self,
+        offers: DataFrame,
+        rows_of: Transform,
+        write: PendingWrite,
+        batch_id: int,
+        task: Sequence[str],
+        attempt: str | None = None,
+        screen: Transform = lambda outcomes: outcomes,
+    ) -> None:
+        """The general form of `append_tasks`, for a caller that adds to the write and commits it.
+
+        `offers` has one row per write, even an empty one, with its `row_count` and the `task`
+        columns. `rows_of` gives the rows of the offers that land. If a task can be offered several
+        times, the column `attempt` orders its offers, and only the first can land. `screen` may
+        withdraw offers once they are decided.
+        """
+        outcomes = self._resolve(offers, write.table, batch_id, task, attempt)
+        _stage_outcomes(screen(outcomes), rows_of, write, task)
+
+    def _resolve(
         self,
         offers: DataFrame,
         table: Table,
@@ -88,11 +110,7 @@ class IdempotentWriter:
         task: Sequence[str],
         attempt: str | None = None,
     ) -> DataFrame:
-        """Adds txn_app_id, txn_version and the `outcome`, 'appended' or 'skipped', to each offer.
-
-        `task` names the columns that make up a task. If one task can be offered several times in a
-        batch, `attempt` names a column that orders its offers, and only the first can land.
-        """
+        """Adds txn_app_id, txn_version and the `outcome`, 'appended' or 'skipped'."""
         identified = offers.withColumns(
             {
                 "txn_app_id": joined_identity(F.lit(self.app_id), *task),
@@ -104,9 +122,11 @@ class IdempotentWriter:
         if not self.once:
             lands = f"({lands} OR recorded_version < txn_version)"
         if attempt is not None:
-            first = offers.groupBy(*task).agg(F.min(attempt).alias("first_attempt"))
-            judged = join_lookup(judged, first, task)
-            lands += f" AND `{attempt}` = first_attempt"
+            attempts = offers.groupBy(*task).agg(
+                F.min(attempt).alias("first_attempt"), F.count("*").alias("attempt_count")
+            )
+            judged = join_lookup(judged, attempts.where("attempt_count > 1"), task)
+            lands += f" AND (first_attempt IS NULL OR first_attempt = `{attempt}`)"
         return judged.select(
             *identified.columns, F.expr(f"if({lands}, 'appended', 'skipped') AS outcome")
         )
@@ -124,8 +144,21 @@ class IdempotentWriter:
         return self._opened[path]
 
 
+def stage_without_identities(
+    offers: DataFrame, rows_of: Transform, write: PendingWrite, task: Sequence[str]
+) -> None:
+    """Like `IdempotentWriter.stage_tasks`, but at least once: every offer lands."""
+    outcomes = offers.selectExpr(
+        "*",
+        "CAST(NULL AS STRING) AS txn_app_id",
+        "CAST(NULL AS BIGINT) AS txn_version",
+        "'appended' AS outcome",
+    )
+    _stage_outcomes(outcomes, rows_of, write, task)
+
+
 def ledger_entries(appended: DataFrame, task: Sequence[str]) -> DataFrame:
-    """What a table must record of the offers that `IdempotentWriter.resolve` lets land."""
+    """What a table must record of the writes that land."""
     return appended.select("txn_app_id", *_scope(task), "txn_version", "row_count")
 
 
@@ -155,6 +188,14 @@ def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str]
     return join_lookup(offers, recorded, identity)
 
 
+def _stage_outcomes(
+    outcomes: DataFrame, rows_of: Transform, write: PendingWrite, task: Sequence[str]
+) -> None:
+    write.stage({OUTCOMES: outcomes})
+    landing = write.staged(OUTCOMES).where(APPENDED)
+    write.stage_writes(ledger_entries(landing, task), rows_of(landing))
+
+
 def _scope(task: Sequence[str]) -> Sequence[str]:
     """A task of several parts is also recorded part by part: ('a/b', 'c') is not ('a', 'b/c')."""
     return task if len(task) > 1 else ()

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from tests.support import order
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Makes a few rows take the routes of a very large input: blocks, salts and no broadcasts.
+_AS_IF_LARGE = {BLOCK_ROWS: "7", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -76,15 +80,32 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes a few rows take the routes of a very large input: blocks, salts and no broadcasts."""
-    settings(BLOCK_ROWS, "7")
-    settings(BROADCAST_BYTES, "0")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in _AS_IF_LARGE.items():
+        settings(key, value)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
-    """Each data folder in turn. The awkward one runs as if it were large."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
+    """Each data folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, awkward_dir):
+    """Gives a `job` parameter's result on the data folder, as an Arrow table.
+
+    The selected jobs of a module run side by side, since on so little data each would leave most
+    cores idle. The awkward folder is run as if it were large.
+    """
+    session = spark.newSession()
+    for key, value in _AS_IF_LARGE.items() if data_dir == awkward_dir else ():
+        session.conf.set(key, value)
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(t.callspec.params["job"] for t in tests if "job" in t.fixturenames)
+
+    def run(job):
+        return job(session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        running = {job: pool.submit(run, job) for job in jobs}
+        yield lambda job: running[job].result()

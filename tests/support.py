@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 from landonce.schemas import INPUT_TABLES
 
@@ -62,15 +63,15 @@ def physical_plan(df):
     return printed.getvalue()
 
 
-def assert_matches_sql(df, sql, data_dir):
-    actual, expected = df.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result, sql, data_dir):
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-def assert_rows(df, expected):
-    assert_same_rows(tuples(df.toArrow()), expected)
+def assert_rows(result, expected):
+    assert_same_rows(tuples(_as_arrow(result)), expected)
 
 
 def assert_same_rows(actual, expected):
@@ -82,6 +83,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def _as_arrow(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _tolerant(value):
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-12, abs=1e-9, nan_ok=True)

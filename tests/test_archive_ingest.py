@@ -13,7 +13,7 @@ from landonce.tables.faults import Crash, PlannedCrashError
 from landonce.tables.table import RETRACTED, Table
 from tests import awkward_data
 from tests import ingest_model as model
-from tests.support import assert_rows
+from tests.support import assert_rows, document, order_ids, zip_bytes
 
 CASES = {
     "exactly once": (
@@ -90,6 +90,15 @@ def test_every_failed_delivery_is_reported_with_its_reason(spark, awkward_dir, t
     assert "deliveries failed" in caplog.text
 
 
+def test_applications_that_share_a_table_do_not_suppress_each_other(spark, tmp_path):
+    for app_id in ("east", "west"):
+        archive = zip_bytes({"a.json": document(app_id)})
+        deliver(tmp_path / app_id, 0, [awkward_data.delivery(1, "day.zip", archive)])
+        places = tmp_path / app_id, tmp_path / "orders", tmp_path / f"{app_id}-checkpoint"
+        ingest_archives(spark, *places, app_id=app_id).check()
+    assert order_ids(Table(spark, tmp_path / "orders").read()) == ["east", "west"]
+
+
 def test_a_table_keeps_to_one_kind_of_identity(spark, awkward_dir, tmp_path):
     places = input_path(awkward_dir, "landing_files"), tmp_path / "orders"
     ingest_archives(spark, *places, tmp_path / "members", ingest.EXACTLY_ONCE).check()

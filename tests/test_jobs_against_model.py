@@ -33,8 +33,8 @@ MODELLED = [
 
 
 @pytest.mark.parametrize("job", MODELLED, ids=lambda job: job.__name__)
-def test_job_matches_the_model(spark, data_dir, job):
-    assert_rows(job(spark, data_dir), getattr(model, job.__name__)(data_dir))
+def test_job_matches_the_model(result_of, data_dir, job):
+    assert_rows(result_of(job), getattr(model, job.__name__)(data_dir))
 
 
 def test_exactly_the_valid_documents_pass(spark, data_dir):

@@ -68,5 +68,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+def test_job_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of(job), EXPECTED[job], data_dir)

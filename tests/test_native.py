@@ -12,7 +12,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from landonce import IdempotentWriter, NativeTable, Table, copy_stream, copy_table
 from landonce.cluster.tasks import ship_with_tasks
-from landonce.tables.native import format_available, hand_over_requests
+from landonce.tables.native import TooManyCommitsError, format_available, hand_over_requests
 from tests.support import assert_rows
 
 
@@ -93,7 +93,9 @@ def test_requests_are_offered_in_order_and_known_replays_not_at_all(spark, stand
     )
     rows = spark.range(1, 5).selectExpr("id AS request_id", "'o-' || id AS order_id")
 
-    outcomes = hand_over_requests(requests, rows, tmp_path, stand_in)
+    with pytest.raises(TooManyCommitsError):
+        hand_over_requests(requests, rows, tmp_path, stand_in, max_commits=3)
+    outcomes = hand_over_requests(requests, rows, tmp_path, stand_in, max_commits=4)
     assert_rows(outcomes.where("outcome = 'skipped'").select("request_id"), [(2,)])
     assert writes_to(tmp_path / "t") == [
         ["app/x", "1", ["o-1"]],

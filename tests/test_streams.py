@@ -1,6 +1,7 @@
 """Copies and multi-write streams stay exact over several micro-batches and restarts."""
 
 import math
+import os
 from functools import partial
 
 import pytest
@@ -87,6 +88,17 @@ def test_a_new_checkpoint_is_a_new_query_and_copies_again(spark, orders, arrive,
     assert order_ids(copy.read()) == ["a", "a"]
 
 
+def test_an_input_file_with_an_old_time_is_not_left_out(spark, orders, arrive, tmp_path):
+    copy = Table(spark, tmp_path / "copy")
+    copy_stream(arrive(orders("a")), copy, tmp_path / "checkpoint").check()
+    copied = set((tmp_path / "input").iterdir())
+    stream = arrive(orders("restored"))
+    for path in set((tmp_path / "input").iterdir()) - copied:
+        os.utime(path, (1_000_000, 1_000_000))
+    copy_stream(stream, copy, tmp_path / "checkpoint").check()
+    assert order_ids(copy.read()) == ["a", "restored"]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_a_distinct_copy_remembers_earlier_batches(request, spark, awkward_dir, tmp_path, large):
     if large:
