@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import ship_with_tasks
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup
 from landonce.settings import MAX_BLOCKS, block_rows
 
 _EDGES_IN_MEMORY = 1_000_000

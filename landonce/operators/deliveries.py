@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.functions.paths import is_archive
+from landonce.operators.joins import join_lookup, keep_most
 from landonce.operators.running import with_row_number
-from landonce.operators.skew import join_lookup
 from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, archive_summaries
 
 
@@ -30,8 +30,8 @@ def last_delivery_ids(landing_files: DataFrame) -> DataFrame:
 
 
 def select_deliveries(deliveries: DataFrame, delivery_ids: DataFrame) -> DataFrame:
-    """The deliveries, batch or stream, with the given ids."""
-    return deliveries.join(delivery_ids, "delivery_id", "left_semi")
+    """The deliveries, batch or stream, whose ids one of the two functions above has given."""
+    return keep_most(deliveries, delivery_ids, ["delivery_id"])
 
 
 def redelivered_archives(landing_files: DataFrame) -> DataFrame:

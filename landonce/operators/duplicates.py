@@ -13,7 +13,8 @@ from landonce.cluster.scratch import materialize
 from landonce.functions.hashing import row_hash
 from landonce.functions.numbers import finite_or_zero, greatest_common_divisor
 from landonce.operators.components import connected_components
-from landonce.operators.skew import join_lookup, join_salted, repeat_rows
+from landonce.operators.joins import join_lookup, join_salted
+from landonce.operators.multisets import repeat_rows
 
 # 2^16 registers: a standard error of 0.4% from 64 KB per sketch.
 _SKETCH_BITS = 16

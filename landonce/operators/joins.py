@@ -1,4 +1,4 @@
-"""Ways to keep tasks even when one key holds a large share of the rows."""
+"""Joins that stay even under a hot key, and leave large tables in place when sizes allow."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import input_bytes
 from landonce.settings import MAX_BLOCKS, block_rows, broadcast_bytes
 
@@ -60,22 +61,19 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows
 
 
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its positive column `copies` says.
+def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """A semi join for wide rows, nearly all of which are `wanted`.
 
-    A row with very many copies is first cut into blocks, which are dealt out to different tasks.
+    When the wanted keys are too many to broadcast, the others often are not. Those are found from
+    the key columns alone, and the rows are shuffled only if they too turn out to be many.
     """
-    columns = [name for name in df.columns if name != copies]
-    count, block = F.col(copies), F.lit(block_rows(df.sparkSession))
-    # With a task count, adaptive execution cannot merge these few rows back into one task.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (
-        df.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, block)))
-        .repartition(tasks, *columns, "_start")
-        .withColumn("_size", F.least(count - F.col("_start"), block))
-    )
-    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_size"))).select(*columns)
-
-
-def _fits_broadcast(stored: DataFrame) -> bool:
-    return input_bytes(stored) <= broadcast_bytes(stored.sparkSession)
+    if rows.isStreaming or _fits_broadcast(wanted):
+        return rows.join(wanted, keys, "left_semi")
+    unwanted = materialize(rows.select(*keys).join(wanted, keys, "left_anti"))
+    if _fits_broadcast(unwanted):
+        unwanted = F.broadcast(unwanted)
+    return rows.join(unwanted, keys, "left_anti")
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    return input_bytes(df) <= broadcast_bytes(df.sparkSession)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from landonce.cluster.scratch import materialize
 from landonce.functions.paths import base_name, is_archive, source_name
 from landonce.operators.deliveries import mark_ignored, path_completions
+from landonce.operators.joins import join_lookup, prefilter
 from landonce.operators.multisets import compare_multisets
-from landonce.operators.skew import join_lookup, prefilter
 from landonce.sources.archives import (
     GOOD_MEMBER,
     LEADING_MEMBER,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup
 
 _UNSETTLED = "ahead IS NOT NULL OR pointed_at"
 

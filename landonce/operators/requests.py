@@ -15,8 +15,8 @@ from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import spread
 from landonce.functions.hashing import multiset_digest, row_digest
 from landonce.functions.identity import joined_identity
+from landonce.operators.joins import join_lookup
 from landonce.operators.running import with_preceding
-from landonce.operators.skew import join_lookup
 
 IDENTITY = ["table_name", "txn_app_id"]
 LANDS = "outcome IN ('unguarded', 'append')"

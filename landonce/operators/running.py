@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType
 from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import input_bytes
 from landonce.operators.blocks import array_literal, cut_points, type_of, with_block
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup
 from landonce.settings import block_rows
 
 # An input stored in less than one block of such rows is too small to search for large groups.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
+from landonce.operators.joins import join_lookup, keep_most
 from landonce.operators.log_audit import COMMIT
-from landonce.operators.skew import join_lookup
 from landonce.sources.commit_log import commit_files, log_actions
 
 FILE = ["table_name", "file_name"]
@@ -30,7 +30,7 @@ def file_states(log_files: DataFrame) -> DataFrame:
 
 def current_rows(log_files: DataFrame, data_files: DataFrame) -> DataFrame:
     """Each table's rows as a reader sees them: the records of its live files."""
-    live = data_files.join(file_states(log_files).where("live"), FILE, "left_semi")
+    live = keep_most(data_files, file_states(log_files).where("live"), FILE)
     return live.select("table_name", F.inline("records"))
 
 

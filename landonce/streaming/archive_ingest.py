@@ -22,7 +22,7 @@ from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import is_archive
 from landonce.operators.deliveries import delivery_outcomes, drop_ignored, path_completions
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup, keep_most
 from landonce.reporting import warn_about
 from landonce.schemas import INPUT_TABLES, ORDER, with_source
 from landonce.sources.archives import (
@@ -242,7 +242,7 @@ class ArchiveSink:
 
         def rows_of(landing: DataFrame) -> DataFrame:
             members = entries.where(GOOD_MEMBER)
-            return member_records(members.join(landing, ["delivery_id", *task], "left_semi"))
+            return member_records(keep_most(members, landing, ["delivery_id", *task]))
 
         if self.policy.use_identities:
             # Ignored deliveries come after all tries of their path and displace no write, so they

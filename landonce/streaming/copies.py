@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster import files
 from landonce.cluster.scratch import materialized
-from landonce.operators.skew import join_lookup, prefilter
+from landonce.operators.joins import join_lookup, prefilter
 from landonce.operators.snapshots import appended_rows
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.native import NativeTable

@@ -11,6 +11,7 @@ from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
 from landonce.functions.paths import source_name
+from landonce.operators.joins import keep_most
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
@@ -64,7 +65,7 @@ class CorrectionSink:
             "recorded_version IS NULL OR recorded_version < delivery_id"
         )
         with materialized(newer) as landing:
-            members = entries.join(landing, ["delivery_id", *MEMBER], "left_semi")
+            members = keep_most(entries.where(GOOD_MEMBER), landing, ["delivery_id", *MEMBER])
             replaced = landing.where("recorded_version IS NOT NULL").select(
                 F.col("recorded_version").alias("delivery_id"), source_name().alias("source")
             )

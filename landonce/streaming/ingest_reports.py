@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.functions.paths import source_name
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup
 from landonce.sources.archives import DELIVERY, MEMBER
 from landonce.tables.table import LEDGER, Table
 from landonce.tables.writer import OUTCOMES

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import folder_name, source_name
-from landonce.operators.skew import join_lookup
+from landonce.operators.joins import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from landonce.cluster.scratch import materialize
 from landonce.functions.paths import storage_key
+from landonce.operators.joins import join_lookup, join_salted
 from landonce.operators.log_audit import latest_identity_versions
 from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
 from landonce.operators.running import with_preceding
-from landonce.operators.skew import join_lookup, join_salted
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.commit_log import commit_files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
-from landonce.operators.skew import join_lookup, join_salted
+from landonce.operators.joins import join_lookup, join_salted
 from landonce.tables.native import NativeTable
 from landonce.tables.table import PendingWrite, Table, WriteResult
 

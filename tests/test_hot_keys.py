@@ -5,10 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
+from landonce.operators.joins import join_lookup, join_salted, keep_most, prefilter
+from landonce.operators.multisets import repeat_rows
 from landonce.operators.running import sort_with_rank, with_preceding
-from landonce.operators.skew import join_lookup, join_salted, prefilter, repeat_rows
 from landonce.settings import BLOCK_ROWS, BROADCAST_BYTES
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 ROWS = 30_000
 
@@ -73,6 +74,15 @@ def test_a_prefilter_drops_rows_only_if_it_can_broadcast(skewed, settings):
     assert prefilter(skewed, wanted).count() == ROWS / 3
 
 
+@pytest.mark.parametrize("step, shuffles", [(1000, False), (2, True)])
+def test_rows_are_shuffled_only_if_many_are_unwanted(skewed, settings, step, shuffles):
+    settings(BROADCAST_BYTES, "10000")
+    wanted = skewed.where(f"position % {step} != 0")
+    kept = keep_most(skewed, materialize(wanted.select("position")), ["position"])
+    assert ("hashpartitioning" in physical_plan(kept)) == shuffles
+    assert_rows(kept.select(*skewed.columns), tuples(wanted.toArrow()))
+
+
 def test_repeated_rows(skewed):
     keys = skewed.select("key")
     assert_even_and_equal(repeat_rows(keys.groupBy("key").count(), "count"), keys)
