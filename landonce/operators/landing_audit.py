@@ -128,7 +128,7 @@ def lost_corrections(entries: DataFrame) -> DataFrame:
 
     def records_in(delivery_id: str) -> DataFrame:
         wanted = redelivered.withColumn("delivery_id", F.col(delivery_id))
-        members = good.join(wanted, ["delivery_id", *MEMBER])
+        members = entries.join(wanted, ["delivery_id", *MEMBER])
         return members.select(*redelivered.columns, F.inline("records"))
 
     differences = compare_multisets(
@@ -146,7 +146,7 @@ def reconcile(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """
     members = entries.where(GOOD_MEMBER)
     sources = materialize(members.select(source_name().alias("source")).distinct())
-    differences = compare_multisets(member_records(members), prefilter(stored, sources), ["source"])
+    differences = compare_multisets(member_records(entries), prefilter(stored, sources), ["source"])
     return sources.join(differences, "source", "left").selectExpr(
         "source",
         "zeroifnull(left_rows) AS expected_rows",

@@ -4,7 +4,8 @@ An archive's members are its files; of several with one name the last counts. A
 it unpacks, passes its checksum and is a valid document, and bad otherwise.
 
 `unpack_archives` returns *entries*, which the rest of the library works on: one row per member,
-and one summary row per archive. The predicates below pick among them.
+one summary row per archive, and overflow rows for the records of large members. The predicates
+below pick among them.
 """
 
 import fnmatch
@@ -15,7 +16,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ SUMMARY = "member_no = 0"
 SOUND_ARCHIVE = "summary.bad_members = 0"
 GOOD_MEMBER = "member_no > 0 AND problem IS NULL"
 LEADING_MEMBER = "is_leading"
+HOLDS_RECORDS = "(record_count > 0 OR member_no IS NULL)"
+
+# Rows of a bounded size let later steps share a very large member among tasks.
+_RECORDS_PER_ROW = 1_000
 
 _ENTRY_SCHEMA = """
     member_no BIGINT, member_name STRING, problem STRING, detail STRING, byte_count BIGINT,
@@ -75,6 +79,8 @@ def unpack_archives(
         is_leading    whether this member and all before it are good
         summary       the counts of a readable archive; see `archive_summaries`
 
+    An overflow row has only `member_name` and more of that member's `records`.
+
     Without a `record_schema` documents are not judged, and every undamaged member is good. Files
     whose full name does not match `member_glob` are passed over, as if they were not there.
     """
@@ -84,7 +90,14 @@ def unpack_archives(
         schema.add("records", ArrayType(record_schema.toNullable()))
     if with_payload:
         schema.add("payload", BinaryType())
-    decode = partial(_entries, fields=fields, member_glob=member_glob)
+
+    def decode(content: bytes | None) -> Iterator[tuple[dict, int]]:
+        for entry in _entries(content, fields, member_glob):
+            if with_records and entry.get("record_count", 0) > _RECORDS_PER_ROW:
+                yield from _with_overflow(entry)
+            else:
+                yield entry, entry.get("byte_count", 0)
+
     return expand_blobs(deliveries.select(*DELIVERY, "content"), "content", decode, schema)
 
 
@@ -147,13 +160,11 @@ class _Summary:
             self.leading_members += 1
 
 
-def _entries(
-    content: bytes | None, fields: Fields | None, member_glob: str
-) -> Iterator[tuple[dict, int]]:
+def _entries(content: bytes | None, fields: Fields | None, member_glob: str) -> Iterator[dict]:
     try:
         archive = _open(content or b"")
     except _ZIP_ERRORS as error:
-        yield {"member_no": 0, "problem": "unreadable_archive", "detail": repr(error)}, 0
+        yield {"member_no": 0, "problem": "unreadable_archive", "detail": repr(error)}
         return
     listed = archive.infolist()
     regular = [info for info in listed if not info.filename.endswith("/")]
@@ -164,8 +175,16 @@ def _entries(
         member.update(_read_member(archive, members[name], fields))
         summary.count(member)
         member["is_leading"] = summary.bad_members == 0
-        yield member, member.get("byte_count", 0)
-    yield {"member_no": 0, "summary": vars(summary)}, 0
+        yield member
+    yield {"member_no": 0, "summary": vars(summary)}
+
+
+def _with_overflow(member: dict) -> Iterator[tuple[dict, int]]:
+    records = member["records"]
+    bytes_per_row = member["byte_count"] * _RECORDS_PER_ROW // len(records)
+    for start in range(0, len(records), _RECORDS_PER_ROW):
+        row = member if start == 0 else {"member_name": member["member_name"]}
+        yield {**row, "records": records[start : start + _RECORDS_PER_ROW]}, bytes_per_row
 
 
 def _open(content: bytes) -> zipfile.ZipFile:

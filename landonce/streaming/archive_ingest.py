@@ -28,6 +28,7 @@ from landonce.schemas import INPUT_TABLES, ORDER, with_source
 from landonce.sources.archives import (
     DELIVERY,
     GOOD_MEMBER,
+    HOLDS_RECORDS,
     LEADING_MEMBER,
     MEMBER,
     SOUND_ARCHIVE,
@@ -241,7 +242,7 @@ class ArchiveSink:
         tried = partial(drop_ignored, completions=completions)
 
         def rows_of(landing: DataFrame) -> DataFrame:
-            members = entries.where(GOOD_MEMBER)
+            members = entries.where(HOLDS_RECORDS)
             return member_records(keep_most(members, landing, ["delivery_id", *task]))
 
         if self.policy.use_identities:

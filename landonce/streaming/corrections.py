@@ -14,7 +14,7 @@ from landonce.functions.paths import source_name
 from landonce.operators.joins import keep_most
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
+from landonce.sources.archives import GOOD_MEMBER, HOLDS_RECORDS, MEMBER, bad_files, member_records
 from landonce.streaming.archive_ingest import DEFAULT_APP_ID
 from landonce.streaming.ingest_reports import QUARANTINE
 from landonce.tables.table import RETRACTED, PendingWrite, Table
@@ -65,7 +65,7 @@ class CorrectionSink:
             "recorded_version IS NULL OR recorded_version < delivery_id"
         )
         with materialized(newer) as landing:
-            members = keep_most(entries.where(GOOD_MEMBER), landing, ["delivery_id", *MEMBER])
+            members = keep_most(entries.where(HOLDS_RECORDS), landing, ["delivery_id", *MEMBER])
             replaced = landing.where("recorded_version IS NOT NULL").select(
                 F.col("recorded_version").alias("delivery_id"), source_name().alias("source")
             )

@@ -9,7 +9,7 @@ from landonce.functions.paths import folder_name, source_name
 from landonce.operators.joins import join_lookup
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
-from landonce.sources.archives import GOOD_MEMBER, MEMBER, bad_files, member_records
+from landonce.sources.archives import GOOD_MEMBER, HOLDS_RECORDS, MEMBER, bad_files, member_records
 from landonce.tables.table import Table, WriteResult
 from landonce.tables.writer import IdempotentWriter
 
@@ -60,7 +60,7 @@ def backfill_missing_sources(entries: DataFrame, table: Table) -> WriteResult:
     file. Bad members and unreadable archives go to the report `passed_over`.
     """
     write = table.begin()
-    members = entries.where("record_count > 0").withColumn("source", source_name())
+    members = entries.where(HOLDS_RECORDS).withColumn("source", source_name())
     landed = members.select("source").distinct()
     stored = table.read().select("source").distinct()
     with materialized(landed.join(stored, "source", "left_anti")) as missing:

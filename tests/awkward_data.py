@@ -191,6 +191,10 @@ def _landing_files(rng):
     for n in ids[130:]:
         never_repaired = {f"{n % 7}.json": orders_json(*_orders(rng)), "5-cut.json": "[{"}
         rows.append(delivery(n, "s=1/hot.zip", zip_bytes(never_repaired)))
+    # A member too large for one row, re-delivered with a change near its end.
+    many = [(f"big-{n}", None, 1.0) for n in range(2100)]
+    rows.append(delivery(5500, "l/l.zip", zip_bytes({"a.json": orders_json(*many), "z": "["})))
+    rows.append(delivery(5501, "l/l.zip", zip_bytes({"a.json": orders_json(*many[:2000])})))
     # Two members whose path and name join into the same text.
     document = orders_json(("twin", None, 1.0))
     rows.append(delivery(6000, "t.zip", zip_bytes({"u.zip/a.json": document})))

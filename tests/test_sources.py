@@ -11,11 +11,16 @@ import pytest
 from pyspark.sql.types import StructType
 
 from landonce.operators import log_audit
-from landonce.sources.archives import archive_summaries, member_records, unpack_archives
+from landonce.sources.archives import (
+    GOOD_MEMBER,
+    archive_summaries,
+    member_records,
+    unpack_archives,
+)
 from landonce.sources.commit_log import LOG_FOLDER, read_log_folders
 from landonce.sources.documents import parse_documents
 from tests.awkward_data import DOCUMENTS
-from tests.support import assert_rows, document, order, zip_bytes
+from tests.support import assert_rows, document, order, order_ids, zip_bytes
 
 
 def parsed(spark, *payloads, **options):
@@ -111,6 +116,14 @@ def test_an_archive_may_expand_to_several_batches(spark):
     assert member_records(entries).select("order_id", "source").distinct().count() == 12_000
 
 
+def test_a_large_member_is_spread_over_rows_but_counted_once(spark):
+    ids = [str(n) for n in range(3_500)]
+    entries = unpacked(spark, zip_bytes({"a.json": document(*ids)}))
+    assert entries.selectExpr("max(array_size(records))").first()[0] == 1_000
+    assert_rows(entries.where(GOOD_MEMBER).select("record_count"), [(3_500,)])
+    assert order_ids(member_records(entries)) == sorted(ids)
+
+
 def test_log_folders_are_read_from_storage(spark, tmp_path):
     def txn(version):
         return json.dumps({"txn": {"appId": "nightly", "version": version, "lastUpdated": 5}})
