@@ -160,11 +160,14 @@ class ArchiveSink:
     """An `EntrySink` that appends to a table under a policy.
 
     Sinks with different app ids can share a table, even if their paths and delivery ids coincide.
+    `paths_repeat` says whether a batch can hold several deliveries of one path; if it cannot, no
+    shuffle is needed to find each member's first.
     """
 
     table: Table
     policy: IngestPolicy = EXACTLY_ONCE
     app_id: str = DEFAULT_APP_ID
+    paths_repeat: bool = True
 
     def has_batch(self, query_id: str, batch_id: int) -> bool:
         return self.policy.use_identities and self.table.has_reached(query_id, batch_id)
@@ -246,11 +249,11 @@ class ArchiveSink:
             return member_records(keep_most(members, landing, ["delivery_id", *task]))
 
         if self.policy.use_identities:
+            writer = IdempotentWriter(self.app_id, once=True)
+            attempt = "delivery_id" if self.paths_repeat else None
             # Ignored deliveries come after all tries of their path and displace no write, so they
             # can be screened out last. The two lookups then run side by side.
-            IdempotentWriter(self.app_id, once=True).stage_tasks(
-                offers, rows_of, write, batch_id, task, attempt="delivery_id", screen=tried
-            )
+            writer.stage_tasks(offers, rows_of, write, batch_id, task, attempt, screen=tried)
         else:
             stage_without_identities(tried(offers), rows_of, write, task)
 

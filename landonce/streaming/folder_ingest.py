@@ -51,7 +51,7 @@ def ingest_folder(
     """
     landing = landing if isinstance(landing, LandingFolder) else LandingFolder(landing)
     table = ingest_table(spark, table_path, record_schema)
-    sink = ArchiveSink(table, policy, app_id)
+    sink = ArchiveSink(table, policy, app_id, paths_repeat=False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = query_id_of(spark, checkpoint)
