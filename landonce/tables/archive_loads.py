@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.paths import folder_name, source_name
-from landonce.operators.joins import join_lookup
+from landonce.operators.joins import join_lookup, join_salted
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import GOOD_MEMBER, HOLDS_RECORDS, MEMBER, bad_files, member_records
@@ -61,11 +61,13 @@ def backfill_missing_sources(entries: DataFrame, table: Table) -> WriteResult:
     """
     write = table.begin()
     members = entries.where(HOLDS_RECORDS).withColumn("source", source_name())
-    landed = members.select("source").distinct()
+    landed = members.groupBy("source").agg(F.sum("record_count").alias("source_rows"))
     stored = table.read().select("source").distinct()
     with materialized(landed.join(stored, "source", "left_anti")) as missing:
         if not missing.isEmpty():
-            write.stage_rows(member_records(members.join(missing, "source", "left_semi")))
+            new = join_salted(members, missing, ["source"], "source_rows", "left_semi")
+            write.stage_rows(member_records(new))
     write.stage({PASSED_OVER: bad_files(entries)})
     warn_about(write.staged(PASSED_OVER), "files were passed over", write.folder(PASSED_OVER))
-    return write.commit()
+    # Under a shared identity, the slower of two overlapping backfills is refused.
+    return write.commit("backfill", len(table.commits()))

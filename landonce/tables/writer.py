@@ -170,8 +170,9 @@ def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str]
     """
     if not table.commits():
         return offers.selectExpr("*", "CAST(NULL AS BIGINT) AS recorded_version")
-    ledger = table.ledger()
-    matches = ["offered.txn_app_id = entry.txn_app_id"] + [
+    ledger = table.ledger().where("txn_app_id IS NOT NULL")
+    # As in `join_lookup`, the null-safe key lets adaptive execution split a hot identity.
+    matches = ["offered.txn_app_id <=> entry.txn_app_id"] + [
         f"(entry.`{name}` IS NULL OR entry.`{name}` = offered.`{name}`)"
         for name in scope
         if name in ledger.columns

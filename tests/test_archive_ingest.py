@@ -4,11 +4,13 @@ import os
 
 import pytest
 
-from landonce import compact, ingest_archives
+from landonce import ConcurrentWriteError, compact, ingest_archives
+from landonce.sources.archives import unpack_archives
 from landonce.sources.inputs import input_path, stream_input
 from landonce.streaming import archive_ingest as ingest
 from landonce.streaming import ingest_reports as reports
 from landonce.streaming.corrections import CorrectionSink, corrected_table
+from landonce.tables.archive_loads import backfill_missing_sources
 from landonce.tables.faults import Crash, PlannedCrashError
 from landonce.tables.table import RETRACTED, Table
 from tests import awkward_data
@@ -106,6 +108,22 @@ def test_a_table_keeps_to_one_kind_of_identity(spark, awkward_dir, tmp_path):
         ingest_archives(spark, *places, tmp_path / "archives", ingest.WHOLE_ARCHIVES).check()
 
 
+def test_of_two_overlapping_backfills_one_lands(spark, tmp_path, monkeypatch):
+    deliveries = [(1, "day.zip", zip_bytes({"a.json": document("a")}))]
+    entries = unpack_archives(spark.createDataFrame(deliveries, ["delivery_id", "path", "content"]))
+    slow, fast = (ingest.ingest_table(spark, tmp_path / "orders") for _ in range(2))
+    publish = slow.publish
+
+    def overtaken(commit):
+        backfill_missing_sources(entries, fast)
+        return publish(commit)
+
+    monkeypatch.setattr(slow, "publish", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        backfill_missing_sources(entries, slow)
+    assert order_ids(slow.read()) == ["a"]
+
+
 def test_corrections_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     table = corrected_table(spark, tmp_path / "orders")
     shuffled = model.table(awkward_dir, "landing_files")
