@@ -31,10 +31,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
     return files.temporary_folder(spark, _scratch_root(spark), purpose)
 
 
+def folder_until_exit(spark: SparkSession, purpose: str) -> str:
+    """Like `new_folder`, but created at once and removed when the application ends."""
+    return files.folder_until_exit(spark, _scratch_root(spark), purpose)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes `df` once and cuts its lineage. The files last until the application ends."""
-    folder = files.folder_until_exit(df.sparkSession, _scratch_root(df.sparkSession), "step")
-    return write_and_read(df, f"{folder}/rows")
+    return write_and_read(df, f"{folder_until_exit(df.sparkSession, 'step')}/rows")
 
 
 @contextmanager

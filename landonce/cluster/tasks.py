@@ -20,12 +20,12 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, bytes_per_core: int = _ENOUGH_BYTES_PER_CORE) -> DataFrame:
     """Deals a small input out to all cores before costly per-row work.
 
     An input large enough to fill the cluster by itself is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _ENOUGH_BYTES_PER_CORE:
+    if df.isStreaming or input_bytes(df) >= cores * bytes_per_core:
         return df
     return df.repartition(cores)

@@ -28,6 +28,13 @@ def join_lookup(
     return joined.drop(*renamed.values())
 
 
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like `join_lookup`, for a stored lookup. If it is small the rows stay where they are."""
+    return join_lookup(rows, F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, keys, how)
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_rows: str, how: str = "inner"
 ) -> DataFrame:
