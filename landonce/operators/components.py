@@ -38,6 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return linked.union(roots).toDF("node", "component")
 
 
+def merge_edges(least: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Updates `least`, the least node that each numbered node reaches, for some more edges."""
+    while not np.array_equal(one := least[nodes], other := least[others]):
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+    return least
+
+
 def _link_to_least(links: DataFrame) -> DataFrame:
     """One stored edge from every node to the least node of its component, which itself has none."""
     tasks = min(math.ceil(links.count() / block_rows(links.sparkSession)), MAX_BLOCKS) or 1
@@ -98,12 +107,7 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """The same connections, as one edge from each node to the least node it reaches here."""
     names = pa.chunked_array([*edges["node"].chunks, *edges["root"].chunks]).unique().sort()
     nodes, roots = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "root"))
-    least = np.arange(len(names))
-    while not np.array_equal(least[nodes], least[roots]):
-        one, other = least[nodes], least[roots]
-        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(least, least[least]):
-            least = least[least]
+    least = merge_edges(np.arange(len(names)), nodes, roots)
     linked = np.flatnonzero(least != np.arange(len(names)))
     return pa.record_batch([names.take(linked), names.take(least[linked])], ["node", "root"])
 
