@@ -1,6 +1,7 @@
 """Each corpus operator applied, with production parameters, to the tables of a data folder."""
 
 import os
+import secrets
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -15,11 +16,22 @@ from landonce.cluster.scratch import folder_until_exit, materialize
 from landonce.llm.batches import map_partitions
 from landonce.llm.decontamination import find_contamination
 from landonce.llm.exact_dedup import find_exact_copies
+from landonce.llm.jaccard_join import jaccard_join
+from landonce.llm.line_dedup import remove_repeated_lines
 from landonce.llm.mixing import measure_documents, plan_mix
+from landonce.llm.passage_dedup import remove_repeated_passages
+from landonce.llm.pii import replace_pii
 from landonce.llm.token_files import read_token_files, write_token_files
+from landonce.llm.toxicity import fit_tagger, label_words, score_toxicity
 from landonce.operators.running import with_row_number
 from landonce.sources.inputs import input_path
 
+# A session setting that names a new folder in which token files are kept.
+TOKEN_FOLDER = "spark.landonce.llm.tokenFolder"
+
+# A session setting with the secret that surrogates are derived from.
+SURROGATE_SECRET = "spark.landonce.llm.surrogateSecret"
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
@@ -52,6 +64,34 @@ def token_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_list(read_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, where five-word shingles agree by 0.8 or more."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).drop("key")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one nearly holds."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("key")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of two or more lines that have occurred before."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr("* EXCEPT (key)", "bigint(size(removed_lines)) AS n_removed")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with stand-ins for its personal data.
+
+    A session without a `SURROGATE_SECRET` gets a random one, so only its own runs agree.
+    """
+    if not spark.conf.get(SURROGATE_SECRET, None):
+        spark.conf.set(SURROGATE_SECRET, secrets.token_hex())
+    secret = spark.conf.get(SURROGATE_SECRET).encode()
+    replaced = replace_pii(read_table(spark, data_dir, "documents"), secret)
+    return replaced.selectExpr("* EXCEPT (key)", "bigint(size(replacements)) AS n_replaced")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is half as large again as the corpus."""
     plan = plan_source_mix(read_table(spark, data_dir, "documents"))
@@ -65,6 +105,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_table(spark, data_dir, "documents")).drop("key")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and toxic spans, and whether its label was held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_and_score(docs, labels).drop("key")
+
+
+def train_and_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores all documents with a tagger that never sees the labels of a fifth of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    tagger = fit_tagger(label_words(docs, labels.where(~held_out)))
+    return score_toxicity(docs, tagger).select(
+        "key",
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        "spans",
+    )
+
+
 def plan_source_mix(docs: DataFrame) -> DataFrame:
     """Plans a mix of 150% of all words under `SOURCE_WEIGHTS`, using no document more than twice."""
     measured = measure_documents(docs)
@@ -75,16 +135,14 @@ def plan_source_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(measured, weights, budget_share=1.5, max_epochs=2)
 
 
-def encode_and_list(
-    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
+def encode_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes token files and reads back each document's `start`, `n_tokens` and `ids_crc32`.
 
-    Without a `folder` the files last until the application ends. `tokenizer_dir` defaults to the
-    environment variable TOKENIZER_DIR.
+    Unless the session sets `TOKEN_FOLDER`, the files last only until the application ends.
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     spark = docs.sparkSession
-    folder = folder or f"{folder_until_exit(spark, 'tokens')}/corpus"
+    folder = spark.conf.get(TOKEN_FOLDER, None) or f"{folder_until_exit(spark, 'tokens')}/corpus"
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT_ID)
     return map_partitions(

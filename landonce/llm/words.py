@@ -71,6 +71,11 @@ class Words:
         """How many words its text has from each word on."""
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self))
 
+    def characters_before(self, offsets: np.ndarray) -> np.ndarray:
+        """How many characters of the buffer lie before each of these byte offsets."""
+        continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
+        return offsets - np.searchsorted(continuations, offsets)
+
     def strings(self, numbers: np.ndarray) -> pa.Array:
         """The words with these numbers."""
         offsets = np.append(self._edges, len(self.data)).astype(np.int32)
