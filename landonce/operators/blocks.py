@@ -12,17 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from landonce.settings import MAX_BLOCKS, block_rows
+from landonce.settings import MAX_BLOCKS, block_rows, shuffle_partitions
 
 _SAMPLES_PER_BLOCK = 20
+_LEAST_BLOCK_ROWS = 50
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def cut_points(df: DataFrame, position: Column) -> list[dict]:
-    """Sorted values of the struct `position`, as JSON values. A frequent one occurs repeatedly."""
+def cut_points(df: DataFrame, position: Column, even: bool = False) -> list[dict]:
+    """Sorted values of the struct `position`, as JSON values. A frequent one occurs repeatedly.
+
+    With `even` there are at least two blocks per shuffle partition, unless they would be tiny.
+    """
     rows = df.count()
-    blocks = min(math.ceil(rows / block_rows(df.sparkSession)), MAX_BLOCKS)
+    blocks = math.ceil(rows / block_rows(df.sparkSession))
+    if even:
+        blocks = max(blocks, min(2 * shuffle_partitions(df.sparkSession), rows // _LEAST_BLOCK_ROWS))
+    blocks = min(blocks, MAX_BLOCKS)
     if blocks <= 1:
         return []
     samples = min(blocks * _SAMPLES_PER_BLOCK, rows)

@@ -32,19 +32,21 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[str],
     costly: bool = False,
+    even: bool = False,
     **aggregates: Aggregate,
 ) -> DataFrame:
     """Adds `name=("sum" or "max", value)` over the rows before each row in its group.
 
     The result is null for a group's first row. `order` should be unique within a group. A large
-    `df` is read more than once; say that it is `costly` to have it materialized first.
+    `df` is read more than once; say that it is `costly` to have it materialized first. With
+    `even`, a group is split as soon as it exceeds one task's share, however small the input is.
     """
     position = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
     cuts = []
-    if input_bytes(df) > _USUAL_BYTES_PER_ROW * block_rows(df.sparkSession):
+    if even or input_bytes(df) > _USUAL_BYTES_PER_ROW * block_rows(df.sparkSession):
         df = materialize(df) if costly else df
         # A group that holds a single cut is smaller than two blocks and may stay whole.
-        neighbours = pairwise(cut_points(df, position))
+        neighbours = pairwise(cut_points(df, position, even))
         cuts = [cut for cut, following in neighbours if cut["group"] == following["group"]]
     if not cuts:
         return _with_windowed(df, aggregates, _rows_before(keys, order))
@@ -63,10 +65,10 @@ def with_preceding(
 
 
 def with_row_number(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, costly: bool = False
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, **options: bool
 ) -> DataFrame:
-    """Numbers each group's rows from 1, as BIGINT."""
-    counted = with_preceding(df, keys, order, costly, **{name: ("sum", F.lit(1))})
+    """Numbers each group's rows from 1, as BIGINT. The options are those of `with_preceding`."""
+    counted = with_preceding(df, keys, order, **options, **{name: ("sum", F.lit(1))})
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 

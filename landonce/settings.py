@@ -17,3 +17,8 @@ def block_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest stored size at which an intermediate table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(10 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle deals its rows to, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
