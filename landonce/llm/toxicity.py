@@ -7,6 +7,7 @@ out which words the labels are about.
 Words are runs of ASCII letters, digits and non-ASCII characters, in lower case.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,7 @@ from landonce.llm.corpus import id_of, keyed_texts, spread_texts
 from landonce.llm.crf import Chain, fit_chain
 from landonce.llm.hash_filter import broadcast_filter, passing
 from landonce.llm.words import LOWER_CASE_ALPHANUMERIC, Words, mix, read_lane
+from landonce.operators.joins import join_salted
 
 # Features are hashed into this many weights, which makes a model 16 MiB.
 _N_FEATURES = 2**22
@@ -30,24 +32,27 @@ _N_FEATURES = 2**22
 _STEM_BYTES = (4, 5, 6)
 
 _SEQUENCE_WORDS = 16
+_SEQUENCES = "text string, tags array<boolean>"
 
 
 def label_words(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 50_000,
-    max_cues: int = 100_000,
+    max_cues: int = 10_000,
     min_precision: float = 0.9,
-    min_support: int = 5,
+    max_chance: float = 1e-4,
 ) -> DataFrame:
     """Turns document `labels` (`doc_id`, `toxic` 0 or 1) into `text` and its `toxic_words`.
 
-    A cue is a word or stem that has `min_precision` of its occurrences in toxic documents, in at
-    least `min_support` of them and in as many different contexts. The last condition keeps the words
-    of a much-copied document from looking toxic. The words with a cue in toxic documents are marked.
+    A cue is a word or stem that has `min_precision` of its occurrences in toxic documents, and is in
+    so many of them that a harmless word would be with a chance of `max_chance` at most. It must also
+    have as many different contexts, which keeps the words of a much-copied document from looking
+    toxic. Rarer cues are then sought in the toxic documents that have none yet. In toxic documents
+    the words with a cue are marked; those without any are left out.
 
     Learns from the `max_documents` labelled ids with the least hashes, and keeps the `max_cues` best
-    supported cues. Null ids and labels are ignored. Of an id's conflicting labels, toxic wins.
+    cues of each search. Null ids and labels are ignored. Of an id's conflicting labels, toxic wins.
     """
     sample = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -59,28 +64,50 @@ def label_words(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = materialize(spread_texts(labelled.select("text", "toxic")))
-    best = _cues(labelled, min_precision, min_support).orderBy(F.desc("support"), "cue")
-    cues = best.limit(max_cues).toArrow()["cue"].to_numpy()
-    return materialize(map_texts(labelled, partial(_mark, cues), "text string, toxic_words array<int>"))
+    uses, cues = _uses_of_suspects(labelled, min_precision), []
+    n_toxic, n_clean = labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    for _ in ("all toxic documents", "those without a cue"):
+        explained = uses.where(F.col("cue").isin(cues)).select("text_no").distinct()
+        n_open = n_toxic - explained.count()
+        needed = max(math.log(max_chance, (n_open + 1) / (n_open + n_clean + 2)), 2)
+        support = _support(uses.join(explained, "text_no", "left_anti"))
+        best = support.where(F.round("support") >= needed).orderBy(F.desc("support"), "cue")
+        cues += [row.cue for row in best.take(max_cues)]
+    schema = "text string, toxic boolean, toxic_words array<int>"
+    marked = map_texts(labelled, partial(_mark, np.array(cues, np.int64)), schema)
+    return materialize(marked.where("size(toxic_words) > 0 OR NOT toxic").drop("toxic"))
 
 
 def fit_tagger(marked: DataFrame, max_sequences: int = 12_000) -> Chain:
     """Fits the field to rows of `text` and `toxic_words`, the numbers of its toxic words from 0.
 
-    The texts are cut into sequences of 16 words. The fit runs in this process on at most
-    `max_sequences` different ones, chosen by hash, of which a quarter have a toxic word.
+    The texts are cut into sequences of 16 words, and the fit runs in this process on at most
+    `max_sequences` of them. A third have a toxic word and a third have none, all chosen by hash. The
+    last third show the harmless words that a first fit found most toxic, such as those that only
+    begin like an insult.
     """
-    sequences = map_texts(marked.select("text", "toxic_words"), _cut, "text string, tags array<boolean>")
-
-    def least_hashes(toxic: bool, count: int) -> DataFrame:
-        chosen = sequences.where(F.array_contains("tags", True) == toxic).distinct()
-        return chosen.orderBy(F.xxhash64("text", "tags")).limit(count)
-
-    quarter = max_sequences // 4
-    sample = least_hashes(True, quarter).union(least_hashes(False, max_sequences - quarter)).toArrow()
-    words = _words(sample["text"].combine_chunks())
-    tags = pc.list_flatten(sample["tags"]).to_numpy()
-    return fit_chain(*_features(words), tags, _N_FEATURES)
+    marked, third = marked.select("text", "toxic_words"), max_sequences // 3
+
+    def sample(toxic: bool) -> DataFrame:
+        texts = marked.where("size(toxic_words) > 0") if toxic else marked
+        chosen = map_texts(texts, _cut, _SEQUENCES).where(F.array_contains("tags", True) == toxic)
+        return chosen.orderBy(F.xxhash64("text", "tags")).limit(third)
+
+    def fit(sequences: pa.Table) -> Chain:
+        features = _features(_words(sequences["text"].combine_chunks()))
+        return fit_chain(*features, pc.list_flatten(sequences["tags"]).to_numpy(), _N_FEATURES)
+
+    sequences = sample(True).union(sample(False)).toArrow()
+    first_fit = marked.sparkSession.sparkContext.broadcast(tuple(fit(sequences)))
+    mistakes = (
+        map_texts(marked, partial(_mistakes, first_fit), f"word long, marginal double, {_SEQUENCES}")
+        .groupBy("word")
+        .agg(F.expr("max(struct(marginal, text, tags)) AS worst"))
+        .orderBy(F.desc("worst"))
+        .limit(third)
+        .select("worst.text", "worst.tags")
+    )
+    return fit(pa.concat_tables([sequences, mistakes.toArrow()]))
 
 
 def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
@@ -97,24 +124,27 @@ def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
     return scored.select("key", id_of("key").alias("doc_id"), "score", "spans")
 
 
-def _cues(labelled: DataFrame, min_precision: float, min_support: int) -> DataFrame:
+def _uses_of_suspects(labelled: DataFrame, min_precision: float) -> DataFrame:
+    """Each use, in a toxic text, of a word or stem that hardly occurs in the others."""
     counts = map_texts(labelled, _count_cues, "cue long, toxic boolean, n long")
     suspects = materialize(
         counts.groupBy("cue")
         .agg(F.expr("sum(if(toxic, n, 0)) AS n_toxic"), F.sum("n").alias("n"))
-        .where(F.col("n_toxic") >= F.greatest(F.col("n") * min_precision, F.lit(min_support)))
-        .select("cue")
+        .where(F.col("n_toxic") >= F.greatest(F.col("n") * min_precision, F.lit(2)))
     )
+    toxic = labelled.where("toxic").withColumn("text_no", F.monotonically_increasing_id())
     find = partial(_find_uses, broadcast_filter(suspects, "cue"))
-    uses = map_texts(labelled.where("toxic"), find, "cue long, context long, first_in_text boolean")
-    # The inverse of the chance that two uses agree is the effective number of contexts.
+    uses = map_texts(toxic, find, "cue long, context long, text_no long, first_in_text boolean")
+    return materialize(join_salted(uses, suspects, ["cue"], "n", "left_semi"))
+
+
+def _support(uses: DataFrame) -> DataFrame:
+    """The lesser of a cue's texts and its effective contexts: one over the chance that two agree."""
     return (
         uses.groupBy("cue", "context")
         .agg(F.expr("double(count(*)) AS n"), F.expr("count_if(first_in_text) AS n_texts"))
         .groupBy("cue")
         .agg(F.expr("least(sum(n_texts), sum(n) * sum(n) / sum(n * n)) AS support"))
-        .where(F.col("support") >= min_support)
-        .join(suspects, "cue", "left_semi")
     )
 
 
@@ -163,9 +193,10 @@ def _find_uses(suspects: Broadcast, batch: pa.RecordBatch) -> tuple:
     found = passing(suspects.value, cues)
     cues, numbers = cues[found], numbers[found]
     neighbours = np.pad(words.hashes(), 1).view(np.int64)
+    contexts, owners = neighbours[numbers] + 3 * neighbours[numbers + 2], words.owners()[numbers]
     first_in_text = np.zeros(len(cues), bool)
-    first_in_text[np.unique(cues + words.owners()[numbers], return_index=True)[1]] = True
-    return cues, neighbours[numbers] + 3 * neighbours[numbers + 2], first_in_text
+    first_in_text[np.unique(cues + owners, return_index=True)[1]] = True
+    return cues, contexts, batch["text_no"].take(owners), first_in_text
 
 
 def _mark(known_cues: np.ndarray, batch: pa.RecordBatch) -> tuple:
@@ -175,7 +206,7 @@ def _mark(known_cues: np.ndarray, batch: pa.RecordBatch) -> tuple:
     marked = np.unique(numbers[in_toxic][np.isin(cues[in_toxic], known_cues)])
     owners = words.owners()[marked]
     per_text = np.bincount(owners, minlength=len(batch))
-    return batch["text"], as_lists(marked - words.first[owners], per_text)
+    return batch["text"], batch["toxic"], as_lists(marked - words.first[owners], per_text)
 
 
 def _cut(batch: pa.RecordBatch) -> tuple:
@@ -192,6 +223,17 @@ def _cut(batch: pa.RecordBatch) -> tuple:
     return texts, as_lists(tags, sizes)
 
 
+def _mistakes(parameters: Broadcast, batch: pa.RecordBatch) -> tuple:
+    """The harmless words that are not far from being tagged, each with its sequence."""
+    texts, tags = _cut(batch)
+    words = _words(texts)
+    features, follows = _features(words)
+    marginals = Chain(*parameters.value).marginals(features, follows)
+    wrong = np.flatnonzero((marginals > 0.05) & ~tags.flatten().to_numpy(zero_copy_only=False))
+    sequences = words.owners()[wrong]
+    return features[0, wrong], marginals[wrong].round(6), texts.take(sequences), tags.take(sequences)
+
+
 def _score(parameters: Broadcast, batch: pa.RecordBatch) -> tuple:
     words = _words(batch["text"])
     features, follows = _features(words)
