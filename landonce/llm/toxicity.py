@@ -32,6 +32,7 @@ _N_FEATURES = 2**22
 _STEM_BYTES = (4, 5, 6)
 
 _SEQUENCE_WORDS = 16
+_MISTAKES_PER_WORD = 16
 _SEQUENCES = "text string, tags array<boolean>"
 
 
@@ -101,7 +102,7 @@ def fit_tagger(marked: DataFrame, max_sequences: int = 12_000) -> Chain:
     first_fit = marked.sparkSession.sparkContext.broadcast(tuple(fit(sequences)))
     mistakes = (
         map_texts(marked, partial(_mistakes, first_fit), f"word long, marginal double, {_SEQUENCES}")
-        .groupBy("word")
+        .groupBy("word", F.pmod(F.xxhash64("text"), F.lit(_MISTAKES_PER_WORD)))
         .agg(F.expr("max(struct(marginal, text, tags)) AS worst"))
         .orderBy(F.desc("worst"))
         .limit(third)
