@@ -50,14 +50,12 @@ def replace_pii(
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
     rewritten = _interleave(F.split("text", pattern, -1), F.col("edits.surrogate"))
+    real_edits = F.expr("filter(coalesce(edits, array()), edit -> edit.kind IS NOT NULL)")
     return join_stored(texts, materialize(edits), ["key"]).select(
         "key",
         id_of("key").alias("doc_id"),
         F.when(F.isnull("edits"), F.col("text")).otherwise(rewritten).alias("text"),
-        F.expr(
-            "transform(filter(coalesce(edits, array()), edit -> edit.kind IS NOT NULL),"
-            " edit -> struct(edit.kind AS kind, edit.surrogate AS surrogate)) AS replacements"
-        ),
+        F.transform(real_edits, _as_replacement).alias("replacements"),
     )
 
 
@@ -121,5 +119,10 @@ def _in_format_of_mention() -> Column:
     )
 
 
+def _as_replacement(edit: Column) -> Column:
+    value = F.regexp_replace(edit["surrogate"], f"^{SECRET_LABEL}", "")
+    return F.struct(edit["kind"].alias("kind"), value.alias("surrogate"))
+
+
 def _interleave(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
