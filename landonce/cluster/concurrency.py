@@ -2,20 +2,31 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Calls each action in a thread of its own and returns their results in order.
+    """Calls the actions in a bounded pool of threads and returns their results in order.
 
     All of them have ended when this returns or raises. They inherit the caller's job group, so
     stopping a stream also cancels the jobs that its micro-batch has started here.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # Spark looks some things up, such as registered formats, in the thread's active session.
+        sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+        sessions.setActiveSession(spark._jsparkSession)
+        return action()
+
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(copy_context().run, inherit(in_session), each) for each in actions]
     return [each.result() for each in running]

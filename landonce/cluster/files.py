@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Makes `create_once` safe between threads on file systems whose rename overwrites.
 _CREATE_LOCK = threading.Lock()
@@ -20,6 +22,22 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
 
 
+def decoded(uri: Column) -> Column:
+    """The path that one of Spark's percent-encoded URIs stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def listed_paths(df: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for `df`, even if it is empty."""
+    spark = df.sparkSession
+    # Joined in the JVM, since fetching an array from there takes one call per element.
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    uris = pa.array(strings.join(" \n", df._jdf.inputFiles()).split(), pa.string())
+    return spark.createDataFrame(pa.table({"uri": uris})).select(
+        decoded(F.col("uri")).alias("path")
+    )
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark spells it."""
     fs, location = _hadoop_path(spark, path)

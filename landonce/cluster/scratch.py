@@ -6,7 +6,8 @@ and the optimizer plans the next step from their true size.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 100,
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under `spark.checkpoint.dir` that nothing else uses. It is kept."""
@@ -37,13 +40,26 @@ def folder_until_exit(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes `df` once and cuts its lineage. The files last until the application ends."""
+    """Computes `df` once and cuts its lineage.
+
+    The files last until the enclosing `scratch_scope` ends or, without one, the application.
+    """
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(materialized(df))
     return write_and_read(df, f"{folder_until_exit(df.sparkSession, 'step')}/rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes what `materialize` writes within the block. Every micro-batch runs in one."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the files last only until the block ends. Streams use this one."""
+    """Like `materialize`, but the files last only until the block ends."""
     with temporary_folder(df.sparkSession, "step") as folder:
         yield write_and_read(df, folder)
 

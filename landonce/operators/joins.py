@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import input_bytes
+from landonce.functions.hashing import row_hash
 from landonce.settings import MAX_BLOCKS, block_rows, broadcast_bytes
 
+# A Bloom filter has at most this many rows, of 64 bits each.
+_FILTER_SLOTS = 2**19
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -59,13 +63,41 @@ def join_salted(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drops the rows whose key is not in the stored table `wanted`, if that needs no shuffle.
+    """Drops nearly all rows whose key is not in `wanted`, without shuffling them.
 
-    If `wanted` is too large to broadcast all rows stay, so this only saves work for a later join.
+    If `wanted` is too large to broadcast, a Bloom filter of fixed size is broadcast instead. That
+    lets a few other rows pass, and beyond some millions of keys many, so an exact join must follow.
     """
     if _fits_broadcast(wanted):
         return join_lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+    hashed = row_hash(wanted.columns)
+    slot = F.pmod(hashed, F.lit(_FILTER_SLOTS))
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b),
+        (F.call_function("shiftleft", F.expr("1L"), at) for at in places),
+    )
+    slots = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(slots), passes, "left_semi")
+
+
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `prefilter`, and also bounds each key column, so that the scan can skip files."""
+    bounds = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in wanted.columns)).first()
+    for key, (least, most) in zip(wanted.columns, bounds):
+        rows = rows.where(F.col(key).between(F.lit(least), F.lit(most)) | F.isnull(key))
+    return prefilter(rows, wanted)
+
+
+def keep_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi join for wide rows, of which `wanted` names few. Only those are shuffled."""
+    likely = prefilter(rows, wanted)
+    return (
+        likely
+        if _fits_broadcast(wanted)
+        else join_lookup(likely, wanted, wanted.columns, "left_semi")
+    )
 
 
 def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

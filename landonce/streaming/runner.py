@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landonce.cluster import files
+from landonce.cluster.scratch import scratch_scope
 from landonce.functions.errors import failure_reason
 from landonce.reporting import log
 
@@ -49,7 +50,8 @@ def run_available(
     def handle(rows: DataFrame, batch_id: int) -> None:
         batch_ids.append(batch_id)
         try:
-            process_batch(rows, batch_id)
+            with scratch_scope():
+                process_batch(rows, batch_id)
         except Exception as error:
             raised.append(error)
             raise

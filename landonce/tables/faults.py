@@ -15,7 +15,7 @@ class PlannedCrashError(RuntimeError):
 
 @dataclass
 class Crash:
-    """Strikes once, at the first commit to any table that was opened through it.
+    """Strikes once, at the first commit to any table that it lies in wait on.
 
     By then the rows are in storage. With `after_commit` the marker is too, but the writer never
     learns of it.
@@ -26,19 +26,20 @@ class Crash:
 
     def open_table(self, spark: SparkSession, path: str, schema: StructType | None = None) -> Table:
         """Opens a table as `Table` does, with this crash lying in wait."""
-        return _CrashingTable(self, spark, path, schema)
-
-
-class _CrashingTable(Table):
-    def __init__(self, crash: Crash, spark: SparkSession, path: str, schema: StructType | None):
-        super().__init__(spark, path, schema)
-        self._crash = crash
-
-    def publish(self, commit: Commit) -> bool:
-        if self._crash.struck:
-            return super().publish(commit)
-        if self._crash.after_commit and not super().publish(commit):
-            return False
-        self._crash.struck = True
-        moment = "after" if self._crash.after_commit else "before"
-        raise PlannedCrashError(f"planned crash just {moment} a commit to {self.path}")
+        return self.arm(Table(spark, path, schema))
+
+    def arm(self, table: Table) -> Table:
+        """Lets this crash lie in wait on a table that is open already, and returns that table."""
+        publish = table.publish
+
+        def publish_or_crash(commit: Commit) -> bool:
+            if self.struck:
+                return publish(commit)
+            if self.after_commit and not publish(commit):
+                return False
+            self.struck = True
+            moment = "after" if self.after_commit else "before"
+            raise PlannedCrashError(f"planned crash just {moment} a commit to {table.path}")
+
+        table.publish = publish_or_crash
+        return table

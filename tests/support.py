@@ -12,6 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from landonce.cluster import files
 from landonce.schemas import INPUT_TABLES
 
 
@@ -57,6 +58,11 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def scratch_folders(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return files.list_names(spark, f"{root}/landonce")
+
+
 def physical_plan(df):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from landonce.cluster.scratch import materialize
 from landonce.operators.joins import join_lookup, join_salted, keep_most, prefilter
 from landonce.operators.multisets import repeat_rows
-from landonce.operators.running import sort_with_rank, with_preceding
+from landonce.operators.running import sort_with_rank, with_preceding, with_row_number
 from landonce.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests.support import assert_rows, physical_plan, tuples
 
@@ -67,13 +67,22 @@ def test_salted_joins(skewed, how):
     assert_even_and_equal(salted, join_lookup(skewed, totals, ["key"], how))
 
 
-def test_a_prefilter_drops_rows_only_if_it_can_broadcast(skewed, settings):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_prefilter_drops_rows_whether_or_not_its_keys_fit(skewed, settings, broadcast_bytes):
+    settings(BROADCAST_BYTES, broadcast_bytes)
     wanted = materialize(skewed.select("key").where("key IS NULL").distinct())
-    assert prefilter(skewed, wanted).count() == ROWS
-    settings(BROADCAST_BYTES, "1000000")
     assert prefilter(skewed, wanted).count() == ROWS / 3
 
 
+def test_an_even_split_does_not_wait_for_a_large_input(skewed, settings):
+    settings(BLOCK_ROWS, "1000000")
+    in_order = Window.partitionBy("key").orderBy("position")
+    assert_even_and_equal(
+        with_row_number(skewed, ["key"], ["position"], "n", even=True),
+        skewed.select("*", F.row_number().over(in_order)),
+    )
+
+
 @pytest.mark.parametrize("step, shuffles", [(1000, False), (2, True)])
 def test_rows_are_shuffled_only_if_many_are_unwanted(skewed, settings, step, shuffles):
     settings(BROADCAST_BYTES, "10000")
