@@ -28,7 +28,9 @@ def cut_points(df: DataFrame, position: Column, even: bool = False) -> list[dict
     rows = df.count()
     blocks = math.ceil(rows / block_rows(df.sparkSession))
     if even:
-        blocks = max(blocks, min(2 * shuffle_partitions(df.sparkSession), rows // _LEAST_BLOCK_ROWS))
+        blocks = max(
+            blocks, min(2 * shuffle_partitions(df.sparkSession), rows // _LEAST_BLOCK_ROWS)
+        )
     blocks = min(blocks, MAX_BLOCKS)
     if blocks <= 1:
         return []

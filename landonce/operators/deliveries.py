@@ -11,8 +11,9 @@ partial aggregate and a join however many deliveries a path has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landonce.cluster.scratch import materialize
 from landonce.functions.paths import is_archive
-from landonce.operators.joins import join_lookup, keep_most
+from landonce.operators.joins import join_lookup, join_salted, keep_few, keep_most
 from landonce.operators.running import with_row_number
 from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, archive_summaries
 
@@ -35,10 +36,14 @@ def select_deliveries(deliveries: DataFrame, delivery_ids: DataFrame) -> DataFra
 
 
 def redelivered_archives(landing_files: DataFrame) -> DataFrame:
-    """All deliveries of the archive paths that were delivered more than once."""
-    archives = landing_files.where(is_archive())
-    repeated = archives.groupBy("path").count().where("count > 1")
-    return join_lookup(archives, repeated, ["path"], "left_semi")
+    """All deliveries of the archive paths that were delivered more than once.
+
+    They are found from paths and ids alone, so the bytes of the other archives stay where they are.
+    """
+    names = landing_files.where(is_archive()).select(*DELIVERY)
+    repeated = materialize(names.groupBy("path").count().where("count > 1"))
+    ids = join_salted(names, repeated, ["path"], "count", "left_semi").select("delivery_id")
+    return keep_few(landing_files, materialize(ids))
 
 
 def path_completions(entries: DataFrame, completed_paths: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.operators.joins import join_lookup
+from landonce.operators.joins import join_lookup, join_salted
 
 _UNSETTLED = "ahead IS NOT NULL OR pointed_at"
 
@@ -57,16 +57,17 @@ def trace_copies(tables: DataFrame) -> DataFrame:
 
 def _double(state: DataFrame, span: int) -> DataFrame:
     """One pass: from what each table knows over `span` steps to what it knows over twice that."""
+    walking = state.where("ahead IS NOT NULL")
     onward = state.selectExpr("table_name AS ahead", "struct(ahead, origin, depth, least) AS next")
-    arriving = (
-        state.where("ahead IS NOT NULL")
-        .groupBy(F.col("ahead").alias("table_name"))
-        .agg(F.sum("reach").alias("arriving"))
+    # All copies of one origin meet on it, so the lookup counts them and is salted accordingly.
+    targets = walking.groupBy("ahead").agg(
+        F.expr("sum(reach) AS arriving"), F.expr("count(*) AS n")
     )
-    looked_up = state.where("ahead IS NOT NULL").join(onward, "ahead", "left")
+    targets = materialize(targets.join(onward, "ahead", "left"))
+    looked_up = join_salted(walking, targets.drop("arriving"), ["ahead"], "n")
     return (
         looked_up.unionByName(state.where("ahead IS NULL"), allowMissingColumns=True)
-        .join(arriving, "table_name", "left")
+        .join(targets.selectExpr("ahead AS table_name", "arriving"), "table_name", "left")
         .selectExpr(
             "table_name",
             "next.ahead AS ahead",

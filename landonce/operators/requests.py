@@ -15,7 +15,7 @@ from landonce.cluster.scratch import materialize
 from landonce.cluster.tasks import spread
 from landonce.functions.hashing import multiset_digest, row_digest
 from landonce.functions.identity import joined_identity
-from landonce.operators.joins import join_lookup
+from landonce.operators.joins import join_lookup, join_salted
 from landonce.operators.running import with_preceding
 
 IDENTITY = ["table_name", "txn_app_id"]
@@ -62,7 +62,8 @@ def lost_rows(resolved: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of skipped requests that their table never received in any other way."""
     columns = [name for name in rows.columns if name != "request_id"]
     same_row = ["table_name", *columns]
-    offered = rows.join(resolved.select("request_id", "table_name", "outcome"), "request_id")
+    requests = with_row_count(resolved.select("request_id", "table_name", "outcome"), rows)
+    offered = join_salted(rows, materialize(requests), ["request_id"], "row_count")
     lost = offered.groupBy(*same_row).agg(F.expr(f"max({LANDS}) AS kept")).where("NOT kept")
     return join_lookup(offered.where(f"NOT {LANDS}"), lost, same_row, "left_semi").select(
         "request_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.operators.joins import join_lookup, keep_most
+from landonce.operators.joins import join_lookup, join_salted, keep_most, narrow
 from landonce.operators.log_audit import COMMIT
 from landonce.sources.commit_log import commit_files, log_actions
 
@@ -35,9 +35,12 @@ def current_rows(log_files: DataFrame, data_files: DataFrame) -> DataFrame:
 
 
 def appended_rows(log_files: DataFrame, data_files: DataFrame) -> DataFrame:
-    """The new rows that each commit brought. Compactions bring none; removals take none back."""
-    added = _appended_files(log_actions(commit_files(log_files), "add"))
-    return _rows_of(added, data_files)
+    """The new rows that each commit brought. Compactions bring none; removals take none back.
+
+    Only the data files that these commits name are shuffled, however many others there are.
+    """
+    added = materialize(_appended_files(log_actions(commit_files(log_files), "add")))
+    return _rows_of(added, narrow(data_files, added.select(*FILE)))
 
 
 def stray_files(log_files: DataFrame, data_files: DataFrame) -> DataFrame:
@@ -90,9 +93,12 @@ def verify_copies(tables: DataFrame, rows: DataFrame) -> DataFrame:
     """
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     pairs = tables.where("copy_of IS NOT NULL").select("table_name", "copy_of")
+    sizes = counted.groupBy("table_name").agg(F.count("*").alias("distinct_rows"))
+    sized_pairs = materialize(pairs.join(sizes, "table_name"))
+    paired = join_salted(counted, sized_pairs, ["table_name"], "distinct_rows")
     in_source = counted.withColumnsRenamed({"table_name": "copy_of", "copies": "source_copies"})
     in_copy = (
-        join_lookup(counted.join(pairs, "table_name"), in_source, in_source.columns[:-1])
+        join_lookup(paired, in_source, in_source.columns[:-1])
         .groupBy("table_name")
         .agg(
             F.expr("sum(copies) AS copy_rows"),
