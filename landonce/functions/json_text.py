@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_DEPTH = 1000
 
 
 def is_json_object(text: Column) -> Column:
@@ -12,11 +13,16 @@ def is_json_object(text: Column) -> Column:
     `from_json` stops after the first value and ignores what follows. The text is therefore parsed
     as the start of an array that ends with a seal, the text's own hash: the seal comes out as the
     second element only if the text was one whole value.
+
+    The parser gives up at a depth of 1000. Such a text fails the job rather than pass for broken.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"__seal__":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, "ARRAY<STRUCT<__seal__: STRING>>", _STANDARD_JSON)
-    return text.rlike(r"^[ \t\r\n]*\{") & F.get(elements, 1)["__seal__"].eqNullSafe(seal)
+    whole = F.get(elements, 1)["__seal__"].eqNullSafe(seal)
+    unreadable = F.raise_error(f"JSON is nested about {_MAX_DEPTH} levels deep or more")
+    judged = F.when(whole, True).when(_nearly_too_deep(text), unreadable).otherwise(False)
+    return text.rlike(r"^[ \t\r\n]*\{") & judged
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
@@ -31,3 +37,15 @@ def parse_json_object(text: Column, schema: str) -> Column:
 def json_string(value: Column) -> Column:
     """A VARIANT's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _nearly_too_deep(text: Column) -> Column:
+    """Whether the brackets balance, and very many remain when ten levels have been peeled off."""
+    brackets = F.translate(
+        F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', ""), "{}", "[]"
+    )
+    for _ in range(10):
+        brackets = F.replace(brackets, F.lit("[]"))
+    opening = F.length(F.replace(brackets, F.lit("]")))
+    balanced = 2 * opening == F.length(brackets)
+    return (F.length(text) >= 2 * _MAX_DEPTH) & (opening >= _MAX_DEPTH - 10) & balanced

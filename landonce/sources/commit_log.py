@@ -26,18 +26,31 @@ def read_log_folders(spark: SparkSession, lake_path: str, tables: str = "*") ->
     """The JSON log files of the table folders directly under `lake_path`, one row per file.
 
     `tables` is a glob pattern for the folders' names. Spark lists and reads the files in parallel.
-    It passes over those of zero bytes.
+    Its reader passes over those of zero bytes, so they are added from its listing, without a time.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json")
-        .load(f"{files.literal_glob(lake_path)}/{tables}/{LOG_FOLDER}")
-        .selectExpr(
-            "split_part(path, '/', -3) AS table_name",
-            "split_part(path, '/', -1) AS file_name",
-            "modificationTime AS modification_time",
-            "CAST(content AS STRING) AS content",
-        )
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+    found = reader.load(f"{files.literal_glob(lake_path)}/{tables}/{LOG_FOLDER}")
+    names = "split_part(path, '/', -3) AS table_name", "split_part(path, '/', -1) AS file_name"
+    filled = found.selectExpr(
+        *names, "modificationTime AS modification_time", "CAST(content AS STRING) AS content"
+    )
+    listed = files.listed_paths(found).selectExpr(*names, "'' AS content")
+    empty = listed.join(filled, ["table_name", "file_name"], "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def read_checkpointed_identities(
+    spark: SparkSession, lake_path: str, tables: str
+) -> DataFrame | None:
+    """The identities in the logs' Parquet checkpoints, which outlive the commits they sum up."""
+    pattern = f"{tables}/{LOG_FOLDER}/*.checkpoint*.parquet"
+    if not files.count_matches(spark, lake_path, pattern):
+        return None
+    reader = spark.read.schema("txn STRUCT<appId: STRING, version: BIGINT>")
+    return reader.parquet(f"{files.literal_glob(lake_path)}/{pattern}").select(
+        files.decoded(F.expr("split_part(_metadata.file_path, '/', -3)")).alias("table_name"),
+        F.expr("txn.appId AS txn_app_id"),
+        F.expr("txn.version AS txn_version"),
     )
 
 

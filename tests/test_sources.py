@@ -149,3 +149,24 @@ def test_log_folders_are_read_from_storage(spark, tmp_path):
             ("my orders", f"{2:020}.json", 1, 2, "nightly", 9, 5),
         ],
     )
+
+
+def test_an_empty_commit_file_counts(spark, tmp_path):
+    log = tmp_path / "my orders+" / LOG_FOLDER
+    log.mkdir(parents=True)
+    for version, content in enumerate(["{}", ""]):
+        (log / f"{version:020}.json").write_text(content)
+    assert_rows(log_audit.table_versions(read_log_folders(spark, tmp_path)), [("my orders+", 1, 2)])
+
+
+def test_a_log_line_too_deep_to_parse_fails_rather_than_lose_its_identity(spark):
+    def identities(depth, closed):
+        line = '{"txn": {"appId": "a", "version": 1}, "x": ' + "[" * depth + "]" * closed + "}"
+        log = spark.createDataFrame(
+            [("t", f"{0:020}.json", line)], ["table_name", "file_name", "content"]
+        )
+        return len(log_audit.committed_identities(log).collect())
+
+    assert (identities(900, 900), identities(1100, 1000)) == (1, 0)
+    with pytest.raises(Exception, match="levels deep"):
+        identities(1100, 1100)
