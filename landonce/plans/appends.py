@@ -115,21 +115,23 @@ def source_task_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_history(table)
 
 
-def native_format_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_format_append(
+    spark: SparkSession,
+    data_dir: str,
+    table_format: str = native.DEFAULT_FORMAT,
+    root: str | None = None,
+) -> DataFrame:
     """Each request's outcome, and the `table_format` that keeps its identity.
 
-    That is the cluster's transactional format, if it has one and the writes are few enough to be
-    committed one by one. Otherwise all of them go to this library's own tables, in one commit.
+    That is the given transactional format, for tables under `root` or a new folder. Only if the
+    cluster lacks the format do the writes go to this library's own tables.
     """
     requests, rows = _requests_and_rows(spark, data_dir)
-    obstacle = f"there is no {native.DEFAULT_FORMAT} format here"
-    if native.format_available(spark):
-        try:
-            outcomes = native.hand_over_requests(requests, rows, new_folder(spark, "native-tables"))
-            return outcomes.withColumn("table_format", F.lit(native.DEFAULT_FORMAT))
-        except native.TooManyCommitsError as error:
-            obstacle = str(error)
-    log.warning("%s; identities go to a Parquet ledger", obstacle)
+    if native.format_available(spark, table_format):
+        root = root or new_folder(spark, "native-tables")
+        outcomes = native.hand_over_requests(requests, rows, root, table_format)
+        return outcomes.withColumn("table_format", F.lit(table_format))
+    log.warning("there is no %s format here; identities go to a Parquet ledger", table_format)
     outcomes = _new_tables(spark).apply(requests, rows)
     return outcomes.selectExpr(
         "request_id",

@@ -5,14 +5,28 @@ the protection. It takes one identity per commit, so each write is a Spark job o
 small writes `TableGroup` is far cheaper.
 """
 
+from functools import partial
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landonce.cluster import files
+from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialize, materialized, temporary_folder
 from landonce.functions.paths import storage_key
-from landonce.operators.requests import LANDS, resolve_requests, with_row_count
+from landonce.operators.joins import join_lookup, join_salted
+from landonce.operators.log_audit import committed_identities
+from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
+from landonce.sources.commit_log import (
+    LOG_FOLDER,
+    commit_files,
+    log_actions,
+    read_checkpointed_identities,
+    read_log_folders,
+)
+from landonce.tables.table import WriteResult
 
 DEFAULT_FORMAT = "delta"
 
@@ -20,9 +34,8 @@ DEFAULT_FORMAT = "delta"
 APP_ID_OPTION = "txnAppId"
 VERSION_OPTION = "txnVersion"
 
-
-class TooManyCommitsError(ValueError):
-    """A batch holds more writes than can be committed one by one. None of them was made."""
+# Spark's own file formats, which would ignore those options.
+_PLAIN_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 
 
 def format_available(spark: SparkSession, table_format: str = DEFAULT_FORMAT) -> bool:
@@ -42,18 +55,56 @@ class NativeTable:
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT):
         self.spark = spark
-        self.path = str(path)
+        self.path = str(path).rstrip("/")
         self.table_format = table_format
 
     def append(
         self, rows: DataFrame, app_id: str | None = None, version: int | None = None
-    ) -> None:
-        """Offers the rows. The format skips a version that it has reached, without saying so."""
+    ) -> WriteResult:
+        """Appends the rows unless the table has reached `version`; its log gives the result.
+
+        The row count comes from the log's statistics. Without an identity it includes the rows of
+        any other writer that commits at the same time.
+        """
+        before = self.version()
+        if app_id is not None and version is not None and self.has_reached(app_id, version):
+            return WriteResult(0, 0, before)
+        self.offer(rows, app_id, version)
+        if (log := self._log()) is None:
+            return WriteResult(1, 0, -1)
+        actions = log_actions(
+            commit_files(log).where(F.col("table_version") > before), "txn", "add"
+        )
+        own = F.lit(app_id is None) | F.max(F.col("txn.app_id") == F.lit(app_id))
+        commits = actions.groupBy("table_version").agg(
+            own.alias("own"), F.expr("sum(add.record_count) n")
+        )
+        totals = "least(count_if(own), 1)", "zeroifnull(sum(if(own, n, 0)))", "max(table_version)"
+        write_count, row_count, after = commits.selectExpr(*totals).first()
+        return WriteResult(write_count, row_count, before if after is None else after)
+
+    def offer(self, rows: DataFrame, app_id: str | None, version: int | None) -> None:
+        """Like `append`, without a look at the log: the format skips a replay without saying so."""
         if (app_id is None) != (version is None):
             raise ValueError("give both app_id and version, or neither")
+        if app_id is not None and self.table_format in _PLAIN_FORMATS:
+            raise ValueError(
+                f"{self.table_format} keeps no identities, so a replay would land again"
+            )
         identity = {} if app_id is None else {APP_ID_OPTION: app_id, VERSION_OPTION: version}
         rows.write.save(self.path, self.table_format, "append", **identity)
 
+    def version(self) -> int:
+        """The highest commit in the table's log, or -1."""
+        if (log := self._log()) is None:
+            return -1
+        return commit_files(log).selectExpr("coalesce(max(table_version), -1)").first()[0]
+
+    def has_reached(self, app_id: str, version: int) -> bool:
+        """Whether the table's log has recorded `version`, or a higher one, for `app_id`."""
+        reached = (F.col("txn_app_id") == app_id) & (F.col("recorded_version") >= version)
+        return not recorded_versions(self.spark, *self._place()).where(reached).isEmpty()
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.spark.read.load(self.path, self.table_format)
@@ -62,39 +113,70 @@ class NativeTable:
         """The table's appends as a stream, such as `copy_stream` takes."""
         return self.spark.readStream.load(self.path, self.table_format)
 
+    def _place(self) -> tuple[str, str]:
+        """The folder above the table, and a pattern that matches the table alone."""
+        root, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        return root, files.literal_glob(name)
+
+    def _log(self) -> DataFrame | None:
+        if not files.exists(self.spark, f"{self.path}/{LOG_FOLDER}"):
+            return None
+        return read_log_folders(self.spark, *self._place())
+
+
+def recorded_versions(spark: SparkSession, root: str, tables: str = "*") -> DataFrame:
+    """Per `table_key`, a folder under `root`, and `txn_app_id`: its log's `recorded_version`."""
+    if not files.count_matches(spark, root, f"{tables}/{LOG_FOLDER}"):
+        return spark.createDataFrame(
+            [], "table_key STRING, txn_app_id STRING, recorded_version BIGINT"
+        )
+    identities = committed_identities(read_log_folders(spark, root, tables))
+    if (summed_up := read_checkpointed_identities(spark, root, tables)) is not None:
+        identities = identities.unionByName(summed_up.dropna(), allowMissingColumns=True)
+    highest = identities.groupBy(*IDENTITY).agg(F.max("txn_version").alias("recorded_version"))
+    return highest.withColumnRenamed("table_name", "table_key")
+
 
 def hand_over_requests(
-    requests: DataFrame,
-    rows: DataFrame,
-    root: str,
-    table_format: str = DEFAULT_FORMAT,
-    max_commits: int = 10_000,
+    requests: DataFrame, rows: DataFrame, root: str, table_format: str = DEFAULT_FORMAT
 ) -> DataFrame:
-    """Offers requests, in order, to native tables under `root`. Returns each one's `outcome`.
+    """Applies requests to native tables under `root`. Returns each one's `outcome`.
 
-    Requests that an earlier one of the same call rules out are 'skipped' without a write; the
-    others are 'offered', and the format has the last word. Rows are sorted by request once, so
-    each write reads only its own. More than `max_commits` offers raise `TooManyCommitsError`.
+    All requests are decided by one join with the versions that the tables' logs have recorded. The
+    rows of those that land are then committed once per table and identity, under its highest
+    version, and once per table for those without an identity. Tables are served side by side.
     """
-    resolved = materialize(with_row_count(resolve_requests(requests), rows))
-    landing = resolved.where(LANDS).select(
-        "request_id", "txn_app_id", "txn_version", storage_key(F.col("table_name")).alias("key")
-    )
-    offers = landing.orderBy("request_id").take(max_commits + 1)
-    if len(offers) > max_commits:
-        raise TooManyCommitsError(f"the requests need more than {max_commits} commits")
-    with materialized(rows.orderBy("request_id")) as by_request:
-        for offer in offers:
-            NativeTable(rows.sparkSession, f"{root}/{offer.key}", table_format).append(
-                by_request.where(F.col("request_id") == offer.request_id).drop("request_id"),
-                offer.txn_app_id,
-                None if offer.txn_app_id is None else offer.txn_version,
-            )
-    return resolved.selectExpr(
-        "request_id",
-        "table_name",
-        "txn_app_id",
-        "txn_version",
-        f"if({LANDS}, 'offered', 'skipped') AS outcome",
-        f"if({LANDS}, row_count, 0) AS rows_written",
+    spark, commit = rows.sparkSession, ["table_key", "txn_app_id"]
+    resolved = resolve_requests(requests).withColumn("table_key", storage_key(F.col("table_name")))
+    known = join_lookup(with_row_count(resolved, rows), recorded_versions(spark, root), commit)
+    lands = f"{LANDS} AND (recorded_version IS NULL OR recorded_version < txn_version)"
+    outcomes = materialize(
+        known.selectExpr(
+            "request_id",
+            "table_name",
+            *commit,
+            "txn_version",
+            f"if({lands}, 'appended', 'skipped') AS outcome",
+            f"if({lands}, row_count, 0) AS rows_written",
+        )
     )
+    landing = outcomes.where("outcome = 'appended'")
+    targets = landing.select("request_id", *commit, "rows_written")
+    routed = join_salted(rows, targets, ["request_id"], "rows_written")
+    version = F.expr("max(if(txn_app_id IS NULL, NULL, txn_version)) AS version")
+    # Sorted once, so that each commit reads only its own rows.
+    with (
+        materialized(routed.orderBy(*commit, F.spark_partition_id())) as staged,
+        materialized(landing.groupBy(*commit).agg(version)) as commits,
+    ):
+
+        def serve(table_key: str) -> None:
+            table = NativeTable(spark, f"{root}/{table_key}", table_format)
+            in_table = F.col("table_key") == table_key
+            for due in commits.where(in_table).toLocalIterator():
+                own = staged.where(in_table & F.col("txn_app_id").eqNullSafe(due.txn_app_id))
+                table.offer(own.drop(*targets.columns), due.txn_app_id, due.version)
+
+        tables = commits.select("table_key").distinct().collect()
+        run_together(spark, *(partial(serve, table.table_key) for table in tables))
+    return outcomes.drop("table_key")

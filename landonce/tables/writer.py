@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
-from landonce.operators.joins import join_lookup, join_salted
+from landonce.operators.joins import join_lookup, join_salted, prefilter
 from landonce.tables.native import NativeTable
 from landonce.tables.table import PendingWrite, Table, WriteResult
 
@@ -46,11 +46,8 @@ class IdempotentWriter:
 
     def append(
         self, rows: DataFrame, table: Table | NativeTable | str, batch_id: int, task: str
-    ) -> WriteResult | None:
-        """Appends the rows of one task, unless the table has received them before.
-
-        A native table does not tell what it did, so nothing is returned for one.
-        """
+    ) -> WriteResult:
+        """Appends the rows of one task, unless the table has received them before."""
         if batch_id is None or task is None:
             raise ValueError("a write needs a batch id and a task")
         version = 0 if self.once else batch_id
@@ -102,6 +99,12 @@ class IdempotentWriter:
         outcomes = self._resolve(offers, write.table, batch_id, task, attempt)
         _stage_outcomes(screen(outcomes), rows_of, write, task)
 
+    def any_lands(
+        self, offers: DataFrame, table: Table, batch_id: int, task: Sequence[str]
+    ) -> bool:
+        """Whether `stage_tasks` would append any of these offers."""
+        return not self._resolve(offers, table, batch_id, task).where(APPENDED).isEmpty()
+
     def _resolve(
         self,
         offers: DataFrame,
@@ -170,7 +173,7 @@ def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str]
     """
     if not table.commits():
         return offers.selectExpr("*", "CAST(NULL AS BIGINT) AS recorded_version")
-    ledger = table.ledger().where("txn_app_id IS NOT NULL")
+    ledger = prefilter(table.ledger().where("txn_app_id IS NOT NULL"), offers.select("txn_app_id"))
     # As in `join_lookup`, the null-safe key lets adaptive execution split a hot identity.
     matches = ["offered.txn_app_id <=> entry.txn_app_id"] + [
         f"(entry.`{name}` IS NULL OR entry.`{name}` = offered.`{name}`)"
