@@ -5,6 +5,9 @@ the checkpoint, so a replay is skipped; a new checkpoint is a new query and copi
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from landonce.cluster.scratch import materialized
 from landonce.operators.joins import join_lookup, prefilter
 from landonce.operators.snapshots import appended_rows
 from landonce.streaming.runner import RunResult, query_id_of, run_available
+from landonce.tables.markers import Commit
 from landonce.tables.native import NativeTable
 from landonce.tables.table import RETRACTED, ROWS, Table
 
@@ -41,18 +45,30 @@ def follow_table(
     """Hands the rows of a table's new commits to `process_batch(rows, batch_id)`, then stops.
 
     The stream runs over the commit markers, so it sees whole commits and no leftovers of crashes.
+
+    After a compaction, pass the compacted table with the same checkpoint. No row comes twice: the
+    stream notes the last commit that it has taken, and reads any that it lacks from the old folder.
+    It fails if that folder is needed and gone, or if `source` is another table altogether.
     """
+    spark = source.spark
 
     def process(markers: DataFrame, batch_id: int) -> None:
-        known = source.commits()
-        commits = [known[marker.commit_no] for marker in markers.collect()]
-        if any(RETRACTED in commit.schemas for commit in commits):
+        taken = files.read_text(spark, f"{checkpoint}/followed/{batch_id - 1}")
+        arrived = sorted(markers.collect())
+        due = _commits_between(source, taken, arrived[-1].write_id) if arrived else []
+        if taken is None and batch_id > 0:
+            due = [each for each in due if each[1].commit_no >= arrived[0].commit_no]
+        files.create_once(
+            spark, f"{checkpoint}/followed/{batch_id}", due[-1][1].write_id if due else taken
+        )
+        if any(RETRACTED in commit.schemas for _, commit in due):
             raise ValueError(f"{source.path} replaces rows, which a stream of appends cannot show")
-        if any(ROWS in commit.schemas for commit in commits):
-            process_batch(source.read(commits), batch_id)
+        by_table = groupby((each for each in due if ROWS in each[1].schemas), itemgetter(0))
+        if parts := [table.read([commit for _, commit in own]) for table, own in by_table]:
+            process_batch(reduce(DataFrame.unionByName, parts), batch_id)
 
     markers = (
-        source.spark.readStream.schema("commit_no BIGINT")
+        spark.readStream.schema("commit_no BIGINT, write_id STRING")
         .options(maxFilesPerTrigger=max_commits_per_batch, mode="FAILFAST")
         .json(f"{files.literal_glob(source.markers.folder)}/[0-9]*.json")
     )
@@ -116,3 +132,28 @@ def copy_logged_rows(
     """
     commits = log_files.select("table_name", "file_name", "content")
     return copy_stream(commits, target, checkpoint, lambda new: appended_rows(new, data_files()))
+
+
+def _commits_between(source: Table, taken: str | None, last: str) -> list[tuple[Table, Commit]]:
+    """The commits after the write `taken`, up to the write `last`, each with the table that has it.
+
+    It walks back from the newest commit. A compaction serves only a stream that has taken nothing;
+    for any other the walk goes on among the commits that the compaction replaced.
+    """
+    due, table, commits = [], source, source.commits()
+    wanted = False
+    while commits and commits[-1].write_id != taken:
+        commit = commits.pop()
+        wanted |= commit.write_id == last
+        if commit.replaces is None or (wanted and taken is None):
+            due += [(table, commit)] * wanted
+        elif commit.replaces["last_write_id"] == taken:
+            return due[::-1]
+        else:
+            table = Table(source.spark, commit.replaces["path"])
+            commits = table.commits()
+            while commits and commits[-1].write_id != commit.replaces["last_write_id"]:
+                commits.pop()
+    if not commits and (taken is not None or not wanted):
+        raise ValueError(f"this stream's last commit is not in {table.path}, so it cannot continue")
+    return due[::-1]

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
 from landonce.tables.inspection import latest_versions
 from landonce.tables.table import LEDGER, RETRACTED, ROWS, Table
@@ -12,7 +13,8 @@ def compact(table: Table, destination: str) -> Table:
 
     Rows, reports, the table version and each identity's highest version are kept, so the copy
     skips the same replays. The old table is only read. Stop its writers first, then point them at
-    the copy.
+    the copy. Streams that follow the table can be pointed there too and keep their checkpoints; one
+    that is behind still needs the old folder, to catch up.
     """
     commits = table.commits()
     schema, partition_by = table.layout()
@@ -31,5 +33,7 @@ def compact(table: Table, destination: str) -> Table:
     run_together(
         table.spark, partial(write.stage, reports), partial(write.stage_writes, ledger, rows)
     )
-    write.commit()
+    if commits:
+        old_path = files.qualified(table.spark, table.path)
+        write.commit(replaces={"path": old_path, "last_write_id": commits[-1].write_id})
     return compacted

@@ -26,7 +26,8 @@ class Commit:
 
     `write_count` is the number of logical writes that it makes visible: 0 if it only files
     reports. `schemas` names the datasets that were stored under `write_id`. The rows lie at
-    `linked_path` instead, if that is set.
+    `linked_path` instead, if that is set. A compaction `replaces` the commits of the table at a
+    `path` up to one with a `last_write_id`. An `OpenTable` notes its `open_format`.
     """
 
     commit_no: int
@@ -39,6 +40,8 @@ class Commit:
     schemas: dict[str, dict]
     partition_by: list[str]
     linked_path: str | None = None
+    replaces: dict[str, str] | None = None
+    open_format: str | None = None
 
 
 class CommitMarkers:

@@ -300,7 +300,9 @@ class PendingWrite:
 
         run_together(self.table.spark, store_ledger, partial(self.stage, datasets))
 
-    def commit(self, app_id: str | None = None, version: int | None = None) -> WriteResult:
+    def commit(
+        self, app_id: str | None = None, version: int | None = None, replaces: dict | None = None
+    ) -> WriteResult:
         """Publishes what was staged, if anything, under an optional identity for the whole."""
         while self._staged:
             commits = self.table.commits()
@@ -317,6 +319,7 @@ class PendingWrite:
                 schemas={dataset: schema.jsonValue() for dataset, schema in self._staged.items()},
                 partition_by=self._partition_by,
                 linked_path=self._linked_path,
+                replaces=replaces,
             )
             if self.table.publish(commit):
                 self._staged = {}
