@@ -3,13 +3,16 @@
 A batch can fail between two targets. Its replay skips those that committed and serves the rest.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.cluster import files
+from landonce.cluster.concurrency import run_together
 from landonce.functions.paths import storage_key
 from landonce.streaming.runner import RunResult, run_available
 from landonce.tables.table import DATASET, ROWS, WRITE_ID, Table, new_write_id
@@ -22,8 +25,8 @@ class FanOut:
     """One `Table` per target, in the folder `<root>/_target=<storage key of its name>`.
 
     The tables' folders read as partitions of `root`. One partitioned write therefore stages a
-    micro-batch in all of them, however many there are, and only the commits go table by table.
-    One stream at a time may write under a root.
+    micro-batch in all of them, however many there are. Only the batch's own targets are opened,
+    and their commits run side by side. One stream at a time may write under a root.
     """
 
     def __init__(
@@ -47,48 +50,49 @@ class FanOut:
 
     def tables(self) -> dict[str, Table]:
         """All target tables, by storage key."""
-        for name in files.list_names(self.spark, self.root):
-            column, _, key = name.partition("=")
-            if column == _KEY and key not in self._tables:
-                self._tables[key] = self._open_table(self.spark, f"{self.root}/{name}")
-        return dict(self._tables)
+        names = (name.partition("=") for name in files.list_names(self.spark, self.root))
+        return {key: self._table(key) for column, _, key in names if column == _KEY}
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The committed rows of all targets, in one scan."""
+        tables = self.tables().values()
+        commits = run_together(self.spark, *(table.commits for table in tables))
         folders = [
             files.literal_glob(table.folder(ROWS, commit.write_id))
-            for table in self.tables().values()
-            for commit in table.commits()
+            for table, own in zip(tables, commits)
+            for commit in own
         ]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _table(self, key: str) -> Table:
+        if key not in self._tables:
+            self._tables[key] = self._open_table(self.spark, f"{self.root}/{_KEY}={key}")
+        return self._tables[key]
+
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        served = [
-            key
-            for key, table in self.tables().items()
-            if table.has_reached(self._writer.identity(key), batch_id)
-        ]
-        write_id = new_write_id()
-        place = {
-            _KEY: storage_key(F.col("target_table")),
-            DATASET: F.lit(ROWS),
-            WRITE_ID: F.lit(write_id),
-        }
-        due = batch.withColumns(place).where(~F.col(_KEY).isin(served))
-        due.write.partitionBy(*place).parquet(self.root, mode="append")
-
-        tables = self.tables()
-        for key, row_count in self._staged_row_counts(tables.values(), write_id):
-            write = tables[key].begin(write_id)
-            write.claim_rows(batch.schema, row_count)
+        keyed, write_id = batch.withColumn(_KEY, storage_key(F.col("target_table"))), new_write_id()
+        row_counts, schema = dict(keyed.groupBy(_KEY).count().collect()), batch.schema
+
+        def is_served(key: str) -> bool:
+            return self._table(key).has_reached(self._writer.identity(key), batch_id)
+
+        def commit(key: str) -> None:
+            write = self._table(key).begin(write_id)
+            write.claim_rows(schema, row_counts[key])
             write.commit(self._writer.identity(key), batch_id)
 
-    def _staged_row_counts(
-        self, tables: Iterable[Table], write_id: str
-    ) -> Iterable[tuple[str, int]]:
-        """One pair per target that has received rows, counted from file footers."""
-        folders = (table.folder(ROWS, write_id) for table in tables)
-        written = [files.literal_glob(each) for each in folders if files.exists(self.spark, each)]
-        reader = self.spark.read.schema(f"target_table STRING, {_KEY} STRING")
-        staged = reader.option("basePath", self.root).parquet(*written)
-        return staged.groupBy(_KEY).count().toLocalIterator()
+        served = run_together(self.spark, *(partial(is_served, key) for key in row_counts))
+        due = sorted(key for key, done in zip(row_counts, served) if not done)
+        if not due:
+            return
+        if any(served):
+            keyed = keyed.join(self.spark.createDataFrame(pa.table({_KEY: due})), _KEY, "left_semi")
+        # Rebalancing gives a small target one file and still spreads a large one over many tasks.
+        placed = keyed.hint("rebalance", _KEY).withColumns(
+            {DATASET: F.lit(ROWS), WRITE_ID: F.lit(write_id)}
+        )
+        placed.write.partitionBy(_KEY, DATASET, WRITE_ID).parquet(self.root, mode="append")
+
+        # A fault that all targets share, such as another schema, shows before a pool is started.
+        commit(due[0])
+        run_together(self.spark, *(partial(commit, key) for key in due[1:]))
