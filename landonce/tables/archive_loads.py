@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landonce.cluster.scratch import materialized
+from landonce.cluster.scratch import materialize, materialized
 from landonce.functions.paths import folder_name, source_name
 from landonce.operators.joins import join_lookup, join_salted
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import GOOD_MEMBER, HOLDS_RECORDS, MEMBER, bad_files, member_records
-from landonce.tables.table import Table, WriteResult
+from landonce.tables.table import PendingWrite, Table, WriteResult
 from landonce.tables.writer import IdempotentWriter
 
 FAILED_BATCHES = "failed_batches"
@@ -36,9 +36,8 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
         .groupBy("folder")
         .agg(F.expr("min(struct(path, member_no, member_name, problem AS reason)) AS stop"))
     )
-    write.stage({FAILED_BATCHES: stops.select("folder", "stop.*")})
-    failed = write.staged(FAILED_BATCHES)
-    warn_about(failed, "batches failed", write.folder(FAILED_BATCHES))
+    failed = materialize(stops.select("folder", "stop.*"))
+    _report_once(write, FAILED_BATCHES, failed, "batches failed")
     stop_places = failed.selectExpr("folder", "struct(path, member_no) AS stop")
     offers = (
         join_lookup(entries.where(GOOD_MEMBER), stop_places, ["folder"])
@@ -49,7 +48,9 @@ def load_in_strict_order(entries: DataFrame, table: Table, app_id: str) -> Write
     def rows_of(landing: DataFrame) -> DataFrame:
         return member_records(entries.join(landing, MEMBER, "left_semi"), "folder")
 
-    IdempotentWriter(app_id, once=True).stage_tasks(offers, rows_of, write, batch_id=0, task=MEMBER)
+    writer = IdempotentWriter(app_id, once=True)
+    if not table.commits() or writer.any_lands(offers, table, batch_id=0, task=MEMBER):
+        writer.stage_tasks(offers, rows_of, write, batch_id=0, task=MEMBER)
     return write.commit()
 
 
@@ -67,7 +68,17 @@ def backfill_missing_sources(entries: DataFrame, table: Table) -> WriteResult:
         if not missing.isEmpty():
             new = join_salted(members, missing, ["source"], "source_rows", "left_semi")
             write.stage_rows(member_records(new))
-    write.stage({PASSED_OVER: bad_files(entries)})
-    warn_about(write.staged(PASSED_OVER), "files were passed over", write.folder(PASSED_OVER))
+    _report_once(write, PASSED_OVER, bad_files(entries), "files were passed over")
     # Under a shared identity, the slower of two overlapping backfills is refused.
     return write.commit("backfill", len(table.commits()))
+
+
+def _report_once(write: PendingWrite, report: str, findings: DataFrame, what: str) -> None:
+    """Files and logs the findings that the report lacks, so a rerun leaves it as it is."""
+    if write.table.holds(report):
+        filed = write.table.read_dataset(report)
+        findings = join_lookup(findings, filed, findings.columns, "left_anti")
+        if findings.isEmpty():
+            return
+    write.stage({report: findings})
+    warn_about(write.staged(report), what, write.folder(report))
