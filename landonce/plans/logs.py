@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landonce.cluster.scratch import new_folder
 from landonce.operators import log_audit, snapshots
 from landonce.operators.lineage import trace_copies
 from landonce.sources.inputs import read_input
+from landonce.tables.resync import resync_copies
+from landonce.tables.table import Table
 
 
 def txn_action_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +72,13 @@ def copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_copies(read_input(spark, data_dir, "lake_tables"))
 
 
+def table_copy_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose count changes when each stream copy is written anew from its origin."""
+    catalog, repaired = read_input(spark, data_dir, "lake_tables"), Table(
+        spark, new_folder(spark, "resync")
+    )
+    return resync_copies(catalog, *_logs_and_data(spark, data_dir), repaired)
+
+
 def _logs_and_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "log_files"), read_input(spark, data_dir, "data_files")

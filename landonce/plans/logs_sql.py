@@ -176,3 +176,19 @@ chains AS (
 SELECT table_name, origin, CASE WHEN origin IS NOT NULL THEN steps END AS depth,
     (SELECT count(*) - 1 FROM reaches r WHERE r.ancestor = c.table_name) AS downstream_count
 FROM chains c"""
+
+RESYNC_CHANGES = f"""WITH RECURSIVE {LOG_TABLES},
+descends(table_name, origin) AS (
+    SELECT table_name, table_name FROM lake_tables WHERE copy_of IS NULL
+    UNION
+    SELECT t.table_name, d.origin FROM descends d JOIN lake_tables t ON t.copy_of = d.table_name),
+damaged AS (
+    SELECT table_name AS origin
+    FROM named_files ANTI JOIN data_files USING (table_name, file_name) WHERE live),
+repairable AS (FROM descends ANTI JOIN damaged USING (origin) WHERE table_name != origin),
+sides AS (
+    SELECT c.*, order_id, customer, amount + 0.0 AS amount, r.table_name = c.origin AS is_after
+    FROM repairable c JOIN current_rows r ON r.table_name IN (c.table_name, c.origin))
+SELECT table_name, origin, order_id, customer, amount,
+    count(*) FILTER (NOT is_after) AS copies_before, count(*) FILTER (is_after) AS copies_after
+FROM sides GROUP BY ALL HAVING copies_before != copies_after"""

@@ -46,6 +46,7 @@ EXPECTED = {
     logs.duplicate_commit_attribution: logs_sql.REPEATING_COMMITS,
     logs.table_copy_verification: logs_sql.COPY_DIFFERENCES,
     logs.copy_lineage: logs_sql.LINEAGE,
+    logs.table_copy_resync: logs_sql.RESYNC_CHANGES,
     orders.ordered_table_listing: orders_sql.RANKED_LISTING,
     orders.duplicate_row_report: orders_sql.DUPLICATE_ROWS,
     orders.duplicate_key_report: orders_sql.DUPLICATE_KEYS,
