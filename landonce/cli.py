@@ -25,12 +25,16 @@ from landonce.streaming.archive_ingest import (
     IngestPolicy,
     OnBadMember,
     ingest_archives,
+    ingest_table,
 )
 from landonce.streaming.copies import copy_table
 from landonce.streaming.folder_ingest import ingest_folder
 from landonce.streaming.runner import RunResult
 from landonce.tables import inspection
 from landonce.tables.compaction import compact
+from landonce.tables.late_arrivals import LATE
+from landonce.tables.native import NativeTable
+from landonce.tables.open_table import PARQUET, OpenTable
 from landonce.tables.table import NoSuchDatasetError, Table
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -40,6 +44,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_FORMAT_HELP = "write for other engines to read: parquet, or a transactional format such as delta"
+
 _TABLE_VIEWS: dict[str, Callable[[Table], DataFrame]] = {
     "rows": Table.read,
     "duplicates": lambda table: duplicate_rows(table.read()),
@@ -49,6 +55,7 @@ _TABLE_VIEWS: dict[str, Callable[[Table], DataFrame]] = {
     "deliveries": lambda table: reports.read_report(table, reports.DELIVERIES),
     "outcomes": lambda table: reports.read_report(table, reports.OUTCOMES),
     "quarantine": lambda table: reports.read_report(table, reports.QUARANTINE),
+    "late": lambda table: table.read_dataset(LATE),
     "withdrawn": reports.withdrawn_archives,
 }
 
@@ -77,18 +84,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest_folder(spark: SparkSession, options: argparse.Namespace) -> int:
     folder = LandingFolder(options.landing, options.max_bytes_per_batch)
-    settings = _ingest_settings(options, reopen_completed=True)
-    return _report_run(ingest_folder(spark, folder, options.table, options.checkpoint, **settings))
+    settings = _ingest_settings(spark, options, reopen_completed=True)
+    return _report_run(ingest_folder(spark, folder, **settings))
 
 
 def _ingest_deliveries(spark: SparkSession, options: argparse.Namespace) -> int:
     run = ingest_archives(
         spark,
         options.deliveries,
-        options.table,
-        options.checkpoint,
-        max_files_per_batch=options.max_files_per_batch,
-        **_ingest_settings(options, options.reopen_completed),
+        max_deliveries_per_commit=options.max_deliveries_per_commit,
+        **_ingest_settings(spark, options, options.reopen_completed),
     )
     return _report_run(run)
 
@@ -101,8 +106,13 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _copy(spark: SparkSession, options: argparse.Namespace) -> int:
-    source, target = Table(spark, options.source), Table(spark, options.target)
-    return _report_run(copy_table(source, target, options.checkpoint))
+    if options.format is None:
+        target = Table(spark, options.target)
+    elif options.format == PARQUET:
+        target = OpenTable(spark, options.target)
+    else:
+        target = NativeTable(spark, options.target, options.format)
+    return _report_run(copy_table(Table(spark, options.source), target, options.checkpoint))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -124,12 +134,17 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     return _emit(JOBS[options.name](spark, options.data_dir), options)
 
 
-def _ingest_settings(options: argparse.Namespace, reopen_completed: bool) -> dict:
+def _ingest_settings(
+    spark: SparkSession, options: argparse.Namespace, reopen_completed: bool
+) -> dict:
     on_bad_member = OnBadMember(options.on_bad_member)
+    record_schema = StructType.fromDDL(options.schema) if options.schema else ORDER
     return {
+        "table": ingest_table(spark, options.table, record_schema, options.format),
+        "checkpoint": options.checkpoint,
         "policy": IngestPolicy(on_bad_member, reopen_completed, options.use_identities),
         "app_id": options.app_id,
-        "record_schema": StructType.fromDDL(options.schema) if options.schema else ORDER,
+        "record_schema": record_schema,
         "member_glob": options.members,
     }
 
@@ -175,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         "ingest-deliveries", _ingest_deliveries, summary, "deliveries", "table", "checkpoint"
     )
     _add_ingest_options(deliveries)
-    deliveries.add_argument("--max-files-per-batch", type=int)
+    deliveries.add_argument("--max-deliveries-per-commit", type=int)
     deliveries.add_argument(
         "--reopen-completed", action="store_true", help="also try deliveries to completed paths"
     )
@@ -184,7 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("--app-id", help="the write's identity; without one it always lands")
     append.add_argument("--version", type=int)
 
-    command("copy", _copy, "bring a copy of a table up to date", "source", "target", "checkpoint")
+    summary = "bring a copy of a table up to date"
+    copy = command("copy", _copy, summary, "source", "target", "checkpoint")
+    copy.add_argument("--format", help=_FORMAT_HELP)
+
     command("compact", _compact, "rewrite a table as one commit", "table", "destination")
 
     show = command("show", _show_table, "print a table or one of its reports", "table")
@@ -212,6 +230,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
         help="append at least once: a retried archive repeats its earlier files",
     )
     parser.add_argument("--app-id", default=DEFAULT_APP_ID)
+    parser.add_argument("--format", help=_FORMAT_HELP)
     parser.add_argument("--schema", help="the records' fields as DDL; orders by default")
     parser.add_argument("--members", default="*", help="a glob pattern for the files to load")
 

@@ -1,15 +1,17 @@
 """Jobs that load the delivered zip archives into order tables.
 
-Each streaming job drains its input, then restarts from its checkpoint, and only then reads the
-result back, so that the result shows what a restart leaves behind.
+Each streaming job is crashed just after its commit and restarted, so that its micro-batch is
+replayed. Only then is the result read back, so it shows what a restart leaves behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landonce.cluster.scratch import materialized, new_folder
+from landonce.cluster.scratch import materialize, materialized, new_folder
 from landonce.operators.deliveries import first_delivery_ids, last_delivery_ids, select_deliveries
+from landonce.operators.joins import keep_few
 from landonce.operators.multisets import copies_on_each_side
+from landonce.plans.drills import run_and_restart
 from landonce.schemas import ORDER, with_source
 from landonce.sources.archives import unpack_archives
 from landonce.sources.inputs import input_path, read_input, stream_input
@@ -21,6 +23,7 @@ from landonce.tables.archive_loads import (
     folder_batch_table,
     load_in_strict_order,
 )
+from landonce.tables.faults import Crash
 from landonce.tables.table import Table
 
 
@@ -72,10 +75,9 @@ def zip_ingest_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_ingest_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table when a re-delivered file replaces the rows that it loaded earlier."""
     folder = new_folder(spark, "corrections")
-    table = corrected_table(spark, f"{folder}/orders")
-    deliveries = stream_input(spark, data_dir, "landing_files")
-    for _ in ("run", "restart"):
-        ingest.stream_archives(deliveries, f"{folder}/checkpoint", CorrectionSink(table)).check()
+    table = Crash(after_commit=True).arm(corrected_table(spark, f"{folder}/orders"))
+    deliveries, checkpoint = stream_input(spark, data_dir, "landing_files"), f"{folder}/checkpoint"
+    run_and_restart(lambda: ingest.stream_archives(deliveries, checkpoint, CorrectionSink(table)))
     return table.read()
 
 
@@ -90,9 +92,10 @@ def zip_ingest_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_files = read_input(spark, data_dir, "landing_files")
 
     def rows_of_run(run_no: int, delivery_ids: DataFrame) -> DataFrame:
-        deliveries = select_deliveries(stream_input(spark, data_dir, "landing_files"), delivery_ids)
+        due = materialize(delivery_ids.join(sink.history(), "delivery_id", "left_anti"))
+        deliveries = keep_few(stream_input(spark, data_dir, "landing_files"), due)
         checkpoint = f"{folder}/checkpoint-{run_no}"
-        run = ingest.stream_archives(sink.unhandled(deliveries), checkpoint, sink).check()
+        run = ingest.stream_archives(deliveries, checkpoint, sink).check()
         commits = [commit for commit in table.commits() if commit.txn_app_id == run.query_id]
         return table.read(commits).withColumn("run_no", F.lit(run_no))
 
@@ -127,7 +130,7 @@ def zip_backfill_existing_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _ingest(spark: SparkSession, data_dir: str, policy: ingest.IngestPolicy) -> Table:
     folder = new_folder(spark, "zip-ingest")
-    deliveries, orders = input_path(data_dir, "landing_files"), f"{folder}/orders"
-    for _ in ("run", "restart"):
-        ingest.ingest_archives(spark, deliveries, orders, f"{folder}/checkpoint", policy).check()
-    return ingest.ingest_table(spark, orders)
+    table = Crash(after_commit=True).arm(ingest.ingest_table(spark, f"{folder}/orders"))
+    deliveries, checkpoint = input_path(data_dir, "landing_files"), f"{folder}/checkpoint"
+    run_and_restart(lambda: ingest.ingest_archives(spark, deliveries, table, checkpoint, policy))
+    return table

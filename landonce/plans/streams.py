@@ -3,7 +3,6 @@
 The result is read back from storage afterwards, so it shows whether the recovery was exact.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import new_folder
-from landonce.schemas import INPUT_TABLES, ORDER, ORDER_COLUMNS
+from landonce.plans.drills import run_and_restart
+from landonce.schemas import DETAILED_ORDER, INPUT_TABLES, ORDER, ORDER_COLUMNS
 from landonce.sources.inputs import read_input, stream_input
 from landonce.streaming.copies import copy_distinct, copy_logged_rows, copy_stream
+from landonce.streaming.document_ingest import document_table, ingest_documents
 from landonce.streaming.fan_out import FanOut
 from landonce.streaming.multi_write import (
     append_stream,
@@ -22,8 +23,7 @@ from landonce.streaming.multi_write import (
     current_totals,
     serve_requests,
 )
-from landonce.streaming.runner import RunResult
-from landonce.tables.faults import Crash, PlannedCrashError
+from landonce.tables.faults import Crash
 from landonce.tables.table import Table
 from landonce.tables.table_group import TableGroup
 
@@ -33,7 +33,7 @@ def table_copy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "table-copy")
     orders = stream_input(spark, data_dir, "stored_orders")
     copy = Crash(after_commit=True).open_table(spark, f"{folder}/copy", orders.schema)
-    _run_and_restart(lambda: copy_stream(orders, copy, f"{folder}/checkpoint"))
+    run_and_restart(lambda: copy_stream(orders, copy, f"{folder}/checkpoint"))
     return copy.read()
 
 
@@ -41,8 +41,8 @@ def distinct_copy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream copy of the stored orders that holds each distinct row once."""
     folder = new_folder(spark, "distinct-copy")
     orders = stream_input(spark, data_dir, "stored_orders")
-    copy = Table(spark, f"{folder}/copy", orders.schema)
-    _run_and_restart(lambda: copy_distinct(orders, copy, f"{folder}/checkpoint"))
+    copy = Crash(after_commit=True).open_table(spark, f"{folder}/copy", orders.schema)
+    run_and_restart(lambda: copy_distinct(orders, copy, f"{folder}/checkpoint"))
     return copy.read()
 
 
@@ -50,10 +50,10 @@ def committed_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each commit of the logged tables brought, followed as a stream."""
     folder = new_folder(spark, "committed-rows")
     log_files = stream_input(spark, data_dir, "log_files")
-    commit = StructType.fromDDL("table_name STRING, table_version BIGINT")
-    emitted = Table(spark, f"{folder}/rows", StructType([*commit, *ORDER]))
+    schema = StructType([*StructType.fromDDL("table_name STRING, table_version BIGINT"), *ORDER])
+    emitted = Crash(after_commit=True).open_table(spark, f"{folder}/rows", schema)
     data_files = partial(read_input, spark, data_dir, "data_files")
-    _run_and_restart(
+    run_and_restart(
         lambda: copy_logged_rows(log_files, data_files, emitted, f"{folder}/checkpoint")
     )
     return emitted.read()
@@ -65,7 +65,7 @@ def multi_table_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events = stream_input(spark, data_dir, "events")
     target = F.expr("coalesce('type_' || event_type, 'untyped')")
     targets = FanOut(spark, f"{folder}/tables", "fan-out", Crash(after_commit=True).open_table)
-    _run_and_restart(lambda: targets.run(events, target, f"{folder}/checkpoint"))
+    run_and_restart(lambda: targets.run(events, target, f"{folder}/checkpoint"))
     return targets.read(f"target_table STRING, {INPUT_TABLES['events']}")
 
 
@@ -79,7 +79,7 @@ def shared_table_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
         orders = orders.select(F.lit(app_id).alias("app_id"), *ORDER_COLUMNS)
         table = Crash(after_commit=True).open_table(spark, f"{folder}/orders", schema)
         checkpoint = f"{folder}/checkpoint-{app_id}"
-        _run_and_restart(lambda: append_stream(orders, table, checkpoint, app_id, "orders"))
+        run_and_restart(lambda: append_stream(orders, table, checkpoint, app_id, "orders"))
 
     run_together(
         spark, partial(feed, "history", "stored_orders"), partial(feed, "direct", "write_rows")
@@ -94,7 +94,7 @@ def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = Crash(after_commit=True).open_table(spark, f"{folder}/detail")
     schema = StructType.fromDDL("customer STRING, row_count BIGINT, total_amount DOUBLE")
     totals = Table(spark, f"{folder}/totals", schema)
-    _run_and_restart(
+    run_and_restart(
         lambda: append_with_totals(
             orders, detail, totals, f"{folder}/checkpoint", "totals", "customer", "amount"
         )
@@ -108,12 +108,21 @@ def task_writer_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = stream_input(spark, data_dir, "write_requests")
     rows = partial(read_input, spark, data_dir, "write_rows")
     tables = TableGroup(spark, f"{folder}/tables")
-    _run_and_restart(lambda: serve_requests(requests, rows, tables, f"{folder}/checkpoint"))
+    Crash(after_commit=True).arm(tables.store)
+    run_and_restart(lambda: serve_requests(requests, rows, tables, f"{folder}/checkpoint"))
     return tables.identity_states()
 
 
-def _run_and_restart(run: Callable[[], RunResult]) -> None:
-    first = run()
-    if not isinstance(first.error, PlannedCrashError):
-        first.check()
-    run().check()
+def declared_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each JSON file name's first document that fits a schema with nested fields."""
+    folder = new_folder(spark, "declared-schema")
+    documents = stream_input(spark, data_dir, "order_documents")
+    table = Crash(after_commit=True).arm(document_table(spark, f"{folder}/orders", DETAILED_ORDER))
+    run_and_restart(
+        lambda: ingest_documents(documents, table, f"{folder}/checkpoint", DETAILED_ORDER)
+    )
+    return table.read().selectExpr(
+        "* EXCEPT (shipping)",
+        "shipping.amount AS shipping_amount",
+        "shipping.zone AS shipping_zone",
+    )

@@ -1,6 +1,6 @@
 """Declared schemas. Nothing in this library infers one from data."""
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 ORDER = StructType(
     [
@@ -11,6 +11,15 @@ ORDER = StructType(
 )
 ORDER_COLUMNS = tuple(ORDER.names)
 
+# An order with the further fields that some senders fill in.
+DETAILED_ORDER = (
+    StructType(list(ORDER))
+    .add("gift", "boolean")
+    .add("discount", "float")
+    .add("tags", ArrayType(StringType()))
+    .add("shipping", StructType().add("amount", "double").add("zone", "integer"))
+)
+
 # The columns of Spark's binaryFile source.
 BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 

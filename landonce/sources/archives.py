@@ -14,7 +14,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,8 @@ from landonce.cluster.tasks import ship_with_tasks
 from landonce.functions.paths import source_name
 from landonce.schemas import ORDER
 from landonce.sources.blobs import expand_blobs
-from landonce.sources.documents import Fields, InvalidDocument, read_records, record_fields
+from landonce.sources.documents import InvalidDocument, read_records
+from landonce.sources.json_values import Converter, converter
 
 DELIVERY = ["delivery_id", "path"]
 MEMBER = ["path", "member_name"]
@@ -67,6 +68,7 @@ def unpack_archives(
     member_glob: str = "*",
     with_records: bool = True,
     with_payload: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The entries of each archive in (delivery_id, path, content). Bad input raises nothing.
 
@@ -82,23 +84,24 @@ def unpack_archives(
     An overflow row has only `member_name` and more of that member's `records`.
 
     Without a `record_schema` documents are not judged, and every undamaged member is good. Files
-    whose full name does not match `member_glob` are passed over, as if they were not there.
+    whose full name does not match `member_glob` are passed over, as if they were not there. The
+    columns `keep` of a delivery are repeated in its entries.
     """
-    fields = None if record_schema is None else record_fields(record_schema)
+    convert = None if record_schema is None else converter(record_schema)
     schema = StructType.fromDDL(_ENTRY_SCHEMA)
-    if fields and with_records:
+    if convert and with_records:
         schema.add("records", ArrayType(record_schema.toNullable()))
     if with_payload:
         schema.add("payload", BinaryType())
 
     def decode(content: bytes | None) -> Iterator[tuple[dict, int]]:
-        for entry in _entries(content, fields, member_glob):
+        for entry in _entries(content, convert, member_glob):
             if with_records and entry.get("record_count", 0) > _RECORDS_PER_ROW:
                 yield from _with_overflow(entry)
             else:
                 yield entry, entry.get("byte_count", 0)
 
-    return expand_blobs(deliveries.select(*DELIVERY, "content"), "content", decode, schema)
+    return expand_blobs(deliveries.select(*DELIVERY, *keep, "content"), "content", decode, schema)
 
 
 def archive_summaries(entries: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ class _Summary:
             self.leading_members += 1
 
 
-def _entries(content: bytes | None, fields: Fields | None, member_glob: str) -> Iterator[dict]:
+def _entries(content: bytes | None, convert: Converter | None, member_glob: str) -> Iterator[dict]:
     try:
         archive = _open(content or b"")
     except _ZIP_ERRORS as error:
@@ -172,7 +175,7 @@ def _entries(content: bytes | None, fields: Fields | None, member_glob: str) ->
     summary = _Summary(len(listed) - len(regular), len(regular) - len(members))
     for member_no, name in enumerate(sorted(fnmatch.filter(members, member_glob)), start=1):
         member = {"member_no": member_no, "member_name": name}
-        member.update(_read_member(archive, members[name], fields))
+        member.update(_read_member(archive, members[name], convert))
         summary.count(member)
         member["is_leading"] = summary.bad_members == 0
         yield member
@@ -195,16 +198,18 @@ def _open(content: bytes) -> zipfile.ZipFile:
         return zipfile.ZipFile(io.BytesIO(content))
 
 
-def _read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, fields: Fields | None) -> dict:
+def _read_member(
+    archive: zipfile.ZipFile, info: zipfile.ZipInfo, convert: Converter | None
+) -> dict:
     try:
         payload = archive.read(info)
     except _ZIP_ERRORS as error:
         return {"problem": "damaged", "detail": repr(error)}
     unpacked = {"byte_count": len(payload), "payload": payload}
-    if fields is None:
+    if convert is None:
         return unpacked
     try:
-        records = read_records(payload, fields)
+        records = read_records(payload, convert)
     except InvalidDocument as invalid:
         return {**unpacked, "problem": "invalid_document", "detail": str(invalid)}
     return {**unpacked, "record_count": len(records), "records": records}

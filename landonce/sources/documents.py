@@ -1,4 +1,4 @@
-"""Strict parsing of JSON documents that hold one array of flat records.
+"""Strict parsing of JSON documents that hold one array of records.
 
 Spark's JSON reader accepts trailing text and lone objects, reads an empty file as null and turns a
 quoted number into null, so a damaged file would pass as partial rows. Documents are therefore
@@ -9,15 +9,13 @@ judged and parsed in one step on the executors. The verdict is the first of thes
     bad_syntax    not exactly one JSON value (NaN and the infinities count as numbers)
     not_array     the value is no array
     bad_element   an element is no object
-    bad_type      a declared field holds a value of another type
+    bad_type      a declared field holds a value of another type (see `json_values`)
     ok
 """
 
 import codecs
-import json
 from collections import Counter
 from collections.abc import Iterator
-from decimal import Decimal
 from types import NoneType
 
 from pyspark.sql import DataFrame
@@ -26,16 +24,21 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from landonce.cluster.tasks import ship_with_tasks
 from landonce.schemas import ORDER
 from landonce.sources.blobs import expand_blobs
+from landonce.sources.json_values import (
+    Converter,
+    Fractional,
+    Whole,
+    WrongType,
+    converter,
+    decode,
+    storable,
+)
 
-# A record schema as (name, type) pairs, which travel to the executors more lightly.
-Fields = list[tuple[str, str]]
-
-# Integers are decoded as Decimal, which unlike int has no limit on its digits.
 _JSON_TYPE_NAMES = {
     NoneType: "null",
     bool: "boolean",
-    Decimal: "number",
-    float: "number",
+    Whole: "number",
+    Fractional: "number",
     str: "string",
     list: "array",
     dict: "object",
@@ -46,42 +49,27 @@ class InvalidDocument(ValueError):
     """Its message is the verdict."""
 
 
-def _to_bigint(number: Decimal) -> int:
-    if not -(2**63) <= number < 2**63:
-        raise InvalidDocument("bad_type")
-    return int(number)
-
-
-# Per column type: the decoded type that it takes as it is, and what it makes of an integer.
-_COLUMN_TYPES = {
-    "string": (str, lambda number: str(number) if number else "0"),
-    "double": (float, float),
-    "bigint": (NoneType, _to_bigint),
-    "boolean": (bool, None),
-}
-
-
 def parse_documents(
     documents: DataFrame, record_schema: StructType = ORDER, with_records: bool = True
 ) -> DataFrame:
     """Replaces `payload` by `verdict` and, if that is 'ok', `record_count` and `records`.
 
     Keys match exactly, other keys are ignored, missing ones give null, and of a repeated key the
-    last counts. Integers are accepted for STRING and DOUBLE fields.
+    last counts.
     """
-    fields = record_fields(record_schema)
+    convert = converter(record_schema)
 
-    def decode(payload: bytes | None) -> Iterator[tuple[dict, int]]:
+    def parse(payload: bytes | None) -> Iterator[tuple[dict, int]]:
         try:
-            records = read_records(payload, fields)
+            records = read_records(payload, convert)
             yield {"verdict": "ok", "record_count": len(records), "records": records}, len(payload)
         except InvalidDocument as invalid:
             yield {"verdict": str(invalid)}, 0
 
     schema = StructType().add("verdict", StringType()).add("record_count", LongType())
     if with_records:
-        schema.add("records", ArrayType(record_schema))
-    return expand_blobs(documents, "payload", decode, schema)
+        schema.add("records", ArrayType(record_schema.toNullable()))
+    return expand_blobs(documents, "payload", parse, schema)
 
 
 def document_fields(documents: DataFrame) -> DataFrame:
@@ -96,7 +84,9 @@ def document_fields(documents: DataFrame) -> DataFrame:
         except InvalidDocument:
             return
         counts = Counter(
-            (key, _JSON_TYPE_NAMES[type(value)]) for each in objects for key, value in each.items()
+            (storable(key), _JSON_TYPE_NAMES[type(value)])
+            for each in objects
+            for key, value in each.items()
         )
         for (key, json_type), count in counts.items():
             yield {"field_name": key, "json_type": json_type, "record_count": count}, len(key)
@@ -105,27 +95,12 @@ def document_fields(documents: DataFrame) -> DataFrame:
     return expand_blobs(documents, "payload", tally, schema)
 
 
-def record_fields(record_schema: StructType) -> Fields:
-    """The schema as `read_records` takes it. Raises unless it is flat and of supported types."""
-    fields = [(field.name, field.dataType.simpleString()) for field in record_schema]
-    if not fields or any(data_type not in _COLUMN_TYPES for _, data_type in fields):
-        raise ValueError(f"a record needs fields, all of the types {', '.join(_COLUMN_TYPES)}")
-    return fields
-
-
-def read_records(payload: bytes | None, fields: Fields) -> list[tuple]:
+def read_records(payload: bytes | None, convert: Converter) -> list[tuple]:
     """One document's records as tuples. Raises `InvalidDocument`."""
-    objects = _read_objects(payload)
-    columns = []
-    for name, data_type in fields:
-        plain_type, from_integer = _COLUMN_TYPES[data_type]
-        values = [each.get(name) for each in objects]
-        if other_types := set(map(type, values)) - {plain_type, NoneType}:
-            if other_types != {Decimal} or from_integer is None:
-                raise InvalidDocument("bad_type")
-            values = [from_integer(value) if type(value) is Decimal else value for value in values]
-        columns.append(values)
-    return list(zip(*columns))
+    try:
+        return convert(_read_objects(payload))
+    except WrongType:
+        raise InvalidDocument("bad_type") from None
 
 
 def _read_objects(payload: bytes | None) -> list[dict]:
@@ -137,23 +112,14 @@ def _read_objects(payload: bytes | None) -> list[dict]:
     except UnicodeDecodeError:
         raise InvalidDocument("bad_encoding") from None
     try:
-        value = json.loads(text, parse_int=Decimal)
-    except (ValueError, RecursionError):
+        value = decode(text)
+    except ValueError:
         raise InvalidDocument("bad_syntax") from None
     if type(value) is not list:
         raise InvalidDocument("not_array")
     if not set(map(type, value)) <= {dict}:
         raise InvalidDocument("bad_element")
-    if "\\ud" in text or "\\uD" in text:
-        return [{_storable(key): _storable(item) for key, item in each.items()} for each in value]
     return value
 
 
-def _storable(value):
-    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
-    if type(value) is not str:
-        return value
-    return value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
-
 ship_with_tasks(read_records)

@@ -26,21 +26,13 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A folder that Parquet files are added to, or a single Parquet file, as a stream.
 
-    By default each run takes everything new as one micro-batch. With `max_files_per_batch` files
-    are taken oldest first.
+    Each run takes everything new as one micro-batch, since files say nothing of their rows' order.
     """
     path = str(path)
     reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is named by a pattern.
         return reader.parquet(f"{files.literal_glob(path[:-1])}[{path[-1]}]")

@@ -3,8 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from landonce.cluster import files
 from landonce.functions.paths import ARCHIVE_SUFFIX
@@ -28,21 +29,19 @@ class LandingFolder:
     unescape: Callable[[Column], Column] | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """One row per new archive: path, modificationTime, length and content.
+        """One row per new archive: path, modificationTime, length, content and stamp.
 
         A checkpoint takes each path once. A replayed micro-batch reads the files as they are then.
+        The stamp changes when a file is overwritten.
         """
-        reader = (
-            _session_for_small_files(spark)
-            .readStream.format("binaryFile")
-            .schema(BINARY_FILE)
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
-            .options(**FILES_OF_ANY_AGE)
-        )
+        reader = _session_for_small_files(spark).readStream.options(**FILES_OF_ANY_AGE)
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        archives = reader.load(files.literal_glob(self.root))
-        return archives.withColumn("path", self._relative(spark, F.col("path")))
+        return self._load(spark, reader)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Like `stream`, for all archives as they are now. Only using `content` opens them."""
+        return self._load(spark, _session_for_small_files(spark).read)
 
     def planned_paths(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
         """The files that the checkpoint has assigned to a micro-batch: `path` and `location`.
@@ -53,11 +52,21 @@ class LandingFolder:
         if not files.exists(spark, listing):
             listing += ".compact"
         planned = spark.read.schema("path STRING, batchId BIGINT").json(files.literal_glob(listing))
-        decoded = F.expr("url_decode(replace(path, '+', '%2B'))")
+        decoded = files.decoded(F.col("path"))
         return planned.where(f"batchId = {batch_id}").select(
             self._relative(spark, decoded).alias("path"), decoded.alias("location")
         )
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        archives = (
+            reader.format("binaryFile")
+            .schema(BINARY_FILE)
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+            .load(files.literal_glob(self.root))
+        )
+        stamp = F.expr("length || '@' || unix_micros(modificationTime)")
+        return archives.withColumns({"path": self._relative(spark, F.col("path")), "stamp": stamp})
+
     def _relative(self, spark: SparkSession, absolute: Column) -> Column:
         def without_scheme(path: Column) -> Column:
             return F.regexp_replace(path, r"\A[^:/]+:/+", "")

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
-from landonce.cluster.scratch import materialized
+from landonce.cluster.scratch import materialize
 from landonce.functions.paths import is_archive
 from landonce.operators.deliveries import delivery_outcomes, drop_ignored, path_completions
-from landonce.operators.joins import join_lookup, keep_most
+from landonce.operators.joins import keep_few, keep_most
 from landonce.reporting import warn_about
 from landonce.schemas import INPUT_TABLES, ORDER, with_source
 from landonce.sources.archives import (
@@ -37,10 +37,13 @@ from landonce.sources.archives import (
     member_records,
     unpack_archives,
 )
-from landonce.sources.documents import record_fields
 from landonce.sources.inputs import stream_parquet
+from landonce.sources.json_values import converter
+from landonce.streaming.id_order import run_in_id_order
 from landonce.streaming.ingest_reports import DELIVERIES, QUARANTINE, read_report, report_columns
-from landonce.streaming.runner import RunResult, query_id_of, run_available
+from landonce.streaming.runner import RunResult
+from landonce.tables.late_arrivals import report_late
+from landonce.tables.open_table import OpenTable
 from landonce.tables.table import LEDGER, PendingWrite, Table
 from landonce.tables.writer import IdempotentWriter, stage_without_identities
 
@@ -99,29 +102,33 @@ class EntrySink(Protocol):
 def ingest_archives(
     spark: SparkSession,
     input_path: str,
-    table_path: str,
+    table: Table | str,
     checkpoint: str,
     policy: IngestPolicy = EXACTLY_ONCE,
     app_id: str = DEFAULT_APP_ID,
     record_schema: StructType = ORDER,
     member_glob: str = "*",
-    max_files_per_batch: int | None = None,
+    max_deliveries_per_commit: int | None = None,
 ) -> RunResult:
     """Ingests the new deliveries of a Parquet table shaped like `landing_files`, then stops.
 
     A failed delivery does not fail the run. It is reported, and its path waits for the next one.
 
-    Within a micro-batch `delivery_id` gives the order; between micro-batches arrival does. Set
-    `max_files_per_batch` only if the input files were written in delivery order.
+    Deliveries take effect in `delivery_id` order, however they lie in the files and however a
+    backlog is cut. One that arrives after a higher id of its path has been committed is handled
+    then, and is listed in the report `late`.
     """
-    deliveries = stream_parquet(
-        spark, input_path, INPUT_TABLES["landing_files"], max_files_per_batch
-    )
-    sink = ArchiveSink(ingest_table(spark, table_path, record_schema), policy, app_id)
+    deliveries = stream_parquet(spark, input_path, INPUT_TABLES["landing_files"])
+    sink = ArchiveSink(ingest_table(spark, table, record_schema), policy, app_id)
     if not files.exists(spark, checkpoint):
         deliveries = sink.unhandled(deliveries)
     return stream_archives(
-        deliveries, checkpoint, sink, record_schema=record_schema, member_glob=member_glob
+        deliveries,
+        checkpoint,
+        sink,
+        record_schema=record_schema,
+        member_glob=member_glob,
+        max_deliveries_per_commit=max_deliveries_per_commit,
     )
 
 
@@ -131,28 +138,38 @@ def stream_archives(
     *sinks: EntrySink,
     record_schema: StructType = ORDER,
     member_glob: str = "*",
+    max_deliveries_per_commit: int | None = None,
 ) -> RunResult:
     """Unpacks a stream of (delivery_id, path, content) once and feeds it to every sink."""
     spark = deliveries.sparkSession
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        query_id = query_id_of(spark, checkpoint)
+    def process(batch: DataFrame, query_id: str, batch_id: int) -> None:
         if waiting := [sink for sink in sinks if not sink.has_batch(query_id, batch_id)]:
-            with materialized(unpack_archives(batch, record_schema, member_glob)) as entries:
-                writes = (partial(sink.write, entries, query_id, batch_id) for sink in waiting)
-                run_together(spark, *writes)
+            entries = materialize(unpack_archives(batch, record_schema, member_glob))
+            writes = (partial(sink.write, entries, query_id, batch_id) for sink in waiting)
+            run_together(spark, *writes)
 
     archives = deliveries.where(is_archive()).select(*DELIVERY, "content")
-    return run_available(archives, process, checkpoint)
+    return run_in_id_order(archives, "delivery_id", process, checkpoint, max_deliveries_per_commit)
 
 
-def ingest_table(spark: SparkSession, path: str, record_schema: StructType = ORDER) -> Table:
+def ingest_table(
+    spark: SparkSession,
+    table: Table | str,
+    record_schema: StructType = ORDER,
+    open_format: str | None = None,
+) -> Table:
     """The table that an ingest writes: the record's fields and `source`.
 
-    Raises if documents cannot be read under `record_schema`.
+    A path is opened as a `Table` or, with `open_format`, as an `OpenTable` for other engines to
+    read. Raises if documents cannot be read under `record_schema`.
     """
-    record_fields(record_schema)
-    return Table(spark, path, with_source(record_schema))
+    converter(record_schema)
+    if isinstance(table, Table):
+        return table
+    if open_format is not None:
+        return OpenTable(spark, table, with_source(record_schema), open_format)
+    return Table(spark, table, with_source(record_schema))
 
 
 @dataclass(frozen=True)
@@ -195,12 +212,13 @@ class ArchiveSink:
         self._require_same_identities()
         if not self.table.holds(DELIVERIES):
             return self._stage_new(write, entries, None, batch_id)
-        paths = entries.where(SUMMARY).select("path").distinct()
-        history = self.history().select(*DELIVERY, "status")
-        with materialized(join_lookup(history, paths, ["path"], "left_semi")) as earlier:
-            # A new checkpoint brings deliveries that the table has already handled.
-            new = entries.join(earlier, DELIVERY, "left_anti")
-            return self._stage_new(write, new, earlier.where("status = 'completed'"), batch_id)
+        paths = materialize(entries.where(SUMMARY).select("path").distinct())
+        earlier = materialize(keep_few(self.history().select(*DELIVERY, "status"), paths))
+        # A new checkpoint brings deliveries that the table has already handled.
+        new = entries.join(earlier, DELIVERY, "left_anti")
+        if self.paths_repeat:
+            report_late(write, new.where(SUMMARY), earlier, ["path"], "delivery_id")
+        return self._stage_new(write, new, earlier.where("status = 'completed'"), batch_id)
 
     def commit(self, write: PendingWrite, query_id: str, batch_id: int) -> None:
         """Publishes a staged batch as finished."""

@@ -2,18 +2,20 @@
 
 A checkpoint reads each path once, so a batch that holds a bad archive must not be acknowledged. It
 commits what it can and then fails. The restart replays the same batch on the files as they are
-then, and the members that have landed are skipped.
+then, and the members that have landed are skipped. Only archives that failed, or have changed
+since, are unpacked again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.cluster import files
-from landonce.cluster.scratch import materialized
+from landonce.cluster.scratch import materialize, materialized, scratch_scope
+from landonce.operators.joins import keep_few
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
-from landonce.sources.archives import DELIVERY, SUMMARY, unpack_archives
+from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, SUMMARY, unpack_archives
 from landonce.sources.landing_folder import LandingFolder
 from landonce.streaming.archive_ingest import (
     DEFAULT_APP_ID,
@@ -27,6 +29,9 @@ from landonce.streaming.ingest_reports import ABSENT, DELIVERIES, read_report
 from landonce.streaming.runner import RunResult, query_id_of, run_available
 from landonce.tables.table import PendingWrite, Table
 
+# The entries of an attempt that had failures, without their records but with their files' stamps.
+_SEEN = "seen"
+
 _NO_BYTES = "the file is empty or gone"
 
 
@@ -37,7 +42,7 @@ class BadArchiveError(ValueError):
 def ingest_folder(
     spark: SparkSession,
     landing: LandingFolder | str,
-    table_path: str,
+    table: Table | str,
     checkpoint: str,
     policy: IngestPolicy = EVERY_DELIVERY,
     app_id: str = DEFAULT_APP_ID,
@@ -46,36 +51,95 @@ def ingest_folder(
 ) -> RunResult:
     """Ingests the new archives of a landing folder, then stops.
 
-    A bad archive fails the run with `BadArchiveError`, unless the policy quarantines. Files have
-    no ids of their own, so in the reports `delivery_id` counts the attempts at a batch, from 1.
+    A bad archive fails the run with `BadArchiveError`, unless the policy quarantines. Then each run
+    ends by loading the quarantined archives that have been overwritten since, under batch id -1.
+
+    Files have no ids of their own, so in the reports `delivery_id` counts the attempts, from 1.
     """
     landing = landing if isinstance(landing, LandingFolder) else LandingFolder(landing)
-    table = ingest_table(spark, table_path, record_schema)
+    table = ingest_table(spark, table, record_schema)
     sink = ArchiveSink(table, policy, app_id, paths_repeat=False)
+    quarantines = policy.on_bad_member == OnBadMember.QUARANTINE
+
+    def unpack(archives: DataFrame, attempt: Column) -> DataFrame:
+        numbered = archives.withColumn("delivery_id", attempt)
+        return materialize(unpack_archives(numbered, record_schema, member_glob, keep=["stamp"]))
+
+    def remember(write: PendingWrite, entries: DataFrame) -> None:
+        listing = entries.where(SUMMARY if quarantines else "member_no IS NOT NULL").drop("records")
+        write.stage({_SEEN: listing.withColumn("app_id", F.lit(app_id))})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = query_id_of(spark, checkpoint)
         write = table.begin()
         if sink.has_batch(query_id, batch_id):
             return
-        attempt = f"{_attempts_so_far(table) + 1}L AS delivery_id"
-        planned = landing.planned_paths(spark, checkpoint, batch_id).selectExpr(attempt, "*")
-        unpacked = unpack_archives(batch.selectExpr(attempt, "*"), record_schema, member_glob)
-        with materialized(unpacked) as found:
-            entries = _account_for_absent_files(write, planned, found, sink.history())
-            failures = sink.stage(write, entries, batch_id)
-        if failures and policy.on_bad_member != OnBadMember.QUARANTINE:
-            write.commit()
+        attempt, as_failed = _next_attempt(table), (f"{query_id}/failed", batch_id)
+        planned = landing.planned_paths(spark, checkpoint, batch_id).withColumn(
+            "delivery_id", attempt
+        )
+        failed = [c for c in table.commits() if (c.txn_app_id, c.txn_version) == as_failed]
+        if failed and policy.use_identities:
+            seen = table.read_dataset(_SEEN, commits=failed[-1:]).drop("app_id")
+            landed = _still_sound(seen, landing.read(spark)).withColumn("delivery_id", attempt)
+            due = materialize(
+                planned.select("path").join(landed.where(SUMMARY), "path", "left_anti")
+            )
+            found = unpack(keep_few(batch, due), attempt).unionByName(
+                landed, allowMissingColumns=True
+            )
+        else:
+            found = unpack(batch, attempt)
+        entries = _account_for_absent_files(write, planned, found, sink.history())
+        if failures := sink.stage(write, entries, batch_id):
+            remember(write, entries)
+        if failures and not quarantines:
+            write.commit(*as_failed)
             raise BadArchiveError(f"micro-batch {batch_id} has bad archives, such as {failures[0]}")
         sink.commit(write, query_id, batch_id)
 
-    return run_available(landing.stream(spark).select("path", "content"), process, checkpoint)
-
-
-def _attempts_so_far(table: Table) -> int:
-    if not table.holds(DELIVERIES):
-        return 0
-    return read_report(table, DELIVERIES).agg(F.max("delivery_id")).first()[0] or 0
+    run = run_available(
+        landing.stream(spark).select("path", "stamp", "content"), process, checkpoint
+    )
+    if quarantines and run.error is None and table.holds(_SEEN):
+        with scratch_scope():
+            write = table.begin()
+            seen = table.read_dataset(_SEEN).where(F.col("app_id") == app_id)
+            if (overwritten := _overwritten_after_failing(seen, landing.read(spark))) is not None:
+                entries = unpack(overwritten, _next_attempt(table))
+                sink.stage(write, entries, batch_id=-1)
+                remember(write, entries)
+                write.commit()
+    return run
+
+
+def _still_sound(seen: DataFrame, archives: DataFrame) -> DataFrame:
+    """The entries of the archives that were sound, and so have landed whole, and are unchanged."""
+    listing = archives.select("path", "stamp")
+    unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
+    return materialize(unchanged.select("path").join(seen, "path"))
+
+
+def _overwritten_after_failing(seen: DataFrame, archives: DataFrame) -> DataFrame | None:
+    """Those of the archives that were bad when last seen and have changed, if there are any."""
+    last = f"max_by(struct(stamp, coalesce({SOUND_ARCHIVE}, false) AS sound), delivery_id) AS last"
+    bad = seen.where(SUMMARY).groupBy("path").agg(F.expr(last)).where("NOT last.sound")
+    changed = archives.join(bad, "path").where("NOT stamp <=> last.stamp")
+    changed = materialize(changed.select("path", "modificationTime"))
+    since = changed.selectExpr("unix_micros(min(modificationTime))").first()[0]
+    if since is None:
+        return None
+    # The reader checks this condition before it opens a file.
+    recent = archives.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since)))
+    return keep_few(recent, changed.select("path"))
+
+
+def _next_attempt(table: Table) -> Column:
+    so_far = (
+        table.holds(DELIVERIES)
+        and read_report(table, DELIVERIES).agg(F.max("delivery_id")).first()[0]
+    )
+    return F.lit((so_far or 0) + 1).cast("long")
 
 
 def _account_for_absent_files(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.functions.numbers import finite_or_zero
-from landonce.streaming.runner import RunResult, query_id_of, run_available
+from landonce.streaming.id_order import run_in_id_order
+from landonce.streaming.runner import RunResult, run_available
 from landonce.tables.table import Table
 from landonce.tables.table_group import TableGroup
 from landonce.tables.writer import IdempotentWriter
@@ -60,17 +61,20 @@ def current_totals(totals: Table, key: str) -> DataFrame:
 
 
 def serve_requests(
-    requests: DataFrame, rows: Callable[[], DataFrame], tables: TableGroup, checkpoint: str
+    requests: DataFrame,
+    rows: Callable[[], DataFrame],
+    tables: TableGroup,
+    checkpoint: str,
+    max_requests_per_commit: int | None = None,
 ) -> RunResult:
-    """Applies a stream of write requests from any number of applications and tasks.
+    """Applies a stream of write requests from any number of applications and tasks, in id order.
 
-    Requests without a full identity are rejected. `rows` is called for each micro-batch and gives
-    the rows on offer, because a listing made before a request arrived may lack its rows.
+    Requests without a full identity are rejected. `rows` is called for each commit and gives the
+    rows on offer, because a listing made before a request arrived may lack its rows.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        query_id = query_id_of(batch.sparkSession, checkpoint)
+    def apply(batch: DataFrame, query_id: str, batch_id: int) -> None:
         tables.apply_micro_batch(batch, rows(), query_id, batch_id)
 
-    columns = ["request_id", "table_name", "app_id", "task", "txn_version"]
-    return run_available(requests.select(*columns), apply, checkpoint)
+    requests = requests.select("request_id", "table_name", "app_id", "task", "txn_version")
+    return run_in_id_order(requests, "request_id", apply, checkpoint, max_requests_per_commit)

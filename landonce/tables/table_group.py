@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from landonce.cluster.scratch import materialize
 from landonce.functions.paths import storage_key
-from landonce.operators.joins import join_lookup, join_salted
+from landonce.operators.joins import join_lookup, join_salted, narrow
 from landonce.operators.log_audit import latest_identity_versions
 from landonce.operators.requests import IDENTITY, LANDS, resolve_requests, with_row_count
 from landonce.operators.running import with_preceding
@@ -16,6 +16,7 @@ from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.commit_log import commit_files
 from landonce.tables.compaction import compact
+from landonce.tables.late_arrivals import report_late
 from landonce.tables.schema_check import declaration_fits, undeclared_columns
 from landonce.tables.table import LEDGER, Table
 from landonce.tables.writer import APPENDED, OUTCOMES, with_recorded_version
@@ -69,18 +70,23 @@ class TableGroup:
         """Like `apply`, for a batch that a stream may replay; its outcomes are filed exactly once.
 
         A request without an app_id, a task or a version could not be retried safely. It is
-        'rejected' and warned about.
+        'rejected' and warned about. One that comes after a higher id of its identity is decided as
+        it comes and listed in the report `late`. Of `rows`, only those of this batch are shuffled.
         """
         write = self.store.begin()
         if self.store.has_reached(query_id, batch_id):
             return
+        rows = narrow(rows, requests.select("request_id"))
         identified = F.expr("app_id IS NOT NULL AND task IS NOT NULL AND txn_version IS NOT NULL")
         write.stage({OUTCOMES: self._decide(requests, rows, identified)})
         outcomes = write.staged(OUTCOMES)
         write.stage_writes(*self._entries_and_rows(outcomes, rows))
-        write.commit(query_id, batch_id)
         rejected = outcomes.where("outcome = 'rejected'").select("request_id", "table_name")
         warn_about(rejected, "requests lack a full identity", write.folder(OUTCOMES))
+        if self.store.holds(OUTCOMES):
+            accepted = outcomes.where("outcome != 'rejected'")
+            report_late(write, accepted, self.outcomes(), IDENTITY, "request_id")
+        write.commit(query_id, batch_id)
 
     def adopt(self, log_files: DataFrame) -> None:
         """Takes over the identities and table versions that existing commit logs have recorded.

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import takewhile
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests.support import tuples
@@ -334,3 +335,33 @@ def json_field_drift(data_dir):
     for (key, kind), ids in sightings.items():
         declared = key in ("order_id", "customer", "amount")
         yield key, kind, len(ids), len(set(ids)), min(ids), declared
+
+
+def _detailed_fields(record):
+    def field(value, *types, convert=lambda value: value):
+        if value is not None and type(value) not in types:
+            raise TypeError
+        return None if value is None else convert(value)
+
+    tags, shipping = field(record.get("tags"), list), field(record.get("shipping"), dict) or {}
+    return (
+        field(record.get("gift"), bool),
+        field(record.get("discount"), int, float, convert=lambda number: float(np.float32(number))),
+        tags and [field(tag, str, int, convert=str) for tag in tags],
+        field(shipping.get("amount"), int, float, convert=float),
+        field(shipping.get("zone"), int, convert=lambda number: int(np.int32(number))),
+    )
+
+
+def declared_schema_ingest(data_dir):
+    landed, rows = set(), []
+    for document_id, file_name, payload in sorted(table(data_dir, "order_documents")):
+        if file_name in landed or (records := records_of(payload)) is None:
+            continue
+        try:
+            details = [_detailed_fields(each) for each in objects_of(payload)]
+        except (TypeError, OverflowError):
+            continue
+        landed.add(file_name)
+        rows += [(document_id, n + 1, *records[n], *details[n]) for n in range(len(records))]
+    return rows

@@ -1,6 +1,7 @@
 """Micro-batch boundaries, crashes and lost checkpoints do not change what an ingest stores."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -10,8 +11,13 @@ from landonce.sources.inputs import input_path, stream_input
 from landonce.streaming import archive_ingest as ingest
 from landonce.streaming import ingest_reports as reports
 from landonce.streaming.corrections import CorrectionSink, corrected_table
-from landonce.tables.archive_loads import backfill_missing_sources
+from landonce.tables.archive_loads import (
+    backfill_missing_sources,
+    folder_batch_table,
+    load_in_strict_order,
+)
 from landonce.tables.faults import Crash, PlannedCrashError
+from landonce.tables.late_arrivals import LATE
 from landonce.tables.table import RETRACTED, Table
 from tests import awkward_data
 from tests import ingest_model as model
@@ -41,15 +47,35 @@ def deliver(folder, part, deliveries):
 
 @pytest.mark.parametrize("policy, models", CASES.values(), ids=CASES)
 def test_batch_boundaries_do_not_matter(spark, awkward_dir, tmp_path, policy, models):
-    deliveries = sorted(model.table(awkward_dir, "landing_files"))
-    for part, (start, end) in enumerate([(0, 50), (50, 120), (120, None)]):
-        deliver(tmp_path / "input", part, deliveries[start:end])
-    places = tmp_path / "input", tmp_path / "orders", tmp_path / "checkpoint"
+    deliveries = sorted(model.table(awkward_dir, "landing_files"), reverse=True)
+    for part in range(3):
+        deliver(tmp_path / "input", part, deliveries[part::3])
+    table = Crash(after_commit=True).arm(ingest.ingest_table(spark, tmp_path / "orders"))
+    run = partial(
+        ingest_archives, spark, tmp_path / "input", table, tmp_path / "checkpoint", policy
+    )
 
-    run = ingest_archives(spark, *places, policy, max_files_per_batch=1).check()
-    assert run.batch_ids == (0, 1, 2)
+    third = len(model.archives(awkward_dir)) // 3 + 1
+    assert isinstance(run(max_deliveries_per_commit=third).error, PlannedCrashError)
+    run(max_deliveries_per_commit=third + 5).check()
+    assert sum(commit.row_count > 0 for commit in table.commits()) == 3
+    assert not table.holds(LATE)
     for result, expected in models.items():
-        assert_rows(result(Table(spark, tmp_path / "orders")), expected(awkward_dir))
+        assert_rows(result(table), expected(awkward_dir))
+
+
+def test_a_delivery_that_comes_after_a_higher_id_is_reported(spark, tmp_path, caplog):
+    places = tmp_path / "input", tmp_path / "orders", tmp_path / "checkpoint"
+    for part, arrivals in enumerate([{5: "day.zip"}, {3: "day.zip", 4: "night.zip"}]):
+        archives = {n: zip_bytes({"a.json": document(str(n))}) for n in arrivals}
+        deliver(
+            places[0], part, [awkward_data.delivery(n, arrivals[n], archives[n]) for n in arrivals]
+        )
+        ingest_archives(spark, *places).check()
+    table = Table(spark, places[1])
+    assert order_ids(table.read()) == ["4", "5"]
+    assert_rows(table.read_dataset(LATE), [(3, "day.zip", 5)])
+    assert "arrived after higher ones" in caplog.text
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -124,6 +150,21 @@ def test_of_two_overlapping_backfills_one_lands(spark, tmp_path, monkeypatch):
     assert order_ids(slow.read()) == ["a"]
 
 
+def test_a_load_that_is_run_again_commits_nothing(spark, tmp_path):
+    # The cut-off document is made up for the test.
+    deliveries = [
+        (1, "day.zip", zip_bytes({"a.json": document("a"), "b.json": "[{"})), (2, "x/y.zip", b"")
+    ]
+    entries = unpack_archives(spark.createDataFrame(deliveries, ["delivery_id", "path", "content"]))
+    backfilled = ingest.ingest_table(spark, tmp_path / "backfilled")
+    in_order = folder_batch_table(spark, tmp_path / "in order")
+    for _ in range(2):
+        backfill_missing_sources(entries, backfilled)
+        load_in_strict_order(entries, in_order, "app")
+    assert (len(backfilled.commits()), backfilled.read_dataset("passed_over").count()) == (1, 2)
+    assert (len(in_order.commits()), in_order.read_dataset("failed_batches").count()) == (1, 2)
+
+
 def test_corrections_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     table = corrected_table(spark, tmp_path / "orders")
     shuffled = model.table(awkward_dir, "landing_files")

@@ -118,6 +118,41 @@ def test_quarantine_keeps_the_stream_running(site):
     )
 
 
+def test_a_quarantined_archive_lands_once_it_is_repaired(site):
+    quarantining = IngestPolicy(OnBadMember.QUARANTINE)
+    site.drop("tuesday.zip", TUESDAY_BROKEN)
+    site.drop("never repaired.zip", {"a.json": CUT_OFF})
+    (site.landing / "monday.zip").touch()
+    site.run(policy=quarantining).check()
+    assert site.ids() == "de"
+
+    site.drop("tuesday.zip", TUESDAY)
+    site.drop("monday.zip", MONDAY)
+    for _ in range(2):
+        site.run(policy=quarantining).check()
+        assert (site.ids(), len(site.table.commits())) == ("abcdef", 2)
+
+
+def test_a_replay_unpacks_only_what_failed_or_has_changed(site):
+    site.drop("monday.zip", MONDAY)
+    site.drop("sunday.zip", {"a.json": document("x")})
+    site.drop("tuesday.zip", TUESDAY_BROKEN)
+    site.run()
+    # Zeros under the old length and time: unpacking this archive again would fail the run.
+    monday, before = site.landing / "monday.zip", (site.landing / "monday.zip").stat()
+    monday.write_bytes(bytes(before.st_size))
+    os.utime(monday, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert "tuesday.zip" in site.run().reason
+
+    site.drop("sunday.zip", {"a.json": document("x"), "b.json": document("y")})
+    site.drop("tuesday.zip", TUESDAY)
+    site.run().check()
+    assert site.ids() == "abcdefxy"
+    assert (
+        3, "monday.zip", 0, "completed", 0, 2, 0
+    ) in reports.folder_attempts(site.table).collect()
+
+
 def test_a_withdrawn_archive_is_reported(site, caplog):
     site.drop("tuesday.zip", {**TUESDAY_BROKEN, "zone.json": document("g", "h", "i")})
     site.run()

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from landonce.plans import ingest, landing, orders
+from landonce.plans import ingest, landing, orders, streams
 from tests import ingest_model as model
 from tests.support import assert_rows, run_sql, tuples
 
@@ -29,6 +29,7 @@ MODELLED = [
     landing.landing_table_reconciliation,
     landing.json_record_parse,
     landing.json_field_drift,
+    streams.declared_schema_ingest,
 ]
 
 

@@ -1,18 +1,25 @@
 """Identities reach a transactional table format through its writer options.
 
-No such format is installed for the tests. A stand-in notes the options and rows that it receives.
+No such format is installed for the tests. A stand-in keeps a log as the open protocol describes it,
+skips the versions that this log has reached, and notes the order ids of each commit there.
 """
 
 import json
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from landonce import IdempotentWriter, NativeTable, Table, copy_stream, copy_table
+from landonce import IdempotentWriter, NativeTable, OpenTable, Table, WriteResult, cli, copy_stream
 from landonce.cluster.tasks import ship_with_tasks
-from landonce.tables.native import TooManyCommitsError, format_available, hand_over_requests
+from landonce.plans.appends import native_format_append
+from landonce.streaming.runner import query_id_of
+from landonce.tables.native import format_available
+from tests import awkward_data
 from tests.support import assert_rows
 
 
@@ -21,7 +28,7 @@ class Received(WriterCommitMessage):
     order_ids: list
 
 
-class RecordingWriter(DataSourceWriter):
+class LoggingWriter(DataSourceWriter):
     def __init__(self, options):
         self.options = options
 
@@ -30,26 +37,38 @@ class RecordingWriter(DataSourceWriter):
 
     def commit(self, messages):
         received = sorted(order_id for message in messages for order_id in message.order_ids)
-        identity = self.options.get("txnAppId"), self.options.get("txnVersion")
-        with open(self.options["path"], "a") as journal:
-            print(json.dumps([*identity, received]), file=journal)
-
-
-class Recording(DataSource):
+        earlier, app_id = commits_of(self.options["path"]), self.options.get("txnAppId")
+        version = None if app_id is None else int(self.options["txnVersion"])
+        if app_id is not None and any(app == app_id and own >= version for app, own, *_ in earlier):
+            return
+        actions = [
+            {"commitInfo": {"noted": [app_id, version, *received]}},
+            {"add": {"path": "part", "stats": json.dumps({"numRecords": len(received)})}},
+            {} if app_id is None else {"txn": {"appId": app_id, "version": version}},
+        ]
+        log = Path(self.options["path"].removeprefix("file:"), "_delta_log")
+        log.mkdir(parents=True, exist_ok=True)
+        (log / f"{len(earlier):020}.json").write_text("\n".join(map(json.dumps, actions)))
+
+
+class Logging(DataSource):
     def writer(self, schema, overwrite):
         assert not overwrite
-        return RecordingWriter(self.options)
+        return LoggingWriter(self.options)
 
 
 @pytest.fixture(scope="module")
 def stand_in(spark):
-    ship_with_tasks(writes_to)
-    spark.dataSource.register(Recording)
-    return Recording.name()
+    ship_with_tasks(commits_of)
+    spark.dataSource.register(Logging)
+    return Logging.name()
 
 
-def writes_to(path):
-    return [json.loads(line) for line in Path(path).read_text().splitlines()]
+def commits_of(path):
+    """Each commit as its identity, its version and its order ids."""
+    commits = sorted(Path(str(path).removeprefix("file:")).glob("_delta_log/*.json"))
+    first_lines = (json.loads(each.read_text().splitlines()[0]) for each in commits)
+    return [tuple(line["commitInfo"]["noted"]) for line in first_lines]
 
 
 def test_a_missing_format_is_recognised(spark):
@@ -58,17 +77,37 @@ def test_a_missing_format_is_recognised(spark):
 
 
 def test_the_writer_hands_over_identity_and_batch_id(stand_in, orders, tmp_path):
-    writer = IdempotentWriter("app", table_format=stand_in)
-    writer.append(orders("a"), tmp_path / "table", 7, task="day.zip/a.json")
-    assert writes_to(tmp_path / "table") == [["app/day.zip/a.json", "7", ["a"]]]
+    writer, table = IdempotentWriter("app", table_format=stand_in), tmp_path / "table"
+    assert writer.append(orders("a", "b"), table, 7, task="day.zip/a.json") == WriteResult(1, 2, 0)
+    assert writer.append(orders("c"), table, 7, task="day.zip/a.json") == WriteResult(0, 0, 0)
+    assert commits_of(table) == [("app/day.zip/a.json", 7, "a", "b")]
+
+
+def test_an_identity_that_only_a_log_checkpoint_holds_is_known(spark, tmp_path):
+    (tmp_path / "_delta_log").mkdir()
+    summed_up = pa.table({"txn": [{"appId": "app", "version": 5}, None]})
+    pq.write_table(summed_up, tmp_path / f"_delta_log/{10:020}.checkpoint.parquet")
+    table = NativeTable(spark, tmp_path)
+    assert table.has_reached("app", 5) and not table.has_reached("app", 6)
+
+
+def test_a_format_that_would_ignore_the_identity_is_refused(spark, orders, tmp_path):
+    with pytest.raises(ValueError, match="keeps no identities"):
+        NativeTable(spark, tmp_path / "table", "orc").offer(orders("a"), "app", 0)
 
 
 def test_a_copy_hands_over_query_id_and_batch_id(spark, stand_in, orders, tmp_path):
-    source = Table(spark, tmp_path / "source")
-    source.append(orders("a", "b"))
-    target = NativeTable(spark, tmp_path / "copy", stand_in)
-    run = copy_table(source, target, tmp_path / "checkpoint").check()
-    assert writes_to(target.path) == [[run.query_id, "0", ["a", "b"]]]
+    source, copy, checkpoint = (str(tmp_path / name) for name in ("source", "copy", "checkpoint"))
+    Table(spark, source).append(orders("a", "b"))
+    assert cli.main(["copy", source, copy, checkpoint, "--format", stand_in]) == 0
+    assert commits_of(copy) == [(query_id_of(spark, checkpoint), 0, "a", "b")]
+
+
+def test_an_open_table_hands_over_each_commit_once(spark, stand_in, orders, tmp_path):
+    for order_id in "ab":
+        OpenTable(spark, tmp_path, table_format=stand_in).append(orders(order_id))
+    assert [commit[1:] for commit in commits_of(tmp_path / "data")] == [(0, "a"), (1, "b")]
+    assert OpenTable(spark, tmp_path, table_format=stand_in).public_version() == 1
 
 
 def test_a_native_table_can_be_the_source_of_a_copy(spark, settings, orders, tmp_path):
@@ -80,26 +119,29 @@ def test_a_native_table_can_be_the_source_of_a_copy(spark, settings, orders, tmp
     assert copy.read().collect() == source.read().collect()
 
 
-def test_requests_are_offered_in_order_and_known_replays_not_at_all(spark, stand_in, tmp_path):
-    requests = spark.createDataFrame(
-        [
-            (4, "t", "app", "x", 2),
-            (1, "t", "app", "x", 1),
-            (2, "t", "app", "x", 1),
-            (3, "t", None, "x", 5),
-            (5, "u", "app", None, 0),
-        ],
-        "request_id BIGINT, table_name STRING, app_id STRING, task STRING, txn_version BIGINT",
+def test_requests_make_one_commit_per_table_and_identity(spark, stand_in, orders, tmp_path):
+    requests = {
+        (4, "t", "app", "x", 3): "appended",
+        (0, "t", "app", "x", 1): "skipped",
+        (1, "t", "app", "x", 2): "appended",
+        (2, "t", "app", "x", 2): "skipped",
+        (3, "t", None, "x", 5): "appended",
+        (5, "t", "app", "x", None): "appended",
+        (6, "u", "app", None, 0): "appended",
+    }
+    tables = {
+        "write_requests": [(*request, None, None) for request in requests],
+        "write_rows": [(n, f"o-{n}", "someone", 1.5) for n in range(6)],
+    }
+    data_dir, lake = awkward_data.write(tmp_path, tables), tmp_path / "lake"
+    NativeTable(spark, lake / "t", stand_in).offer(orders("old"), "app/x", 1)
+
+    outcomes = native_format_append(spark, data_dir, stand_in, str(lake))
+    assert_rows(
+        outcomes.select("request_id", "outcome", "rows_written", "table_format"),
+        [(n, how, int(how == "appended" and n < 6), stand_in) for (n, *_), how in requests.items()],
+    )
+    assert Counter(commits_of(lake / "t")) == Counter(
+        [("app/x", 1, "old"), ("app/x", 3, "o-1", "o-4"), (None, None, "o-3", "o-5")]
     )
-    rows = spark.range(1, 5).selectExpr("id AS request_id", "'o-' || id AS order_id")
-
-    with pytest.raises(TooManyCommitsError):
-        hand_over_requests(requests, rows, tmp_path, stand_in, max_commits=3)
-    outcomes = hand_over_requests(requests, rows, tmp_path, stand_in, max_commits=4)
-    assert_rows(outcomes.where("outcome = 'skipped'").select("request_id"), [(2,)])
-    assert writes_to(tmp_path / "t") == [
-        ["app/x", "1", ["o-1"]],
-        [None, None, ["o-3"]],
-        ["app/x", "2", ["o-4"]],
-    ]
-    assert writes_to(tmp_path / "u") == [["app", "0", []]]
+    assert commits_of(lake / "u") == [("app", 0)]

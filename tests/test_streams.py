@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from landonce import SchemaMismatchError, Table, TableGroup, copy_stream, copy_table
+from landonce import SchemaMismatchError, Table, TableGroup, compact, copy_stream, copy_table
 from landonce.plans import streams_sql
 from landonce.schemas import ORDER
 from landonce.sources.inputs import read_input, stream_input, stream_parquet
@@ -16,6 +16,7 @@ from landonce.streaming.fan_out import FanOut
 from landonce.streaming.multi_write import append_with_totals, current_totals, serve_requests
 from landonce.tables.faults import Crash, PlannedCrashError
 from landonce.tables.inspection import identity_history
+from landonce.tables.late_arrivals import LATE
 from landonce.tables.table import RETRACTED
 from tests import awkward_data
 from tests import ingest_model as model
@@ -71,6 +72,40 @@ def test_a_copy_never_sees_what_a_crash_left_in_its_source(spark, orders, tmp_pa
     assert order_ids(copy.read()) == ["a"]
 
 
+def test_a_copy_follows_its_source_through_compactions(spark, orders, tmp_path):
+    source, copy = Table(spark, tmp_path / "source"), Table(spark, tmp_path / "copy")
+    source.append(orders("a"))
+    copy_table(source, copy, tmp_path / "checkpoint").check()
+
+    source.append(orders("b"))
+    assert copy_table(source, Crash(after_commit=True).arm(copy), tmp_path / "checkpoint").error
+    for order_id in "cd":
+        source.append(orders(order_id))
+        source = compact(source, tmp_path / f"up to {order_id}")
+    source.append(orders("e"))
+    copy_table(source, copy, tmp_path / "checkpoint").check()
+    assert order_ids(copy.read()) == list("abcde")
+
+    source = compact(source, tmp_path / "up to e")
+    (tmp_path / "up to d").rename(tmp_path / "retired")
+    newcomer = Table(spark, tmp_path / "newcomer")
+    copy_table(source, copy, tmp_path / "checkpoint").check()
+    copy_table(source, newcomer, tmp_path / "new checkpoint").check()
+    assert order_ids(copy.read()) == order_ids(newcomer.read()) == list("abcde")
+
+
+def test_a_copy_that_is_behind_fails_if_the_compacted_folder_is_gone(spark, orders, tmp_path):
+    source, copy = Table(spark, tmp_path / "source"), Table(spark, tmp_path / "copy")
+    source.append(orders("a"))
+    copy_table(source, copy, tmp_path / "checkpoint").check()
+    source.append(orders("b"))
+    compacted = compact(source, tmp_path / "compacted")
+    (tmp_path / "source").rename(tmp_path / "retired")
+    with pytest.raises(ValueError, match="cannot continue"):
+        copy_table(compacted, copy, tmp_path / "checkpoint").check()
+    assert order_ids(copy.read()) == ["a"]
+
+
 def test_a_table_that_replaces_rows_cannot_be_copied_as_appends(spark, orders, tmp_path):
     source = Table(spark, tmp_path / "source")
     source.append(orders("a"))
@@ -127,6 +162,29 @@ def test_served_versions_survive_restarts(spark, awkward_dir, tmp_path):
     assert_matches_sql(tables.identity_states(), streams_sql.IDENTITY_STATES, awkward_dir)
 
 
+def test_requests_take_effect_in_id_order_whatever_their_files(spark, awkward_dir, tmp_path):
+    requests = sorted(model.table(awkward_dir, "write_requests"), key=lambda request: -request[0])
+    arrive = partial(awkward_data.write_part, tmp_path / "write_requests.parquet", "write_requests")
+    for part in range(3):
+        arrive(part, requests[part::3])
+    tables, rows = TableGroup(spark, tmp_path / "tables"), partial(
+        read_input, spark, awkward_dir, "write_rows"
+    )
+    stream = stream_input(spark, tmp_path, "write_requests")
+    run = partial(serve_requests, stream, rows, tables, tmp_path / "checkpoint")
+    Crash(after_commit=True).arm(tables.store)
+
+    assert isinstance(run(len(requests) // 3 + 1).error, PlannedCrashError)
+    run().check()
+    assert len(tables.store.commits()) == 3 and not tables.store.holds(LATE)
+    assert_matches_sql(tables.identity_states(), streams_sql.IDENTITY_STATES, awkward_dir)
+
+    _, *repeated = next(request for request in requests if None not in request[:5])
+    arrive(3, [(-(10**9), *repeated)])
+    run().check()
+    assert_rows(tables.store.read_dataset(LATE).select("request_id"), [(-(10**9),)])
+
+
 def test_totals_agree_with_detail_although_every_batch_crashes(spark, orders, arrive, tmp_path):
     totals = Table(spark, tmp_path / "totals")
     for ids in (["a", "a", "b"], ["a", None]):
@@ -159,6 +217,24 @@ def test_a_fan_out_completes_a_batch_that_failed_between_targets(spark, orders,
     assert_rows(identity_history(tables["b"]), [(0, "app/b", 0, 2), (1, "app/b", 1, 1)])
 
 
+def test_a_fan_out_serves_a_thousand_targets_and_then_opens_only_its_own(spark, arrive, tmp_path):
+    root, route = tmp_path / "tables", (F.expr("'t' || id % 1000"), tmp_path / "checkpoint")
+    stream, opened = arrive(spark.range(0, 3000, 1, 3)), []
+    crashing = FanOut(spark, root, "app", Crash(after_commit=True).open_table)
+    assert isinstance(crashing.run(stream, *route).error, PlannedCrashError)
+    crashing.run(stream, *route).check()
+    routed = crashing.read("id BIGINT")
+    assert len(routed.inputFiles()) == 1000
+    assert_rows(routed, [(n,) for n in range(3000)])
+
+    def open_table(session, path):
+        opened.append(path)
+        return Table(session, path)
+
+    FanOut(spark, root, "app", open_table).run(arrive(spark.range(7, 8)), *route).check()
+    assert opened == [f"{root}/_target=t7"]
+
+
 def test_a_fan_out_keeps_to_each_targets_schema(spark, orders, arrive, tmp_path):
     stream, target = arrive(orders("a")), F.col("order_id")
     FanOut(spark, tmp_path / "tables", "old").run(stream, target, tmp_path / "old").check()
