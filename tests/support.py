@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from landonce.cluster import files
-from landonce.schemas import INPUT_TABLES
 
 
 def order(order_id):
@@ -51,10 +50,9 @@ def tuples(arrow_table):
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(name)
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
