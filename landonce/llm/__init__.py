@@ -6,7 +6,8 @@ and returns one row per input row. All of them treat odd input alike:
 - A null text is an empty text, and an empty table gives an empty result.
 - Other columns are not read, so their names cannot clash with those of a result.
 - Ids may be null or repeated. A document is known by its id and its text together, which results
-  carry as the column `key`. Documents are in order of id, null last, and then of a hash of the text.
+  carry as the column `key`. Documents are in order of id, null last, and then of a hash of the
+  text.
 """
 
 import sys

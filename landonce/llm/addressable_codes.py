@@ -48,7 +48,7 @@ def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> bytes:
 
 
 def best_widths(values: np.ndarray) -> list[int]:
-    """The chunk widths that make the encoding smallest, by dynamic programming over bit positions."""
+    """The chunk widths that make the encoding smallest, by dynamic programming over the bits."""
     bits = max(int(values.max(initial=0)).bit_length(), 1)
     reaching = [len(values), *(np.count_nonzero(values >= 2**bit) for bit in range(1, bits))]
     best = {bits: (0.0, [])}

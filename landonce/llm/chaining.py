@@ -45,11 +45,12 @@ def merge_seeds(matches: Iterable[tuple[int, int]], seed_words: int) -> list[Anc
 
 
 def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
-    """For each anchor, in target order, the best chain that ends in it: its score and previous anchor.
+    """For each anchor, in target order, the score and the previous anchor of its best chain.
 
     A chain's anchors follow each other on both sides. It scores their lengths less `GAP_COST` per
-    word between them. That cost splits into one term per anchor, so the best predecessor is a prefix
-    maximum over source ends, which a Fenwick tree gives while a sweep moves along the target.
+    word between them. That cost splits into one term per anchor, so the best predecessor is a
+    prefix maximum over source ends, which a Fenwick tree gives while a sweep moves along the
+    target.
     """
     source_ends = sorted({anchor.source + anchor.length for anchor in anchors})
     waiting = sorted(range(len(anchors)), key=lambda n: -anchors[n].target - anchors[n].length)
@@ -128,12 +129,14 @@ class Aligner:
                 yield from self._accept(source, [anchor], 0)
 
     def _extend(self, one: list[int], other: list[int]) -> tuple[int, int, int]:
-        """How far both sides align, and with how many edits. Matches must make up for each burst."""
+        """How far both sides align, and with how many edits. Matches must pay for each burst."""
         at = other_at = edits = 0
         while True:
             fronts = islice(_wavefronts(one, other, at, other_at), _MAX_BURST_EDITS + 1)
             for burst, front in enumerate(fronts):
-                gained, i, j = max((min(i - at, i + d - other_at), i, i + d) for d, i in front.items())
+                gained, i, j = max(
+                    (min(i - at, i + d - other_at), i, i + d) for d, i in front.items()
+                )
                 if gained and (not burst or burst < self._edit_share * gained):
                     at, other_at, edits = i, j, edits + burst
                     break
@@ -142,7 +145,7 @@ class Aligner:
 
 
 def edit_distance(one: list[int], other: list[int], limit: int) -> int | None:
-    """The least number of insertions, deletions and substitutions, or None if it exceeds `limit`."""
+    """The fewest insertions, deletions and substitutions, or None if they exceed `limit`."""
     if one == other:
         return 0
     for edits, front in enumerate(islice(_wavefronts(one, other, 0, 0), limit + 1)):

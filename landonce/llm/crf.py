@@ -32,7 +32,7 @@ class Chain(NamedTuple):
         return 1 - potentials / (potentials + forward * backward), pairs[follows[1:]].sum()
 
     def _forward_backward(self, features: np.ndarray, follows: np.ndarray) -> tuple:
-        """Node and edge potentials, and each tag's odds given the tokens up to it and from it on."""
+        """Node and edge potentials, and each tag's odds from the left and from the right."""
         scores = self.weights.take(features).sum(axis=0, dtype=np.float64) + self.bias
         potentials = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
         links = np.where(follows, np.exp(self.coupling), 1.0)
@@ -50,10 +50,10 @@ def fit_chain(
     penalty: float = 0.3,
     iterations: int = 60,
 ) -> Chain:
-    """Maximizes the conditional likelihood of `tags` under an L2 `penalty`, by resilient propagation.
+    """Maximizes the likelihood of `tags` under an L2 `penalty`, by resilient propagation.
 
-    That method follows only the sign of each gradient, so rare features learn as fast as common ones.
-    Without any tagged token the field tags nothing.
+    That method follows only the sign of each gradient, so rare features learn as fast as common
+    ones. Without any tagged token the field tags nothing.
     """
     weights = np.zeros(n_features, np.float32)
     if not tags.any():
@@ -88,7 +88,9 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     a2, b2, c2 = a[1::2], b[1::2], c[1::2]
     scale = 1 / (c2 * b1 + 1)
     values = b.copy()
-    values[1::2] = _iterate((a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale)
+    values[1::2] = _iterate(
+        (a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale
+    )
     before = values[1:-1:2]
     values[2::2] = (a[2::2] * before + b[2::2]) / (c[2::2] * before + 1)
     return values

@@ -3,7 +3,8 @@
 Each window of an item is the set of its shingles, each with its offset. A stretch of a document
 that holds enough of them must hold one of the window's rarest few, its prefix. So only prefix
 shingles are joined, and a phrase that is common in the corpus never makes a candidate. Candidates
-must pass a length bound and a positional bound, and are then verified on their words, not on hashes.
+must pass a length bound and a positional bound, and are then verified on their words, not on
+hashes.
 
 The corpus is scanned twice and never shuffled: once to count the benchmark's shingles, and once to
 cut out the words around each prefix shingle.
@@ -53,7 +54,9 @@ def find_contamination(
     windows = materialize(_distinct_windows(benchmark, window_words, shingle_words))
     widths = [row.width for row in windows.select("width").distinct().collect()] or [shingle_words]
 
-    prefixes = materialize(_prefixes(windows, _frequencies(texts, windows, widths), min_containment))
+    prefixes = materialize(
+        _prefixes(windows, _frequencies(texts, windows, widths), min_containment)
+    )
     probe = partial(_probes, broadcast_filter(prefixes, "shingle"), widths, window_words)
     scanned = materialize(map_texts(texts, probe, _PROBES))
     hits = _occurrences(scanned, prefixes).groupBy("key").agg(
@@ -162,7 +165,9 @@ def _find_shingles(
     return np.concatenate(places)[order], np.concatenate(found)[order]
 
 
-def _probes(wanted: Broadcast, widths: list[int], window_words: int, batch: pa.RecordBatch) -> tuple:
+def _probes(
+    wanted: Broadcast, widths: list[int], window_words: int, batch: pa.RecordBatch
+) -> tuple:
     """Each document's prefix shingles, with all the words that a window around one may cover."""
     words = Words(batch["text"], LOWER_CASE_ALPHANUMERIC)
     places, shingles = _find_shingles(words, wanted, widths)

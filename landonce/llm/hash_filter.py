@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size, which keeps a scan from emitting rows that no join would match."""
+"""A Bloom filter of bounded size, which keeps a scan from emitting rows that cannot match."""
 
 import numpy as np
 from pyspark import Broadcast

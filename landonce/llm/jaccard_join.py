@@ -6,7 +6,8 @@
 3. Candidates are verified on their full n-gram sets. Pairs are never listed: nodes are grouped into
    blocks around their largest bucket, and each two blocks that share a bucket form a tile, which a
    task checks with matrix products. A large bucket thus spreads over many tiles of bounded size.
-4. A tile returns each node's number of links and a spanning forest, whose components are the classes.
+4. A tile returns each node's number of links and a spanning forest, whose components are the
+classes.
 """
 
 import math
@@ -69,8 +70,8 @@ def jaccard_join(
     are copies of each other. A pair right at the threshold is found with probability `recall`, and
     more similar pairs more surely. No pair below the threshold is linked.
 
-    Returns `key`, `doc_id`, `n_links` (to other rows, repeated ones included), `class_id` (the least
-    id that a chain of links reaches) and `kept`, which is true for one row of each class.
+    Returns `key`, `doc_id`, `n_links` (to other rows, repeated ones included), `class_id` (the
+    least id that a chain of links reaches) and `kept`, which is true for one row of each class.
     """
     texts = keyed_texts(docs)
     sign = partial(_sign, ngram_words, choose_banding(threshold, recall, max_hashes))
@@ -102,7 +103,7 @@ def jaccard_join(
 
 
 def _place_in_tiles(nodes: DataFrame) -> DataFrame:
-    """The candidates with their shared `buckets`, their `block` and the `partners` of that block."""
+    """The candidates with their shared `buckets`, their `block` and its `partners`."""
     members = nodes.select("node", "n_grams", "copies", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     candidates = materialize(
@@ -125,7 +126,9 @@ def _place_in_tiles(nodes: DataFrame) -> DataFrame:
         "explode(buckets) AS bucket",
     )
 
-    spanned = places.groupBy("bucket").agg(F.expr("collect_set(block) AS blocks"), F.expr("count(*) n"))
+    spanned = places.groupBy("bucket").agg(
+        F.expr("collect_set(block) AS blocks"), F.expr("count(*) n")
+    )
     spanned = materialize(spanned.where("size(blocks) > 1"))
     return materialize(
         join_salted(places, spanned, ["bucket"], "n", "left")
@@ -151,7 +154,9 @@ def _verify_tile(tile: pa.Table, ngram_words: int, threshold: float) -> pa.Table
     """The links between a tile's two blocks, or within its only one. No other tile sees them."""
     (rows,) = tile.combine_chunks().to_batches()
     grams = _Sets(*_ngrams(rows["text"], ngram_words))
-    buckets = _Sets(rows["buckets"].flatten().to_numpy(), rows["buckets"].value_lengths().to_numpy())
+    buckets = _Sets(
+        rows["buckets"].flatten().to_numpy(), rows["buckets"].value_lengths().to_numpy()
+    )
     block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
     low, high = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
 
@@ -168,7 +173,9 @@ def _verify_tile(tile: pa.Table, ngram_words: int, threshold: float) -> pa.Table
         least = merge_edges(least, some[one], high[other])
     found = np.flatnonzero(links)
     nodes = rows["node"]
-    return pa.table({"node": nodes.take(found), "root": nodes.take(least[found]), "links": links[found]})
+    return pa.table(
+        {"node": nodes.take(found), "root": nodes.take(least[found]), "links": links[found]}
+    )
 
 
 class _Sets:

@@ -68,14 +68,18 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 
 
 def _segments(texts: DataFrame, min_lines: int) -> DataFrame:
-    """The stretches of repeated lines in each document: their line `numbers` and ids (`symbols`)."""
+    """Each document's stretches of repeated lines: their line `numbers` and ids (`symbols`)."""
     trimmed = F.transform(
         F.split("text", "\n"),
-        lambda line, n: F.struct(n.alias("number"), F.btrim(line, F.lit(" \t\r\v\f")).alias("text")),
+        lambda line, n: F.struct(
+            n.alias("number"), F.btrim(line, F.lit(" \t\r\v\f")).alias("text")
+        ),
     )
     filled = F.posexplode(F.filter(trimmed, lambda line: line["text"] != "")).alias("place", "line")
     lines = materialize(
-        texts.select("key", filled).selectExpr("key", "place", "line.number", "unhex(md5(line.text)) AS digest")
+        texts.select("key", filled).selectExpr(
+            "key", "place", "line.number", "unhex(md5(line.text)) AS digest"
+        )
     )
     repeated = lines.groupBy("digest").count().where("count > 1")
     ids = materialize(repeated.withColumn("symbol", F.monotonically_increasing_id()))
@@ -93,7 +97,7 @@ def _segments(texts: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _repeats(sequences: DataFrame, min_lines: int) -> DataFrame:
-    """Per sequence, its maximal `runs`, and the offsets that are `copied` even in its first copy."""
+    """Per sequence, its maximal `runs`, and the offsets `copied` even in its first copy."""
     suffixes = (
         suffix_array(sequences.select("sequence", "symbols"))
         .withColumn("length", F.greatest("lcp", "next_lcp"))
@@ -110,7 +114,9 @@ def _repeats(sequences: DataFrame, min_lines: int) -> DataFrame:
             F.struct("origin", "offset").alias("place"),
         )
     )
-    earliest = members.groupBy("interval").agg(F.expr("min(place) AS earliest"), F.expr("count(*) AS n"))
+    earliest = members.groupBy("interval").agg(
+        F.expr("min(place) AS earliest"), F.expr("count(*) AS n")
+    )
 
     # A run is not maximal if it is the rest of the run that starts one line before it.
     end = F.col("offset") + F.col("length")

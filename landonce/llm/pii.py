@@ -22,12 +22,13 @@ _ALPHANUMERIC = r"[\p{L}\p{N}]"
 def replace_pii(
     docs: DataFrame, secret: bytes, given_names: Sequence[Sequence[str]] = GIVEN_NAMES
 ) -> DataFrame:
-    """Replaces names, e-mail and IPv4 addresses, phone, card and social security numbers, and secrets.
+    """Replaces names, e-mail and IPv4 addresses, phone and card numbers, SSNs and secrets.
 
     A stand-in has the type, script, case and separators of the original. Names keep their gender,
     and card numbers their network digit and a valid check digit. Equal entities get equal stand-ins
     everywhere, and different ones never do. A surname that a document introduces is also replaced
-    where it stands alone there. `given_names` are groups of capitalized names of one script and gender.
+    where it stands alone there. `given_names` are groups of capitalized names of one script and
+    gender.
 
     The result depends on the corpus and on `secret`, without which it cannot be traced back. Query
     plans hold values derived from the secret, so treat them, and the event log, as confidential.
@@ -42,7 +43,9 @@ def replace_pii(
     entities = mentions.where("kind IS NOT NULL").groupBy("kind", "value").count()
     surrogates = assign_surrogates(materialize(entities), secret, given_names)
 
-    edit = F.struct("number", "kind", F.coalesce(_in_format_of_mention(), "mention").alias("surrogate"))
+    edit = F.struct(
+        "number", "kind", F.coalesce(_in_format_of_mention(), "mention").alias("surrogate")
+    )
     edits = (
         join_salted(mentions.where("kind IS NOT NULL"), surrogates, ["kind", "value"], "count")
         .unionByName(mentions.where("kind IS NULL"), allowMissingColumns=True)
@@ -68,13 +71,17 @@ def _find_mentions(
     """
     given = [name for group in given_names for name in group]
     introduced = F.filter("found", lambda word: word.rlike(f"^{SURNAME}$") & ~word.isin(given))
-    alternatives = F.transform(F.array_distinct(introduced), lambda name: F.concat(F.lit("|"), name))
+    alternatives = F.transform(
+        F.array_distinct(introduced), lambda name: F.concat(F.lit("|"), name)
+    )
     again = F.when(F.col("surnames") != "", F.regexp_extract_all("text", with_surnames, 0))
     mention = F.col("mention")
     return (
         texts.withColumn("found", F.regexp_extract_all("text", F.lit(general), 0))
         .withColumn("surnames", F.array_join(alternatives, ""))
-        .select("key", "surnames", F.posexplode(F.coalesce(again, "found")).alias("number", "mention"))
+        .select(
+            "key", "surnames", F.posexplode(F.coalesce(again, "found")).alias("number", "mention")
+        )
         .withColumn("kind", _kind(mention, given))
         .withColumn("value", _canonical(F.col("kind"), mention))
     )
@@ -107,10 +114,14 @@ def _in_format_of_mention() -> Column:
 
     Separators and capitals stay where they are, and so does whatever precedes the value.
     """
-    old, new = (F.regexp_extract_all(text, F.lit(_ALPHANUMERIC), 0) for text in ("mention", "surrogate"))
+    old, new = (
+        F.regexp_extract_all(text, F.lit(_ALPHANUMERIC), 0) for text in ("mention", "surrogate")
+    )
     lead = F.slice(old, 1, F.greatest(F.size(old) - F.size(new), F.lit(0)))
     cased = F.zip_with(
-        old, F.concat(lead, new), lambda was, now: F.when(was != F.lower(was), F.upper(now)).otherwise(now)
+        old,
+        F.concat(lead, new),
+        lambda was, now: F.when(was != F.lower(was), F.upper(now)).otherwise(now),
     )
     return (
         F.when(F.col("kind") == "given_name", F.initcap("surrogate"))
@@ -125,4 +136,6 @@ def _as_replacement(edit: Column) -> Column:
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+    return F.array_join(
+        F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), ""
+    )

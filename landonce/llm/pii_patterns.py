@@ -5,10 +5,12 @@ from collections.abc import Sequence
 
 # Common given names. Each group has one script and one gender, and a name is replaced within it.
 GIVEN_NAMES = (
-    "Alice Barbara Carmen Catherine Claudia Elizabeth Emily Emma Fatima Isabel Jane Jennifer Jessica "
-    "Julia Laura Linda Margaret Maria Mary Monika Olivia Patricia Priya Sarah Sophie Susan".split(),
+    "Alice Barbara Carmen Catherine Claudia Elizabeth Emily Emma Fatima Isabel Jane Jennifer "
+    "Jessica Julia Laura Linda Margaret Maria Mary Monika Olivia Patricia Priya Sarah Sophie "
+    "Susan".split(),
     "Ahmed Andrew Carlos Charles Daniel David François George James Javier John Joseph Juan Klaus "
-    "Matthew Michael Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang".split(),
+    "Matthew Michael Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William "
+    "Wolfgang".split(),
     "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
@@ -24,7 +26,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAMES = r"(?i:(?:[a-z]{1,12}+_){0,3}(?:password|passwd|secret|token|api[_-]?key))"
 
 # What comes before the value in `password = "..."`.
-SECRET_LABEL = _SECRET_NAMES + r"""["']?[ \t]{0,3}(?:=[ \t]{0,3}["']?|:[ \t]{0,3}(?:["']|(?=\S*\d)))"""
+SECRET_LABEL = (
+    _SECRET_NAMES + r"""["']?[ \t]{0,3}(?:=[ \t]{0,3}["']?|:[ \t]{0,3}(?:["']|(?=\S*\d)))"""
+)
 
 # Kinds that their own characters give away, in order of precedence.
 FORMATS = {

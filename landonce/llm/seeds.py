@@ -21,7 +21,7 @@ def minimizers(words: Words, seed_words: int, window: int) -> tuple[np.ndarray,
 
 
 def link_to_earliest(stored: DataFrame) -> DataFrame:
-    """From each `key`'s `positions` and `seeds`, its `matches`: the seeds that occur more than once.
+    """From each `key`'s `positions` and `seeds`, its `matches`: the seeds that are not unique.
 
     A match is a `position` with the `source` and `source_position` where its seed first occurs,
     which may be the match itself. Most seeds are shuffled once, for a window. The few that would
@@ -53,7 +53,12 @@ def _frequent_seeds(stored: DataFrame) -> list[int]:
     partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = stored.agg(F.sum(F.size("positions"))).first()[0] or 1
     share = min(_SAMPLES_PER_PARTITION * partitions / total, 1.0)
-    counts = stored.select(F.explode("seeds").alias("seed")).sample(share, seed=0).groupBy("seed").count()
+    counts = (
+        stored.select(F.explode("seeds").alias("seed"))
+        .sample(share, seed=0)
+        .groupBy("seed")
+        .count()
+    )
     frequent = counts.where(F.col("count") >= _SAMPLES_PER_PARTITION / 4).orderBy(F.desc("count"))
     return [row.seed for row in frequent.take(4 * partitions)]
 

@@ -1,10 +1,10 @@
 """The suffix array of many sequences, with its longest common prefixes, by prefix doubling.
 
 A suffix's place is its first symbol and its rank among the suffixes that start with that symbol.
-Tied suffixes share the first rank of their group, as in Larsson and Sadakane (2007), so refining one
-group never moves another. Each pass orders tied suffixes by the places of the suffixes further on,
-and a sequence leaves the loop once none of its suffixes is tied. Each sequence ends in a symbol of
-its own, so every tie is broken in the end.
+Tied suffixes share the first rank of their group, as in Larsson and Sadakane (2007), so refining
+one group never moves another. Each pass orders tied suffixes by the places of the suffixes further
+on, and a sequence leaves the loop once none of its suffixes is tied. Each sequence ends in a symbol
+of its own, so every tie is broken in the end.
 """
 
 from functools import reduce
@@ -35,7 +35,12 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         suffixes.drop("depth")
         .unionByName(shared, allowMissingColumns=True)
         .groupBy("sequence", "offset")
-        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("symbol", "rank", "lcp", "next_lcp")))
+        .agg(
+            *(
+                F.zeroifnull(F.max(name)).alias(name)
+                for name in ("symbol", "rank", "lcp", "next_lcp")
+            )
+        )
     )
 
 
@@ -101,7 +106,9 @@ def _common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     differ = """zip_with(own || array(-1L), slice(symbols, first + shift + 1, reach),
         (one, another) -> NOT one <=> another)"""
     return (
-        both.withColumn("stops", F.expr(f"array_compact(transform({differ}, (d, n) -> if(d, first + n, NULL)))"))
+        both.withColumn(
+            "stops", F.expr(f"array_compact(transform({differ}, (d, n) -> if(d, first + n, NULL)))")
+        )
         .selectExpr("sequence", "other", "shift", "stops", "explode(offsets) AS offset")
         .withColumn("lcp", F.expr("filter(stops, stop -> stop >= offset)[0] - offset"))
     )

@@ -38,7 +38,7 @@ _CODE_CLASSES = (
     string.ascii_uppercase[6:],
 )
 
-# From this attempt on the format is taken to be crowded, and a stand-in may be longer than its value.
+# From this attempt on a format counts as crowded, and a stand-in may be longer than its value.
 _CROWDED = 6
 _MAX_ATTEMPTS = 40
 
@@ -70,7 +70,9 @@ def assign_surrogates(
         if pending.isEmpty():
             return materialize(reduce(DataFrame.unionByName, settled))
         taken = taken.union(settled[-1].select("kind", "surrogate"))
-    raise ValueError(f"too few unused values of kind {pending.first().kind} for distinct surrogates")
+    raise ValueError(
+        f"too few unused values of kind {pending.first().kind} for distinct surrogates"
+    )
 
 
 def luhn_digit(digits: Column) -> Column:
@@ -97,7 +99,7 @@ def _name_cycle(secret: bytes, given_names: Sequence[Sequence[str]]) -> dict[str
 
 
 def _propose(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
-    """Each entity's draw for this attempt. A value's `head` and `tail` show its type and are kept."""
+    """Each entity's draw for this attempt. A value's `head` and `tail` show its type and stay."""
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
     tail = (
         F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
@@ -137,7 +139,8 @@ def _replacement(kind: Column, old: Column, place: Column, draw: Column) -> Colu
     # A letter of any other script is replaced by one of its neighbours in Unicode.
     row = F.ascii(old) - F.ascii(old) % 16
     neighbours = F.transform(
-        F.sequence(row, row + 15), lambda point: F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
+        F.sequence(row, row + 15),
+        lambda point: F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"),
     )
     letters = F.regexp_replace(F.array_join(neighbours, ""), r"[^\p{Ll}\p{Lo}\p{Nd}]", "")
     choices = F.coalesce(alphabet, F.when(old.rlike(r"[\p{Ll}\p{Lo}\p{Nd}]"), letters), old)
@@ -150,7 +153,9 @@ def _class_of(character: Column, classes: Sequence[str]) -> Column:
 
 def _octet(old: Column, draw: Column, any_length: bool) -> Column:
     digits = F.lit(0) if any_length else F.length(old)
-    least, choices = (F.get(F.lit(by_digits), digits) for by_digits in ([1, 1, 10, 100], [223, 9, 90, 124]))
+    least, choices = (
+        F.get(F.lit(by_digits), digits) for by_digits in ([1, 1, 10, 100], [223, 9, 90, 124])
+    )
     return (least + draw % choices).cast("string")
 
 
@@ -167,4 +172,6 @@ def _hmac(secret: bytes, message: Column) -> Column:
     """HMAC-SHA-256 as hex text (RFC 2104), keyed with the SHA-256 of the secret."""
     key = hashlib.sha256(secret).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    return F.sha2(
+        F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256
+    )

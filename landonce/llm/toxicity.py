@@ -46,14 +46,15 @@ def label_words(
 ) -> DataFrame:
     """Turns document `labels` (`doc_id`, `toxic` 0 or 1) into `text` and its `toxic_words`.
 
-    A cue is a word or stem that has `min_precision` of its occurrences in toxic documents, and is in
-    so many of them that a harmless word would be with a chance of `max_chance` at most. It must also
-    have as many different contexts, which keeps the words of a much-copied document from looking
-    toxic. Rarer cues are then sought in the toxic documents that have none yet. In toxic documents
-    the words with a cue are marked; those without any are left out.
-
-    Learns from the `max_documents` labelled ids with the least hashes, and keeps the `max_cues` best
-    cues of each search. Null ids and labels are ignored. Of an id's conflicting labels, toxic wins.
+    A cue is a word or stem that has `min_precision` of its occurrences in toxic documents, and is
+    in so many of them that a harmless word would be with a chance of `max_chance` at most. It must
+    also have as many different contexts, which keeps the words of a much-copied document from
+    looking toxic. Rarer cues are then sought in the toxic documents that have none yet. In toxic
+    documents the words with a cue are marked; those without any are left out.
+
+    Learns from the `max_documents` labelled ids with the least hashes, and keeps the `max_cues`
+    best cues of each search. Null ids and labels are ignored. Of an id's conflicting labels, toxic
+    wins.
     """
     sample = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -83,9 +84,9 @@ def fit_tagger(marked: DataFrame, max_sequences: int = 12_000) -> Chain:
     """Fits the field to rows of `text` and `toxic_words`, the numbers of its toxic words from 0.
 
     The texts are cut into sequences of 16 words, and the fit runs in this process on at most
-    `max_sequences` of them. A third have a toxic word and a third have none, all chosen by hash. The
-    last third show the harmless words that a first fit found most toxic, such as those that only
-    begin like an insult.
+    `max_sequences` of them. A third have a toxic word and a third have none, all chosen by hash.
+    The last third show the harmless words that a first fit found most toxic, such as those that
+    only begin like an insult.
     """
     marked, third = marked.select("text", "toxic_words"), max_sequences // 3
 
@@ -101,7 +102,9 @@ def fit_tagger(marked: DataFrame, max_sequences: int = 12_000) -> Chain:
     sequences = sample(True).union(sample(False)).toArrow()
     first_fit = marked.sparkSession.sparkContext.broadcast(tuple(fit(sequences)))
     mistakes = (
-        map_texts(marked, partial(_mistakes, first_fit), f"word long, marginal double, {_SEQUENCES}")
+        map_texts(
+            marked, partial(_mistakes, first_fit), f"word long, marginal double, {_SEQUENCES}"
+        )
         .groupBy("word", F.pmod(F.xxhash64("text"), F.lit(_MISTAKES_PER_WORD)))
         .agg(F.expr("max(struct(marginal, text, tags)) AS worst"))
         .orderBy(F.desc("worst"))
@@ -120,7 +123,9 @@ def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
     if there is a span, and length alone never raises it. A text without words, or null, scores 0.
     """
     parameters = docs.sparkSession.sparkContext.broadcast(tuple(tagger))
-    schema = "key binary, score double, spans array<struct<start long, end long, probability double>>"
+    schema = (
+        "key binary, score double, spans array<struct<start long, end long, probability double>>"
+    )
     scored = map_texts(spread_texts(keyed_texts(docs)), partial(_score, parameters), schema)
     return scored.select("key", id_of("key").alias("doc_id"), "score", "spans")
 
@@ -140,7 +145,7 @@ def _uses_of_suspects(labelled: DataFrame, min_precision: float) -> DataFrame:
 
 
 def _support(uses: DataFrame) -> DataFrame:
-    """The lesser of a cue's texts and its effective contexts: one over the chance that two agree."""
+    """The lesser of a cue's texts and its contexts, counted as 1 / the chance that two agree."""
     return (
         uses.groupBy("cue", "context")
         .agg(F.expr("double(count(*)) AS n"), F.expr("count_if(first_in_text) AS n_texts"))
@@ -232,7 +237,9 @@ def _mistakes(parameters: Broadcast, batch: pa.RecordBatch) -> tuple:
     marginals = Chain(*parameters.value).marginals(features, follows)
     wrong = np.flatnonzero((marginals > 0.05) & ~tags.flatten().to_numpy(zero_copy_only=False))
     sequences = words.owners()[wrong]
-    return features[0, wrong], marginals[wrong].round(6), texts.take(sequences), tags.take(sequences)
+    return features[0, wrong], marginals[wrong].round(6), texts.take(sequences), tags.take(
+        sequences
+    )
 
 
 def _score(parameters: Broadcast, batch: pa.RecordBatch) -> tuple:

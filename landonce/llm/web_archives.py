@@ -108,7 +108,9 @@ def read_warc_files(spark: SparkSession, folder: str, with_payload: bool = True)
 
 def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The `path` of each file, and its `name` relative to the folder. No content is read."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     name = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
     return reader.load(files.literal_glob(folder)).select("path", name.alias("name"))
 
@@ -130,7 +132,9 @@ def _for_each_file(
         if rows:
             yield list(zip(*rows))
 
-    return map_partitions(listed.repartitionByRange(min(count, MAX_BLOCKS) or 1, "name"), in_batches, ddl)
+    return map_partitions(
+        listed.repartitionByRange(min(count, MAX_BLOCKS) or 1, "name"), in_batches, ddl
+    )
 
 
 @contextmanager
@@ -181,7 +185,9 @@ def _convert_file(
                 fields["WARC-Warcinfo-ID"] = info_id
             fields["WARC-Block-Digest"] = warc_digest(block)
             # One gzip member per record lets an index point at any record.
-            n_bytes += output.write(zlib.compress(format_warc(own | fields, block), level, wbits=31))
+            n_bytes += output.write(
+                zlib.compress(format_warc(own | fields, block), level, wbits=31)
+            )
             n_records += 1
     yield name, warc_name, n_records, len(originals), n_bytes
 
@@ -229,7 +235,9 @@ def _read_records(with_payload: bool, path: str, name: str) -> Iterator[tuple]:
             if fields.get("warc-type") != "revisit" and "warc-truncated" not in fields:
                 _check_digest(fields, "warc-payload-digest", payload)
             stated = [fields.get(f"warc-{field}") for field in named]
-            yield name, *stated, head.decode("latin-1"), len(payload), payload if with_payload else None
+            yield name, *stated, head.decode("latin-1"), len(
+                payload
+            ), payload if with_payload else None
 
 
 def _check_digest(fields: dict[str, str], field: str, content: bytes) -> None:
