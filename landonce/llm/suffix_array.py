@@ -84,31 +84,40 @@ def _break_ties(suffixes: DataFrame, depth: int) -> DataFrame:
 def _common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     """The `lcp` of each suffix with the one before it, which lies `shift` further on in `other`.
 
-    Neighbours in the array tend to stay neighbours one symbol later. So all pairs with the same two
-    sequences and shift are compared in one go, which keeps a long repeat linear.
+    Neighbours in the array tend to stay neighbours one symbol later. Each such stretch of pairs is
+    compared in one go, which keeps a long repeat linear.
     """
     before = suffixes.selectExpr(
         "symbol", "rank + 1 AS rank", "sequence AS other", "offset AS start", "depth AS bound"
     )
-    diagonals = (
+    diagonal = ["sequence", "other", "shift"]
+    stretch = F.col("offset") - F.row_number().over(Window.partitionBy(diagonal).orderBy("offset"))
+    stretches = (
         suffixes.join(before, ["symbol", "rank"])
-        .groupBy("sequence", "other", F.expr("start - offset").alias("shift"))
+        .withColumn("shift", F.expr("start - offset"))
+        .withColumn("stretch", stretch)
+        .groupBy(*diagonal, "stretch")
         .agg(
-            F.expr("collect_list(offset) AS offsets"),
             F.expr("min(offset) AS first"),
+            F.expr("max(offset) AS last"),
             F.expr("max(offset + least(depth, bound)) - min(offset) AS reach"),
         )
     )
-    own = join_stored(diagonals, sequences.select("sequence", "symbols"), ["sequence"]).selectExpr(
-        "* EXCEPT (symbols)", "slice(symbols, first + 1, reach) AS own"
-    )
-    both = join_stored(own, sequences.selectExpr("sequence AS other", "symbols"), ["other"])
-    differ = """zip_with(own || array(-1L), slice(symbols, first + shift + 1, reach),
-        (one, another) -> NOT one <=> another)"""
-    return (
-        both.withColumn(
-            "stops", F.expr(f"array_compact(transform({differ}, (d, n) -> if(d, first + n, NULL)))")
+
+    def with_excerpt(df: DataFrame, of: str, start: str, name: str) -> DataFrame:
+        # As a generator's input the excerpt is cut at once, and the whole sequence is never copied.
+        return join_stored(
+            df, sequences.selectExpr(f"sequence AS {of}", "symbols"), [of]
+        ).selectExpr(
+            "* EXCEPT (symbols)", f"explode(array(slice(symbols, {start} + 1, reach))) AS {name}"
         )
-        .selectExpr("sequence", "other", "shift", "stops", "explode(offsets) AS offset")
+
+    own = with_excerpt(stretches, "sequence", "first", "own")
+    differ = "zip_with(own || array(-1L), theirs, (one, another) -> NOT one <=> another)"
+    stops = f"array_compact(transform({differ}, (differs, n) -> if(differs, first + n, NULL)))"
+    return (
+        with_excerpt(own, "other", "first + shift", "theirs")
+        .withColumn("stops", F.expr(stops))
+        .selectExpr(*diagonal, "stops", "explode(sequence(first, last)) AS offset")
         .withColumn("lcp", F.expr("filter(stops, stop -> stop >= offset)[0] - offset"))
     )

@@ -89,3 +89,11 @@ def test_the_sample_corpus_matches_a_scan(spark, sample_dir):
     found = jobs.deduplicated_lines(spark, sample_dir).collect()
     expected = without_repeats(list(zip(*table.to_pydict().values())), 2)
     assert Counter((r.doc_id, r.text, tuple(r.removed_lines)) for r in found) == expected
+
+
+def test_a_very_long_text_of_few_different_lines(corpus):
+    rows = [(1, "\n".join(random.Random(0).choices("abcdefgh", k=60_000)))]
+    found = remove_repeated_lines(corpus(rows), min_lines=6).collect()
+    assert Counter(
+        (r.doc_id, r.text, tuple(r.removed_lines)) for r in found
+    ) == without_repeats(rows, 6)
