@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
+from types import NoneType
 
 import numpy as np
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -25,6 +26,7 @@ from landonce.cluster.tasks import ship_with_tasks
 Converter = Callable[[list], list]
 
 _STRINGS_AND_BRACKETS = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]', re.DOTALL)
+_HALF_A_PAIR = re.compile(r"[\ud800-\udfff]")
 _DEPTH_AT_ONCE = 200
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
@@ -71,21 +73,23 @@ def converter(data_type: DataType) -> Converter:
 
 def storable(text: str) -> str:
     """JSON can escape half of a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
-    if text.isascii():
-        return text
-    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return _HALF_A_PAIR.sub("\ufffd", text)
 
 
 def _scalars(ways: dict[type, Callable], values: list) -> list:
-    try:
-        return [None if value is None else ways[type(value)](value) for value in values]
-    except KeyError:
-        raise WrongType from None
+    types = set(map(type, values)) - {NoneType}
+    if not types <= ways.keys():
+        raise WrongType
+    if types == {str} and not _HALF_A_PAIR.search("".join(filter(None, values))):
+        return values
+    return [None if value is None else ways[type(value)](value) for value in values]
 
 
 def _structs(fields: list[tuple[str, Converter]], values: list) -> list:
     objects = _present(values, dict)
     rows = zip(*(convert([each.get(name) for each in objects]) for name, convert in fields))
+    if len(objects) == len(values):
+        return list(rows)
     return [None if value is None else next(rows) for value in values]
 
 
