@@ -93,7 +93,7 @@ def fit_tagger(marked: DataFrame, max_sequences: int = 12_000) -> Chain:
     def sample(toxic: bool) -> DataFrame:
         texts = marked.where("size(toxic_words) > 0") if toxic else marked
         chosen = map_texts(texts, _cut, _SEQUENCES).where(F.array_contains("tags", True) == toxic)
-        return chosen.orderBy(F.xxhash64("text", "tags")).limit(third)
+        return chosen.distinct().orderBy(F.xxhash64("text", "tags")).limit(third)
 
     def fit(sequences: pa.Table) -> Chain:
         features = _features(_words(sequences["text"].combine_chunks()))
