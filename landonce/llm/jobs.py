@@ -3,7 +3,6 @@
 import os
 import secrets
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from landonce.cluster import files
 from landonce.cluster.scratch import folder_until_exit, materialize
-from landonce.llm.batches import map_partitions
 from landonce.llm.decontamination import find_contamination
 from landonce.llm.exact_dedup import find_exact_copies
 from landonce.llm.jaccard_join import jaccard_join
@@ -21,7 +19,7 @@ from landonce.llm.line_dedup import remove_repeated_lines
 from landonce.llm.mixing import measure_documents, plan_mix
 from landonce.llm.passage_dedup import remove_repeated_passages
 from landonce.llm.pii import replace_pii
-from landonce.llm.token_files import read_token_files, write_token_files
+from landonce.llm.token_files import map_token_files, write_token_files
 from landonce.llm.toxicity import fit_tagger, label_words, score_toxicity
 from landonce.operators.running import with_row_number
 from landonce.sources.inputs import input_path
@@ -145,16 +143,9 @@ def encode_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     folder = spark.conf.get(TOKEN_FOLDER, None) or f"{folder_until_exit(spark, 'tokens')}/corpus"
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT_ID)
-    return map_partitions(
-        read_token_files(spark, folder),
-        _checksums,
-        "doc_id long, start long, n_tokens long, ids_crc32 long",
-    )
+    return map_token_files(spark, folder, _lengths_and_checksums, "n_tokens long, ids_crc32 long")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
-        offsets = batch["ids"].offsets.to_numpy()
-        checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]
-        yield batch["doc_id"], batch["start"], np.diff(offsets), checksums
+def _lengths_and_checksums(documents: pa.ListArray) -> tuple:
+    ids, offsets = documents.values.to_numpy().astype("<u4"), documents.offsets.to_numpy()
+    return np.diff(offsets), [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]

@@ -8,7 +8,7 @@ A Parquet manifest, written last, lists the shards with their place in the whole
 open only what it names, so the leftovers of a lost executor are never read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -94,12 +94,20 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: `doc_id`, its `ids`, and as `start` the number of ids before them."""
+    return map_token_files(spark, folder, lambda ids: [ids], "ids array<int>")
+
+
+def map_token_files(
+    spark: SparkSession, folder: str, work: Callable[[pa.ListArray], Sequence], ddl: str
+) -> DataFrame:
+    """Like `read_token_files`, but in place of the ids come the columns that `work` makes of them.
+
+    It runs in the task that reads a shard, so the ids never have to travel to the JVM.
+    """
     manifest = _read_manifest(spark, folder).select("file", "start")
     tasks = min(manifest.count(), MAX_BLOCKS) or 1
-    read = partial(_read_shards, files.qualified(spark, folder))
-    return map_partitions(
-        manifest.repartition(tasks), read, "doc_id long, start long, ids array<int>"
-    )
+    read = partial(_read_shards, files.qualified(spark, folder), work)
+    return map_partitions(manifest.repartition(tasks), read, f"doc_id long, start long, {ddl}")
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> np.ndarray:
@@ -152,7 +160,7 @@ def _fill_shards(
         yield parts
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _read_shards(folder: str, work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with open_file(f"{folder}/{listed['file']}") as file:
             shard = TokenShard(file)
@@ -162,5 +170,5 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tup
                 last = min(np.searchsorted(offsets, offsets[first] + _TOKENS_PER_READ), len(doc_ids))
                 bounds = offsets[first : last + 1]
                 ids = as_lists(shard.ids[bounds[0] : bounds[-1]].view(np.int32), np.diff(bounds))
-                yield doc_ids[first:last], listed["start"] + bounds[:-1], ids
+                yield doc_ids[first:last], listed["start"] + bounds[:-1], *work(ids)
                 first = last

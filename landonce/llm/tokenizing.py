@@ -1,13 +1,14 @@
 """Encodes texts with the `tokenizers` library, asking it only once about each frequent word."""
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from landonce.llm.batches import offsets_of, ranges
 from landonce.llm.words import (
@@ -36,6 +37,9 @@ _WORD_LEVEL_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Those steps leave a word of lower-case Latin letters as it is, but for the last, which maps bytes.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+
 # Together these bound the cache of a Python worker at about 100 MB.
 _SLOTS = 2**21
 _KEY_LANES = 3
@@ -113,8 +117,10 @@ def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = words.starts, words.ends
     capitals = (data[starts] - ord("A") < 26) & (data[starts + 1] < _FIRST_COMBINING_LEAD)
     data[starts[capitals]] |= 0x20
-    last, before = data[ends - 1], data[ends - 2] | 0x20
-    cut = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before - ord("a") < 26))
+    cut = np.flatnonzero((data[ends - 1] == ord(".")) | (data[ends - 1] == ord(",")))
+    lead, before = data[ends[cut] - 3], data[ends[cut] - 2] | 0x20
+    # After A-Z or À-ÿ in either case, among which only × and ÷ are no letters.
+    cut = cut[(before - ord("a") < 26) | ((lead == 0xC3) & (before != 0xB7))]
     return data, np.insert(starts, cut + 1, ends[cut] - 1), np.insert(ends, cut, ends[cut] - 1)
 
 
@@ -122,7 +128,10 @@ class _PieceCache:
     """A hash table from a piece's own bytes to its ids. When it is full it starts afresh."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._for_plain_words = tokenizer, Tokenizer(tokenizer.model)
+        self._for_plain_words.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
         self._keys = np.zeros((_SLOTS, _KEY_LANES), "<u8")
         self._places = np.zeros((_SLOTS, 2), np.int32)
         self._pool = np.empty(_POOL_IDS, np.uint32)
@@ -172,10 +181,18 @@ class _PieceCache:
 
     def _add_to_pool(self, pieces: list[bytes]) -> np.ndarray:
         """Encodes the pieces, and gives the place and the number of each one's ids in the pool."""
-        ids, counts = [], np.zeros(len(pieces), np.int64)
-        for at in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [piece.decode(errors="replace") for piece in pieces[at : at + _PIECES_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        words = np.array([piece.decode(errors="replace") for piece in pieces], object)
+        plain = np.array(list(map(_PLAIN_WORD.fullmatch, words)), bool)
+        places = np.empty((len(words), 2), np.int64)
+        places[plain] = self._encode_words(self._for_plain_words, words[plain].tolist())
+        places[~plain] = self._encode_words(self._tokenizer, words[~plain].tolist())
+        return places
+
+    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
+        ids, counts = [], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), _PIECES_PER_CALL):
+            some = words[at : at + _PIECES_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             owners = np.array(encoding.word_ids, np.int64)
             counts[at : at + len(some)] = np.bincount(owners, minlength=len(some))
