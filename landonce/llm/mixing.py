@@ -65,7 +65,8 @@ def plan_mix(
     lottery = rows.where(in_part).withColumns(
         {"draw": F.xxhash64("key", F.lit(seed)), "tie": F.monotonically_increasing_id()}
     )
-    ranked = with_row_number(materialize(lottery), ["source", "size"], ["draw", "tie"], "rank")
+    lottery = materialize(lottery)
+    ranked = with_row_number(lottery, ["source", "size"], ["draw", "tie"], "rank", even=True)
     drawn = ranked.withColumn("drawn", F.expr("rank <= quota")).select(settled.columns)
     return settled.union(drawn).select(
         "key",
