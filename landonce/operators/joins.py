@@ -73,10 +73,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     hashed = row_hash(wanted.columns)
     slot = F.pmod(hashed, F.lit(_FILTER_SLOTS))
     places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
-    bits = reduce(
-        lambda a, b: a.bitwiseOR(b),
-        (F.call_function("shiftleft", F.expr("1L"), at) for at in places),
-    )
+    single_bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), single_bits)
     slots = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(slots), passes, "left_semi")
@@ -93,11 +91,9 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def keep_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """A semi join for wide rows, of which `wanted` names few. Only those are shuffled."""
     likely = prefilter(rows, wanted)
-    return (
-        likely
-        if _fits_broadcast(wanted)
-        else join_lookup(likely, wanted, wanted.columns, "left_semi")
-    )
+    if _fits_broadcast(wanted):
+        return likely
+    return join_lookup(likely, wanted, wanted.columns, "left_semi")
 
 
 def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

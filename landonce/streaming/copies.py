@@ -53,14 +53,15 @@ def follow_table(
     spark = source.spark
 
     def process(markers: DataFrame, batch_id: int) -> None:
-        taken = files.read_text(spark, f"{checkpoint}/followed/{batch_id - 1}")
         arrived = sorted(markers.collect())
-        due = _commits_between(source, taken, arrived[-1].write_id) if arrived else []
+        if not arrived:
+            raise ValueError(f"the commits of micro-batch {batch_id} are gone")
+        taken = files.read_text(spark, f"{checkpoint}/followed/{batch_id - 1}")
         if taken is None and batch_id > 0:
-            due = [each for each in due if each[1].commit_no >= arrived[0].commit_no]
-        files.create_once(
-            spark, f"{checkpoint}/followed/{batch_id}", due[-1][1].write_id if due else taken
-        )
+            taken = _write_before(source, arrived[0].commit_no)
+        due = _commits_between(source, taken, arrived[-1].write_id)
+        reached = due[-1][1].write_id if due else taken
+        files.create_once(spark, f"{checkpoint}/followed/{batch_id}", reached)
         if any(RETRACTED in commit.schemas for _, commit in due):
             raise ValueError(f"{source.path} replaces rows, which a stream of appends cannot show")
         by_table = groupby((each for each in due if ROWS in each[1].schemas), itemgetter(0))
@@ -134,6 +135,13 @@ def copy_logged_rows(
     return copy_stream(commits, target, checkpoint, lambda new: appended_rows(new, data_files()))
 
 
+def _write_before(source: Table, commit_no: int) -> str:
+    """Where a stream stands whose checkpoint has no note of it. It cannot change folders."""
+    if commit_no == 0:
+        raise ValueError(f"this stream did not start on {source.path}, so it cannot continue")
+    return source.commits()[commit_no - 1].write_id
+
+
 def _commits_between(source: Table, taken: str | None, last: str) -> list[tuple[Table, Commit]]:
     """The commits after the write `taken`, up to the write `last`, each with the table that has it.
 

@@ -6,12 +6,16 @@ then, and the members that have landed are skipped. Only archives that failed, o
 since, are unpacked again.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.cluster import files
-from landonce.cluster.scratch import materialize, materialized, scratch_scope
+from landonce.cluster.scratch import materialize, scratch_scope
 from landonce.operators.joins import keep_few
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
@@ -27,6 +31,7 @@ from landonce.streaming.archive_ingest import (
 )
 from landonce.streaming.ingest_reports import ABSENT, DELIVERIES, read_report
 from landonce.streaming.runner import RunResult, query_id_of, run_available
+from landonce.tables.markers import Commit
 from landonce.tables.table import PendingWrite, Table
 
 # The entries of an attempt that had failures, without their records but with their files' stamps.
@@ -57,93 +62,105 @@ def ingest_folder(
     Files have no ids of their own, so in the reports `delivery_id` counts the attempts, from 1.
     """
     landing = landing if isinstance(landing, LandingFolder) else LandingFolder(landing)
-    table = ingest_table(spark, table, record_schema)
-    sink = ArchiveSink(table, policy, app_id, paths_repeat=False)
-    quarantines = policy.on_bad_member == OnBadMember.QUARANTINE
+    sink = ArchiveSink(
+        ingest_table(spark, table, record_schema), policy, app_id, paths_repeat=False
+    )
+    unpack = partial(unpack_archives, record_schema=record_schema, member_glob=member_glob)
+    ingest = _FolderIngest(spark, landing, sink, str(checkpoint), unpack)
+    archives = landing.stream(spark).select("path", "stamp", "content")
+    run = run_available(archives, ingest.load_batch, checkpoint)
+    if run.error is None and ingest.quarantines and sink.table.holds(_SEEN):
+        with scratch_scope():
+            ingest.load_repairs()
+    return run
 
-    def unpack(archives: DataFrame, attempt: Column) -> DataFrame:
-        numbered = archives.withColumn("delivery_id", attempt)
-        return materialize(unpack_archives(numbered, record_schema, member_glob, keep=["stamp"]))
 
-    def remember(write: PendingWrite, entries: DataFrame) -> None:
-        listing = entries.where(SUMMARY if quarantines else "member_no IS NOT NULL").drop("records")
-        write.stage({_SEEN: listing.withColumn("app_id", F.lit(app_id))})
+@dataclass(frozen=True)
+class _FolderIngest:
+    spark: SparkSession
+    landing: LandingFolder
+    sink: ArchiveSink
+    checkpoint: str
+    unpack: Callable[..., DataFrame]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        query_id = query_id_of(spark, checkpoint)
-        write = table.begin()
+    @property
+    def quarantines(self) -> bool:
+        return self.sink.policy.on_bad_member == OnBadMember.QUARANTINE
+
+    def load_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """One attempt at a micro-batch."""
+        sink, query_id = self.sink, query_id_of(self.spark, self.checkpoint)
+        write = sink.table.begin()
         if sink.has_batch(query_id, batch_id):
             return
-        attempt, as_failed = _next_attempt(table), (f"{query_id}/failed", batch_id)
-        planned = landing.planned_paths(spark, checkpoint, batch_id).withColumn(
-            "delivery_id", attempt
-        )
-        failed = [c for c in table.commits() if (c.txn_app_id, c.txn_version) == as_failed]
-        if failed and policy.use_identities:
-            seen = table.read_dataset(_SEEN, commits=failed[-1:]).drop("app_id")
-            landed = _still_sound(seen, landing.read(spark)).withColumn("delivery_id", attempt)
-            due = materialize(
-                planned.select("path").join(landed.where(SUMMARY), "path", "left_anti")
-            )
-            found = unpack(keep_few(batch, due), attempt).unionByName(
-                landed, allowMissingColumns=True
-            )
+        attempt, as_failed = _next_attempt(sink.table), (f"{query_id}/failed", batch_id)
+        planned = self.landing.planned_paths(self.spark, self.checkpoint, batch_id)
+        failed = [c for c in sink.table.commits() if (c.txn_app_id, c.txn_version) == as_failed]
+        if failed and sink.policy.use_identities:
+            found = self._entries_of_replay(batch, attempt, planned, failed[-1])
         else:
-            found = unpack(batch, attempt)
-        entries = _account_for_absent_files(write, planned, found, sink.history())
+            found = self._entries(batch, attempt)
+        planned = planned.withColumn("delivery_id", attempt)
+        entries = _account_for_absent_files(write, self.landing, planned, found, sink.history())
         if failures := sink.stage(write, entries, batch_id):
-            remember(write, entries)
-        if failures and not quarantines:
+            self._remember(write, entries)
+        if failures and not self.quarantines:
             write.commit(*as_failed)
             raise BadArchiveError(f"micro-batch {batch_id} has bad archives, such as {failures[0]}")
         sink.commit(write, query_id, batch_id)
 
-    run = run_available(
-        landing.stream(spark).select("path", "stamp", "content"), process, checkpoint
-    )
-    if quarantines and run.error is None and table.holds(_SEEN):
-        with scratch_scope():
-            write = table.begin()
-            seen = table.read_dataset(_SEEN).where(F.col("app_id") == app_id)
-            if (overwritten := _overwritten_after_failing(seen, landing.read(spark))) is not None:
-                entries = unpack(overwritten, _next_attempt(table))
-                sink.stage(write, entries, batch_id=-1)
-                remember(write, entries)
-                write.commit()
-    return run
-
-
-def _still_sound(seen: DataFrame, archives: DataFrame) -> DataFrame:
-    """The entries of the archives that were sound, and so have landed whole, and are unchanged."""
-    listing = archives.select("path", "stamp")
-    unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
-    return materialize(unchanged.select("path").join(seen, "path"))
-
-
-def _overwritten_after_failing(seen: DataFrame, archives: DataFrame) -> DataFrame | None:
-    """Those of the archives that were bad when last seen and have changed, if there are any."""
-    last = f"max_by(struct(stamp, coalesce({SOUND_ARCHIVE}, false) AS sound), delivery_id) AS last"
-    bad = seen.where(SUMMARY).groupBy("path").agg(F.expr(last)).where("NOT last.sound")
-    changed = archives.join(bad, "path").where("NOT stamp <=> last.stamp")
-    changed = materialize(changed.select("path", "modificationTime"))
-    since = changed.selectExpr("unix_micros(min(modificationTime))").first()[0]
-    if since is None:
-        return None
-    # The reader checks this condition before it opens a file.
-    recent = archives.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since)))
-    return keep_few(recent, changed.select("path"))
+    def load_repairs(self) -> None:
+        """Loads the archives that were bad when last seen and have changed, if there are any."""
+        table, archives = self.sink.table, self.landing.read(self.spark)
+        write = table.begin()
+        seen = table.read_dataset(_SEEN).where(F.col("app_id") == self.sink.app_id).where(SUMMARY)
+        last = f"max_by(struct(stamp, ({SOUND_ARCHIVE}) IS TRUE AS sound), delivery_id) AS last"
+        bad = seen.groupBy("path").agg(F.expr(last)).where("NOT last.sound")
+        changed = archives.join(bad, "path").where("NOT stamp <=> last.stamp")
+        changed = materialize(changed.select("path", "modificationTime"))
+        since = changed.selectExpr("unix_micros(min(modificationTime))").first()[0]
+        if since is None:
+            return
+        # The reader checks this condition before it opens a file.
+        recent = archives.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since)))
+        entries = self._entries(keep_few(recent, changed.select("path")), _next_attempt(table))
+        self.sink.stage(write, entries, batch_id=-1)
+        self._remember(write, entries)
+        write.commit()
+
+    def _entries(self, archives: DataFrame, attempt: Column) -> DataFrame:
+        return materialize(self.unpack(archives.withColumn("delivery_id", attempt), keep=["stamp"]))
+
+    def _entries_of_replay(
+        self, batch: DataFrame, attempt: Column, planned: DataFrame, last_attempt: Commit
+    ) -> DataFrame:
+        """A sound archive has landed whole, so while it is unchanged its old entries serve."""
+        seen = self.sink.table.read_dataset(_SEEN, commits=[last_attempt]).drop("app_id")
+        listing = self.landing.read(self.spark).select("path", "stamp")
+        unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
+        due = materialize(planned.select("path").join(unchanged, "path", "left_anti"))
+        reused = seen.join(due, "path", "left_anti").withColumn("delivery_id", attempt)
+        unpacked = self._entries(keep_few(batch, due), attempt)
+        return unpacked.unionByName(reused, allowMissingColumns=True)
+
+    def _remember(self, write: PendingWrite, entries: DataFrame) -> None:
+        needed = entries.where(SUMMARY if self.quarantines else "member_no IS NOT NULL")
+        write.stage({_SEEN: needed.drop("records").withColumn("app_id", F.lit(self.sink.app_id))})
 
 
 def _next_attempt(table: Table) -> Column:
-    so_far = (
-        table.holds(DELIVERIES)
-        and read_report(table, DELIVERIES).agg(F.max("delivery_id")).first()[0]
-    )
+    so_far = None
+    if table.holds(DELIVERIES):
+        so_far = read_report(table, DELIVERIES).agg(F.max("delivery_id")).first()[0]
     return F.lit((so_far or 0) + 1).cast("long")
 
 
 def _account_for_absent_files(
-    write: PendingWrite, planned: DataFrame, entries: DataFrame, history: DataFrame
+    write: PendingWrite,
+    landing: LandingFolder,
+    planned: DataFrame,
+    entries: DataFrame,
+    history: DataFrame,
 ) -> DataFrame:
     """Reports the planned files that gave no bytes, which Spark passes over without a word.
 
@@ -153,14 +170,21 @@ def _account_for_absent_files(
     unread = planned.join(entries.where(SUMMARY), "path", "left_anti")
     if unread.isEmpty():
         return entries
-    with materialized(unread.join(_last_attempts(history, planned), "path", "left")) as known:
-        awaited = "last_id IS NULL OR was_empty" if _any_still_empty(known) else "last_id IS NULL"
-        report = known.selectExpr(
-            *DELIVERY,
-            f"{awaited} AS awaited",
-            "if(last_failed AND NOT awaited, last_id, NULL) AS withdrawn_delivery_id",
+    known = materialize(unread.join(_last_attempts(history, planned), "path", "left"))
+    awaited = "last_id IS NULL"
+    if not known.where("was_empty").isEmpty():
+        # Only a listing can tell a file that is still empty from one that has been deleted.
+        listed = files.listed_paths(landing.read(write.table.spark))
+        known = known.join(
+            listed.selectExpr("path AS location", "true AS listed"), "location", "left"
         )
-        write.stage({ABSENT: report})
+        awaited += " OR (was_empty AND listed) IS TRUE"
+    report = known.selectExpr(
+        *DELIVERY,
+        f"{awaited} AS awaited",
+        "if(last_failed AND NOT awaited, last_id, NULL) AS withdrawn_delivery_id",
+    )
+    write.stage({ABSENT: report})
     absent = write.staged(ABSENT)
     withdrawn = absent.where("withdrawn_delivery_id IS NOT NULL").select("path")
     warn_about(withdrawn, "failed archives are gone, unrepaired", write.folder(ABSENT))
@@ -180,9 +204,3 @@ def _last_attempts(history: DataFrame, planned: DataFrame) -> DataFrame:
             F.expr(f"max_by(endswith(reason, '{_NO_BYTES}'), delivery_id) AS was_empty"),
         )
     )
-
-
-def _any_still_empty(unread: DataFrame) -> bool:
-    """Only the file system can tell an empty file from a deleted one; the first hit settles it."""
-    twice_unread = unread.where("was_empty").select("location").toLocalIterator()
-    return any(files.is_file(unread.sparkSession, row.location) for row in twice_unread)
