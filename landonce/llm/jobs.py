@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word window of a benchmark item, and of which."""
+    """How many words of each document lie in a ten-word window of which benchmark items."""
     found = find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -124,7 +124,7 @@ def train_and_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def plan_source_mix(docs: DataFrame) -> DataFrame:
-    """Plans a mix of 150% of all words under `SOURCE_WEIGHTS`, using no document more than twice."""
+    """Plans a mix of 150% of all words under `SOURCE_WEIGHTS`, with two copies at most."""
     measured = measure_documents(docs)
     sources = measured.select("source", F.isnull("source").alias("unnamed")).distinct()
     numbered = with_row_number(materialize(sources), [], ["unnamed", "source"], "n")

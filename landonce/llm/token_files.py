@@ -167,7 +167,7 @@ def _read_shards(folder: str, work: Callable, batches: Iterator[pa.RecordBatch])
             offsets, doc_ids = shard.offsets(), shard.doc_ids()
             first = 0
             while first < len(doc_ids):
-                last = min(np.searchsorted(offsets, offsets[first] + _TOKENS_PER_READ), len(doc_ids))
+                last = np.searchsorted(offsets[:-1], offsets[first] + _TOKENS_PER_READ)
                 bounds = offsets[first : last + 1]
                 ids = as_lists(shard.ids[bounds[0] : bounds[-1]].view(np.int32), np.diff(bounds))
                 yield doc_ids[first:last], listed["start"] + bounds[:-1], *work(ids)

@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -77,10 +78,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. Null is an empty text."""
         if self._cache is None:
-            each = [
-                np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
-                for text in texts.to_pylist()
-            ]
+            encode = partial(self._tokenizer.encode, add_special_tokens=False)
+            each = [np.array(encode(text or "").ids, np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), np.array([len(ids) for ids in each])
 
         words = Words(texts, BETWEEN_WHITE_SPACE)
