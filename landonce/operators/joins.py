@@ -15,6 +15,9 @@ from landonce.settings import MAX_BLOCKS, block_rows, broadcast_bytes
 # A Bloom filter has at most this many rows, of 64 bits each.
 _FILTER_SLOTS = 2**19
 
+# Unpacked, a broadcast table may be this many times the limit on its stored size.
+_MAX_EXPANSION = 6
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -70,14 +73,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if _fits_broadcast(wanted):
         return join_lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
-    hashed = row_hash(wanted.columns)
-    slot = F.pmod(hashed, F.lit(_FILTER_SLOTS))
-    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
-    single_bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
-    bits = reduce(lambda some, one: some.bitwiseOR(one), single_bits)
-    slots = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(slots), passes, "left_semi")
+    return _bloom_filtered(rows, wanted)
 
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -90,10 +86,9 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def keep_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """A semi join for wide rows, of which `wanted` names few. Only those are shuffled."""
-    likely = prefilter(rows, wanted)
     if _fits_broadcast(wanted):
-        return likely
-    return join_lookup(likely, wanted, wanted.columns, "left_semi")
+        return join_lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    return join_lookup(_bloom_filtered(rows, wanted), wanted, wanted.columns, "left_semi")
 
 
 def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,5 +105,23 @@ def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(unwanted, keys, "left_anti")
 
 
+def _bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    hashed = row_hash(wanted.columns)
+    slot = F.pmod(hashed, F.lit(_FILTER_SLOTS))
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
+    single_bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), single_bits)
+    slots = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(slots), passes, "left_semi")
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
-    return input_bytes(df) <= broadcast_bytes(df.sparkSession)
+    """Compression can hide much, so all but tiny, flat tables are measured unpacked."""
+    stored, limit = input_bytes(df), broadcast_bytes(df.sparkSession)
+    if stored > limit:
+        return False
+    if stored <= limit / 10 and "array<" not in df.schema.simpleString():
+        return True
+    unpacked = df.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    return unpacked <= _MAX_EXPANSION * limit

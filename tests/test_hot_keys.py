@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.operators.joins import join_lookup, join_salted, keep_most, prefilter
+from landonce.operators.joins import join_lookup, join_salted, join_stored, keep_most, prefilter
 from landonce.operators.multisets import repeat_rows
 from landonce.operators.running import sort_with_rank, with_preceding, with_row_number
 from landonce.settings import BLOCK_ROWS, BROADCAST_BYTES
@@ -92,6 +92,16 @@ def test_rows_are_shuffled_only_if_many_are_unwanted(skewed, settings, step, shu
     assert_rows(kept.select(*skewed.columns), tuples(wanted.toArrow()))
 
 
+def test_a_table_that_is_small_only_by_compression_is_not_broadcast(spark, skewed, settings):
+    settings(BROADCAST_BYTES, "100000")
+    for length, broadcast in (5, True), (50_000, False):
+        lookup = spark.range(0, 50, 1, 1).selectExpr(
+            "id AS value", f"array_repeat(0, {length}) AS v"
+        )
+        joined = join_stored(skewed, materialize(lookup), ["value"])
+        assert ("Broadcast" in physical_plan(joined)) == broadcast
+
+
 def test_repeated_rows(skewed):
     keys = skewed.select("key")
     assert_even_and_equal(repeat_rows(keys.groupBy("key").count(), "count"), keys)
