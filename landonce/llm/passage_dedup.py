@@ -27,7 +27,7 @@ from landonce.llm.chaining import Aligner, Anchor, best_chains, merge_seeds
 from landonce.llm.corpus import id_of, keyed_texts, spread_texts
 from landonce.llm.seeds import link_to_earliest, minimizers
 from landonce.llm.words import BETWEEN_WHITE_SPACE, Words, sliding_hashes
-from landonce.operators.joins import join_stored
+from landonce.operators.joins import join_stored, keep_few
 
 _SEEDS = "key binary, positions array<int>, seeds array<long>"
 _PASSAGES = """passages array<struct<
@@ -181,12 +181,18 @@ def remove_repeated_passages(
     matches = link_to_earliest(materialize(map_texts(spread_texts(texts), search.seed, _SEEDS)))
     schema = "key binary, chains array<struct<source binary, anchors array<int>>>, unsure array<int>"
     chained = materialize(map_partitions(matches, search.chain, schema))
-    aligned = materialize(_align(texts, chained, search))
+    sources = chained.select(F.explode("chains.source"))
+    wanted = materialize(chained.select("key").union(sources).distinct())
+    involved = materialize(keep_few(texts, wanted))
+    aligned = materialize(_align(involved.dropDuplicates(["key"]), chained, search))
 
     edits = aligned.where("size(passages) > 0").select("key", "passages")
-    edits = materialize(edits.join(link_to_earliest(aligned), "key", "full"))
+    edited = involved.join(edits, "key", "left").join(link_to_earliest(aligned), "key", "left")
     schema = f"key binary, text string, n_words long, n_removed long, {_PASSAGES}"
-    cut = map_texts(join_stored(spread_texts(texts), edits, ["key"]), search.cut, schema)
+    untouched = join_stored(texts, wanted, ["key"], "left_anti").select(
+        "*", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0), F.array()
+    )
+    cut = map_texts(edited, search.cut, schema).union(untouched)
     with_ids = F.transform(
         "passages", lambda p: p.withField("source_id", id_of(p["source"])).dropFields("source")
     )
@@ -195,11 +201,8 @@ def remove_repeated_passages(
     )
 
 
-def _align(texts: DataFrame, chained: DataFrame, search: _Search) -> DataFrame:
+def _align(involved: DataFrame, chained: DataFrame, search: _Search) -> DataFrame:
     chains = chained.selectExpr("key AS target", "inline(chains)")
-    wanted = materialize(chained.select("key").union(chains.select("source")).distinct())
-    involved = materialize(join_stored(texts, wanted, ["key"], "left_semi").dropDuplicates(["key"]))
-
     # Grouping by task as well reads a source once for many chains, yet splits a much-copied one.
     by_source = (
         chains.withColumn("task", F.spark_partition_id())
