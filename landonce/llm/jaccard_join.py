@@ -8,10 +8,14 @@
    task checks with matrix products. A large bucket thus spreads over many tiles of bounded size.
 4. A tile returns each node's number of links and a spanning forest, whose components are the
 classes.
+
+Counting the links in a crowd of different near copies takes the square of its size. If only classes
+are wanted, the members of a crowded bucket are first verified against its leader. Those that this
+puts into one family need no tile together, so a crowd of close copies costs linear time.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +36,9 @@ from landonce.operators.joins import join_salted, join_stored
 _BLOCK_NGRAMS = 1_000_000
 _NGRAMS_PER_NODE = 200
 
+# A bucket with more nodes than this is crowded.
+_CROWD = 1000
+
 # A tile is multiplied in parts of this size.
 _MATRIX_ROWS, _MATRIX_COLUMNS = 512, 1024
 
@@ -62,6 +69,7 @@ def jaccard_join(
     ngram_words: int = 5,
     recall: float = 0.999,
     max_hashes: int = 160,
+    count_links: bool = True,
 ) -> DataFrame:
     """Links the documents whose n-gram sets have a Jaccard similarity of `threshold` or more.
 
@@ -70,8 +78,9 @@ def jaccard_join(
     are copies of each other. A pair right at the threshold is found with probability `recall`, and
     more similar pairs more surely. No pair below the threshold is linked.
 
-    Returns `key`, `doc_id`, `n_links` (to other rows, repeated ones included), `class_id` (the
-    least id that a chain of links reaches) and `kept`, which is true for one row of each class.
+    Returns `key`, `doc_id`, `class_id` (the least id that a chain of links reaches), `n_links` (to
+    other rows, repeated ones included; only with `count_links`) and `kept`, which is true for one
+    row of each class.
     """
     texts = keyed_texts(docs)
     sign = partial(_sign, ngram_words, choose_banding(threshold, recall, max_hashes))
@@ -82,61 +91,104 @@ def jaccard_join(
             F.min("key").alias("node"), F.count("*").alias("copies")
         )
     )
-
-    candidates = join_stored(texts.toDF("node", "text"), _place_in_tiles(nodes), ["node"], "inner")
-    if not signed.where("NOT first_row").isEmpty():
-        candidates = candidates.dropDuplicates(["node"])
-    verified = materialize(_verify_tiles(candidates, ngram_words, threshold))
+    has_repeated_rows = not signed.where("NOT first_row").isEmpty()
+
+    def verify(placed: DataFrame) -> DataFrame:
+        with_text = join_stored(texts.toDF("node", "text"), materialize(placed), ["node"], "inner")
+        if has_repeated_rows:
+            with_text = with_text.dropDuplicates(["node", "block", "partners"])
+        return materialize(_verify_tiles(with_text, ngram_words, threshold))
+
+    candidates, forests = materialize(_candidates(nodes)), []
+    families = candidates.withColumn("family", F.lit(None).cast("binary"))
+    if not count_links and not (crowded := families.where("size(crowds) > 0")).isEmpty():
+        forests.append(verify(_place_with_leaders(crowded)).select("node", "root"))
+        found = materialize(connected_components(forests[0]).toDF("node", "family"))
+        families = join_stored(candidates, found, ["node"])
+    verified = verify(_place_in_tiles(families))
+    classes = connected_components(
+        reduce(DataFrame.union, forests, verified.select("node", "root"))
+    )
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = materialize(connected_components(verified.select("node", "root")).join(links, "node"))
+    linked = materialize(classes.join(links, "node", "left"))
 
     related = join_stored(nodes.select("content", "node", "copies"), linked, ["node"])
-    related = materialize(related.where("copies > 1 OR links > 0"))
+    related = materialize(related.where("copies > 1 OR component IS NOT NULL"))
     first = F.coalesce("component", "node", "key")
-    return join_salted(signed, related, ["content"], "copies", "left").select(
+    result = join_salted(signed, related, ["content"], "copies", "left").select(
         "key",
         id_of("key").alias("doc_id"),
         id_of(first).alias("class_id"),
         F.expr("zeroifnull(copies - 1) + zeroifnull(links) AS n_links"),
         (F.col("first_row") & (F.col("key") == first)).alias("kept"),
     )
+    return result if count_links else result.drop("n_links")
 
 
-def _place_in_tiles(nodes: DataFrame) -> DataFrame:
-    """The candidates with their shared `buckets`, their `block` and its `partners`."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets`, with the `crowds` among those and the largest as `anchor`."""
     members = nodes.select("node", "n_grams", "copies", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
-    candidates = materialize(
+    return (
         join_salted(members, shared, ["bucket"], "count")
         .groupBy("node", "n_grams", "copies")
         .agg(
             F.expr("collect_list(bucket) AS buckets"),
+            F.expr(f"collect_list(if(count > {_CROWD}, bucket, NULL)) AS crowds"),
             F.expr("max(struct(count, bucket)).bucket AS anchor"),
         )
     )
 
+
+def _with_blocks(candidates: DataFrame) -> DataFrame:
+    """Adds a `block` of bounded size, whose nodes all have one anchor and one family."""
+    group = ["anchor", "family"]
     # More blocks mean smaller tiles but more copies of each text. The square root balances the two.
     by_size = F.sum(F.col("n_grams") + _NGRAMS_PER_NODE) / _BLOCK_NGRAMS
     parts = F.ceil(F.greatest(by_size, F.sqrt(F.count("*")) / 8)).alias("parts")
-    crowded = candidates.groupBy("anchor").agg(parts, F.count("*").alias("n")).where("parts > 1")
-    places = join_salted(candidates, materialize(crowded), ["anchor"], "n", "left").selectExpr(
-        "node",
-        "copies",
-        "xxhash64(anchor, pmod(xxhash64(node), coalesce(parts, 1))) AS block",
-        "explode(buckets) AS bucket",
+    large = candidates.groupBy(*group).agg(parts, F.count("*").alias("n")).where("parts > 1")
+    block = F.xxhash64(*group, F.expr("pmod(xxhash64(node), coalesce(parts, 1))")).alias("block")
+    return join_salted(candidates, materialize(large), group, "n", "left").select(
+        *candidates.columns, block
     )
 
-    spanned = places.groupBy("bucket").agg(
-        F.expr("collect_set(block) AS blocks"), F.expr("count(*) n")
+
+def _place_with_leaders(crowded: DataFrame) -> DataFrame:
+    """One tile per block, against block 0: the least node of each crowded bucket in that block."""
+    places = _with_blocks(crowded).selectExpr("node", "block", "explode(crowds) AS bucket")
+    leaders = places.groupBy("bucket").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n"))
+    sides = "stack(2, node, block, array(0L), leader, 0L, array(block)) AS (node, block, partners)"
+    return (
+        join_salted(places, materialize(leaders), ["bucket"], "n")
+        .selectExpr(sides, "bucket", "1L AS copies")
+        .groupBy("node", "copies", "block", "partners")
+        .agg(F.collect_set("bucket").alias("buckets"))
+    )
+
+
+def _place_in_tiles(candidates: DataFrame) -> DataFrame:
+    """Each node's `block`, and its `partners`: the blocks in its buckets but not its family."""
+    places = _with_blocks(candidates).selectExpr(
+        "node", "copies", "family", "block", "explode(buckets) AS bucket"
+    )
+    others = "filter(present, other -> (other.family = family) IS NOT TRUE).block AS blocks"
+    spanned = (
+        places.groupBy("bucket")
+        .agg(F.expr("collect_set(struct(family, block)) AS present"), F.expr("count(*) AS n"))
+        .where("size(present) > 1")
+        .withColumn("family", F.explode(F.array_distinct("present.family")))
+        .selectExpr("bucket", "family", "n", others)
     )
-    spanned = materialize(spanned.where("size(blocks) > 1"))
-    return materialize(
-        join_salted(places, spanned, ["bucket"], "n", "left")
-        .groupBy("node", "copies", "block")
+    own = "if(family IS NULL, array(block), array())"
+    return (
+        join_salted(places, materialize(spanned), ["bucket", "family"], "n", "left")
+        .groupBy("node", "copies", "family", "block")
         .agg(
             F.expr("collect_list(bucket) AS buckets"),
-            F.expr("array_union(array(block), flatten(collect_list(blocks))) AS partners"),
+            F.expr(f"array_union({own}, flatten(collect_list(blocks))) AS partners"),
         )
+        .where("size(partners) > 0")
+        .drop("family")
     )
 
 

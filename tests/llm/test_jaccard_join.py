@@ -57,6 +57,27 @@ def test_matches_all_pairs_although_a_crowd_is_cut_into_tiles(corpus, either_siz
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_classes_are_the_same_when_crowds_go_by_their_leaders(corpus, monkeypatch):
+    monkeypatch.setattr(module, "_CROWD", 10)
+    rows = [(n, mutated(prose(n % 2, 150), n, n % 7)) for n in range(200)] * 2 + ODD_ROWS
+    found = jaccard_join(corpus(rows), recall=1 - 1e-7, count_links=False).drop("key").collect()
+    expected = ((doc_id, first, kept) for doc_id, first, _, kept in brute_force(rows).elements())
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_a_crowd_of_close_copies_sends_each_text_to_one_tile(corpus, monkeypatch):
+    def counting(candidates, *options):
+        sent.append(candidates.selectExpr("zeroifnull(sum(size(partners)))").first()[0])
+        return verify_tiles(candidates, *options)
+
+    sent, verify_tiles = [], module._verify_tiles
+    monkeypatch.setattr(module, "_verify_tiles", counting)
+    rows = [(n, f"{prose('template', 200)} page{n}") for n in range(3000)]
+    found = jaccard_join(corpus(rows), count_links=False).collect()
+    assert {row.class_id for row in found} == {0}
+    assert sum(sent) < 1.1 * len(rows)
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     expected = brute_force(zip(*table.to_pydict().values()))
