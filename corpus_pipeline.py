@@ -22,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group whose five-word shingles agree by 0.8 or more."""
-    return repeat_documents(docs, jaccard_join(docs).selectExpr("key", "int(kept) AS copies"))
+    classes = jaccard_join(docs, count_links=False)
+    return repeat_documents(docs, classes.selectExpr("key", "int(kept) AS copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
