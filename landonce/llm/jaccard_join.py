@@ -7,7 +7,7 @@
    blocks around their largest bucket, and each two blocks that share a bucket form a tile, which a
    task checks with matrix products. A large bucket thus spreads over many tiles of bounded size.
 4. A tile returns each node's number of links and a spanning forest, whose components are the
-classes.
+   classes.
 
 Counting the links in a crowd of different near copies takes the square of its size. If only classes
 are wanted, the members of a crowded bucket are first verified against its leader. Those that this

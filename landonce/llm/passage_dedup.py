@@ -1,15 +1,15 @@
 """Cuts out passages that an earlier document already holds, exactly or with small edits.
 
-1. Seeds are the minimizers among a text's word k-mers, so two copies of a passage pick the same ones.
+1. Seeds are the minimizers among a text's word k-mers, so copies of a passage pick the same ones.
 2. Each seed is joined to its earliest occurrence. A passage in a million documents thus makes a
    million matches, not their square.
 3. A document's matches with each source are chained under a gap cost.
 4. Each chain is aligned with its stretch of the source, and extended at both ends.
 
-A passage whose seeds all turn up earlier in other, shorter matches gets no chain to its real source.
-So wherever repeated seeds remain outside the passages found, every window of the least passage length
-is looked up as well. This makes the result complete for exact repeats: no such window is left whole
-in two documents.
+A passage whose seeds all turn up earlier in other, shorter matches gets no chain to its real
+source. So wherever repeated seeds remain outside the passages found, every window of the least
+passage length is looked up as well. This makes the result complete for exact repeats: no such
+window is left whole in two documents.
 """
 
 from collections import defaultdict
@@ -62,27 +62,18 @@ class _Search(NamedTuple):
     def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """Per document, its chains with flattened anchors, and its unsure window starts."""
         for batch in batches:
-            rows = []
-            for key, matches in zip(batch["key"].to_pylist(), batch["matches"]):
-                positions, sources, origins = (part.to_pylist() for part in matches.values.flatten())
-                chains = [
-                    (source, [number for anchor in chain for number in anchor])
-                    for source, pairs in _by_source(key, positions, sources, origins).items()
-                    if len(pairs) > 1
-                    for chain in best_chains(merge_seeds(pairs, self.seed_words), 1.5 * self.seed_words)
-                ]
-                later = [(key, at) != first for at, first in zip(positions, zip(sources, origins))]
-                unsure = self._possible_repeats(positions, later)
-                if chains or unsure:
-                    rows.append((key, chains, unsure))
-            if rows:
+            rows = [
+                self._chain_one(key, *(part.to_pylist() for part in matches.values.flatten()))
+                for key, matches in zip(batch["key"].to_pylist(), batch["matches"])
+            ]
+            if rows := [(key, chains, unsure) for key, chains, unsure in rows if chains or unsure]:
                 yield list(zip(*rows))
 
     def excerpt(self, batch: pa.RecordBatch) -> list:
         """For each chain that leads to one of these sources, the words that it may align with."""
         words, rows = Words(batch["text"], BETWEEN_WHITE_SPACE), []
-        for n, (source, chains) in enumerate(zip(*batch.select(["key", "chains"]).to_pydict().values())):
-            for chain in chains:
+        for n, source in enumerate(batch["key"].to_pylist()):
+            for chain in batch["chains"][n].as_py():
                 anchors = chain["anchors"]
                 start = max(anchors[1] - 2 * self.min_words, 0)
                 end = min(anchors[-2] + anchors[-1] + 2 * self.min_words, words.counts[n])
@@ -102,7 +93,8 @@ class _Search(NamedTuple):
             longest_first = sorted(zip(chains or (), sources), key=lambda pair: -len(pair[1]))
             for chain, source in longest_first:
                 shift, flat = chain["start"], chain["anchors"]
-                anchors = [Anchor(t, s - shift, n) for t, s, n in zip(flat[::3], flat[1::3], flat[2::3])]
+                triples = zip(flat[::3], flat[1::3], flat[2::3])
+                anchors = [Anchor(at, origin - shift, length) for at, origin, length in triples]
                 passages += [
                     (start, end, first + shift, last + shift, edits, chain["source"])
                     for start, end, first, last, edits in aligner.align(source.tolist(), anchors)
@@ -128,6 +120,16 @@ class _Search(NamedTuple):
             texts[n] = b"".join(kept) + texts[n][bounds[done] :]
         return batch["key"], texts, words.counts, removed, passages
 
+    def _chain_one(self, key: bytes, positions: list, sources: list, origins: list) -> tuple:
+        chains = [
+            (source, [number for anchor in chain for number in anchor])
+            for source, pairs in _by_source(key, positions, sources, origins).items()
+            if len(pairs) > 1
+            for chain in best_chains(merge_seeds(pairs, self.seed_words), 1.5 * self.seed_words)
+        ]
+        later = [(key, at) != first for at, first in zip(positions, zip(sources, origins))]
+        return key, chains, self._possible_repeats(positions, later)
+
     def _all_passages(self, key: bytes, passages: list | None, matches: list | None) -> list[tuple]:
         found = [tuple(passage.values()) for passage in passages or ()]
         if matches:
@@ -139,7 +141,7 @@ class _Search(NamedTuple):
         return sorted(found)
 
     def _possible_repeats(self, positions: list[int], later: list[bool]) -> list[int]:
-        """Ranges of window starts, flattened: all seeds there are shared, and one occurs earlier."""
+        """Ranges of window starts, flattened, where all seeds are shared and one is not new."""
         bounds, first = [], 0
         for end in range(1, len(positions) + 1):
             if end < len(positions) and positions[end] - positions[end - 1] <= self.window:
@@ -170,16 +172,18 @@ def remove_repeated_passages(
     Words lie between ASCII white space and are compared by 64-bit hashes. A passage may need edits
     for up to 1 - `min_identity` of its words. Repeats within one document are left alone.
 
-    Returns `key`, `doc_id`, the remaining `text`, `n_words` (before), `n_removed` and the `passages`:
-    words `start` up to `end`, counted from 0, with their `source_id`, its range and the `edits`. A
-    null text becomes an empty one. Rows that repeat both id and text are one document, and each gets
-    its result.
+    Returns `key`, `doc_id`, the remaining `text`, `n_words` (before), `n_removed` and the
+    `passages`: words `start` up to `end`, counted from 0, with their `source_id`, its range and the
+    `edits`. A null text becomes an empty one. Rows that repeat both id and text are one document,
+    and each gets its result.
     """
     if min_words < 12 or not 0 < min_identity <= 1:
         raise ValueError("need min_words >= 12 and 0 < min_identity <= 1")
     search, texts = _Search(min_words, min_identity), keyed_texts(docs)
     matches = link_to_earliest(materialize(map_texts(spread_texts(texts), search.seed, _SEEDS)))
-    schema = "key binary, chains array<struct<source binary, anchors array<int>>>, unsure array<int>"
+    schema = (
+        "key binary, chains array<struct<source binary, anchors array<int>>>, unsure array<int>"
+    )
     chained = materialize(map_partitions(matches, search.chain, schema))
     sources = chained.select(F.explode("chains.source"))
     wanted = materialize(chained.select("key").union(sources).distinct())
@@ -197,7 +201,12 @@ def remove_repeated_passages(
         "passages", lambda p: p.withField("source_id", id_of(p["source"])).dropFields("source")
     )
     return cut.select(
-        "key", id_of("key").alias("doc_id"), "text", "n_words", "n_removed", with_ids.alias("passages")
+        "key",
+        id_of("key").alias("doc_id"),
+        "text",
+        "n_words",
+        "n_removed",
+        with_ids.alias("passages"),
     )
 
 

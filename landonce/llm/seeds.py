@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landonce.llm.words import Words, sliding_hashes
+from landonce.settings import shuffle_partitions
 
 # Of this many sampled seeds per shuffle partition, a seed with a quarter is set apart as frequent.
 _SAMPLES_PER_PARTITION = 200
@@ -50,7 +51,7 @@ def link_to_earliest(stored: DataFrame) -> DataFrame:
 
 def _frequent_seeds(stored: DataFrame) -> list[int]:
     """At most four seeds per partition. The sample decides only their route, never a result."""
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(stored.sparkSession)
     total = stored.agg(F.sum(F.size("positions"))).first()[0] or 1
     share = min(_SAMPLES_PER_PARTITION * partitions / total, 1.0)
     counts = (
