@@ -46,7 +46,7 @@ SURNAME = r"\p{Lu}(?:\p{L}{0,30}['-]\p{L})?\p{L}{0,30}\p{Ll}"
 
 
 def mention_pattern(given_names: Sequence[Sequence[str]]) -> tuple[str, str]:
-    """The two halves of a pattern for any mention. More alternatives can go between them.
+    """The two halves of a pattern for any mention. More capitalized names can go between them.
 
     A surname is a capitalized word after a title or a given name. The lookaheads let an ordinary
     word fail after a few steps.
@@ -60,6 +60,6 @@ def mention_pattern(given_names: Sequence[Sequence[str]]) -> tuple[str, str]:
         rf"(?=[\d+(])(?:{numbers})",
         rf"(?=[Ag])(?:{FORMATS['access_key']})",
         rf"""(?=[\w-]{{5,60}}+["' \t]{{0,4}}+[=:]){FORMATS['secret']}""",
-        rf"(?=\p{{Lu}})(?:(?:{after_given}|{after_title}){SURNAME}|{given})",
+        rf"(?=\p{{Lu}})(?:(?:{after_given}|{after_title}){SURNAME}|{given}",
     ]
-    return rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(alternatives)}", r")(?![\p{L}\p{N}_])"
+    return rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(alternatives)}", r"))(?![\p{L}\p{N}_])"
