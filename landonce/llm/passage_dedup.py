@@ -138,7 +138,7 @@ class _Search(NamedTuple):
                 for source, pairs in _by_source(key, *zip(*(m.values() for m in matches))).items()
                 for start, origin, length in merge_seeds(pairs, self.min_words)
             ]
-        return sorted(found)
+        return _without_redundant(found)
 
     def _possible_repeats(self, positions: list[int], later: list[bool]) -> list[int]:
         """Ranges of window starts, flattened, where all seeds are shared and one is not new."""
@@ -234,3 +234,14 @@ def _by_source(key: bytes, positions: list, sources: list, origins: list) -> dic
         if source != key:
             pairs[source].append((position, origin))
     return pairs
+
+
+def _without_redundant(passages: list[tuple]) -> list[tuple]:
+    """The passages in order, but for those whose words the ones before and after them cover."""
+    kept = []
+    for start, end, *rest in sorted(passages):
+        if not kept or end > kept[-1][1]:
+            if len(kept) > 1 and start <= kept[-2][1]:
+                kept.pop()
+            kept.append((start, end, *rest))
+    return kept
