@@ -1,6 +1,6 @@
 """Jobs that load the delivered zip archives into order tables.
 
-Each streaming job is crashed just after its commit and restarted, so that its micro-batch is
+A streaming job is crashed just after its commit and restarted, so that its micro-batch is
 replayed. Only then is the result read back, so it shows what a restart leaves behind.
 """
 
@@ -130,7 +130,10 @@ def zip_backfill_existing_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _ingest(spark: SparkSession, data_dir: str, policy: ingest.IngestPolicy) -> Table:
     folder = new_folder(spark, "zip-ingest")
-    table = Crash(after_commit=True).arm(ingest.ingest_table(spark, f"{folder}/orders"))
+    table = ingest.ingest_table(spark, f"{folder}/orders")
+    # An ingest without identities promises nothing about a replay, so it is only stopped.
+    if policy.use_identities:
+        Crash(after_commit=True).arm(table)
     deliveries, checkpoint = input_path(data_dir, "landing_files"), f"{folder}/checkpoint"
     run_and_restart(lambda: ingest.ingest_archives(spark, deliveries, table, checkpoint, policy))
     return table

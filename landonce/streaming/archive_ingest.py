@@ -177,8 +177,9 @@ class ArchiveSink:
     """An `EntrySink` that appends to a table under a policy.
 
     Sinks with different app ids can share a table, even if their paths and delivery ids coincide.
-    `paths_repeat` says whether a batch can hold several deliveries of one path; if it cannot, no
-    shuffle is needed to find each member's first.
+    Without `paths_repeat`, a batch holds one delivery per path, under an id that is new to the
+    table. Then no shuffle is needed to find each member's first, and no lookup to find handled
+    deliveries.
     """
 
     table: Table
@@ -210,7 +211,8 @@ class ArchiveSink:
     def stage(self, write: PendingWrite, entries: DataFrame, batch_id: int) -> list[str]:
         """Stages a batch's rows, identities and reports. Logs and returns its first failures."""
         self._require_same_identities()
-        if not self.table.holds(DELIVERIES):
+        needs_history = self.paths_repeat or not self.policy.reopen_completed
+        if not (needs_history and self.table.holds(DELIVERIES)):
             return self._stage_new(write, entries, None, batch_id)
         paths = materialize(entries.where(SUMMARY).select("path").distinct())
         earlier = materialize(keep_few(self.history().select(*DELIVERY, "status"), paths))

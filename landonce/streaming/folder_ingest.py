@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.cluster import files
+from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialize, scratch_scope
 from landonce.operators.joins import keep_few
 from landonce.reporting import warn_about
@@ -140,7 +141,11 @@ class _FolderIngest:
         unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
         due = materialize(planned.select("path").join(unchanged, "path", "left_anti"))
         reused = seen.join(due, "path", "left_anti").withColumn("delivery_id", attempt)
-        unpacked = self._entries(keep_few(batch, due), attempt)
+        unpacked, reused = run_together(
+            self.spark,
+            partial(self._entries, keep_few(batch, due), attempt),
+            partial(materialize, reused),
+        )
         return unpacked.unionByName(reused, allowMissingColumns=True)
 
     def _remember(self, write: PendingWrite, entries: DataFrame) -> None:
