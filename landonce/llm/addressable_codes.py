@@ -30,20 +30,21 @@ ReadAt = Callable[[int, int], bytes]
 
 def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> bytes:
     """Encodes fewer than 2**32 unsigned 32-bit values, by default with the best chunk widths."""
-    values = np.asarray(values, np.uint32)
+    if getattr(values, "dtype", None) != np.uint16:
+        values = np.asarray(values, np.uint32)
     widths = widths or best_widths(values)
     if int(values.max(initial=0)) >> sum(widths):
         raise ValueError(f"chunks of {widths} bits cannot hold {values.max()}")
     header, body = [bytes([len(widths)])], []
     for level, width in enumerate(widths, 1):
         header.append(struct.pack(_LEVEL, width, len(values)))
-        body.append(_pack(values & np.uint32(2**width - 1), width))
+        body.append(_pack(values & min(2**width - 1, np.iinfo(values.dtype).max), width))
         if level < len(widths):
             values = values >> width
             continues = values > 0
             bitmap = np.packbits(continues, bitorder="little")
             body += [bitmap.tobytes(), _rank_directory(bitmap).tobytes()]
-            values = np.compress(continues, values)
+            values = values[continues]
     return b"".join(header + body)
 
 

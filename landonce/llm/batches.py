@@ -28,6 +28,9 @@ def map_partitions(
                 for column, to in zip(columns, fields, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on, and would otherwise keep the peak memory of every kind of task.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(typed, schema)
 

@@ -132,32 +132,43 @@ def _write_shards(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple]:
     task, encoder = TaskContext.get(), worker_encoder(tokenizer)
-    for number, parts in enumerate(_fill_shards(encoder, end_id, shard_tokens, batches)):
-        ids, lengths, doc_ids = map(np.concatenate, zip(*parts))
-        content = b"".join([_MAGIC, encode(ids), encode(lengths), doc_ids.tobytes()])
+    for number, (content, *counts) in enumerate(
+        _fill_shards(encoder, end_id, shard_tokens, batches)
+    ):
         # Names sort in the order of the sequence, and no two attempts share one.
         name = f"tokens-{task.partitionId():08d}-{number:06d}-{task.taskAttemptId()}.dac"
         with create_file(f"{folder}/{name}") as stream:
             stream.write(content)
-        yield [name], [len(lengths)], [len(ids)], [len(content)]
+        yield [[value] for value in (name, *counts, len(content))]
 
 
 def _fill_shards(
     encoder: TextEncoder, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[list[tuple]]:
+) -> Iterator[tuple[bytes, int, int]]:
+    """Each shard's content, with its numbers of documents and tokens."""
     parts, held = [], 0
     for batch in text_slices(batches):
         ids, counts = encoder.encode(batch["text"])
+        ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
         doc_ids = np.empty(len(batch), _DOC_ID)
         doc_ids["present"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         doc_ids["value"] = batch["doc_id"].fill_null(0).to_numpy()
         parts.append((np.insert(ids, np.cumsum(counts), end_id), counts + 1, doc_ids))
         held += len(ids) + len(counts)
         if held >= shard_tokens:
-            yield parts
-            parts, held = [], 0
+            yield _take_as_shard(parts)
+            held = 0
     if parts:
-        yield parts
+        yield _take_as_shard(parts)
+
+
+def _take_as_shard(parts: list[tuple]) -> tuple[bytes, int, int]:
+    """Empties `parts` before encoding them, so that the ids are held only once."""
+    ids, lengths, doc_ids = map(np.concatenate, zip(*parts))
+    parts.clear()
+    return b"".join(
+        [_MAGIC, encode(ids), encode(lengths), doc_ids.tobytes()]
+    ), len(lengths), len(ids)
 
 
 def _read_shards(folder: str, work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

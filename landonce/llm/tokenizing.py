@@ -72,8 +72,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_level = _is_word_level(json.loads(definition))
-        self._cache = _PieceCache(self._tokenizer) if word_level else None
+        self._cache = None
+        if _is_word_level(parsed := json.loads(definition)):
+            ids = [*parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])]
+            self._cache = _PieceCache(self._tokenizer, max(ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. Null is an empty text."""
@@ -97,6 +99,7 @@ def _is_word_level(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_PRE_TOKENIZERS
+        and definition["model"].get("type") == "BPE"
         and not definition["model"].get("dropout")
         and all(
             added["content"].startswith("<")
@@ -126,14 +129,14 @@ def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class _PieceCache:
     """A hash table from a piece's own bytes to its ids. When it is full it starts afresh."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, highest_id: int):
         self._tokenizer, self._for_plain_words = tokenizer, Tokenizer(tokenizer.model)
         self._for_plain_words.pre_tokenizer = pre_tokenizers.ByteLevel(
             add_prefix_space=False, use_regex=False
         )
         self._keys = np.zeros((_SLOTS, _KEY_LANES), "<u8")
         self._places = np.zeros((_SLOTS, 2), np.int32)
-        self._pool = np.empty(_POOL_IDS, np.uint32)
+        self._pool = np.empty(_POOL_IDS, np.uint16 if highest_id < 2**16 else np.uint32)
         self._entries = self._pooled = 0
 
     def encode(

@@ -46,6 +46,11 @@ def test_codes_give_back_any_range(values, widths, data):
     assert opened(encoded)[start:stop].tolist() == values[start:stop]
 
 
+@given(st.lists(st.integers(0, 2**16 - 1)), st.sampled_from([None, [16], [20], [4, 12, 4]]))
+def test_short_integers_are_encoded_like_long_ones(values, widths):
+    assert encode(np.array(values, np.uint16), widths) == encode(values, widths)
+
+
 def test_one_value_is_read_from_a_few_bytes_and_small_values_take_few_bits():
     values = np.random.default_rng(0).zipf(1.3, 500_000).clip(max=50_000)
     encoded, reads = encode(values), []
