@@ -34,9 +34,8 @@ def run_in_id_order(
     """
 
     def in_steps(batch: DataFrame, batch_id: int) -> None:
-        query_id, plan = query_id_of(
-            batch.sparkSession, checkpoint
-        ), f"{checkpoint}/steps/{batch_id}"
+        query_id = query_id_of(batch.sparkSession, checkpoint)
+        plan = f"{checkpoint}/steps/{batch_id}"
         if max_rows_per_commit is None:
             files.create_once(batch.sparkSession, plan, _NO_CUTS)
         if files.read_text(batch.sparkSession, plan) == _NO_CUTS:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.operators.joins import join_lookup, join_stored, keep_most
+from landonce.operators.joins import join_lookup, join_stored
 from landonce.operators.lineage import trace_copies
 from landonce.operators.multisets import copies_on_each_side
 from landonce.operators.snapshots import FILE, file_states
@@ -36,15 +36,19 @@ def resync_copies(
     warn_about(write.staged(LEFT_ALONE), "copies were left alone", write.folder(LEFT_ALONE))
 
     repairable = copies.where("reason IS NULL").select("table_name", "origin")
-    due = join_stored(live.toDF("origin", "file_name"), repairable, ["origin"], "inner")
-    of_origins = data_files.withColumnRenamed("table_name", "origin")
-    write.stage_rows(
-        _rows(join_stored(of_origins, materialize(due), ["origin", "file_name"], "inner"))
-    )
-    write.commit()
 
-    held = join_stored(keep_most(data_files, live, FILE), repairable, ["table_name"], "inner")
-    counts = copies_on_each_side(_rows(held), repaired.read(), "copies_before", "copies_after")
+    def rows_of(table: str) -> DataFrame:
+        """Each repairable copy with the rows of the table that this column of it names."""
+        file = [table, "file_name"]
+        paired = materialize(join_stored(live.toDF(*file), repairable, [table], "inner"))
+        stored = data_files.withColumnRenamed("table_name", table)
+        with_records = join_stored(stored, paired, file, "inner")
+        return with_records.select("table_name", "origin", F.inline("records"))
+
+    write.stage_rows(rows_of("origin"))
+    write.commit()
+    before = rows_of("table_name")
+    counts = copies_on_each_side(before, repaired.read(), "copies_before", "copies_after")
     return counts.where("copies_before != copies_after")
 
 
@@ -56,16 +60,11 @@ def _with_obstacles(tables: DataFrame, missing_files: DataFrame) -> DataFrame:
         .groupBy("origin")
         .agg(F.max("damaged").alias("damaged"))
     )
-    return join_lookup(
-        trace_copies(tables).where("NOT depth <=> 0"), origins, ["origin"]
-    ).selectExpr(
+    copies = trace_copies(tables).where("NOT depth <=> 0")
+    return join_lookup(copies, origins, ["origin"]).selectExpr(
         "table_name",
         "origin",
         """CASE WHEN origin IS NULL THEN 'cycle'
                 WHEN damaged IS NULL THEN 'unlisted_origin'
                 WHEN damaged THEN 'missing_origin_file' END AS reason""",
     )
-
-
-def _rows(data_files: DataFrame) -> DataFrame:
-    return data_files.select("table_name", "origin", F.inline("records"))

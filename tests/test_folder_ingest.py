@@ -148,9 +148,8 @@ def test_a_replay_unpacks_only_what_failed_or_has_changed(site):
     site.drop("tuesday.zip", TUESDAY)
     site.run().check()
     assert site.ids() == "abcdefxy"
-    assert (
-        3, "monday.zip", 0, "completed", 0, 2, 0
-    ) in reports.folder_attempts(site.table).collect()
+    attempts = reports.folder_attempts(site.table).collect()
+    assert (3, "monday.zip", 0, "completed", 0, 2, 0) in attempts
 
 
 def test_a_withdrawn_archive_is_reported(site, caplog):
