@@ -166,9 +166,8 @@ def _take_as_shard(parts: list[tuple]) -> tuple[bytes, int, int]:
     """Empties `parts` before encoding them, so that the ids are held only once."""
     ids, lengths, doc_ids = map(np.concatenate, zip(*parts))
     parts.clear()
-    return b"".join(
-        [_MAGIC, encode(ids), encode(lengths), doc_ids.tobytes()]
-    ), len(lengths), len(ids)
+    content = b"".join([_MAGIC, encode(ids), encode(lengths), doc_ids.tobytes()])
+    return content, len(lengths), len(ids)
 
 
 def _read_shards(folder: str, work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

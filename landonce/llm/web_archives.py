@@ -235,9 +235,8 @@ def _read_records(with_payload: bool, path: str, name: str) -> Iterator[tuple]:
             if fields.get("warc-type") != "revisit" and "warc-truncated" not in fields:
                 _check_digest(fields, "warc-payload-digest", payload)
             stated = [fields.get(f"warc-{field}") for field in named]
-            yield name, *stated, head.decode("latin-1"), len(
-                payload
-            ), payload if with_payload else None
+            content = len(payload), payload if with_payload else None
+            yield name, *stated, head.decode("latin-1"), *content
 
 
 def _check_digest(fields: dict[str, str], field: str, content: bytes) -> None:

@@ -57,9 +57,8 @@ def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
     suffixes = [sequences[row.sequence][row.offset :] for row in rows]
     assert suffixes == sorted(own[n:] for own in sequences for n in range(len(own)))
     shared = [len(commonprefix(pair)) for pair in pairwise(suffixes)]
-    assert (
-        [row.lcp for row in rows], [row.next_lcp for row in rows]
-    ) == ([0, *shared], [*shared, 0])
+    assert [row.lcp for row in rows] == [0, *shared]
+    assert [row.next_lcp for row in rows] == [*shared, 0]
 
 
 @pytest.mark.parametrize(

@@ -11,9 +11,8 @@ from tests.llm.texts import ODD_ROWS, prose, split_words
 
 SCHEMA = "doc_id long, text string, source string"
 ROWS = [(n, prose(n, 5 + n % 23), "ab"[n % 2]) for n in range(200)]
-ROWS += [(n, "all of one length", None) for n in range(200, 300)] + [
-    (300, "same row again", "c")
-] * 30
+ROWS += [(n, "all of one length", None) for n in range(200, 300)]
+ROWS += [(300, "same row again", "c")] * 30
 ROWS += [(*row, "unweighted" if row[0] == 9006 else "a") for row in ODD_ROWS]
 WEIGHTS = [("a", 4.0), ("a", 6.0), ("b", 100.0), (None, 2.0), ("c", 0.5), ("absent", 9.0)]
 

@@ -86,9 +86,8 @@ def test_a_crawl_keeps_each_payload_once(spark, crawl, either_size, tmp_path):
         ("a.arc", 34, 30), ("sub/a.arc.gz", 2, 0)
     }
     assert len({row.record_id for row in rows}) == 36
-    first, digest = records["http://copy/0"], base64.b32encode(
-        hashlib.sha1(TRICKY).digest()
-    ).decode()
+    first = records["http://copy/0"]
+    digest = base64.b32encode(hashlib.sha1(TRICKY).digest()).decode()
     assert (first.record_type, first.date, first.payload) == (
         "response", "2000-01-01T00:00:00Z", TRICKY
     )
