@@ -104,7 +104,7 @@ def _repeats(sequences: DataFrame, min_lines: int) -> DataFrame:
         .where(F.col("length") >= min_lines)
     )
     opens = F.when(F.col("lcp") < min_lines, F.col("rank"))
-    intervals = with_preceding(suffixes, ["symbol"], ["rank"], opened=("max", opens))
+    intervals = with_preceding(suffixes, ["symbol"], ["rank"], even=True, opened=("max", opens))
     members = materialize(
         join_stored(intervals, sequences.select("sequence", "origin"), ["sequence"]).select(
             "sequence",

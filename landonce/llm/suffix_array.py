@@ -71,7 +71,8 @@ def _break_ties(suffixes: DataFrame, depth: int) -> DataFrame:
     """Splits each tied group by what lies `ahead`. Only counts are ranked, never a whole group."""
     keys = ["symbol", "rank", "ahead"]
     groups = suffixes.where("depth IS NULL").groupBy(*keys).agg(F.count("*").alias("n"))
-    ranked = with_preceding(groups, keys[:2], keys[2:], costly=True, before=("sum", F.col("n")))
+    before = ("sum", F.col("n"))
+    ranked = with_preceding(groups, keys[:2], keys[2:], costly=True, even=True, before=before)
     return join_salted(suffixes, materialize(ranked), keys, "n", "left").selectExpr(
         "sequence",
         "offset",
