@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_DEPTH = 1000
+_UP_TO_TEN_LEVELS = r"\[(?:" * 9 + r"\[\]" + r")*+\]" * 9
 
 
 def is_json_object(text: Column) -> Column:
@@ -44,8 +45,7 @@ def _nearly_too_deep(text: Column) -> Column:
     brackets = F.translate(
         F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', ""), "{}", "[]"
     )
-    for _ in range(10):
-        brackets = F.replace(brackets, F.lit("[]"))
+    brackets = F.regexp_replace(brackets, _UP_TO_TEN_LEVELS, "")
     opening = F.length(F.replace(brackets, F.lit("]")))
     balanced = 2 * opening == F.length(brackets)
     return (F.length(text) >= 2 * _MAX_DEPTH) & (opening >= _MAX_DEPTH - 10) & balanced
