@@ -73,7 +73,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that have occurred before."""
+    """Each document without the lines, alone or in runs, that have occurred before."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.selectExpr("* EXCEPT (key)", "bigint(size(removed_lines)) AS n_removed")
 

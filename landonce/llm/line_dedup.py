@@ -16,7 +16,7 @@ from landonce.operators.joins import join_salted, join_stored
 from landonce.operators.running import with_preceding
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Deletes each line that lies in a run of `min_lines` or more which has occurred before.
 
     Before means in an earlier document, or starting earlier in the same one. Lines end at a line

@@ -83,10 +83,18 @@ def test_matches_a_scan_of_all_runs(corpus, either_size, min_lines):
     )
 
 
+def test_a_repeated_line_between_unique_ones_goes(spark, corpus, tmp_path):
+    rows = [(n, f"before {n}\nmenu\nafter {n}") for n in range(3)]
+    corpus(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [rows[0][1], "before 1\nafter 1", "before 2\nafter 2"]
+    assert [list(map(tuple, r.repeated_runs)) for r in found] == [[(1, 1)]] * 3
+
+
 def test_the_sample_corpus_matches_a_scan(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     found = jobs.deduplicated_lines(spark, sample_dir).collect()
-    expected = without_repeats(list(zip(*table.to_pydict().values())), 2)
+    expected = without_repeats(list(zip(*table.to_pydict().values())), 1)
     assert Counter((r.doc_id, r.text, tuple(r.removed_lines)) for r in found) == expected
 
 
