@@ -1,8 +1,9 @@
 """Chains and aligns the exact matches between two sequences of words, a target and a source."""
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import accumulate, groupby, islice, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word, of either side, between two of its anchors.
@@ -12,6 +13,32 @@ GAP_COST = 0.25
 _MAX_GAP_EDITS = 12
 _MAX_BURST_EDITS = 6
 
+# Whether an extension goes on depends on no more than this many further words.
+LOOKAHEAD = 2 * _MAX_BURST_EDITS + 1
+
+
+class Likeness(NamedTuple):
+    """How long and how similar a passage must be, and what follows from that for its seeds."""
+
+    min_words: int
+    min_identity: float
+
+    @property
+    def edit_share(self) -> float:
+        """The edits that each word allows, with a margin for rounding."""
+        return (1 - self.min_identity) * (1 + 1e-9)
+
+    @property
+    def seed_words(self) -> int:
+        """Every passage has a run of this many equal words, however its edits are spread."""
+        return max(int(self.min_words / (self.edit_share * self.min_words + 1)), 1)
+
+    @property
+    def min_seeds(self) -> int:
+        """Every passage shares this many seeds with its source: an edit spoils `seed_words`."""
+        spoiled = self.seed_words * self.edit_share * self.min_words
+        return max(math.ceil(self.min_words - self.seed_words + 1 - spoiled), 1)
+
 
 class Anchor(NamedTuple):
     """`length` equal words, from word `target` of the one side and word `source` of the other."""
@@ -31,15 +58,15 @@ class Passage(NamedTuple):
     edits: int
 
 
-def merge_seeds(matches: Iterable[tuple[int, int]], seed_words: int) -> list[Anchor]:
-    """Merges seed matches (target, source), in target order, that touch on the same diagonal."""
+def merge_anchors(matches: Iterable[tuple[int, int, int]]) -> list[Anchor]:
+    """Merges matches (target, source, length), in target order, that touch on the same diagonal."""
     anchors, latest = [], {}
-    for target, source in matches:
+    for target, source, length in matches:
         last = latest.get(source - target)
         if last and target <= last[0] + last[2]:
-            last[2] = target + seed_words - last[0]
+            last[2] = max(last[2], target + length - last[0])
         else:
-            anchors.append([target, source, seed_words])
+            anchors.append([target, source, length])
             latest[source - target] = anchors[-1]
     return [Anchor(*anchor) for anchor in anchors]
 
@@ -71,12 +98,10 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
     return scores
 
 
-def best_chains(anchors: Sequence[Anchor], min_score: float) -> Iterator[list[Anchor]]:
-    """The chains that reach `min_score`, best first. A chain stops where it meets a better one."""
+def best_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
+    """All anchors in chains, best first. A chain stops where it meets a better one."""
     scores, used = chain_scores(anchors), {-1}
     for number in sorted(range(len(anchors)), key=lambda n: -scores[n][0]):
-        if scores[number][0] < min_score:
-            return
         chain = []
         while number not in used:
             used.add(number)
@@ -87,61 +112,104 @@ def best_chains(anchors: Sequence[Anchor], min_score: float) -> Iterator[list[An
 
 
 class Aligner:
-    """Finds the passages of one target. `covered` marks the words of those found so far."""
+    """Finds the passages of one target. `covered` marks the words of those found so far.
 
-    def __init__(self, target: list[int], min_words: int, min_identity: float):
-        self.covered = bytearray(len(target))
-        self._target, self._min_words, self._edit_share = target, min_words, 1 - min_identity
+    `attempts` says how far each alignment with the latest source got, accepted or not.
+    """
 
-    def align(self, source: list[int], chain: Sequence[Anchor]) -> Iterator[Passage]:
-        """The long and similar passages along a chain. It is split where a gap differs too much."""
-        piece, edits = [chain[0]], 0
+    def __init__(self, target: list[int], likeness: Likeness):
+        self.covered = bytearray(len(target))
+        self.attempts: list[Passage] = []
+        self._target = target
+        self._min_words, self._edit_share = likeness.min_words, likeness.edit_share
+
+    def align(self, source: list[int], anchors: Sequence[Anchor]) -> list[Passage]:
+        """The long and similar passages along the chains of these anchors.
+
+        A chain is split where a gap differs much, so that new text between two passages stays. Only
+        the parts that are no passage by themselves are then tried across such gaps.
+        """
+        self.attempts, passages = [], []
+        for chain in best_chains(anchors):
+            passages += self._split(source, chain, _MAX_GAP_EDITS)
+            for rest in [list(run) for is_open, run in groupby(chain, self._is_open) if is_open]:
+                limit = int(self._edit_share * (rest[-1].target + rest[-1].length - rest[0].target))
+                if limit > _MAX_GAP_EDITS:
+                    passages += self._split(source, rest, limit)
+        return passages
+
+    def _is_open(self, anchor: Anchor) -> bool:
+        return self.covered.find(0, anchor.target, anchor.target + anchor.length) >= 0
+
+    def _split(self, source: list[int], chain: list[Anchor], limit: int) -> Iterator[Passage]:
+        piece, edits = [chain[0]], [0]
         for left, right in pairwise(chain):
             gap = edit_distance(
                 self._target[left.target + left.length : right.target],
                 source[left.source + left.length : right.source],
-                _MAX_GAP_EDITS,
+                limit,
             )
             if gap is None:
                 yield from self._accept(source, piece, edits)
-                piece, edits = [right], 0
+                piece, edits = [right], [0]
             else:
                 piece.append(right)
-                edits += gap
+                edits.append(edits[-1] + gap)
         yield from self._accept(source, piece, edits)
 
-    def _accept(self, source: list[int], piece: list[Anchor], edits: int) -> Iterator[Passage]:
-        """Extends a piece at both ends. If it is too unlike as a whole, its anchors try alone."""
-        (start, source_start, _), last = piece[0], piece[-1]
-        end, source_end = last.target + last.length, last.source + last.length
+    def _accept(
+        self, source: list[int], piece: list[Anchor], edits: list[int]
+    ) -> Iterator[Passage]:
+        """Extends a piece, with these `edits` before its anchors, and takes its similar parts."""
+        starts = [(a.target, a.source, n) for a, n in zip(piece, edits)]
+        ends = [(a.target + a.length, a.source + a.length, n) for a, n in zip(piece, edits)]
+        (start, source_start, _), (end, source_end, total) = starts[0], ends[-1]
         if self.covered.find(0, start, end) < 0:
             return
         before = self._target[max(start - 2 * source_start, 0) : start]
-        back = self._extend(before[::-1], source[:source_start][::-1])
+        back, weak_back = _extend(before[::-1], source[:source_start][::-1])
         after = self._target[end : end + 2 * (len(source) - source_end)]
-        on = self._extend(after, source[source_end:])
-        start, end, edits = start - back[0], end + on[0], edits + back[2] + on[2]
-        if end - start >= self._min_words and edits <= self._edit_share * (end - start) + 1e-9:
-            self.covered[start:end] = b"\1" * (end - start)
-            yield Passage(start, end, source_start - back[1], source_end + on[1], edits)
-        elif edits and len(piece) > 1:
-            for anchor in piece:
-                yield from self._accept(source, [anchor], 0)
-
-    def _extend(self, one: list[int], other: list[int]) -> tuple[int, int, int]:
-        """How far both sides align, and with how many edits. Matches must pay for each burst."""
-        at = other_at = edits = 0
-        while True:
-            fronts = islice(_wavefronts(one, other, at, other_at), _MAX_BURST_EDITS + 1)
-            for burst, front in enumerate(fronts):
-                gained, i, j = max(
-                    (min(i - at, i + d - other_at), i, i + d) for d, i in front.items()
-                )
-                if gained and (not burst or burst < self._edit_share * gained):
-                    at, other_at, edits = i, j, edits + burst
-                    break
-            else:
-                return at, other_at, edits
+        on, weak_on = _extend(after, source[source_end:])
+        if back[-1][0] + end - start + on[-1][0] < self._min_words:
+            back, on = back + weak_back, on + weak_on
+        starts[:1] = [(start - i, source_start - j, -n) for i, j, n in reversed(back)]
+        ends[-1:] = [(end + i, source_end + j, total + n) for i, j, n in on]
+        self.attempts.append(_between(starts[0], ends[-1]))
+
+        # A part is similar enough if the edits beyond the allowed share do not grow along it.
+        excess = (n - self._edit_share * at for at, _, n in reversed(ends))
+        least_from, done = list(accumulate(excess, min))[::-1], -1
+        for first in starts:
+            last = bisect_right(least_from, first[2] - self._edit_share * first[0]) - 1
+            if last > done and ends[last][0] - first[0] >= self._min_words:
+                found, done = _between(first, ends[last]), last
+                self.covered[found.start : found.end] = b"\1" * (found.end - found.start)
+                yield found
+
+
+def _between(first: tuple[int, int, int], last: tuple[int, int, int]) -> Passage:
+    return Passage(first[0], last[0], first[1], last[1], last[2] - first[2])
+
+
+def _extend(one: list[int], other: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """How far both sides align, and with how many edits, after each burst that matches pay for.
+
+    The last steps come apart if they have only as many matches as edits, which may be chance.
+    """
+    at = next(_wavefronts(one, other, 0, 0))[0]
+    steps, firm = [(at, at, 0)], 1
+    while steps[-1][0] < len(one) and steps[-1][1] < len(other):
+        at, other_at, edits = steps[-1]
+        fronts = islice(_wavefronts(one, other, at, other_at), 1, _MAX_BURST_EDITS + 1)
+        for burst, front in enumerate(fronts, 1):
+            gained, i, j = max((max(i - at, i + d - other_at), i, i + d) for d, i in front.items())
+            if gained >= 2 * burst:
+                steps.append((i, j, edits + burst))
+                firm = len(steps) if gained > 2 * burst else firm
+                break
+        else:
+            break
+    return steps[:firm], steps[firm:]
 
 
 def edit_distance(one: list[int], other: list[int], limit: int) -> int | None:

@@ -1,20 +1,20 @@
 """Cuts out passages that an earlier document already holds, exactly or with small edits.
 
-1. Seeds are the minimizers among a text's word k-mers, so copies of a passage pick the same ones.
+1. Seeds are all of a text's word k-mers, so short that every similar passage keeps some whole.
 2. Each seed is joined to its earliest occurrence. A passage in a million documents thus makes a
    million matches, not their square.
 3. A document's matches with each source are chained under a gap cost.
-4. Each chain is aligned with its stretch of the source, and extended at both ends.
+4. Each chain is aligned with an excerpt of the source, and extended at both ends. An excerpt is
+   widened for as long as the alignment reaches its edge.
 
 A passage whose seeds all turn up earlier in other, shorter matches gets no chain to its real
-source. So wherever repeated seeds remain outside the passages found, every window of the least
-passage length is looked up as well. This makes the result complete for exact repeats: no such
-window is left whole in two documents.
+source. So every window of the least passage length is looked up as well. This makes the result
+complete for exact repeats: no such window is left whole in two documents.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,94 +22,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialize
-from landonce.llm.batches import as_lists, map_partitions, map_texts
-from landonce.llm.chaining import Aligner, Anchor, best_chains, merge_seeds
+from landonce.llm.batches import map_partitions, map_texts
+from landonce.llm.chaining import LOOKAHEAD, Aligner, Likeness, merge_anchors
 from landonce.llm.corpus import id_of, keyed_texts, spread_texts
-from landonce.llm.seeds import link_to_earliest, minimizers
-from landonce.llm.words import BETWEEN_WHITE_SPACE, Words, sliding_hashes
-from landonce.operators.joins import join_stored, keep_few
+from landonce.llm.seeds import link_to_earliest
+from landonce.llm.words import BETWEEN_WHITE_SPACE, Words
+from landonce.operators.joins import join_stored, prefilter
+from landonce.operators.running import with_row_number
 
-_SEEDS = "key binary, positions array<int>, seeds array<long>"
+# A lead is a source's number with flattened anchors that lie close together in it.
+_LEADS = "leads array<struct<source long, anchors array<int>>>"
 _PASSAGES = """passages array<struct<
     start int, end int, source_start int, source_end int, edits int, source binary>>"""
 
+_WIDENING = 32
 
-class _Search(NamedTuple):
-    """The steps that run in Python, with the sizes that follow from the least passage length.
 
-    An exact repeat of `min_words` holds two seeds that do not overlap, and seeds are at most a
-    seed's length apart, so its chain scores at least one and a half seeds.
-    """
-
-    min_words: int
-    min_identity: float
-
-    @property
-    def seed_words(self) -> int:
-        return self.min_words // 6
+class _Search(Likeness):
+    """The steps that run in Python."""
 
-    @property
-    def window(self) -> int:
-        return 2 * self.seed_words
-
-    def seed(self, batch: pa.RecordBatch) -> tuple:
-        words = Words(batch["text"], BETWEEN_WHITE_SPACE)
-        places, seeds = minimizers(words, self.seed_words, self.window)
-        counts = np.diff(np.searchsorted(places, words.first))
-        positions = places - np.repeat(words.first[:-1], counts)
-        return batch["key"], as_lists(positions, counts), as_lists(seeds.view(np.int64), counts)
-
-    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """Per document, its chains with flattened anchors, and its unsure window starts."""
+    def lead(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """Per document, the stretches of other ones with which it shares enough seeds."""
         for batch in batches:
             rows = [
-                self._chain_one(key, *(part.to_pylist() for part in matches.values.flatten()))
-                for key, matches in zip(batch["key"].to_pylist(), batch["matches"])
+                (number, list(self._leads(number, *(part.values.tolist() for part in runs))))
+                for number, *runs in zip(batch["number"].to_pylist(), *batch.columns[1:])
             ]
-            if rows := [(key, chains, unsure) for key, chains, unsure in rows if chains or unsure]:
+            if rows := [(number, leads) for number, leads in rows if leads]:
                 yield list(zip(*rows))
 
-    def excerpt(self, batch: pa.RecordBatch) -> list:
-        """For each chain that leads to one of these sources, the words that it may align with."""
+    def excerpt(self, margin: int, batch: pa.RecordBatch) -> list:
+        """For each lead to one of these sources, the words that it may align with."""
         words, rows = Words(batch["text"], BETWEEN_WHITE_SPACE), []
-        for n, source in enumerate(batch["key"].to_pylist()):
-            for chain in batch["chains"][n].as_py():
-                anchors = chain["anchors"]
-                start = max(anchors[1] - 2 * self.min_words, 0)
-                end = min(anchors[-2] + anchors[-1] + 2 * self.min_words, words.counts[n])
-                first = words.first[n]
+        for n, row in enumerate(batch.select(["number", "key", "leads"]).to_pylist()):
+            first, count = words.first[n], int(words.counts[n])
+            for lead in row["leads"]:
+                anchors = lead["anchors"]
+                start = max(min(anchors[1::3]) - margin, 0)
+                end = min(max(map(sum, zip(anchors[1::3], anchors[2::3]))) + margin, count)
                 text = words.data[words.starts[first + start] : words.ends[first + end - 1]]
-                rows.append((chain["target"], source, anchors, start, text))
+                source = row["number"], row["key"]
+                rows.append((lead["target"], *source, anchors, start, end < count, text))
         return list(zip(*rows))
 
     def align(self, batch: pa.RecordBatch) -> tuple:
-        """Each document's passages, and the unsure windows that none of them touches."""
+        """Each document's passages so far, and the leads whose excerpts were too narrow."""
         words, rows = Words(batch["text"], BETWEEN_WHITE_SPACE), []
-        excerpts = Words(batch["chains"].flatten().field("text"), BETWEEN_WHITE_SPACE)
+        excerpts = Words(batch["leads"].flatten().field("text"), BETWEEN_WHITE_SPACE)
         sources = iter(np.split(excerpts.hashes(), excerpts.first[1:]))
-        work = zip(batch["chains"].to_pylist(), batch["unsure"].to_pylist())
-        for (chains, unsure), hashes in zip(work, np.split(words.hashes(), words.first[1:])):
-            aligner, passages = Aligner(hashes.tolist(), *self), []
-            longest_first = sorted(zip(chains or (), sources), key=lambda pair: -len(pair[1]))
-            for chain, source in longest_first:
-                shift, flat = chain["start"], chain["anchors"]
-                triples = zip(flat[::3], flat[1::3], flat[2::3])
-                anchors = [Anchor(at, origin - shift, length) for at, origin, length in triples]
-                passages += [
-                    (start, end, first + shift, last + shift, edits, chain["source"])
-                    for start, end, first, last, edits in aligner.align(source.tolist(), anchors)
-                ]
-            starts = self._untouched(unsure, aligner.covered)
-            windows = sliding_hashes(hashes, self.min_words)[starts] if len(starts) else hashes[:0]
-            rows.append((starts, windows.view(np.int64), passages))
-        return batch["key"], *zip(*rows)
+        work = zip(batch["leads"].to_pylist(), batch["passages"].to_pylist())
+        for (leads, known), hashes in zip(work, np.split(words.hashes(), words.first[1:])):
+            longest_first = sorted(zip(leads, sources), key=lambda pair: -len(pair[1]))
+            passages = [tuple(passage.values()) for passage in known or ()]
+            rows.append(self._align_one(hashes.tolist(), longest_first, passages))
+        return batch["number"], batch["key"], *zip(*rows)
 
     def cut(self, batch: pa.RecordBatch) -> tuple:
         """Removes the passages' words, each with the white space that follows it."""
         words = Words(batch["text"], BETWEEN_WHITE_SPACE)
         texts, removed = batch["text"].cast(pa.binary()).to_pylist(), np.zeros(len(batch), np.int64)
-        rows = batch.select(["key", "passages", "matches"]).to_pylist()
-        passages = [self._all_passages(**row) for row in rows]
+        passages = [
+            _without_redundant([tuple(passage.values()) for passage in own])
+            for own in batch["passages"].to_pylist()
+        ]
         for n in np.flatnonzero([len(own) for own in passages]):
             starts = words.starts[words.first[n] : words.first[n + 1]] - words.text_starts[n]
             bounds, kept, done = np.append(starts, len(texts[n])), [texts[n][: starts[0]]], 0
@@ -120,48 +95,43 @@ class _Search(NamedTuple):
             texts[n] = b"".join(kept) + texts[n][bounds[done] :]
         return batch["key"], texts, words.counts, removed, passages
 
-    def _chain_one(self, key: bytes, positions: list, sources: list, origins: list) -> tuple:
-        chains = [
-            (source, [number for anchor in chain for number in anchor])
-            for source, pairs in _by_source(key, positions, sources, origins).items()
-            if len(pairs) > 1
-            for chain in best_chains(merge_seeds(pairs, self.seed_words), 1.5 * self.seed_words)
-        ]
-        later = [(key, at) != first for at, first in zip(positions, zip(sources, origins))]
-        return key, chains, self._possible_repeats(positions, later)
-
-    def _all_passages(self, key: bytes, passages: list | None, matches: list | None) -> list[tuple]:
-        found = [tuple(passage.values()) for passage in passages or ()]
-        if matches:
-            found += [
-                (start, start + length, origin, origin + length, 0, source)
-                for source, pairs in _by_source(key, *zip(*(m.values() for m in matches))).items()
-                for start, origin, length in merge_seeds(pairs, self.min_words)
-            ]
-        return _without_redundant(found)
-
-    def _possible_repeats(self, positions: list[int], later: list[bool]) -> list[int]:
-        """Ranges of window starts, flattened, where all seeds are shared and one is not new."""
-        bounds, first = [], 0
-        for end in range(1, len(positions) + 1):
-            if end < len(positions) and positions[end] - positions[end - 1] <= self.window:
+    def _leads(self, number: int, *runs: list[int]) -> Iterator[tuple]:
+        by_source = defaultdict(list)
+        for position, source, origin, count in zip(*runs):
+            if source != number:
+                by_source[source].append((origin, position, count))
+        for source, matches in by_source.items():
+            groups, reach = [], -1
+            for origin, position, count in sorted(matches):
+                if origin > reach:
+                    groups.append([])
+                groups[-1].append((position, origin, count + self.seed_words - 1))
+                reach = max(reach, origin + count + 4 * self.min_words)
+            for group in groups:
+                if sum(length - self.seed_words + 1 for *_, length in group) >= self.min_seeds:
+                    yield source, [n for anchor in merge_anchors(sorted(group)) for n in anchor]
+
+    def _align_one(self, target: list[int], leads: list[tuple], passages: list[tuple]) -> tuple:
+        """Aligns the leads that have a seed outside all passages found before them."""
+        aligner, edges, free = Aligner(target, self), [], bytes(self.seed_words)
+        for start, end, *_ in passages:
+            aligner.covered[start:end] = b"\1" * (end - start)
+        for n, (lead, source) in enumerate(leads):
+            shift, flat = lead["start"], lead["anchors"]
+            anchors = merge_anchors(zip(flat[::3], (at - shift for at in flat[1::3]), flat[2::3]))
+            if all(aligner.covered.find(free, at, at + length) < 0 for at, _, length in anchors):
                 continue
-            seen_before = [at for at, seen in zip(positions[first:end], later[first:end]) if seen]
-            if seen_before:
-                reach = self.min_words - self.seed_words
-                low = max(positions[first] - self.window + 1, seen_before[0] - reach, 0)
-                high = min(positions[end - 1] + self.window - 1 - reach, seen_before[-1])
-                bounds += [low, high + 1] * (low <= high)
-            first = end
-        return bounds
-
-    def _untouched(self, bounds: list[int], covered: bytearray) -> np.ndarray:
-        so_far = np.cumsum(np.frombuffer(b"\0" + covered, np.uint8))
-        untouched = so_far[self.min_words :] == so_far[: -self.min_words]
-        wanted = np.zeros(len(untouched), bool)
-        for low, high in zip(bounds[::2], bounds[1::2]):
-            wanted[low:high] = True
-        return np.flatnonzero(wanted & untouched).astype(np.int32)
+            passages += [
+                (start, end, first + shift, last + shift, edits, lead["key"])
+                for start, end, first, last, edits in aligner.align(source.tolist(), anchors)
+            ]
+            for start, end, first, last, _ in aligner.attempts:
+                if shift and first < LOOKAHEAD:
+                    edges.append((n, max(start - LOOKAHEAD, 0), end))
+                if lead["goes_on"] and last > len(source) - LOOKAHEAD:
+                    edges.append((n, start, end + LOOKAHEAD))
+        narrow = {n: leads[n][0] for n, *around in edges if aligner.covered.find(0, *around) >= 0}
+        return passages, [(lead["source"], lead["anchors"]) for lead in narrow.values()]
 
 
 def remove_repeated_passages(
@@ -170,7 +140,8 @@ def remove_repeated_passages(
     """Removes the passages of `min_words` or more that align with one in an earlier document.
 
     Words lie between ASCII white space and are compared by 64-bit hashes. A passage may need edits
-    for up to 1 - `min_identity` of its words. Repeats within one document are left alone.
+    for up to 1 - `min_identity` of its words, and begins and ends with equal ones. Repeats within
+    one document are left alone.
 
     Returns `key`, `doc_id`, the remaining `text`, `n_words` (before), `n_removed` and the
     `passages`: words `start` up to `end`, counted from 0, with their `source_id`, its range and the
@@ -180,20 +151,30 @@ def remove_repeated_passages(
     if min_words < 12 or not 0 < min_identity <= 1:
         raise ValueError("need min_words >= 12 and 0 < min_identity <= 1")
     search, texts = _Search(min_words, min_identity), keyed_texts(docs)
-    matches = link_to_earliest(materialize(map_texts(spread_texts(texts), search.seed, _SEEDS)))
-    schema = (
-        "key binary, chains array<struct<source binary, anchors array<int>>>, unsure array<int>"
+    sizes = materialize(texts.select("key", F.octet_length("text").alias("size")))
+    text_bytes = sizes.agg(F.sum("size")).first()[0] or 0
+    ranked = with_row_number(materialize(sizes.select("key").distinct()), [], ["key"], "number")
+    numbers = materialize(ranked.select("key", F.col("number").cast("long")))
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        wanted = materialize(numbers.join(some.select("number").distinct(), "number"))
+        rows = join_stored(prefilter(texts, wanted.select("key")), wanted, ["key"], "inner")
+        return rows.dropDuplicates(["number"])
+
+    numbered = join_stored(spread_texts(texts), numbers, ["key"]).select("number", "text")
+    matches = materialize(link_to_earliest(numbered, text_bytes, search.seed_words))
+    leads = materialize(map_partitions(matches, search.lead, f"number long, {_LEADS}"))
+    found = docs.sparkSession.createDataFrame([], f"number long, key binary, {_PASSAGES}").limit(0)
+    found = _follow(leads, found, texts_of, search)
+    windows = link_to_earliest(numbered, text_bytes, min_words).withColumn(
+        "counts", F.transform("counts", lambda n: n + min_words - search.seed_words)
     )
-    chained = materialize(map_partitions(matches, search.chain, schema))
-    sources = chained.select(F.explode("chains.source"))
-    wanted = materialize(chained.select("key").union(sources).distinct())
-    involved = materialize(keep_few(texts, wanted))
-    aligned = materialize(_align(involved.dropDuplicates(["key"]), chained, search))
-
-    edits = aligned.where("size(passages) > 0").select("key", "passages")
-    edited = involved.join(edits, "key", "left").join(link_to_earliest(aligned), "key", "left")
+    leads = materialize(map_partitions(windows, search.lead, f"number long, {_LEADS}"))
+    found = _follow(leads, found, texts_of, search)
+
+    edited = join_stored(texts, found.drop("number"), ["key"], "inner")
     schema = f"key binary, text string, n_words long, n_removed long, {_PASSAGES}"
-    untouched = join_stored(texts, wanted, ["key"], "left_anti").select(
+    untouched = join_stored(texts, materialize(found.select("key")), ["key"], "left_anti").select(
         "*", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0), F.array()
     )
     cut = map_texts(edited, search.cut, schema).union(untouched)
@@ -210,36 +191,48 @@ def remove_repeated_passages(
     )
 
 
-def _align(involved: DataFrame, chained: DataFrame, search: _Search) -> DataFrame:
-    chains = chained.selectExpr("key AS target", "inline(chains)")
-    # Grouping by task as well reads a source once for many chains, yet splits a much-copied one.
+def _follow(
+    leads: DataFrame, found: DataFrame, texts_of: Callable[[DataFrame], DataFrame], search: _Search
+) -> DataFrame:
+    """Adds the passages that stored `leads` lead to, with ever wider excerpts, to those `found`."""
+    parts, margin = [found], 2 * search.min_words
+    while not leads.isEmpty():
+        pending = leads.join(found.drop("key"), "number", "left")
+        aligned = materialize(_align(pending, texts_of, search, margin))
+        parts.append(aligned.where("size(passages) > 0").drop("leads"))
+        leads = aligned.where("size(leads) > 0").select("number", "leads")
+        margin *= _WIDENING
+    merged = F.expr("array_distinct(flatten(collect_list(passages))) AS passages")
+    return materialize(reduce(DataFrame.unionByName, parts).groupBy("number", "key").agg(merged))
+
+
+def _align(
+    pending: DataFrame, texts_of: Callable[[DataFrame], DataFrame], search: _Search, margin: int
+) -> DataFrame:
+    leads = pending.selectExpr("number AS target", "inline(leads)").withColumnRenamed(
+        "source", "number"
+    )
+    # Grouping by task as well reads a source once for many leads, yet splits a much-copied one.
     by_source = (
-        chains.withColumn("task", F.spark_partition_id())
-        .groupBy(F.col("source").alias("key"), "task")
-        .agg(F.collect_list(F.struct("target", "anchors")).alias("chains"))
+        leads.withColumn("task", F.spark_partition_id())
+        .groupBy("number", "task")
+        .agg(F.collect_list(F.struct("target", "anchors")).alias("leads"))
     )
-    schema = "key binary, source binary, anchors array<int>, start int, text string"
-    excerpts = map_texts(by_source.join(involved, "key"), search.excerpt, schema)
-    by_target = excerpts.groupBy("key").agg(
-        F.expr("sort_array(collect_list(struct(source, anchors, start, text))) AS chains")
+    schema = """number long, source long, key binary,
+        anchors array<int>, start int, goes_on boolean, text string"""
+    sources = by_source.join(texts_of(leads), "number")
+    excerpts = map_texts(sources, partial(search.excerpt, margin), schema)
+    by_target = excerpts.groupBy("number").agg(
+        F.sort_array(F.collect_list(F.struct(*excerpts.columns[1:]))).alias("leads")
     )
-    work = chained.select("key", "unsure").join(involved, "key").join(by_target, "key", "left")
-    return map_texts(work, search.align, f"{_SEEDS}, {_PASSAGES}")
-
-
-def _by_source(key: bytes, positions: list, sources: list, origins: list) -> dict[bytes, list]:
-    """The matches (position, source position) with each other document."""
-    pairs = defaultdict(list)
-    for position, source, origin in zip(positions, sources, origins):
-        if source != key:
-            pairs[source].append((position, origin))
-    return pairs
+    work = pending.drop("leads").join(texts_of(pending), "number").join(by_target, "number")
+    return map_texts(work, search.align, f"number long, key binary, {_PASSAGES}, {_LEADS}")
 
 
 def _without_redundant(passages: list[tuple]) -> list[tuple]:
     """The passages in order, but for those whose words the ones before and after them cover."""
     kept = []
-    for start, end, *rest in sorted(passages):
+    for start, end, *rest in sorted(passages, key=lambda p: (p[0], -p[1], *p[2:])):
         if not kept or end > kept[-1][1]:
             if len(kept) > 1 and start <= kept[-2][1]:
                 kept.pop()

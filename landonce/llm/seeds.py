@@ -1,14 +1,34 @@
-"""Picks seeds from texts, and joins each shared seed to its earliest occurrence in the corpus."""
+"""Picks seeds from texts, and joins each shared seed to its earliest occurrence in the corpus.
+
+There are as many seeds as words, so they are shuffled in packed columns and not as rows. A seed's
+place is one number, of its document's `number` and its position, and earlier places are less.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landonce.llm.words import Words, sliding_hashes
-from landonce.settings import shuffle_partitions
+from landonce.llm.batches import as_lists, map_partitions, map_texts, text_slices
+from landonce.llm.words import BETWEEN_WHITE_SPACE, Words, mix, sliding_hashes
+
+# A text has less than 2 GB, and so at most 2**30 words.
+POSITION_BITS = 30
+POSITION_MASK = 2**POSITION_BITS - 1
+
+# One task sorts the seeds of this much text.
+_BUCKET_BYTES = 8 * 1024 * 1024
+_SLICES_AT_ONCE = 8
 
-# Of this many sampled seeds per shuffle partition, a seed with a quarter is set apart as frequent.
-_SAMPLES_PER_PARTITION = 200
+# Of this many sampled seeds per bucket, a seed with a quarter is set apart as frequent.
+_SAMPLES_PER_BUCKET = 200
+
+_PACKED = "bucket int, places binary, values binary"
+_MATCHES = """number long,
+    positions array<int>, sources array<long>, origins array<int>, counts array<int>"""
 
 
 def minimizers(words: Words, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -21,47 +41,117 @@ def minimizers(words: Words, seed_words: int, window: int) -> tuple[np.ndarray,
     return places, hashes[places]
 
 
-def link_to_earliest(stored: DataFrame) -> DataFrame:
-    """From each `key`'s `positions` and `seeds`, its `matches`: the seeds that are not unique.
+def link_to_earliest(texts: DataFrame, text_bytes: int, seed_words: int) -> DataFrame:
+    """From each `number` and `text`, its runs of k-mers that another document holds as well.
 
-    A match is a `position` with the `source` and `source_position` where its seed first occurs,
-    which may be the match itself. Most seeds are shuffled once, for a window. The few that would
-    crowd a task stay where they are, and their earliest occurrences are broadcast.
+    A run is `counts` consecutive seeds from one of the `positions`. They first occur in one of the
+    `sources`, which may be the document itself, from one of the `origins` on. Most seeds meet their
+    equals in one task. The few that would crowd it are dealt out evenly, and every task is told
+    their earliest places.
     """
-    occurrences = stored.selectExpr("key", "inline(arrays_zip(positions, seeds))").selectExpr(
-        "key", "positions AS position", "seeds AS seed"
-    )
-    is_frequent = F.col("seed").isin(_frequent_seeds(stored))
-    place = F.struct("key", "position")
-
-    whole = Window.partitionBy("seed")
-    rare = occurrences.where(~is_frequent).withColumns(
-        {"first": F.min(place).over(whole), "n": F.count("*").over(whole)}
-    )
-    frequent = occurrences.where(is_frequent)
-    firsts = frequent.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    match = "struct(position, first.key AS source, first.position AS source_position)"
-    return (
-        rare.unionByName(frequent.join(F.broadcast(firsts), "seed"))
-        .where("n > 1")
-        .groupBy("key")
-        .agg(F.expr(f"sort_array(collect_set({match})) AS matches"))
-    )
-
-
-def _frequent_seeds(stored: DataFrame) -> list[int]:
-    """At most four seeds per partition. The sample decides only their route, never a result."""
-    partitions = shuffle_partitions(stored.sparkSession)
-    total = stored.agg(F.sum(F.size("positions"))).first()[0] or 1
-    share = min(_SAMPLES_PER_PARTITION * partitions / total, 1.0)
-    counts = (
-        stored.select(F.explode("seeds").alias("seed"))
-        .sample(share, seed=0)
-        .groupBy("seed")
-        .count()
-    )
-    frequent = counts.where(F.col("count") >= _SAMPLES_PER_PARTITION / 4).orderBy(F.desc("count"))
-    return [row.seed for row in frequent.take(4 * partitions)]
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, text_bytes // _BUCKET_BYTES)
+    frequent = _frequent_seeds(texts, seed_words, buckets, text_bytes)
+    earliest = _earliest_places(texts, seed_words, frequent)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        found = (_occurrences(batch, seed_words) for batch in text_slices(batches))
+        while some := list(islice(found, _SLICES_AT_ONCE)):
+            places, seeds = map(np.concatenate, zip(*some))
+            yield _deal(np.where(np.isin(seeds, frequent), places, seeds), buckets, places, seeds)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        places, seeds = map(np.concatenate, zip(_gather(batches), earliest))
+        order = np.argsort(seeds)
+        places = places[order]
+        starts, counts = runs_of(seeds[order])
+        first, last = np.minimum.reduceat(places, starts), np.maximum.reduceat(places, starts)
+        shared = np.flatnonzero(np.repeat(first >> POSITION_BITS != last >> POSITION_BITS, counts))
+        shared = shared[np.argsort(places[shared])]
+        places, origins = places[shared], np.repeat(first, counts)[shared]
+        yield _deal(places >> POSITION_BITS, buckets, places, origins - places)
+
+    seeds = map_partitions(texts, scatter, _PACKED).repartitionById(buckets, "bucket")
+    links = map_partitions(seeds, link, _PACKED).repartitionById(buckets, "bucket")
+    return map_partitions(links, _per_document, _MATCHES)
+
+
+def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs in which no column changes."""
+    is_new = np.ones(len(columns[0]), bool)
+    is_new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(is_new)
+    return starts, np.diff(starts, append=len(is_new))
+
+
+def _occurrences(batch: pa.RecordBatch, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(batch["text"], BETWEEN_WHITE_SPACE)
+    at, seeds = minimizers(words, seed_words, window=1)
+    shifts = (batch["number"].to_numpy() << POSITION_BITS) - words.first[:-1]
+    return at + np.repeat(shifts, words.counts)[at], seeds.view(np.int64)
+
+
+def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    places, distances = _gather(batches)
+    places, picked = np.unique(places, return_index=True)
+    starts, counts = runs_of(places - np.arange(len(places)), distances[picked])
+    places, origins = places[starts], places[starts] + distances[picked[starts]]
+    numbers, sizes = np.unique(places >> POSITION_BITS, return_counts=True)
+    columns = places & POSITION_MASK, origins >> POSITION_BITS, origins & POSITION_MASK, counts
+    yield numbers, *(as_lists(column, sizes) for column in columns)
+
+
+def _frequent_seeds(texts: DataFrame, seed_words: int, buckets: int, text_bytes: int) -> np.ndarray:
+    """At most four seeds per bucket. The sample decides only their route, never a result."""
+    per_byte = _SAMPLES_PER_BUCKET * buckets / max(text_bytes, 1)
+
+    def sample(batch: pa.RecordBatch) -> list:
+        words = Words(batch["text"], BETWEEN_WHITE_SPACE)
+        seeds = minimizers(words, seed_words, window=1)[1].view(np.int64)
+        size = min(round(per_byte * len(words.data)), len(seeds))
+        return [np.random.default_rng(0).choice(seeds, size, replace=False)]
+
+    counts = map_texts(texts.select("text"), sample, "seed long").groupBy("seed").count()
+    frequent = counts.where(F.col("count") >= _SAMPLES_PER_BUCKET / 4).orderBy(F.desc("count"))
+    return np.array([row.seed for row in frequent.take(4 * buckets)], np.int64)
+
+
+def _earliest_places(texts: DataFrame, seed_words: int, wanted: np.ndarray) -> np.ndarray:
+    """Two rows: the first places of a few seeds, and those seeds."""
+
+    def find(batch: pa.RecordBatch) -> tuple:
+        places, seeds = _occurrences(batch, seed_words)
+        found = np.isin(seeds, wanted)
+        return places[found], seeds[found]
+
+    firsts = map_texts(texts, find, "place long, seed long").groupBy("seed").min("place")
+    rows = firsts.collect() if len(wanted) else []
+    return np.array([(place, seed) for seed, place in rows], np.int64).reshape(-1, 2).T
+
+
+def _deal(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple:
+    """One row for each bucket that a key falls in, with its part of each column."""
+    bucket = (mix(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, _ = runs_of(bucket[order])
+    parts = (np.split(column[order], starts)[1:] for column in columns)
+    return bucket[order[starts]].astype(np.int32), *(list(map(_pack, own)) for own in parts)
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    columns = {name: [np.empty(0, np.int64)] for name in ("places", "values")}
+    for batch in batches:
+        for name, parts in columns.items():
+            parts.extend(map(_unpack, batch[name].to_pylist()))
+    return [np.concatenate(parts) for parts in columns.values()]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The differences, with their bytes ordered by significance, so that they compress well."""
+    return np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum()
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

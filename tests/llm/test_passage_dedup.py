@@ -90,6 +90,34 @@ def test_planted_passages_go_and_the_rest_stays(corpus, either_size):
     ) == f"{prose(2, 30)}\n{prose('end2', 30)}"
 
 
+def removed_words(corpus, planted):
+    rows = [
+        (n, f"{prose(n, 30)} {' '.join(own)} {prose(f'end{n}', 30)}")
+        for n, own in enumerate(planted)
+    ]
+    found = remove_repeated_passages(corpus(rows)).orderBy("doc_id").collect()
+    assert_sound_and_complete(rows, found)
+    return [row.n_removed for row in found]
+
+
+def test_passages_go_down_to_the_least_identity(corpus):
+    # Made-up copies: their length, which of their words are changed, and how many must go.
+    cases = [
+        (60, range(10, 60, 20), 60),
+        (100, range(5, 100, 10), 100),
+        (100, range(4, 100, 8), 100),
+        (50, range(2, 50, 5), 50),
+        (100, range(40, 60), 100),
+        (700, range(300, 697, 4), 700),
+        (100, range(1, 100, 4), 0),
+    ]
+    planted = []
+    for case, (length, changed, _) in enumerate(cases):
+        words = prose(f"case{case}", length).split()
+        planted += [words, [f"new{n}" if n in changed else word for n, word in enumerate(words)]]
+    assert removed_words(corpus, planted) == [n for *_, removed in cases for n in (0, removed)]
+
+
 def test_odd_rows_pass_through_and_a_very_long_copy_goes(corpus):
     found = remove_repeated_passages(corpus([*ODD_ROWS, (None, dict(ODD_ROWS)[9006])])).collect()
     expected = [(doc_id, text or "") for doc_id, text in ODD_ROWS] + [(None, "")]
