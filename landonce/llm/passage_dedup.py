@@ -8,8 +8,8 @@
    widened for as long as the alignment reaches its edge.
 
 A passage whose seeds all turn up earlier in other, shorter matches gets no chain to its real
-source. So every window of the least passage length is looked up as well. This makes the result
-complete for exact repeats: no such window is left whole in two documents.
+source. So stretches whose repeated seeds led to no passage are tried with their later holders as
+well (see `shadowed`). No window of the least passage length is then left whole in two documents.
 """
 
 from collections import defaultdict
@@ -26,6 +26,7 @@ from landonce.llm.batches import map_partitions, map_texts
 from landonce.llm.chaining import LOOKAHEAD, Aligner, Likeness, merge_anchors
 from landonce.llm.corpus import id_of, keyed_texts, spread_texts
 from landonce.llm.seeds import link_to_earliest
+from landonce.llm.shadowed import later_leads
 from landonce.llm.words import BETWEEN_WHITE_SPACE, Words
 from landonce.operators.joins import join_stored, prefilter
 from landonce.operators.running import with_row_number
@@ -166,11 +167,8 @@ def remove_repeated_passages(
     leads = materialize(map_partitions(matches, search.lead, f"number long, {_LEADS}"))
     found = docs.sparkSession.createDataFrame([], f"number long, key binary, {_PASSAGES}").limit(0)
     found = _follow(leads, found, texts_of, search)
-    windows = link_to_earliest(numbered, text_bytes, min_words).withColumn(
-        "counts", F.transform("counts", lambda n: n + min_words - search.seed_words)
-    )
-    leads = materialize(map_partitions(windows, search.lead, f"number long, {_LEADS}"))
-    found = _follow(leads, found, texts_of, search)
+    tried = materialize(matches.join(found.drop("key"), "number", "left"))
+    found = _follow(materialize(later_leads(tried, texts_of, search)), found, texts_of, search)
 
     edited = join_stored(texts, found.drop("number"), ["key"], "inner")
     schema = f"key binary, text string, n_words long, n_removed long, {_PASSAGES}"

@@ -118,6 +118,16 @@ def test_passages_go_down_to_the_least_identity(corpus):
     assert removed_words(corpus, planted) == [n for *_, removed in cases for n in (0, removed)]
 
 
+def test_an_edited_copy_goes_though_earlier_texts_hold_its_pieces(corpus, either_size):
+    short, long = prose("short", 55).split(), prose("long", 400).split()
+    pieces = [short[:45], short[10:], *(long[n : n + 30] for n in range(0, 400, 20))]
+    # Made-up edits: a decoy that has the passage's ends only, and a copy of each passage.
+    decoy = short[:15] + prose("decoy", 25).split() + short[40:]
+    copies = [[*short[:27], "changed", *short[28:]], with_edits(" ".join(long), 8).split()]
+    removed = removed_words(corpus, [*pieces, decoy, short, long, *copies])
+    assert removed == [0] * (len(pieces) + 3) + [55, 400]
+
+
 def test_odd_rows_pass_through_and_a_very_long_copy_goes(corpus):
     found = remove_repeated_passages(corpus([*ODD_ROWS, (None, dict(ODD_ROWS)[9006])])).collect()
     expected = [(doc_id, text or "") for doc_id, text in ODD_ROWS] + [(None, "")]
