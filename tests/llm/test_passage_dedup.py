@@ -4,13 +4,17 @@ import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
-from landonce.llm import jobs
-from landonce.llm.chaining import GAP_COST, Anchor, chain_scores, edit_distance
+from landonce.llm import chaining, jobs
+from landonce.llm.chaining import GAP_COST, Aligner, Anchor, Likeness, chain_scores, edit_distance
 from landonce.llm.passage_dedup import remove_repeated_passages
+from landonce.llm.shadowed import _leads_within, _Stretch, _Target
 from tests.llm.texts import ODD_ROWS, prose, split_words, with_edits
 
 ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 12)))
 SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
+REPEATS = st.lists(st.tuples(st.integers(0, 3), st.integers(1, 9)), min_size=1, max_size=8).map(
+    lambda runs: [word for word, times in runs for _ in range(times)]
+)
 
 
 def levenshtein(one, other):
@@ -58,6 +62,38 @@ def test_wavefronts_give_the_edit_distance(one, other, limit):
     assert edit_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+@given(REPEATS, st.lists(REPEATS, max_size=4))
+def test_ruling_out_sources_loses_no_passage(words, sources):
+    likeness = Likeness(12, 0.8)
+    width = likeness.seed_words
+    plain, target = Aligner(words, likeness), _Target(words, likeness, width)
+    for source in sources:
+        anchors = chaining.merge_anchors(
+            (at, to, width)
+            for at in range(len(words) - width + 1)
+            for to in range(len(source))
+            if words[at : at + width] == source[to : to + width]
+        )
+        assert target.align(source) == (anchors if plain.align(source, anchors) else [])
+        assert target.aligner.covered == plain.covered
+
+
+def test_a_repeated_word_is_not_aligned_with_each_of_its_shorter_runs(monkeypatch):
+    chained = []
+    monkeypatch.setattr(
+        chaining, "chain_scores", lambda anchors: chained.extend(anchors) or chain_scores(anchors)
+    )
+    # Made-up texts: one word, 20 to 50 times, and then 60 times.
+    sizes = [*range(20, 51), 60]
+    group = [
+        _Stretch(0, n, 0, size, size - 4, 4, 0, size * (size == 60), b" ".join([b"la"] * size))
+        for n, size in enumerate(sizes)
+    ]
+    leads = list(_leads_within(group, Likeness(50, 0.8)))
+    assert [(sizes[number], sizes[source]) for number, source, _ in leads] == [(60, 50)]
+    assert len(chained) == 11
+
+
 def test_planted_passages_go_and_the_rest_stays(corpus, either_size):
     passage, shadowed = prose("passage", 200).split(), prose("shadowed", 55).split()
     planted = {
