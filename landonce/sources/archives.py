@@ -69,6 +69,7 @@ def unpack_archives(
     with_records: bool = True,
     with_payload: bool = False,
     keep: Sequence[str] = (),
+    is_spread: bool = False,
 ) -> DataFrame:
     """The entries of each archive in (delivery_id, path, content). Bad input raises nothing.
 
@@ -85,7 +86,7 @@ def unpack_archives(
 
     Without a `record_schema` documents are not judged, and every undamaged member is good. Files
     whose full name does not match `member_glob` are passed over, as if they were not there. The
-    columns `keep` of a delivery are repeated in its entries.
+    columns `keep` of a delivery are repeated in its entries. For `is_spread` see `expand_blobs`.
     """
     convert = None if record_schema is None else converter(record_schema)
     schema = StructType.fromDDL(_ENTRY_SCHEMA)
@@ -101,7 +102,8 @@ def unpack_archives(
             else:
                 yield entry, entry.get("byte_count", 0)
 
-    return expand_blobs(deliveries.select(*DELIVERY, *keep, "content"), "content", decode, schema)
+    archives = deliveries.select(*DELIVERY, *keep, "content")
+    return expand_blobs(archives, "content", decode, schema, is_spread)
 
 
 def archive_summaries(entries: DataFrame) -> DataFrame:

@@ -16,11 +16,14 @@ _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
 
-def expand_blobs(df: DataFrame, blob: str, decode: Decoder, schema: StructType) -> DataFrame:
+def expand_blobs(
+    df: DataFrame, blob: str, decode: Decoder, schema: StructType, is_spread: bool = False
+) -> DataFrame:
     """Replaces the column `blob` by the rows that `decode` makes of it; other columns are repeated.
 
     Output leaves in small batches as it is produced, so a task never holds all that one blob
-    expands to. Keys of a decoded row that `schema` does not name are dropped.
+    expands to. Keys of a decoded row that `schema` does not name are dropped. A small input is
+    first dealt out to all cores, unless it `is_spread` already.
     """
     row_type = to_arrow_type(schema)
 
@@ -40,7 +43,8 @@ def expand_blobs(df: DataFrame, blob: str, decode: Decoder, schema: StructType)
                 yield _side_by_side(kept.take(origins), pa.array(rows, row_type))
 
     kept_fields = [field for field in df.schema if field.name != blob]
-    return spread(df).mapInArrow(expand, StructType([*kept_fields, *schema]))
+    dealt = df if is_spread else spread(df)
+    return dealt.mapInArrow(expand, StructType([*kept_fields, *schema]))
 
 
 def _side_by_side(left: pa.RecordBatch, right: pa.StructArray) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from landonce.cluster import files
 from landonce.functions.paths import ARCHIVE_SUFFIX
+from landonce.operators.joins import keep_few
 from landonce.schemas import BINARY_FILE
 from landonce.sources.inputs import FILES_OF_ANY_AGE
 
@@ -28,6 +29,9 @@ class LandingFolder:
     max_bytes_per_batch: int | None = None
     unescape: Callable[[Column], Column] | None = None
 
+    # Whether the archives come evenly dealt out to enough tasks.
+    is_spread = False
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """One row per new archive: path, modificationTime, length, content and stamp.
 
@@ -43,19 +47,37 @@ class LandingFolder:
         """Like `stream`, for all archives as they are now. Only using `content` opens them."""
         return self._load(spark, _session_for_small_files(spark).read)
 
+    def read_some(self, wanted: DataFrame) -> DataFrame:
+        """Like `read`, for the archives of some stored rows of `stamps`."""
+        since = wanted.selectExpr("unix_micros(min(modificationTime))").first()[0]
+        # The reader checks this condition before it opens a file.
+        is_recent = F.col("modificationTime") >= F.timestamp_micros(F.lit(since))
+        return keep_few(self.read(wanted.sparkSession).where(is_recent), wanted.select("path"))
+
+    def stamps(self, spark: SparkSession) -> DataFrame:
+        """Like `read`, without `content`."""
+        return self.read(spark).drop("content")
+
+    def locations(self, spark: SparkSession) -> DataFrame:
+        """The `location` of every archive that is there now, even if it is empty."""
+        return files.listed_paths(self.read(spark)).toDF("location")
+
     def planned_paths(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
         """The files that the checkpoint has assigned to a micro-batch: `path` and `location`.
 
         The batch itself has no row for a file that is empty or has been deleted since.
         """
+        decoded = files.decoded(F.col("path"))
+        return self._source_files(spark, checkpoint, batch_id).select(
+            self._relative(spark, decoded).alias("path"), decoded.alias("location")
+        )
+
+    def _source_files(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
         listing = f"{checkpoint}/sources/0/{batch_id}"
         if not files.exists(spark, listing):
             listing += ".compact"
         planned = spark.read.schema("path STRING, batchId BIGINT").json(files.literal_glob(listing))
-        decoded = files.decoded(F.col("path"))
-        return planned.where(f"batchId = {batch_id}").select(
-            self._relative(spark, decoded).alias("path"), decoded.alias("location")
-        )
+        return planned.where(f"batchId = {batch_id}")
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         archives = (
@@ -64,15 +86,19 @@ class LandingFolder:
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
             .load(files.literal_glob(self.root))
         )
-        stamp = F.expr("length || '@' || unix_micros(modificationTime)")
-        return archives.withColumns({"path": self._relative(spark, F.col("path")), "stamp": stamp})
+        return self._with_stamp(archives.withColumn("path", self._relative(spark, F.col("path"))))
+
+    def _with_stamp(self, listing: DataFrame) -> DataFrame:
+        return listing.withColumn("stamp", F.expr("length || '@' || unix_micros(modificationTime)"))
 
     def _relative(self, spark: SparkSession, absolute: Column) -> Column:
         def without_scheme(path: Column) -> Column:
             return F.regexp_replace(path, r"\A[^:/]+:/+", "")
 
         root = without_scheme(F.lit(files.qualified(spark, str(self.root)).rstrip("/") + "/"))
-        relative = F.substr(without_scheme(absolute), F.length(root) + 1)
+        return self._unescaped(F.substr(without_scheme(absolute), F.length(root) + 1))
+
+    def _unescaped(self, relative: Column) -> Column:
         return self.unescape(relative) if self.unescape else relative
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialize, scratch_scope
 from landonce.operators.joins import keep_few
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, SUMMARY, unpack_archives
+from landonce.sources.indexed_folder import open_landing
 from landonce.sources.landing_folder import LandingFolder
 from landonce.streaming.archive_ingest import (
     DEFAULT_APP_ID,
@@ -66,7 +66,13 @@ def ingest_folder(
     sink = ArchiveSink(
         ingest_table(spark, table, record_schema), policy, app_id, paths_repeat=False
     )
-    unpack = partial(unpack_archives, record_schema=record_schema, member_glob=member_glob)
+    landing = open_landing(spark, landing, checkpoint)
+    unpack = partial(
+        unpack_archives,
+        record_schema=record_schema,
+        member_glob=member_glob,
+        is_spread=landing.is_spread,
+    )
     ingest = _FolderIngest(spark, landing, sink, str(checkpoint), unpack)
     archives = landing.stream(spark).select("path", "stamp", "content")
     run = run_available(archives, ingest.load_batch, checkpoint)
@@ -112,19 +118,16 @@ class _FolderIngest:
 
     def load_repairs(self) -> None:
         """Loads the archives that were bad when last seen and have changed, if there are any."""
-        table, archives = self.sink.table, self.landing.read(self.spark)
+        table, archives = self.sink.table, self.landing.stamps(self.spark)
         write = table.begin()
         seen = table.read_dataset(_SEEN).where(F.col("app_id") == self.sink.app_id).where(SUMMARY)
         last = f"max_by(struct(stamp, ({SOUND_ARCHIVE}) IS TRUE AS sound), delivery_id) AS last"
         bad = seen.groupBy("path").agg(F.expr(last)).where("NOT last.sound")
         changed = archives.join(bad, "path").where("NOT stamp <=> last.stamp")
-        changed = materialize(changed.select("path", "modificationTime"))
-        since = changed.selectExpr("unix_micros(min(modificationTime))").first()[0]
-        if since is None:
+        changed = materialize(changed.select(*archives.columns))
+        if changed.isEmpty():
             return
-        # The reader checks this condition before it opens a file.
-        recent = archives.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since)))
-        entries = self._entries(keep_few(recent, changed.select("path")), _next_attempt(table))
+        entries = self._entries(self.landing.read_some(changed), _next_attempt(table))
         self.sink.stage(write, entries, batch_id=-1)
         self._remember(write, entries)
         write.commit()
@@ -137,7 +140,7 @@ class _FolderIngest:
     ) -> DataFrame:
         """A sound archive has landed whole, so while it is unchanged its old entries serve."""
         seen = self.sink.table.read_dataset(_SEEN, commits=[last_attempt]).drop("app_id")
-        listing = self.landing.read(self.spark).select("path", "stamp")
+        listing = self.landing.stamps(self.spark).select("path", "stamp")
         unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
         due = materialize(planned.select("path").join(unchanged, "path", "left_anti"))
         reused = seen.join(due, "path", "left_anti").withColumn("delivery_id", attempt)
@@ -179,10 +182,8 @@ def _account_for_absent_files(
     awaited = "last_id IS NULL"
     if not known.where("was_empty").isEmpty():
         # Only a listing can tell a file that is still empty from one that has been deleted.
-        listed = files.listed_paths(landing.read(write.table.spark))
-        known = known.join(
-            listed.selectExpr("path AS location", "true AS listed"), "location", "left"
-        )
+        listed = landing.locations(write.table.spark).withColumn("listed", F.lit(True))
+        known = known.join(listed, "location", "left")
         awaited += " OR (was_empty AND listed) IS TRUE"
     report = known.selectExpr(
         *DELIVERY,
