@@ -11,6 +11,8 @@ class Shuffles:
     rows_written: int = 0
     bytes_written: int = 0
     most_rows_read: int = 0
+    most_task_memory: int = 0
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -41,3 +43,6 @@ def watch_shuffles(spark, folder):
             shuffles.rows_written += written["Shuffle Records Written"]
             shuffles.bytes_written += written["Shuffle Bytes Written"]
             shuffles.most_rows_read = max(shuffles.most_rows_read, read["Total Records Read"])
+            memory = metrics["Peak Execution Memory"]
+            shuffles.most_task_memory = max(shuffles.most_task_memory, memory)
+            shuffles.result_bytes += metrics["Result Size"]

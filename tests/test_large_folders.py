@@ -4,6 +4,7 @@ import pytest
 
 from landonce import LandingFolder
 from landonce.streaming import folder_ingest
+from tests.event_log import watch_shuffles
 from tests.support import document
 from tests.test_folder_ingest import MONDAY, TUESDAY, TUESDAY_BROKEN, Site
 
@@ -43,3 +44,20 @@ def test_a_checkpoint_of_the_plain_file_source_is_continued(site, monkeypatch):
     site.drop("monday.zip", MONDAY)
     assert site.run().check().batch_ids == (0, 1)
     assert site.ids() == "abcdef"
+
+
+def test_tasks_return_no_more_for_a_restart_on_a_larger_folder(spark, tmp_path_factory):
+    returned = []
+    for archives in (100, 2100):
+        site = Site(spark, tmp_path_factory.mktemp("site"))
+        for n in range(archives):
+            site.drop(f"sender={n % 40}/{n}.zip", {"a.json": document("a")})
+        site.drop("tuesday.zip", TUESDAY_BROKEN)
+        with watch_shuffles(spark, tmp_path_factory.mktemp("events")) as tasks:
+            assert site.run().status == "failed"
+            site.drop("tuesday.zip", TUESDAY)
+            site.run().check()
+        assert site.ids() == "a" * archives + "def"
+        returned.append(tasks.result_bytes)
+    # Small joins broadcast names. The file source's listings took many times as much per archive.
+    assert returned[1] - returned[0] < 2000 * 300
