@@ -1,9 +1,10 @@
 """Finds, measures and removes the duplicate rows that replays leave in a table.
 
-Text compares exactly; null equals null, NaN equals NaN, and 0.0 equals -0.0. Every report starts
-by counting copies before the shuffle, so a row or key that makes up much of a table skews nothing.
+Text compares exactly; null equals null, NaN equals NaN, and 0.0 equals -0.0. A row or key that
+makes up much of a table is counted before the shuffle, so it skews nothing.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,17 @@ from landonce.functions.numbers import finite_or_zero, greatest_common_divisor
 from landonce.operators.components import connected_components
 from landonce.operators.joins import join_lookup, join_salted
 from landonce.operators.multisets import repeat_rows
+from landonce.settings import MAX_BLOCKS, block_rows
 
 # 2^16 registers: a standard error of 0.4% from 64 KB per sketch.
 _SKETCH_BITS = 16
 
+# One task counts the keys of this many blocks of rows.
+_BLOCKS_PER_TASK = 5
+
+# Of this many sampled rows per task, a key with a quarter would crowd one.
+_SAMPLES_PER_TASK = 100
+
 
 def count_copies(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row, or combination of `columns`, with its number of `copies`."""
@@ -35,17 +43,46 @@ def duplicate_keys(table: DataFrame, key: str, values: Sequence[str]) -> DataFra
 
     A 'conflict' has different values, a 'resent' key has equal values from several sources, and a
     'repeated' one has identical rows.
+
+    Nearly every row is a group of its own, so a task needs memory for each of its rows. A large
+    table is therefore dealt out by key to tasks of a fixed size before anything is counted. Only
+    the few keys that would crowd such a task are counted where their rows lie.
     """
-    # One shuffle reduces each key to its sources and, beside them, to its variants.
-    facets = (
-        table.where(F.isnotnull(key))
-        .groupingSets([[key, "source"], [key, *values]], key, "source", *values)
-        .agg(F.expr("count(*) AS row_count"), F.expr("grouping(source) = 0 AS is_source"))
+    rows = table.where(F.isnotnull(key))
+    task_rows = _BLOCKS_PER_TASK * block_rows(table.sparkSession)
+    size = table.count()
+    if size <= task_rows:
+        return _key_kinds(rows, key, values)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(math.ceil(size / task_rows), cores), MAX_BLOCKS)
+    # The sample decides only a key's route, never a result.
+    sample = rows.select(key).sample(min(_SAMPLES_PER_TASK * tasks / size, 1.0), seed=0)
+    crowded = materialize(count_copies(sample).where(f"copies >= {_SAMPLES_PER_TASK / 4}"))
+    if crowded.isEmpty():
+        return _key_kinds(rows.repartition(tasks, key), key, values)
+    hot_keys = F.broadcast(crowded.select(key))
+    dealt = rows.join(hot_keys, key, "left_anti").repartition(tasks, key)
+    in_place = rows.join(hot_keys, key, "left_semi")
+    return _key_kinds(dealt, key, values).union(_key_kinds(in_place, key, values))
+
+
+def _key_kinds(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Reduces each key to its sources and, beside them, to its variants, and counts both.
+
+    Unlike grouping sets, this needs no shuffle if the rows are partitioned by key already.
+    """
+    is_source = F.col("is_source")
+    facets = rows.withColumn("is_source", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+        key,
+        is_source,
+        F.when(is_source, F.col("source")).alias("_source"),
+        *(F.when(~is_source, F.col(name)).alias(f"_value{n}") for n, name in enumerate(values)),
     )
     return (
-        facets.groupBy(key)
+        count_copies(facets)
+        .groupBy(key)
         .agg(
-            F.expr("sum(row_count) FILTER (WHERE is_source) AS copies"),
+            F.expr("sum(copies) FILTER (WHERE is_source) AS copies"),
             F.expr("count_if(is_source) AS source_count"),
             F.expr("count_if(NOT is_source) AS variant_count"),
         )
