@@ -19,6 +19,15 @@ _FILTER_SLOTS = 2**19
 _MAX_EXPANSION = 6
 
 
+def distributed(df: DataFrame) -> DataFrame:
+    """Marks a side of a join that grows with the input: unless it is tiny, the join shuffles.
+
+    Spark guesses a table's size from its compressed bytes and the share of its columns in use, and
+    so would collect and broadcast names that take hundreds of megabytes in memory.
+    """
+    return df if _is_tiny(df) else df.hint("shuffle_merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -94,15 +103,18 @@ def keep_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def keep_most(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """A semi join for wide rows, nearly all of which are `wanted`.
 
-    When the wanted keys are too many to broadcast, the others often are not. Those are found from
-    the key columns alone, and the rows are shuffled only if they too turn out to be many.
+    When the wanted keys are many, the others often are not. Those are found from the key columns
+    alone. The fewer of the two are broadcast, and the rows are shuffled only if both are many.
     """
-    if rows.isStreaming or _fits_broadcast(wanted):
+    if rows.isStreaming or _fits_broadcast(wanted, expansion=1):
         return rows.join(wanted, keys, "left_semi")
-    unwanted = materialize(rows.select(*keys).join(wanted, keys, "left_anti"))
-    if _fits_broadcast(unwanted):
-        unwanted = F.broadcast(unwanted)
-    return rows.join(unwanted, keys, "left_anti")
+    rows = rows.where(reduce(operator.and_, map(F.isnotnull, keys)))
+    wanted = materialize(wanted.select(*keys))
+    unwanted = materialize(rows.select(*keys).join(distributed(wanted), keys, "left_anti"))
+    sides = (unwanted, "left_anti"), (wanted, "left_semi")
+    fewer, how = min(sides, key=lambda side: input_bytes(side[0]))
+    fewer = F.broadcast(fewer) if _fits_broadcast(fewer) else distributed(fewer)
+    return rows.join(fewer, keys, how)
 
 
 def _bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -116,12 +128,17 @@ def _bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(slots), passes, "left_semi")
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def _is_tiny(df: DataFrame) -> bool:
+    is_flat = "array<" not in df.schema.simpleString()
+    return is_flat and input_bytes(df) <= broadcast_bytes(df.sparkSession) / 10
+
+
+def _fits_broadcast(df: DataFrame, expansion: int = _MAX_EXPANSION) -> bool:
     """Compression can hide much, so all but tiny, flat tables are measured unpacked."""
     stored, limit = input_bytes(df), broadcast_bytes(df.sparkSession)
     if stored > limit:
         return False
-    if stored <= limit / 10 and "array<" not in df.schema.simpleString():
+    if _is_tiny(df):
         return True
     unpacked = df.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-    return unpacked <= _MAX_EXPANSION * limit
+    return unpacked <= expansion * limit

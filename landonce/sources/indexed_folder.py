@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landonce.cluster import files, folders
 from landonce.cluster.scratch import materialize, scratch_scope
 from landonce.functions.paths import ARCHIVE_SUFFIX
+from landonce.operators.joins import distributed
 from landonce.operators.running import with_preceding
 from landonce.settings import shuffle_partitions
 from landonce.sources.inputs import FILES_OF_ANY_AGE
@@ -55,7 +56,7 @@ class IndexedFolder(LandingFolder):
         folder = files.unused_path(f"{self.checkpoint}/{_LISTINGS}", "run")
         with scratch_scope():
             listed = self._list(spark)
-            new = materialize(listed.join(self._assigned(spark), "name", "left_anti"))
+            new = materialize(listed.join(distributed(self._assigned(spark)), "name", "left_anti"))
             files.make_folder(spark, f"{self.checkpoint}/{_LISTINGS}")
             for number, listing in enumerate(self._batches(new)):
                 listing.write.parquet(f"{folder}/{number}")

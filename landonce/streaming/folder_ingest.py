@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from landonce.cluster.concurrency import run_together
 from landonce.cluster.scratch import materialize, scratch_scope
-from landonce.operators.joins import keep_few
+from landonce.operators.joins import distributed, keep_few
 from landonce.reporting import warn_about
 from landonce.schemas import ORDER
 from landonce.sources.archives import DELIVERY, SOUND_ARCHIVE, SUMMARY, unpack_archives
@@ -123,8 +123,8 @@ class _FolderIngest:
         seen = table.read_dataset(_SEEN).where(F.col("app_id") == self.sink.app_id).where(SUMMARY)
         last = f"max_by(struct(stamp, ({SOUND_ARCHIVE}) IS TRUE AS sound), delivery_id) AS last"
         bad = seen.groupBy("path").agg(F.expr(last)).where("NOT last.sound")
-        changed = archives.join(bad, "path").where("NOT stamp <=> last.stamp")
-        changed = materialize(changed.select(*archives.columns))
+        present = distributed(archives).join(distributed(bad), "path")
+        changed = materialize(present.where("NOT stamp <=> last.stamp").select(*archives.columns))
         if changed.isEmpty():
             return
         entries = self._entries(self.landing.read_some(changed), _next_attempt(table))
@@ -141,9 +141,10 @@ class _FolderIngest:
         """A sound archive has landed whole, so while it is unchanged its old entries serve."""
         seen = self.sink.table.read_dataset(_SEEN, commits=[last_attempt]).drop("app_id")
         listing = self.landing.stamps(self.spark).select("path", "stamp")
-        unchanged = listing.join(seen.where(SOUND_ARCHIVE), listing.columns, "left_semi")
+        sound = distributed(seen.where(SOUND_ARCHIVE))
+        unchanged = distributed(listing.join(sound, listing.columns, "left_semi"))
         due = materialize(planned.select("path").join(unchanged, "path", "left_anti"))
-        reused = seen.join(due, "path", "left_anti").withColumn("delivery_id", attempt)
+        reused = seen.join(distributed(due), "path", "left_anti").withColumn("delivery_id", attempt)
         unpacked, reused = run_together(
             self.spark,
             partial(self._entries, keep_few(batch, due), attempt),
@@ -175,15 +176,15 @@ def _account_for_absent_files(
     One that failed before has been withdrawn, and is warned about. One whose upload may only have
     begun is awaited: it joins the returned entries as an unreadable archive.
     """
-    unread = planned.join(entries.where(SUMMARY), "path", "left_anti")
+    unread = planned.join(distributed(entries.where(SUMMARY).select("path")), "path", "left_anti")
     if unread.isEmpty():
         return entries
-    known = materialize(unread.join(_last_attempts(history, planned), "path", "left"))
+    known = materialize(unread.join(distributed(_last_attempts(history, planned)), "path", "left"))
     awaited = "last_id IS NULL"
     if not known.where("was_empty").isEmpty():
         # Only a listing can tell a file that is still empty from one that has been deleted.
         listed = landing.locations(write.table.spark).withColumn("listed", F.lit(True))
-        known = known.join(listed, "location", "left")
+        known = known.join(distributed(listed), "location", "left")
         awaited += " OR (was_empty AND listed) IS TRUE"
     report = known.selectExpr(
         *DELIVERY,
@@ -202,7 +203,7 @@ def _account_for_absent_files(
 
 def _last_attempts(history: DataFrame, planned: DataFrame) -> DataFrame:
     return (
-        history.join(planned, "path", "left_semi")
+        history.join(distributed(planned), "path", "left_semi")
         .groupBy("path")
         .agg(
             F.expr("max(delivery_id) AS last_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landonce.functions.paths import source_name
-from landonce.operators.joins import join_lookup
+from landonce.operators.joins import distributed, join_lookup
 from landonce.sources.archives import DELIVERY, MEMBER
 from landonce.tables.table import LEDGER, Table
 from landonce.tables.writer import OUTCOMES
@@ -93,7 +93,7 @@ def folder_attempts(table: Table) -> DataFrame:
             F.expr("sum(row_count) FILTER (WHERE outcome = 'appended') AS rows_appended"),
         )
     )
-    archives = deliveries.join(writes, DELIVERY, "left")
+    archives = deliveries.join(distributed(writes), DELIVERY, "left")
     return join_lookup(archives, attempts, ["delivery_id"]).selectExpr(
         "CAST(delivery_id AS INT) AS run_no",
         "path",
@@ -110,8 +110,8 @@ def withdrawn_archives(table: Table) -> DataFrame:
 
     Of an unreadable archive nothing is known but that nothing landed.
     """
-    withdrawn = read_report(table, ABSENT).selectExpr(
-        "withdrawn_delivery_id AS delivery_id", "path"
+    withdrawn = distributed(
+        read_report(table, ABSENT).selectExpr("withdrawn_delivery_id AS delivery_id", "path")
     )
     written = (
         read_report(table, OUTCOMES)
@@ -122,7 +122,7 @@ def withdrawn_archives(table: Table) -> DataFrame:
     return (
         read_report(table, DELIVERIES)
         .join(withdrawn, DELIVERY, "left_semi")
-        .join(written, DELIVERY, "left")
+        .join(distributed(written), DELIVERY, "left")
         .fillna(0, ["members_landed", "rows_landed"])
         .selectExpr(
             "path",

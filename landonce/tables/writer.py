@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landonce.cluster.scratch import materialized
 from landonce.functions.identity import joined_identity
-from landonce.operators.joins import join_lookup, join_salted, prefilter
+from landonce.operators.joins import distributed, join_lookup, join_salted, prefilter
 from landonce.tables.native import NativeTable
 from landonce.tables.table import PendingWrite, Table, WriteResult
 
@@ -185,11 +185,11 @@ def with_recorded_version(offers: DataFrame, table: Table, scope: Sequence[str]
         offers.select(*identity)
         .distinct()
         .alias("offered")
-        .join(ledger.alias("entry"), F.expr(" AND ".join(matches)))
+        .join(distributed(ledger).alias("entry"), F.expr(" AND ".join(matches)))
         .groupBy(*(f"offered.`{name}`" for name in identity))
         .agg(F.max("entry.txn_version").alias("recorded_version"))
     )
-    return join_lookup(offers, recorded, identity)
+    return join_lookup(offers, distributed(recorded), identity)
 
 
 def _stage_outcomes(

@@ -1,8 +1,13 @@
 """The names of a landing folder's archives stay with the executors."""
 
+from hashlib import sha512
+
 import pytest
 
 from landonce import LandingFolder
+from landonce.cluster.scratch import materialize
+from landonce.operators.joins import keep_most
+from landonce.settings import BROADCAST_BYTES
 from landonce.streaming import folder_ingest
 from tests.event_log import watch_shuffles
 from tests.support import document
@@ -61,3 +66,36 @@ def test_tasks_return_no_more_for_a_restart_on_a_larger_folder(spark, tmp_path_f
         returned.append(tasks.result_bytes)
     # Small joins broadcast names. The file source's listings took many times as much per archive.
     assert returned[1] - returned[0] < 2000 * 300
+
+
+def test_a_restart_does_not_collect_the_names_of_sound_archives(spark, settings, tmp_path_factory):
+    settings(BROADCAST_BYTES, "20000")
+    returned = []
+    for archives in (200, 1200):
+        site = Site(spark, tmp_path_factory.mktemp("site"))
+        for n in range(archives):
+            # Made-up names of 128 characters, which hardly compress.
+            site.drop(f"{sha512(bytes(n)).hexdigest()}.zip", {"a.json": document("a")})
+        site.drop("tuesday.zip", TUESDAY_BROKEN)
+        site.drop("withdrawn.zip", {"a.json": "["})
+        with watch_shuffles(spark, tmp_path_factory.mktemp("events")) as tasks:
+            assert site.run().status == "failed"
+            site.drop("tuesday.zip", TUESDAY)
+            (site.landing / "withdrawn.zip").unlink()
+            site.run().check()
+        assert site.ids() == "a" * archives + "def"
+        returned.append(tasks.result_bytes)
+    assert returned[1] - returned[0] < 1000 * 128
+
+
+@pytest.mark.parametrize("n_wanted", [10, 19_990])
+def test_only_the_fewer_of_the_wanted_and_other_keys_are_collected(
+    spark, settings, tmp_path, n_wanted
+):
+    settings(BROADCAST_BYTES, "1000000")
+    names = spark.range(20_001).selectExpr("id", "sha2(string(nullif(id, 20000)), 512) AS name")
+    rows = materialize(names)
+    with watch_shuffles(spark, tmp_path) as tasks:
+        kept = keep_most(rows, rows.where(f"id < {n_wanted}"), ["name"])
+        assert kept.selectExpr("count(*)", "max(id)").first() == (n_wanted, n_wanted - 1)
+    assert tasks.result_bytes < 20_000 * 128 / 5
