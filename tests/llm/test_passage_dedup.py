@@ -1,13 +1,17 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landonce.llm import chaining, jobs
+from landonce.llm import chaining, jobs, passage_dedup, seeds
 from landonce.llm.chaining import GAP_COST, Aligner, Anchor, Likeness, chain_scores, edit_distance
 from landonce.llm.passage_dedup import remove_repeated_passages
 from landonce.llm.shadowed import _leads_within, _Stretch, _Target
+from landonce.llm.words import BETWEEN_WHITE_SPACE, Words
+from landonce.operators.joins import prefilter
 from tests.llm.texts import ODD_ROWS, prose, split_words, with_edits
 
 ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 12)))
@@ -94,6 +98,22 @@ def test_a_repeated_word_is_not_aligned_with_each_of_its_shorter_runs(monkeypatc
     assert len(chained) == 11
 
 
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_sorting_seeds_keeps_every_repeated_one(values):
+    order = seeds._repeats_in_order(np.array(values, np.int64)).tolist()
+    assert order == sorted(set(order), key=lambda n: (values[n], n))
+    assert {n for n, value in enumerate(values) if values.count(value) > 1} <= set(order)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "bé", "\n", "long" * 9])).map(" ".join), min_size=1))
+def test_drawn_seeds_are_those_of_the_texts(texts):
+    words = Words(pa.array(texts), BETWEEN_WHITE_SPACE)
+    every = seeds.minimizers(words, 4, window=1)[1].view(np.int64)
+    assert sorted(seeds._draw_seeds(words, 4, len(words))) == sorted(every)
+    assert len(seeds._draw_seeds(words, 4, 0)) == 0
+
+
 def test_planted_passages_go_and_the_rest_stays(corpus, either_size):
     passage, shadowed = prose("passage", 200).split(), prose("shadowed", 55).split()
     planted = {
@@ -154,6 +174,21 @@ def test_passages_go_down_to_the_least_identity(corpus):
     assert removed_words(corpus, planted) == [n for *_, removed in cases for n in (0, removed)]
 
 
+def test_widening_excerpts_twice_takes_one_more_scan_of_the_corpus(corpus, monkeypatch):
+    scans = []
+    monkeypatch.setattr(
+        passage_dedup, "prefilter", lambda *tables: scans.append(1) or prefilter(*tables)
+    )
+    words = prose("long", 9000).split()
+    assert removed_words(corpus, [words, words]) == [0, 9000]
+    without_widening = len(scans)
+    scans.clear()
+    # A made-up copy whose last 4,000 words keep no seed whole.
+    copy = [f"new{n}" if n in range(5000, 8997, 4) else word for n, word in enumerate(words)]
+    assert removed_words(corpus, [words, copy]) == [0, 9000]
+    assert len(scans) == without_widening + 1
+
+
 def test_an_edited_copy_goes_though_earlier_texts_hold_its_pieces(corpus, either_size):
     short, long = prose("short", 55).split(), prose("long", 400).split()
     pieces = [short[:45], short[10:], *(long[n : n + 30] for n in range(0, 400, 20))]
