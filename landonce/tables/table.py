Count a write's rows while they are stored

Symptom: table_copy_across_compaction read 31.3 million rows to copy 4.6 million.
Evidence: Each append scanned its new files again to count them, and each compaction scanned its new ledger again for two sums. That was 7 of 18 Parquet scans and 14 of 33 stages.
Fix: Appends and ledgers take these totals with an observation on the write itself. Commits record the same counts as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 445 s, shuffle 3.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2542 -> 1952 s, shuffle 19.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.58 -> 24.27 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 624 -> 509 s, shuffle 2.97 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -261,8 +261,8 @@ class PendingWrite:
 
     def stage_rows(self, rows: DataFrame) -> None:
         """Stores the rows of a single logical write."""
-        self._store(ROWS, conform(rows, self._row_schema))
-        self._write_count, self._row_count = 1, self.staged(ROWS).count()
+        totals = self._store_totalled(ROWS, conform(rows, self._row_schema), "count(*) AS rows")
+        self._write_count, self._row_count = 1, totals["rows"]
 
     def claim_rows(
         self, schema: StructType, row_count: int, linked_path: str | None = None
@@ -294,9 +294,9 @@ class PendingWrite:
             entries = entries.selectExpr("*", "1L AS write_count")
 
         def store_ledger() -> None:
-            self._store(LEDGER, entries)
-            totals = "zeroifnull(sum(write_count))", "zeroifnull(sum(row_count))"
-            self._write_count, self._row_count = self.staged(LEDGER).selectExpr(*totals).first()
+            sums = "zeroifnull(sum(write_count)) AS writes", "zeroifnull(sum(row_count)) AS rows"
+            totals = self._store_totalled(LEDGER, entries, *sums)
+            self._write_count, self._row_count = totals["writes"], totals["rows"]
 
         run_together(self.table.spark, store_ledger, partial(self.stage, datasets))
 
@@ -332,6 +332,15 @@ class PendingWrite:
         df.write.partitionBy(*partition_by).parquet(self.folder(dataset))
         self._staged[dataset] = df.schema.toNullable()
 
+    def _store_totalled(self, dataset: str, df: DataFrame, *totals: str) -> dict[str, int]:
+        """Stores a dataset and takes the named aggregates on the way, so that it is not read back.
+
+        They are taken in the writing tasks, of which Spark counts one successful attempt each.
+        """
+        observed = Observation()
+        self._store(dataset, df.observe(observed, *map(F.expr, totals)))
+        return observed.get
+
     def _refuse_conflicts(self, newer: list[Commit], app_id: str | None) -> None:
         """Commits made since this write began may share neither an identity nor another layout."""
         both_have_rows = ROWS in self._staged and _any_holds(newer, ROWS)

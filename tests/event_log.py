@@ -13,6 +13,7 @@ class Shuffles:
     most_rows_read: int = 0
     most_task_memory: int = 0
     result_bytes: int = 0
+    rows_scanned: int = 0
 
 
 @contextmanager
@@ -46,3 +47,4 @@ def watch_shuffles(spark, folder):
             memory = metrics["Peak Execution Memory"]
             shuffles.most_task_memory = max(shuffles.most_task_memory, memory)
             shuffles.result_bytes += metrics["Result Size"]
+            shuffles.rows_scanned += metrics["Input Metrics"]["Records Read"]
