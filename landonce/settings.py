Compact large files without shuffling their rows

Symptom: table_copy_across_compaction passed every row through two stages in each compaction, and shuffled 301 MB for 56 MB of input.
Evidence: Three of its four costliest stages belonged to the rebalance in compact, although the scan had already packed the files into fewer tasks (8) than the shuffle then made (24).
Fix: compact writes straight from the scan when its tasks are well filled. Tables of small files, and partitioned, linked or retracting ones, are rebalanced as before. Every row is still rewritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 445 s, shuffle 3.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2542 -> 1952 s, shuffle 19.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.58 -> 24.27 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 624 -> 509 s, shuffle 2.97 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,3 +22,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle deals its rows to, before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that adaptive execution aims at for one task's share of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

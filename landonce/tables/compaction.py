@@ -2,14 +2,18 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from landonce.cluster import files
 from landonce.cluster.concurrency import run_together
+from landonce.cluster.tasks import input_bytes
+from landonce.settings import partition_bytes
 from landonce.tables.inspection import latest_versions
 from landonce.tables.table import LEDGER, RETRACTED, ROWS, Table
 
 
 def compact(table: Table, destination: str) -> Table:
-    """Copies a table to a new folder, in evenly sized files and with one ledger entry per identity.
+    """Copies a table to a new folder, in few, large files and with one ledger entry per identity.
 
     Rows, reports, the table version and each identity's highest version are kept, so the copy
     skips the same replays. The old table is only read. Stop its writers first, then point them at
@@ -28,7 +32,10 @@ def compact(table: Table, destination: str) -> Table:
         name: table.read_dataset(name, commits=commits).hint("rebalance")
         for name in datasets - {ROWS, LEDGER, RETRACTED}
     }
-    rows = table.read(commits).hint("rebalance", *partition_by) if ROWS in datasets else None
+    rows = table.read(commits) if ROWS in datasets else None
+    is_one_scan = RETRACTED not in datasets and not any(commit.linked_path for commit in commits)
+    if rows is not None and (partition_by or not is_one_scan or not _fills_its_tasks(rows)):
+        rows = rows.hint("rebalance", *partition_by)
     ledger = latest_versions(table.ledger(commits))
     run_together(
         table.spark, partial(write.stage, reports), partial(write.stage_writes, ledger, rows)
@@ -37,3 +44,13 @@ def compact(table: Table, destination: str) -> Table:
         old_path = files.qualified(table.spark, table.path)
         write.commit(replaces={"path": old_path, "last_write_id": commits[-1].write_id})
     return compacted
+
+
+def _fills_its_tasks(scan: DataFrame) -> bool:
+    """Whether a scan packs its files into so few tasks that a shuffle would merge little more.
+
+    Each task writes one file. Half of a shuffle's target size is enough on average, since rows take
+    less room as Parquet than they do in a shuffle. No job runs.
+    """
+    enough = partition_bytes(scan.sparkSession) / 2
+    return input_bytes(scan) >= enough * scan.rdd.getNumPartitions()

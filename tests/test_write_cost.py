@@ -2,14 +2,16 @@
 
 import pytest
 
-from landonce import Table, copy_table
+from landonce import Table, compact, copy_table
 from landonce.schemas import ORDER
 from tests.event_log import watch_shuffles
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 # Made up for these tests: rows of nulls, repeated rows, empty texts and NaN.
 ODD_ORDERS = [(None, None, None)] * 2 + [("1", "a", 1.5)] * 2 + [("", "b", float("nan"))]
 
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def numbered_orders(spark, count, tasks):
     return spark.range(0, count, 1, tasks).selectExpr(
@@ -47,3 +49,36 @@ def test_odd_rows_and_no_rows_are_counted(spark, tmp_path, partition_by):
     assert [table.append(each).row_count for each in offered] == [5, 0, 0, 0]
     assert table.version() == 3
     assert_rows(table.read(), ODD_ORDERS)
+
+
+def test_large_files_are_merged_without_a_shuffle(spark, settings, tmp_path, tmp_path_factory):
+    settings(PARTITION_BYTES, "64k")
+    table = Table(spark, tmp_path / "orders")
+    table.append(numbered_orders(spark, 20_000, 8))
+    table.append(spark.createDataFrame(ODD_ORDERS, ORDER))
+    with watch_shuffles(spark, tmp_path_factory.mktemp("events")) as shuffles:
+        compacted = compact(table, tmp_path / "compacted")
+    assert shuffles.rows_written <= table.ledger().count()
+    assert len(compacted.read().inputFiles()) < len(table.read().inputFiles())
+    assert_rows(compacted.read(), tuples(table.read().toArrow()))
+
+
+@pytest.mark.parametrize("linked", [False, True], ids=["appended", "linked"])
+def test_small_files_still_become_one(spark, tmp_path, linked):
+    table, rows = Table(spark, tmp_path / "orders"), numbered_orders(spark, 100, 20)
+    if linked:
+        rows.write.parquet(str(tmp_path / "old"))
+        table.link(tmp_path / "old", ORDER)
+    else:
+        table.append(rows)
+    compacted = compact(table, tmp_path / "compacted").read()
+    assert (len(compacted.inputFiles()), compacted.count()) == (1, 100)
+
+
+def test_a_partition_is_still_gathered_from_all_tasks(spark, settings, tmp_path):
+    settings(PARTITION_BYTES, "64k")
+    table = Table(spark, tmp_path / "orders", ORDER, ["customer"])
+    rows = numbered_orders(spark, 20_000, 2)
+    table.append(rows.selectExpr("order_id", "right(order_id, 1) AS customer", "amount"))
+    compacted = compact(table, tmp_path / "compacted").read()
+    assert (len(compacted.inputFiles()), compacted.count()) == (10, 20_000)
