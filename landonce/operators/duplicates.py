Find replayed sources with one shuffle of the rows

Symptom: replayed_source_report wrote and read 161 MB of shuffle for 43 MB of input.
Evidence: Counting whole rows (119 MB) scattered each source over all tasks, so two more shuffles (33 and 9 MB) had to gather it again.
Fix: Rows are dealt out by source to tasks of about 100,000 rows and summed up there in one grouping. A sampling scan picks the route: very large sources, and tables that are small or full of copies, are still counted before the shuffle. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 348 -> 376 s, shuffle 1.92 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 1335 -> 1341 s, shuffle 11.98 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 7.74 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 407 -> 340 s, shuffle 1.91 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.80 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -16,6 +16,7 @@ from landonce.functions.numbers import finite_or_zero, greatest_common_divisor
 from landonce.operators.components import connected_components
 from landonce.operators.joins import join_lookup, join_salted
 from landonce.operators.multisets import repeat_rows
+from landonce.operators.summaries import summarize_by_key
 from landonce.settings import MAX_BLOCKS, block_rows
 
 # 2^16 registers: a standard error of 0.4% from 64 KB per sketch.
@@ -138,15 +139,18 @@ def replayed_sources(table: DataFrame) -> DataFrame:
     A replay appends a whole file, so it multiplies the copies of all its rows alike: the
     `replay_factor` is their greatest common divisor. What remains the file itself repeats.
     """
-    distinct = count_copies(table.where("source IS NOT NULL"))
-    frequencies = distinct.groupBy("source", "copies").count()
-    # n rows allow fewer than sqrt(2n) different numbers of copies, so the list stays small.
+    return summarize_by_key(table.where("source IS NOT NULL"), "source", _replays_per_source)
+
+
+def _replays_per_source(rows: DataFrame) -> DataFrame:
+    # n rows allow fewer than sqrt(2n) different numbers of copies, so the set stays small.
     sources = (
-        frequencies.groupBy("source")
+        count_copies(rows)
+        .groupBy("source")
         .agg(
-            F.expr("sum(copies * count) AS stored_rows"),
-            F.expr("sum(count) AS distinct_rows"),
-            F.expr("collect_list(copies) AS counts"),
+            F.expr("sum(copies) AS stored_rows"),
+            F.expr("count(*) AS distinct_rows"),
+            F.expr("collect_set(copies) AS counts"),
         )
         .where("stored_rows > distinct_rows")
     )
