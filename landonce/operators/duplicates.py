Total each customer's surplus with one shuffle of the rows

Symptom: customer_overcount wrote and read 156 MB of shuffle for 43 MB of input.
Evidence: Counting whole rows (120 MB) scattered each customer over all tasks, so 1.1 million partial totals (36 MB) were shuffled again.
Fix: Rows are dealt out by customer to small tasks and totalled there. A customer with more than a block of rows, or a twentieth of the table, is still counted before the shuffle and spread over all tasks. Nothing is broadcast. The notes get the new figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 353 -> 357 s, shuffle 1.84 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.29 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 1357 -> 1207 s, shuffle 12.16 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 7.74 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 333 -> 369 s, shuffle 1.76 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.20 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -99,8 +99,12 @@ def _key_kinds(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 
 def overcount(table: DataFrame, key: str, amount: str) -> DataFrame:
     """For each `key` with surplus copies, by how much they inflate its rows and its `amount`."""
+    return summarize_by_key(table, key, lambda rows: _surplus_per_key(rows, key, amount))
+
+
+def _surplus_per_key(rows: DataFrame, key: str, amount: str) -> DataFrame:
     return (
-        count_copies(table)
+        count_copies(rows)
         .select(key, "copies", finite_or_zero(amount).alias("finite"))
         .groupBy(key)
         .agg(

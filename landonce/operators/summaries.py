@@ -17,6 +17,9 @@ from landonce.settings import MAX_BLOCKS, block_rows, shuffle_partitions
 # One task summarizes this many blocks of rows.
 _BLOCKS_PER_TASK = 2
 
+# A key with a larger share of the table would hold up its stage, even if it fills no block.
+_MAX_KEY_SHARE = 0.05
+
 # Enough sampled rows to tell a key that fills a block from one that fills half.
 _SAMPLES_PER_BLOCK = 50
 
@@ -29,14 +32,15 @@ def summarize_by_key(
 ) -> DataFrame:
     """The result of `summarize(rows)`, all of whose groupings must include `key`.
 
-    The rows are dealt out by key to tasks of a fixed size. Keys with more than a block of rows
-    would crowd a task, and are grouped where they lie. So is a whole table that is small, or has
-    many copies or mostly such keys. One scan decides on these routes, but never on a result.
+    The rows are dealt out by key to tasks of a fixed size. Keys that would crowd a task are grouped
+    where they lie, in a scan of their own. So is a whole table that is small, or has many copies or
+    mostly such keys. A sampling scan decides on these routes, but never on a result.
     """
     key_hash = row_hash([key])
     if not (sizes := _estimate_sizes(rows, key_hash)):
         return summarize(rows)
-    whole, *crowded = sizes
+    whole, *largest = sizes
+    crowded = [each for each in largest if each.blocks > min(1, _MAX_KEY_SHARE * whole.blocks)]
     blocks = whole.blocks - sum(each.blocks for each in crowded)
     distinct_blocks = whole.distinct_blocks - sum(each.distinct_blocks for each in crowded)
     are_many = blocks > max(_BLOCKS_PER_TASK, whole.blocks / 2)
@@ -51,7 +55,7 @@ def summarize_by_key(
 
 
 def _estimate_sizes(rows: DataFrame, key_hash: Column) -> list[Row]:
-    """The whole table and then its `MAX_BLOCKS` largest keys, as far as they exceed one block.
+    """The whole table and then its `MAX_BLOCKS` largest keys, unless they are too small to matter.
 
     Their rows fill `blocks`, or `distinct_blocks` once each task has merged its own copies. The
     latter comes from a sample by hash, which takes all of a task's copies of a row or none.
@@ -69,7 +73,8 @@ def _estimate_sizes(rows: DataFrame, key_hash: Column) -> list[Row]:
         (F.count_distinct("by_hash") * step / block).alias("distinct_blocks"),
     )
     largest_first = F.desc("blocks"), F.asc_nulls_first("key")
-    return sizes.where("blocks > 1").orderBy(*largest_first).take(MAX_BLOCKS + 1)
+    could_crowd = F.col("blocks") > _MAX_KEY_SHARE * _BLOCKS_PER_TASK
+    return sizes.where(could_crowd).orderBy(*largest_first).take(MAX_BLOCKS + 1)
 
 
 def _task_count(spark: SparkSession, blocks: float) -> int:

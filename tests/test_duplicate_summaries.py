@@ -2,7 +2,7 @@
 
 import pytest
 
-from landonce.operators.duplicates import replayed_sources
+from landonce.operators.duplicates import overcount, replayed_sources
 from landonce.schemas import ORDER, with_source
 from landonce.settings import BLOCK_ROWS
 from tests.event_log import watch_shuffles
@@ -11,8 +11,6 @@ from tests.support import assert_rows, physical_plan, tuples
 ROWS = 20_000
 NAN = float("nan")
 
-SUMMARIES = [replayed_sources]
-
 # Made up for these tests: nulls, empty texts, NaN, both zeros, and rows that are nearly equal.
 ODD_ORDERS = [
     *[(None, None, None, None)] * 6,
@@ -31,6 +29,13 @@ ODD_ORDERS = [
 ]
 
 
+def customer_overcount(table):
+    return overcount(table, "customer", "amount")
+
+
+SUMMARIES = [replayed_sources, customer_overcount]
+
+
 def generated_orders(spark, size=ROWS, hot_columns=()):
     """Ten rows share a key, and some repeat. In a fifth of the rows the hot columns are 'hot'."""
 
@@ -61,6 +66,14 @@ def test_replays_among_odd_rows(odd_orders):
     assert_rows(replayed_sources(odd_orders.limit(0)), [])
 
 
+def test_overcount_among_odd_rows(odd_orders):
+    assert_rows(
+        customer_overcount(odd_orders),
+        [(None, 9, 6, 4.0, 0.0), ("a", 6, 4, 0.0, 0.0), ("", 4, 2, 7.5, 5.0)],
+    )
+    assert_rows(customer_overcount(odd_orders.limit(0)), [])
+
+
 @pytest.mark.parametrize("summary", SUMMARIES)
 @pytest.mark.parametrize("size", [ROWS, 4 * ROWS])
 def test_rows_are_shuffled_once_to_tasks_of_a_fixed_size(spark, settings, tmp_path, summary, size):
@@ -98,6 +111,15 @@ def test_a_fifth_of_the_rows_crowds_no_task(spark, settings, tmp_path, summary,
     assert shuffles.most_rows_read < 3_000
 
 
+@pytest.mark.parametrize("summary", SUMMARIES)
+def test_a_large_share_is_set_apart_even_within_a_block(spark, settings, tmp_path, summary):
+    settings(BLOCK_ROWS, "6000")
+    result = summary(generated_orders(spark, hot_columns=["order_id", "customer", "source"]))
+    with watch_shuffles(spark, tmp_path) as shuffles:
+        assert ("hot", ROWS / 5) in [row[:2] for row in result.collect()]
+    assert shuffles.rows_written < 0.81 * ROWS
+
+
 @pytest.mark.parametrize("summary", SUMMARIES)
 def test_many_copies_are_still_merged_before_the_shuffle(spark, settings, tmp_path, summary):
     settings(BLOCK_ROWS, "1000")
